@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,35 @@ from dewline.sources.storage import Folder, NewFolder, write_table
 from dewline.sources.topics import BATCH_BYTES_PER_TASK, count_backlog, read_files, spread, stream_files
 
 
+class Feed:
+    """A stream whose rows show up by themselves."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+
+
+class SegmentFeed(Feed):
+    """A stream that sees a staged segment only once it is released."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._waiting, self._released = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/released")
+        if not self._released.exists():
+            self._released = NewFolder(spark, self._released.path)
+        super().__init__(stream_files(spark, self._released.path, schema))
+
+    def release_next(self) -> bool:
+        """Show the stream one more segment; false if none is left."""
+        numbers = [int(name.removeprefix("segment=")) for name in self._waiting.names("segment=*")]
+        if numbers:
+            self._waiting.move(f"segment={min(numbers)}", f"{self._released.path}/{min(numbers)}")
+        return bool(numbers)
+
+    def discard(self) -> None:
+        """Free the copy, if this run released all of it. Call once every reader has finished and stopped."""
+        if isinstance(self._released, NewFolder):
+            self._released.remove()
+
+
 @dataclass(frozen=True)
 class Replay:
     """A Parquet archive whose files are in no particular order, as a stream ordered by ``order_by``.
@@ -31,24 +59,17 @@ class Replay:
     order_by: str
     min_segments: int = 3
 
-    def open(self, spark: SparkSession, folder: str) -> tuple[DataFrame, Iterator[None]]:
-        """The stream, and an iterator that shows it one more segment at each step.
-
-        The caller lets the stream catch up between steps. Opening the same ``folder`` again goes on with
-        the segments that are left.
-        """
-        batches = math.ceil(Folder(spark, self.path).size() / (BATCH_BYTES_PER_TASK * task_count(spark)))
-        segments = max(self.min_segments, batches)
+    def open(self, spark: SparkSession, folder: str) -> Feed:
+        """Stage the segments in ``folder``. Opening the same folder again goes on with those that are left."""
         if "waiting" not in Folder(spark, folder).finished_tables():
+            batches = math.ceil(Folder(spark, self.path).size() / (BATCH_BYTES_PER_TASK * task_count(spark)))
+            segments = max(self.min_segments, batches)
             if segments == 1:
-                return spread(stream_files(spark, self.path, self.schema), self.path), iter([None])
+                return Feed(spread(stream_files(spark, self.path, self.schema), self.path))
             archive = read_files(spark, self.path, self.schema)
             number = segment_number(archive, self.order_by, segments)
             write_table(spread(archive, self.path).withColumn("segment", number), f"{folder}/waiting", ["segment"])
-        released = Folder(spark, f"{folder}/released")
-        if not released.exists():
-            released = NewFolder(spark, released.path)
-        return stream_files(spark, released.path, self.schema), _release(spark, f"{folder}/waiting", released)
+        return SegmentFeed(spark, folder, self.schema)
 
     def backlog(self, spark: SparkSession, progress: SourceProgress, read_until: Column) -> DataFrame:
         """Per partition of an archived topic, the number of records still to be replayed."""
@@ -63,14 +84,3 @@ def segment_number(rows: DataFrame, order_by: str, segments: int) -> Column:
     bounds = rows.agg(F.percentile_approx(place, shares, 20 * segments)).first()[0] or []
     later = [(place > bound, F.lit(number)) for number, bound in enumerate(bounds, start=1)]
     return first_match([*reversed(later), (F.lit(True), F.lit(0))])
-
-
-def _release(spark: SparkSession, waiting: str, released: Folder) -> Iterator[None]:
-    numbers = sorted(int(name.removeprefix("segment=")) for name in Folder(spark, waiting).names("segment=*"))
-    # First the stream finishes whatever an earlier run released.
-    yield
-    for number in numbers:
-        Folder(spark, f"{waiting}/segment={number}").move_to(f"{released.path}/{number}")
-        yield
-    if isinstance(released, NewFolder):
-        released.remove()

@@ -37,9 +37,10 @@ class Folder:
         """The names of the subfolders whose Spark write ran to its end."""
         return [marker.getPath().getParent().getName() for marker in self._matches("*/_SUCCESS")]
 
-    def move_to(self, target: str) -> None:
-        if not self._files.rename(self._path, self._to_path(target)):
-            raise OSError(f"could not move {self.path} to {target}")
+    def move(self, name: str, target: str) -> None:
+        """Rename an entry of this folder to the path ``target``."""
+        if not self._files.rename(self._to_path(self._path, name), self._to_path(target)):
+            raise OSError(f"could not move {self.path}/{name} to {target}")
 
     def _matches(self, pattern: str) -> list:
         return list(self._files.globStatus(self._to_path(self._path, pattern)) or [])

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from dewline.session import settings, task_count
-from dewline.sources.replay import Replay
+from dewline.sources.replay import Feed, Replay, SegmentFeed
 from dewline.sources.topics import FolderTopic, Topic
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -52,10 +52,8 @@ class StreamRun:
 
     def __init__(self, spark: SparkSession, source: Topic | Replay, output: str, schedule: Schedule = DRAIN):
         self.spark, self.source, self._output, self._schedule = spark, source, output, schedule
-        if isinstance(source, Replay):
-            self.rows, self._segments = source.open(spark, self.path("replay"))
-        else:
-            self.rows, self._segments = source.stream(spark), None
+        self._feed = source.open(spark, self.path("replay")) if isinstance(source, Replay) else Feed(source.stream(spark))
+        self.rows = self._feed.rows
         self._sinks: list[_Sink] = []
 
     def path(self, name: str) -> str:
@@ -90,21 +88,24 @@ class StreamRun:
         """Run all sinks side by side until the input or the time runs out. If one fails, all are stopped."""
         limit = self._schedule.max_seconds
         deadline = time.monotonic() + (limit if limit > 0 else math.inf)
+        replayed_all = False
         try:
             for sink in self._sinks:
                 self._start(sink)
-            if self._segments is None:
-                self._follow(deadline)
+            if isinstance(self._feed, SegmentFeed):
+                replayed_all = self._replay(deadline)
             else:
-                self._replay(deadline)
+                self._follow(deadline)
         finally:
             for sink in self._sinks:
                 if sink.query is not None:
                     sink.query.stop()
         self._report()
+        if replayed_all:
+            self._feed.discard()
 
     def _start(self, sink: _Sink) -> None:
-        if self._segments is not None:
+        if isinstance(self._feed, SegmentFeed):
             trigger = {"processingTime": "0 seconds"}
         elif self._schedule.continuous:
             trigger = {"processingTime": f"{self._schedule.interval_s} seconds"}
@@ -119,13 +120,16 @@ class StreamRun:
         with settings(self.spark, values):
             sink.query = sink.writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{sink.name}"))
 
-    def _replay(self, deadline: float) -> None:
-        for _ in self._segments:
+    def _replay(self, deadline: float) -> bool:
+        """Release segments one by one, each after all sinks have taken the last. True if none is left."""
+        while True:
             for sink in self._sinks:
                 sink.query.processAllAvailable()
             self._report()
             if time.monotonic() >= deadline:
-                break
+                return False
+            if not self._feed.release_next():
+                return True
 
     def _follow(self, deadline: float) -> None:
         while time.monotonic() < deadline:
