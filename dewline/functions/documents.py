@@ -11,12 +11,14 @@ Fields are read as *tokens*, strings that keep the JSON type that ``from_json``
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import as_column, let, record, with_fields
+from dewline.functions.columns import as_column, let
+
+Tokens = Mapping[str, Column]
 
 _JSON_TYPES = {
     "OBJECT": "object",
@@ -68,27 +70,21 @@ def members(document: Column, path: str = "$") -> Column:
     return F.map_entries(F.try_variant_get(document, path, "map<string,variant>"))
 
 
-def with_tokens(records: DataFrame, paths: tuple[str, ...], unless: str) -> DataFrame:
-    """Add a ``tokens`` struct for ``msg_value``: one field per dotted path, named by its last part.
+def read_fields(value: str, paths: Sequence[str], body: Callable[[Tokens], Column]) -> Column:
+    """``body`` of the tokens at the dotted ``paths`` in the bytes ``value``, which are parsed once.
 
-    The extra field ``document`` is null unless the value is UTF-8 holding exactly one JSON value, and
-    passes ``is_object`` if that value is an object. Rows whose column ``unless`` is set are not parsed.
+    Tokens are named by the last part of their path. The extra token ``document`` is null unless the bytes are
+    UTF-8 holding exactly one JSON value, and passes ``is_object`` if that value is an object.
     """
-    listed = with_fields(records, record(tokens=F.when(F.isnull(unless), _token_list(paths))))
-    names = ["document", *[path.rpartition(".")[2] for path in paths]]
-    fields = ", ".join(f"tokens[{index}] AS `{name}`" for index, name in enumerate(names))
-    return listed.withColumn("tokens", F.expr(f"struct({fields})"))
-
+    opening = F.regexp_extract(F.col(value).cast("string"), r"\S", 0)
 
-@cache
-def _token_list(paths: tuple[str, ...]) -> Column:
-    opening = F.regexp_extract(F.col("msg_value").cast("string"), r"\S", 0)
-
-    def tokens(document: Column) -> Column:
+    def tokenise(document: Column) -> Column:
         values = F.array(*[F.try_variant_get(document, f"$.{path}", "variant") for path in paths])
         return F.when(document.isNotNull(), F.concat(F.array(opening), F.transform(values, _token)))
 
-    return let(parse_document(utf8_text("msg_value")), tokens)
+    names = ["document", *[path.rpartition(".")[2] for path in paths]]
+    listed = let(parse_document(utf8_text(value)), tokenise)
+    return let(listed, lambda tokens: body({name: tokens[index] for index, name in enumerate(names)}))
 
 
 def _token(value: Column) -> Column:

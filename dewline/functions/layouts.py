@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from dewline.functions.columns import record, with_fields
 
-# What a JSON string holds unescaped, less U+FFFD, which is how bytes that are not UTF-8 reach a pattern.
-# Listed one by one, the characters compile to a bitmap lookup, which is measurably faster than ranges.
-_UNESCAPED = "[^" + "".join(rf"\x{code:02x}" for code in range(32)) + r'"\\�]*'
+# Printable ASCII that a JSON string holds unescaped. Listed one by one, the characters compile to a single
+# bitmap lookup, which is measurably faster than ranges.
+_UNESCAPED = "[" + "".join(re.escape(chr(code)) for code in range(32, 127) if chr(code) not in '"\\') + "]*"
 # Escapes are limited in number because the matcher recurses on each.
 PLAIN_TEXT = rf'(?!"){_UNESCAPED}(?:\\(?:u[0-9a-fA-F]{{4}}|["\\/bfnrt]){_UNESCAPED}){{0,32}}'
 PLAIN_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
@@ -32,13 +32,17 @@ def object_layout(fields: Mapping[str, str], extra_fields: int = 0) -> str:
     return r"\{" + known + (f"(?:{other}){{0,{extra_fields}}}" if extra_fields else "") + r"\}"
 
 
-def has_layout(layout: str) -> Column:
-    """Whether ``msg_value`` matches ``layout`` from start to end."""
-    return F.col("msg_value").cast("string").rlike(rf"\A{layout}\z")
+def with_match(records: DataFrame, layout: str) -> DataFrame:
+    """Add ``usual``: whether ``msg_value`` matches ``layout`` from start to end.
+
+    This is a step of its own because long patterns are fast only in generated code, which a JSON parse rules out.
+    """
+    matches = F.col("msg_value").cast("string").rlike(rf"\A{layout}\z")
+    return with_fields(records, record(usual=matches.eqNullSafe(True)))
 
 
 def captured(number: int) -> Column:
-    """The text of a layout's group, counted from 1, for use in the ``values`` of ``with_usual``."""
+    """The text of a layout's group, counted from 1, for use in the ``usual`` columns of ``with_values``."""
     return F.get("groups", number - 1)
 
 
@@ -49,12 +53,15 @@ def captured_text(number: int) -> Column:
     return F.when(written.contains("\\"), unescaped).otherwise(written)
 
 
-def with_usual(records: DataFrame, layout: str, values: Column) -> DataFrame:
-    """Add the column ``usual``: ``values`` if ``msg_value`` matches ``layout``, else null.
+def with_values(records: DataFrame, layout: str, usual: Mapping[str, Column], otherwise: Column) -> DataFrame:
+    """Add the ``usual`` columns where ``msg_value`` matches ``layout``, else the like-named fields of ``otherwise``.
 
     The layout's first group must never be empty, and no group may hold a tab.
     """
     listing = "\t".join(f"${number + 1}" for number in range(re.compile(layout).groups))
     listed = F.regexp_replace(F.col("msg_value").cast("string"), rf"(?s)\A(?:{layout}\z|.*)", listing)
     matched = with_fields(records, record(groups=F.split(listed, "\t")))
-    return with_fields(matched, record(usual=F.when(captured(1) != "", values))).drop("groups")
+    parsed = with_fields(matched, record(parsed=F.when(captured(1) != "", None).otherwise(otherwise)))
+    # A plain projection, so that columns which nobody reads are never converted.
+    values = {name: F.when(F.isnull("parsed"), value).otherwise(F.col("parsed")[name]) for name, value in usual.items()}
+    return parsed.withColumns(values).drop("groups", "parsed")

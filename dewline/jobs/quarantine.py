@@ -23,7 +23,7 @@ def recover(rejects: DataFrame, output: str, topic: Topic | None = None) -> Data
     The topic is ``recovered`` under ``output`` unless another is given. The other rejects go unchanged to
     ``remaining_rejects``.
     """
-    rechecked = materialize(recheck_mended(rejects).drop("tokens"))
+    rechecked = materialize(recheck_mended(rejects))
     remaining = rechecked.where(F.isnotnull("rule")).select(*POSITION, "appended_at", "msg_key", "original.*")
     write_table(remaining, f"{output}/remaining_rejects")
     encoding = Encoding(F.col("sensor_id"), F.col("msg_value"), F.col("appended_at"))

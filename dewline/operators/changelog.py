@@ -11,18 +11,20 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import record, with_fields
+from dewline.functions.columns import record
 from dewline.functions.documents import (
+    Tokens,
     integer_value,
     is_object,
     number_value,
+    read_fields,
     string_value,
     to_document,
     utf8_text,
-    with_tokens,
 )
 from dewline.functions.identifiers import changelog_key
-from dewline.functions.layouts import PLAIN_NUMBER, PLAIN_TEXT, captured, captured_text, object_layout, with_usual
+from dewline.functions.layouts import PLAIN_NUMBER, PLAIN_TEXT, captured, captured_text, object_layout, with_values
+from dewline.operators.limits import numbered_head
 from dewline.operators.selection import last_per_key
 from dewline.schemas import AGGREGATE_FIELDS, LOG_ORDER, POSITION
 from dewline.sources.topics import Encoding
@@ -63,12 +65,14 @@ def decode_panes(records: DataFrame) -> DataFrame:
 
     A field that is absent, null or of another JSON type is null. No record makes this fail.
     """
-    recognised = with_usual(records, _PANE_LAYOUT, _usual_fields())
-    parsed = with_tokens(recognised, tuple(AGGREGATE_FIELDS), unless="usual")
-    ok = F.isnotnull("usual") | is_object(F.col("tokens.document"))
-    status = F.when(F.isnull("msg_value"), "deleted").when(ok, "ok").otherwise("malformed")
-    labelled = with_fields(parsed, record(status=status, changelog_key=utf8_text("msg_key")))
-    return with_fields(labelled, F.coalesce("usual", _parsed_fields())).drop("usual", "tokens")
+    decoded = with_values(records, _PANE_LAYOUT, _usual_fields(), _parsed_fields())
+    return decoded.withColumn("changelog_key", utf8_text("msg_key"))
+
+
+def first_messages(records: DataFrame, limit: int) -> DataFrame:
+    """The first records in log order, decoded and numbered. The limit counts records; zero or less means all."""
+    first = numbered_head(records, LOG_ORDER, limit, "message_number")
+    return decode_panes(first).select("message_number", *PANE_COLUMNS)
 
 
 def is_change() -> Column:
@@ -96,13 +100,12 @@ def compact(records: DataFrame) -> DataFrame:
 
 
 @cache
-def _usual_fields() -> Column:
-    return record(
-        **{
-            name: captured_text(group) if kind == "string" else captured(group).cast(kind)
-            for group, (name, kind) in enumerate(AGGREGATE_FIELDS.items(), start=1)
-        }
-    )
+def _usual_fields() -> dict[str, Column]:
+    fields = {
+        name: captured_text(group) if kind == "string" else captured(group).cast(kind)
+        for group, (name, kind) in enumerate(AGGREGATE_FIELDS.items(), start=1)
+    }
+    return {"status": F.lit("ok"), **fields}
 
 
 @cache
@@ -112,4 +115,8 @@ def _parsed_fields() -> Column:
             return string_value(token)
         return number_value(token) if kind == "double" else integer_value(token, kind)
 
-    return record(**{name: typed(F.col(f"tokens.{name}"), kind) for name, kind in AGGREGATE_FIELDS.items()})
+    def pane(tokens: Tokens) -> Column:
+        status = F.when(F.isnull("msg_value"), "deleted").when(is_object(tokens["document"]), "ok").otherwise("malformed")
+        return record(status=status, **{name: typed(tokens[name], kind) for name, kind in AGGREGATE_FIELDS.items()})
+
+    return read_fields("msg_value", list(AGGREGATE_FIELDS), pane)

@@ -31,16 +31,16 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import first_match, record, with_fields
-from dewline.functions.documents import is_object, is_string, number_value, string_value, with_tokens
+from dewline.functions.columns import first_match, let, record, with_fields
+from dewline.functions.documents import Tokens, is_object, number_value, read_fields, string_value
 from dewline.functions.layouts import (
     PLAIN_NUMBER,
     PLAIN_TEXT,
     captured,
     captured_text,
-    has_layout,
     object_layout,
-    with_usual,
+    with_match,
+    with_values,
 )
 from dewline.functions.numbers import parse_number
 from dewline.functions.times import SOUND_TIME, lacks_only_zone, parse_zoned_time
@@ -49,10 +49,6 @@ from dewline.sources.storage import cached
 
 RULES = tuple(f"V{number}" for number in range(1, 15))
 EVENT_COLUMNS = ("event_id", "sensor_id", "location_name", "event_time", "emitted_at", *MEASURES)
-EVENT = (
-    "event_id string, sensor_id string, location_name string, event_time timestamp, emitted_at timestamp, "
-    "temperature_c double, humidity_pct double"
-)
 REJECT = f"{RECORD}, rule string, reason string"
 
 # The reason texts that readers of the reject table rely on. Those of V4 and V6 to V8 depend on the record.
@@ -73,17 +69,27 @@ _PATHS = (*EVENT_FIELDS, *[f"payload.{name}" for name in PAYLOAD_FIELDS])
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Add ``rule``, null for valid records, and the typed ``EVENT_COLUMNS``, meaningful only for those.
+    """Add ``rule`` and ``reason``, null for valid records, and the ``EVENT_COLUMNS``, meaningful only for those.
 
     Works on batches and streams, and no content of ``msg_value`` makes it fail.
     """
-    return _check_unusual(with_usual(records, event_layout(_USUAL_EXTRA_FIELDS), _usual_values()))
+    return with_values(records, event_layout(_USUAL_EXTRA_FIELDS), _usual_verdict(), _parsed_verdict())
 
 
 def broken_rules(records: DataFrame) -> DataFrame:
-    """Add ``rule`` alone, which is cheaper than ``check_records`` because most values need not be read."""
-    vouched = F.when(has_layout(event_layout(_USUAL_EXTRA_FIELDS)), F.from_json(F.lit("{}"), EVENT))
-    return _check_unusual(with_fields(records, record(usual=vouched))).drop(*EVENT_COLUMNS)
+    """Add ``rule`` and ``reason`` alone, which is cheaper because most records' values need not be read."""
+    matched = with_match(records, event_layout(_USUAL_EXTRA_FIELDS))
+    return with_fields(matched, F.when(~F.col("usual"), _parsed_verdict())).drop("usual", *EVENT_COLUMNS)
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The valid side of checked records."""
+    return checked.where(F.isnull("rule")).drop("msg_value", "rule", "reason")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The invalid side of checked records."""
+    return checked.where(F.isnotnull("rule")).drop(*EVENT_COLUMNS)
 
 
 def valid_events(records: DataFrame) -> DataFrame:
@@ -93,31 +99,15 @@ def valid_events(records: DataFrame) -> DataFrame:
 
 def rejects_of(records: DataFrame) -> DataFrame:
     """The invalid records, whole, with their rule and a readable reason."""
-    return _rejected(broken_rules(records).withColumn("reason", _reason()))
+    return rejected(broken_rules(records))
 
 
 @contextmanager
 def split_records(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """``valid_events`` and ``rejects_of`` from a single parse, for the length of a ``with`` block."""
-    invalid = F.isnotnull("rule")
-    evidence = {"reason": F.when(invalid, _reason()), "msg_value": F.when(invalid, F.col("msg_value"))}
-    with cached(check_records(records).withColumns(evidence).drop("tokens")) as checked:
-        yield accepted(checked), _rejected(checked)
-
-
-def accepted(checked: DataFrame) -> DataFrame:
-    """The valid side of ``check_records``."""
-    return checked.where(F.isnull("rule")).drop("msg_value", "tokens", "rule", "reason")
-
-
-def _rejected(explained: DataFrame) -> DataFrame:
-    invalid = explained.where(F.isnotnull("rule"))
-    return invalid.select(*POSITION, "appended_at", "msg_key", "msg_value", "rule", "reason")
-
-
-def _check_unusual(records: DataFrame) -> DataFrame:
-    typed = with_fields(with_tokens(records, _PATHS, unless="usual"), F.coalesce("usual", _typed_values()))
-    return with_fields(typed, record(rule=F.when(F.isnull("usual"), _first_broken_rule()))).drop("usual")
+    evidence = F.when(F.isnotnull("rule"), F.col("msg_value"))
+    with cached(check_records(records).withColumn("msg_value", evidence)) as checked:
+        yield accepted(checked), rejected(checked)
 
 
 def event_layout(extra_fields: int = 0) -> str:
@@ -138,80 +128,92 @@ def event_layout(extra_fields: int = 0) -> str:
 
 
 @cache
-def _usual_values() -> Column:
-    return record(
-        event_id=captured_text(1),
-        sensor_id=captured_text(2),
-        location_name=captured_text(5),
-        event_time=captured(3).try_cast("timestamp"),
-        emitted_at=captured(4).try_cast("timestamp"),
-        temperature_c=captured(6).try_cast("double"),
-        humidity_pct=captured(7).try_cast("double"),
-    )
+def _usual_verdict() -> dict[str, Column]:
+    return {
+        "rule": F.lit(None),
+        "reason": F.lit(None),
+        "event_id": captured_text(1),
+        "sensor_id": captured_text(2),
+        "location_name": captured_text(5),
+        "event_time": captured(3).cast("timestamp"),
+        "emitted_at": captured(4).cast("timestamp"),
+        "temperature_c": captured(6).cast("double"),
+        "humidity_pct": captured(7).cast("double"),
+    }
 
 
-def _token(name: str) -> Column:
-    return F.col(f"tokens.{name}")
+@cache
+def _parsed_verdict() -> Column:
+    def judge(tokens: Tokens) -> Column:
+        def with_rule(event: Column) -> Column:
+            def verdict(rule: Column) -> Column:
+                return record(rule=rule, reason=_reason(rule, tokens), **{name: event[name] for name in EVENT_COLUMNS})
 
+            return let(_first_broken_rule(tokens, event), verdict)
 
-@cache
-def _typed_values() -> Column:
+        return let(_typed_values(tokens), with_rule)
+
+    return read_fields("msg_value", _PATHS, judge)
+
+
+def _typed_values(tokens: Tokens) -> Column:
     def measure(token: Column) -> Column:
         as_boolean = F.when(token == "true", 1.0).when(token == "false", 0.0)
         return F.coalesce(number_value(token), as_boolean, parse_number(string_value(token)))
 
     return record(
-        event_id=string_value(_token("event_id")),
-        sensor_id=string_value(_token("key")),
-        location_name=string_value(_token("location")),
-        event_time=parse_zoned_time(string_value(_token("event_time"))),
-        emitted_at=parse_zoned_time(string_value(_token("emitted_at"))),
-        **{name: measure(_token(name)) for name in MEASURES},
+        event_id=string_value(tokens["event_id"]),
+        sensor_id=string_value(tokens["key"]),
+        location_name=string_value(tokens["location"]),
+        event_time=parse_zoned_time(string_value(tokens["event_time"])),
+        emitted_at=parse_zoned_time(string_value(tokens["emitted_at"])),
+        **{name: measure(tokens[name]) for name in MEASURES},
     )
 
 
-@cache
-def _first_broken_rule() -> Column:
+def _first_broken_rule(tokens: Tokens, event: Column) -> Column:
     def any_absent(names: tuple[str, ...]) -> Column:
-        return F.greatest(*[_token(name).isNull() for name in names])
+        return F.concat(*[tokens[name] for name in names]).isNull()
 
     def unfilled(name: str) -> Column:
-        return F.coalesce(name, F.lit("")) == ""
+        return F.coalesce(event[name], F.lit("")) == ""
 
-    version = _token("schema_version")
+    version = tokens["schema_version"]
     broken = {
         "V1": F.isnull("msg_value"),
-        "V2": _token("document").isNull(),
-        "V3": ~is_object(_token("document")),
+        "V2": tokens["document"].isNull(),
+        "V3": ~is_object(tokens["document"]),
         "V4": any_absent(EVENT_FIELDS),
-        "V5": ~is_object(_token("payload")),
+        "V5": ~is_object(tokens["payload"]),
         "V6": any_absent(PAYLOAD_FIELDS),
-        "V7": F.isnull("event_time"),
-        "V8": F.isnull("emitted_at"),
+        "V7": event["event_time"].isNull(),
+        "V8": event["emitted_at"].isNull(),
         "V9": unfilled("event_id"),
         "V10": unfilled("sensor_id"),
-        "V11": _token("sensor_id") != _token("key"),
+        "V11": tokens["sensor_id"] != tokens["key"],
         "V12": (version != "true") & ~number_value(version).eqNullSafe(SCHEMA_VERSION),
-        "V13": F.isnull("temperature_c"),
-        "V14": F.isnull("humidity_pct"),
+        "V13": event["temperature_c"].isNull(),
+        "V14": event["humidity_pct"].isNull(),
     }
     return first_match((broken[rule], F.lit(rule)) for rule in RULES)
 
 
-@cache
-def _reason() -> Column:
+def _reason(rule: Column, tokens: Tokens) -> Column:
     def absent(label: str, names: tuple[str, ...]) -> Column:
-        listed = F.concat_ws(", ", *[F.when(_token(name).isNull(), f"'{name}'") for name in sorted(names)])
+        listed = F.concat_ws(", ", *[F.when(tokens[name].isNull(), f"'{name}'") for name in sorted(names)])
         return F.concat(F.lit(f"{label}: ["), listed, F.lit("]"))
 
-    rule = F.col("rule")
-    time = F.when(rule == "V7", _token("event_time")).otherwise(_token("emitted_at"))
-    fixed = F.create_map(*[F.lit(text) for pair in _FIXED_REASONS.items() for text in pair])[rule]
-    varying = (
+    def bad_time(text: Column) -> Column:
+        return (
+            F.when(text.isNull(), "timestamp must be a string")
+            .when(lacks_only_zone(text), "timestamp must include timezone")
+            .otherwise("invalid timestamp")
+        )
+
+    time = F.when(rule == "V7", tokens["event_time"]).otherwise(tokens["emitted_at"])
+    return (
         F.when(rule == "V4", absent("missing fields", EVENT_FIELDS))
         .when(rule == "V6", absent("missing payload fields", PAYLOAD_FIELDS))
-        .when(~is_string(time), "timestamp must be a string")
-        .when(lacks_only_zone(string_value(time)), "timestamp must include timezone")
-        .otherwise("invalid timestamp")
+        .when(rule.isin("V7", "V8"), let(string_value(time), bad_time))
+        .otherwise(F.create_map(*[F.lit(text) for pair in _FIXED_REASONS.items() for text in pair])[rule])
     )
-    return F.coalesce(fixed, varying)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.columns import let, record, with_fields
 from dewline.functions.documents import json_type, members, parse_document, utf8_text
-from dewline.functions.layouts import has_layout
+from dewline.functions.layouts import with_match
 from dewline.operators.contract import event_layout
 from dewline.schemas import EVENT_FIELDS, MEASURES, PAYLOAD_FIELDS, POSITION
 
@@ -29,8 +29,8 @@ def describe_values(records: DataFrame) -> DataFrame:
         return record(status=status, json_type=json_type(document), field_count=F.array_size(members(document)))
 
     usual = record(status=F.lit("ok"), json_type=F.lit("object"), field_count=F.lit(len(EVENT_FIELDS)))
-    found = F.when(has_layout(event_layout()), usual).otherwise(let(parse_document(utf8_text("msg_value")), describe))
-    return with_fields(records, found).select(
+    found = F.when(F.col("usual"), usual).otherwise(let(parse_document(utf8_text("msg_value")), describe))
+    return with_fields(with_match(records, event_layout()), found).select(
         *POSITION, "status", "json_type", "field_count", F.length("msg_value").cast("bigint").alias("value_bytes")
     )
 
@@ -55,10 +55,9 @@ def field_usage(records: DataFrame) -> DataFrame:
         ]
     )
     # Records are counted by shape first, so only the few distinct shapes are taken apart into fields.
-    other_shape = F.when(~has_layout(event_layout()), let(parse_document(utf8_text("msg_value")), shape))
+    other_shape = F.when(~F.col("usual"), let(parse_document(utf8_text("msg_value")), shape))
     shapes = (
-        with_fields(records, record(shape=other_shape))
-        .where(F.isnotnull("msg_value"))
+        with_fields(with_match(records, event_layout()), record(shape=other_shape))
         .groupBy("shape")
         .agg(F.count("*").alias("records"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
     )

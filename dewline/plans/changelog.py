@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.jobs.publishing import compact_archive, publish_events, seed_changelog
-from dewline.operators.changelog import KEYED_AGGREGATE, PANE_COLUMNS, current_results, decode_panes, stored_aggregates
+from dewline.operators.changelog import (
+    KEYED_AGGREGATE,
+    current_results,
+    decode_panes,
+    first_messages,
+    stored_aggregates,
+)
 from dewline.operators.changelog_audits import integrity_problems, reconcile, settling_times
 from dewline.operators.envelopes import DEFAULT_SEED, unwrap_events
-from dewline.operators.limits import numbered_head
-from dewline.schemas import LOG_ORDER
 from dewline.sources.storage import scratch_path
 from dewline.sources.tables import changelog_records, read_table
-from dewline.sources.topics import FolderTopic
 
 
 def publish_readings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -24,8 +27,7 @@ def publish_readings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 def republish_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table published as changelog records, read back from the topic."""
-    topic = FolderTopic(scratch_path(spark, "republish"))
-    seed_changelog(read_table(spark, data_dir, "aggregate_store"), topic)
+    topic = seed_changelog(read_table(spark, data_dir, "aggregate_store"), scratch_path(spark, "republish"))
     return decode_panes(topic.read(spark)).select(*KEYED_AGGREGATE, F.col("msg_value").cast("string"))
 
 
@@ -36,8 +38,7 @@ def latest_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changelog_head(spark: SparkSession, data_dir: str, max_messages: int = 100) -> DataFrame:
     """The first records of the changelog, decoded; zero or less means all."""
-    first = numbered_head(read_table(spark, data_dir, "aggregate_log"), LOG_ORDER, max_messages, "message_number")
-    return decode_panes(first).select("message_number", *PANE_COLUMNS)
+    return first_messages(read_table(spark, data_dir, "aggregate_log"), max_messages)
 
 
 def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql.streaming.listener import SourceProgress
 from pyspark.sql.types import TimestampType
 
 from dewline.functions.columns import first_match
-from dewline.session import task_count
+from dewline.sources.files import batch_bytes, read_files, spread, stream_files
 from dewline.sources.storage import Folder, NewFolder, write_table
-from dewline.sources.topics import BATCH_BYTES_PER_TASK, count_backlog, read_files, spread, stream_files
+from dewline.sources.topics import count_backlog
 
 
 class Feed:
@@ -57,13 +57,12 @@ class Replay:
     path: str
     schema: str
     order_by: str
-    min_segments: int = 3
+    min_segments: int = 2
 
     def open(self, spark: SparkSession, folder: str) -> Feed:
         """Stage the segments in ``folder``. Opening the same folder again goes on with those that are left."""
         if "waiting" not in Folder(spark, folder).finished_tables():
-            batches = math.ceil(Folder(spark, self.path).size() / (BATCH_BYTES_PER_TASK * task_count(spark)))
-            segments = max(self.min_segments, batches)
+            segments = max(self.min_segments, math.ceil(Folder(spark, self.path).size() / batch_bytes(spark)))
             if segments == 1:
                 return Feed(spread(stream_files(spark, self.path, self.schema), self.path))
             archive = read_files(spark, self.path, self.schema)

@@ -22,6 +22,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether this is a plain ``file:`` path, as on a laptop or a network share."""
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.schemas import TABLES
+from dewline.schemas import RECORD, TABLES
 from dewline.session import configure
+from dewline.sources.files import UploadFolder
 from dewline.sources.replay import Replay
-from dewline.sources.topics import FolderTopic
+from dewline.sources.topics import FolderTopic, Topic, open_topic
 
 # The column that says in which order each table's rows reached us.
 _FEED_ORDER = {"event_log": "appended_at", "aggregate_log": "msg_offset", "sensor_readings": "emitted_at"}
@@ -27,6 +28,11 @@ def replay_as(path: str, name: str, **options: int) -> Replay:
     return Replay(path, TABLES[name], _FEED_ORDER[name], **options)
 
 
+def follow_as(location: str, name: str) -> Topic | UploadFolder:
+    """A growing topic or, for a table that is not a log, a growing Parquet folder."""
+    return open_topic(location) if TABLES[name] == RECORD else UploadFolder(location, TABLES[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 

@@ -7,7 +7,6 @@ so jobs do not know which one they are given.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -18,12 +17,9 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from dewline.schemas import POSITION, RECORD
 from dewline.session import configure, task_count
+from dewline.sources.files import UploadFolder, read_files, spread
 from dewline.sources.storage import Folder, write_table
 
-# How much stored Parquet one task should take in a micro-batch.
-BATCH_BYTES_PER_TASK = 128 << 20
-# Spark does not split input below this size, although it unpacks to seconds of parsing.
-_SMALLEST_SPLIT_BYTES = 4 << 20
 # A task numbers its rows in the low 33 bits of monotonically_increasing_id.
 _ROW_NUMBER_BITS = (1 << 33) - 1
 _OFFSETS_PER_BATCH = 1 << 38
@@ -56,8 +52,7 @@ class FolderTopic:
         return spread(read_files(spark, self.path, RECORD), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        batch_bytes = BATCH_BYTES_PER_TASK * task_count(spark)
-        return spread(stream_files(spark, self.path, RECORD, maxBytesPerTrigger=batch_bytes), self.path)
+        return UploadFolder(self.path, RECORD).stream(spark)
 
     def prepare(self, spark: SparkSession) -> None:
         """Make the topic readable even if nothing is ever published."""
@@ -166,23 +161,3 @@ def to_broker_columns(rows: DataFrame, encoding: Encoding, order_by: Sequence[st
 def count_backlog(records: DataFrame, read_until: Column) -> DataFrame:
     """Per partition, the number of records appended after ``read_until``."""
     return records.groupBy("msg_partition").agg(F.count_if(F.col("appended_at") > read_until).alias("backlog_records"))
-
-
-def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One Parquet file, or all those in a folder and its subfolders."""
-    return configure(spark).read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-
-
-def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
-    """``read_files`` as a stream."""
-    # The file source insists on a folder unless it is given a pattern; {name} matches just that name.
-    pattern = re.sub(r"([^/]+\.parquet)$", r"{\1}", path)
-    return configure(spark).readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(pattern)
-
-
-def spread(rows: DataFrame, path: str) -> DataFrame:
-    """Give every core a share of an input that is too small for Spark to split; leave others unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if Folder(rows.sparkSession, path).size() >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, *rows.columns[:2])

@@ -12,9 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from dewline.session import settings, task_count
+from dewline.sources.files import UploadFolder
 from dewline.sources.replay import Feed, Replay, SegmentFeed
+from dewline.sources.storage import Folder
 from dewline.sources.topics import FolderTopic, Topic
 
+Source = Topic | UploadFolder | Replay
 BatchHandler = Callable[[DataFrame, int], None]
 ProgressHandler = Callable[[StreamingQueryProgress], None]
 
@@ -25,6 +28,12 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk Hadoop's default way to commit a checkpoint file starts several processes per file.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 _POLL_S = 0.02
 
 
@@ -50,7 +59,7 @@ class StreamRun:
     stopped. The folder must be on storage that all executors share.
     """
 
-    def __init__(self, spark: SparkSession, source: Topic | Replay, output: str, schedule: Schedule = DRAIN):
+    def __init__(self, spark: SparkSession, source: Source, output: str, schedule: Schedule = DRAIN):
         self.spark, self.source, self._output, self._schedule = spark, source, output, schedule
         self._feed = source.open(spark, self.path("replay")) if isinstance(source, Replay) else Feed(source.stream(spark))
         self.rows = self._feed.rows
@@ -111,15 +120,20 @@ class StreamRun:
             trigger = {"processingTime": f"{self._schedule.interval_s} seconds"}
         else:
             trigger = {"availableNow": True}
-        values = {name: self.spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-        values["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
-        values["spark.sql.streaming.noDataMicroBatches.enabled"] = str(sink.emits_when_idle)
-        # Spark refuses a stateful step after an updating one. ``state.counted_events`` never repeats a row.
-        values["spark.sql.streaming.statefulOperator.checkCorrectness.enabled"] = "false"
         # A query copies the session's settings as it starts.
-        with settings(self.spark, values):
+        with settings(self.spark, self._query_settings(sink)):
             sink.query = sink.writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{sink.name}"))
 
+    def _query_settings(self, sink: _Sink) -> dict[str, str]:
+        defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if Folder(self.spark, self._output).is_mounted() else {})
+        return {
+            **{name: self.spark.conf.get(name, None) or value for name, value in defaults.items()},
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(sink.emits_when_idle),
+            # Spark refuses a stateful step after an updating one, but state.counted_events never repeats a row.
+            "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+        }
+
     def _replay(self, deadline: float) -> bool:
         """Release segments one by one, each after all sinks have taken the last. True if none is left."""
         while True:

@@ -25,10 +25,10 @@ def summarise_sliding(run: StreamRun, window_s: int = HOUR_S, slide_s: int = 15
     table = KeyedTable(run.spark, run.path("sliding_stats"), _MOVING_SUMMARY, ["sensor_id", "window_start"])
     uploads = timely_uploads(run.rows.where(plausible_temperature()))
     windowed = uploads.withColumn("window", F.window("event_time", f"{window_s} seconds", f"{slide_s} seconds"))
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     summaries = (
         release_state_at(windowed, "emitted_at", add_seconds("window.end", MAX_UPLOAD_DELAY_S))
-        .groupBy("sensor_id", *bounds, RELEASE_AT)
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .groupBy("sensor_id", "window_start", "window_end", RELEASE_AT)
         .agg(
             F.count("*").alias("readings"),
             F.min("temperature_c").alias("min_temperature_c"),

@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
 from dewline.session import configure, settings
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,9 +32,13 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture

@@ -6,15 +6,66 @@ import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 from typing import Any
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dewline.plans.definitions import sql_definition
-from dewline.schemas import TABLES
+from dewline.schemas import RECORD, TABLES
+
+START = datetime(2026, 9, 9, 13)
+ABSENT = object()
+
+
+def at(seconds: float) -> datetime:
+    return START + timedelta(seconds=seconds)
+
+
+def bound(seconds: int) -> str:
+    """A window bound as it is published."""
+    return f"{at(seconds).isoformat()}+00:00"
+
+
+def event(name: Any = "e1", seconds: float = 5, temperature: Any = 25.0, sensor: Any = "s1", **changes: Any) -> bytes:
+    """A valid event, but for ``changes`` to its own fields or its payload's. ``ABSENT`` removes a field."""
+    time = f"{at(seconds).isoformat(timespec='milliseconds')}Z"
+    payload = {"sensor_id": sensor, "location": "lab", "temperature_c": temperature, "humidity_pct": 50.0}
+    payload = {field: found for field, value in payload.items() if (found := changes.pop(field, value)) is not ABSENT}
+    body = {"event_id": name, "key": sensor, "event_time": time, "emitted_at": time, "schema_version": 1}
+    body = {**body, "payload": payload, **changes}
+    return json.dumps({field: value for field, value in body.items() if value is not ABSENT}).encode()
+
+
+def arrivals(*timed_values: tuple[float, bytes | None]) -> list[tuple]:
+    """Records of one partition from (second of arrival, value) pairs, with offsets that follow the time."""
+    return [(0, round(seconds * 1000), at(seconds), b"s1", value) for seconds, value in timed_values]
+
+
+def in_sequence(*values: bytes | None) -> list[tuple]:
+    """Records whose offsets count from 0 and which all arrive within the first second."""
+    return arrivals(*[(offset / 1000, value) for offset, value in enumerate(values)])
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = RECORD) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def write_file(path: Path, rows: Iterable[Sequence], schema: str = RECORD) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+    return str(path)
 
 
 def plain(value: Any) -> Any:
@@ -52,8 +103,21 @@ def tables_in_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def defined_rows(name: str, data_dir: str) -> list[tuple]:
+    """The result of a definition in SQL."""
+    with tables_in_duckdb(data_dir) as connection:
+        return connection.sql(sql_definition(name)).fetchall()
+
+
+def defined_table(name: str, data_dir: str) -> pd.DataFrame:
+    with tables_in_duckdb(data_dir) as connection:
+        return connection.sql(sql_definition(name)).df()
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
     with tables_in_duckdb(data_dir) as connection:
         expected = connection.sql(sql_definition(name))
         assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows, "these tables give the query nothing to return"
+    assert_same_rows(result, rows)
