@@ -41,6 +41,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(struct)))
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same grouping as ``keys``, for steps that sort by it.
+
+    Spark's sort is fastest when the first eight bytes of its first key tell groups apart. Those of sensor ids
+    and room names do not.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def total(value: Column | str) -> Column:
     """The sum of ``value``; 0 if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.operators.changelog import pane_encoding, with_key
-from dewline.operators.contract import split_records
+from dewline.operators.contract import accepted, checked_once, rejected
 from dewline.operators.dedup import distinct_events, first_arrivals
 from dewline.operators.limits import head
 from dewline.operators.statistics import late_corrections, window_stats
@@ -28,9 +28,9 @@ def backfill(
     Writes ``window_stats`` split by UTC date, ``rejects`` and, unless another is given, a ``changelog`` topic
     under ``output``. A rerun replaces them. With ``max_records`` above zero only the first arrivals are read.
     """
-    with split_records(head(records, ARRIVAL_ORDER, max_records)) as (events, rejects):
-        write_table(rejects, f"{output}/rejects")
-        results = window_stats(first_arrivals(policy.assign(events)), policy)
+    with checked_once(head(records, ARRIVAL_ORDER, max_records)) as checked:
+        write_table(rejected(checked), f"{output}/rejects")
+        results = window_stats(first_arrivals(policy.assign(accepted(checked))), policy)
         dated = results.withColumn("window_date", F.substring_index("window_start", "T", 1))
         stored = store(dated, f"{output}/window_stats", ["window_date"]).drop("window_date")
     (changelog or FolderTopic(f"{output}/changelog")).publish(stored, pane_encoding())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.operators.contract import REJECT, split_records
+from dewline.operators.contract import REJECT, accepted, checked_once, rejected
 from dewline.operators.dedup import EVENT_KEY, first_arrivals
 from dewline.operators.selection import last_per_key
 from dewline.operators.statistics import TOTAL_COLUMNS, TOTALS, event_totals, merge_totals, to_aggregates
@@ -42,17 +42,16 @@ class IncrementalStats:
         """Take in those of the archive's records that lie after the saved position of their partition."""
         number = self._finished_runs()
         saved = self._positions.read_batches([number - 1] if number else []).drop("batch")
-        unread = _after(records, saved) if number else records
-        with split_records(unread) as (events, rejects):
-            self._rejects.append(rejects, number)
-            dated = self._policy.assign(events).withColumn("window_date", F.to_date("window_start"))
+        with checked_once(_after(records, saved) if number else records) as checked:
+            self._rejects.append(rejected(checked), number)
+            dated = self._policy.assign(accepted(checked)).withColumn("window_date", F.to_date("window_start"))
             # Stored ids and totals are read only for the days that this run has events for.
             days = touched(dated, "window_date") if number else F.lit(False)
             known = self._seen.read(before=number).where(days)
             self._seen.append(first_arrivals(dated).join(known, list(EVENT_KEY), "left_anti"), number)
-        self._windows.upsert(self._revised_windows(number, days), number)
-        reached = saved.unionByName(unread.select(*ARRIVAL_ORDER))
-        self._positions.append(last_per_key(reached, ["msg_partition"], ARRIVAL_ORDER), number)
+            self._windows.upsert(self._revised_windows(number, days), number)
+            reached = saved.unionByName(checked.select(*ARRIVAL_ORDER))
+            self._positions.append(last_per_key(reached, ["msg_partition"], ARRIVAL_ORDER), number)
 
     def results(self) -> DataFrame:
         """The statistics as of the last finished run."""

@@ -56,11 +56,13 @@ def fit_fault_model(examples: DataFrame) -> LinearModel:
 def hourly_symptoms(readings: DataFrame) -> DataFrame:
     """Each sensor's symptoms, from 0 to 1 or null if unknown, as they were ``known_at`` each full hour."""
     temperature = F.col("temperature_c")
+    # Only which sensors share a room matters, and a number aggregates faster than a name.
+    room_number = F.when(F.isnotnull("location_name"), F.xxhash64("location_name"))
     hours = materialize(
         usable_readings(readings, "location_name")
         .groupBy("sensor_id", floor_time("event_time", HOUR_S).alias("hour_start"))
         .agg(
-            F.max("location_name").alias("location_name"),
+            F.max(room_number).alias("location_name"),
             F.count("*").alias("readings"),
             steady_mean(temperature).alias("mean_c"),
             steady_mean(temperature * temperature).alias("mean_square"),

@@ -24,8 +24,7 @@ Nothing else is checked: extra fields, impossible readings and any location pass
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +44,7 @@ from dewline.functions.layouts import (
 from dewline.functions.numbers import parse_number
 from dewline.functions.times import SOUND_TIME, lacks_only_zone, parse_zoned_time
 from dewline.schemas import EVENT_FIELDS, MEASURES, PAYLOAD_FIELDS, POSITION, RECORD, SCHEMA_VERSION
-from dewline.sources.storage import cached
+from dewline.sources.storage import staged
 
 RULES = tuple(f"V{number}" for number in range(1, 15))
 EVENT_COLUMNS = ("event_id", "sensor_id", "location_name", "event_time", "emitted_at", *MEASURES)
@@ -102,12 +101,10 @@ def rejects_of(records: DataFrame) -> DataFrame:
     return rejected(broken_rules(records))
 
 
-@contextmanager
-def split_records(records: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """``valid_events`` and ``rejects_of`` from a single parse, for the length of a ``with`` block."""
-    evidence = F.when(F.isnotnull("rule"), F.col("msg_value"))
-    with cached(check_records(records).withColumn("msg_value", evidence)) as checked:
-        yield accepted(checked), rejected(checked)
+def checked_once(records: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The rejects, and of valid events what statistics need, stored for the length of a ``with`` block."""
+    evidence = {name: F.when(F.isnotnull("rule"), F.col(name)) for name in ("msg_key", "msg_value")}
+    return staged(check_records(records).withColumns(evidence).drop("location_name", "emitted_at"))
 
 
 def event_layout(extra_fields: int = 0) -> str:

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import hash_first
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
     Spark applies the limit before the shuffle too, up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    # Sorting compares the first eight bytes of the first key before it looks at whole rows. Sensor ids
-    # share their first bytes, hashes do not.
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    window = Window.partitionBy(*hash_first(*keys)).orderBy(*order)
     return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= count)
 
 

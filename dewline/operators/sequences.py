@@ -20,9 +20,10 @@ from dewline.session import task_count
 SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.dewline.minSliceRows"
 
+_LANE = "_lane"
 _MIN_SLICE_ROWS = 25_000
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 32
+_SLICES_PER_TASK = 16
+_SAMPLES_PER_SLICE = 16
 # Below this many slices' worth of rows, sampling and stitching cost more than any straggler.
 _FEWEST_SLICES = 10
 
@@ -128,45 +129,38 @@ class Sequences:
     def has_cuts(self) -> bool:
         return self._cuts is not None
 
-    def within_slice(self, *finer_keys: str) -> WindowSpec:
-        """The ordered window over one slice of ``sliced`` rows."""
-        return Window.partitionBy(*self.keys, SLICE, *finer_keys).orderBy(*self.order)
-
     def sliced(self, rows: DataFrame, only_cut_keys: bool = False) -> DataFrame:
-        """Add ``SLICE``: the number of the key's cuts at or before the row, found by binary search."""
-        rows = rows.withColumn(SLICE, F.lit(0))
-        if not self.has_cuts:
-            return rows
-        how = "inner" if only_cut_keys else "left"
-        rows = rows.select("*", self._key_hash).join(F.broadcast(self._cuts), "_key_hash", how)
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            passed = F.get("_cuts", further - 1) <= F.struct(*self.order)
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_key_hash", "_cuts")
+        """Add ``SLICE`` and bring each slice into one task, ready for windows ``within_slice``."""
+        # Sorting by a hash first is faster than by keys that share their leading bytes.
+        lanes = self._numbered(rows, only_cut_keys).withColumn(_LANE, F.xxhash64(*self.keys, SLICE))
+        return lanes.repartition(_LANE)
+
+    def within_slice(self, *finer_keys: str) -> WindowSpec:
+        return Window.partitionBy(_LANE, *self.keys, SLICE, *finer_keys).orderBy(*self.order)
 
     def join_slices(self, sliced: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Attach a table with one row per slice of the cut keys, which the number of cuts keeps small."""
-        lane = F.struct(*self.keys, SLICE)
-        small = per_slice.withColumn("_lane", lane).drop(*self.keys, SLICE)
-        return sliced.withColumn("_lane", lane).join(F.broadcast(small), "_lane", "left").drop("_lane")
+        # As a struct, null keys match too.
+        name = F.struct(*self.keys, SLICE)
+        small = per_slice.withColumn("_name", name).drop(*self.keys, SLICE)
+        return sliced.withColumn("_name", name).join(F.broadcast(small), "_name", "left").drop("_name")
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. If any key is cut, ``rows`` is read twice."""
         window = self.within_slice()
         result = self.sliced(rows).withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
         if not self.has_cuts:
-            return result.drop(SLICE)
+            return result.drop(SLICE, _LANE)
         position, slices = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(SLICE)
         across = {name: f"_across_{name}" for name in scans}
         carried = (
-            self.sliced(rows, only_cut_keys=True)
+            self._numbered(rows, only_cut_keys=True)
             .groupBy(SLICE, *self.keys)
             .agg(*[scan.summary(scan.value, position).alias(across[name]) for name, scan in scans.items()])
             .withColumns({across[name]: scan.over(F.col(across[name]), slices) for name, scan in scans.items()})
         )
         merged = {name: scan.merge(F.col(across[name]), F.col(name)) for name, scan in scans.items()}
-        return self.join_slices(result, carried).withColumns(merged).drop(SLICE, *across.values())
+        return self.join_slices(result, carried).withColumns(merged).drop(SLICE, _LANE, *across.values())
 
     def runs(
         self,
@@ -180,33 +174,53 @@ class Sequences:
         A run has the keys, its ``first`` and ``last`` row as structs, and the ``totals``, each a sum, minimum
         or maximum of a column. Only runs that meet ``keep`` are returned.
         """
-        row = F.struct(*self.order, *[name for name in rows.columns if name not in (*self.keys, *self.order)])
-        reduced = [F.min("first").alias("first"), F.max("last").alias("last")]
+        reduced = [F.min("first").alias("first"), F.max("last").alias("last"), F.max("_at_edge").alias("_at_edge")]
         reduced += [reduce(F.col(name)).alias(name) for name, (reduce, _) in totals.items()]
 
-        def numbered(pieces: DataFrame, window: WindowSpec, may_join: Column) -> DataFrame:
-            joined = may_join & continues(F.lag("last").over(window), F.col("first"))
-            so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-            marked = pieces.withColumn("_starts", ~joined.eqNullSafe(True))
-            return marked.withColumn("_run", F.count_if("_starts").over(so_far))
+        def join_up(pieces: DataFrame, window: WindowSpec, *partition: str) -> DataFrame:
+            starts_so_far = F.count_if(~F.col("_goes_on")).over(window.rowsBetween(Window.unboundedPreceding, 0))
+            return pieces.withColumn("_run", starts_so_far).groupBy(*partition, "_run").agg(*reduced)
 
-        window = self.within_slice()
-        values = {"first": row, "last": row, **{name: value for name, (_, value) in totals.items()}}
-        singles = self.sliced(rows).withColumns(values).withColumn("_ends_slice", F.lead(SLICE).over(window).isNull())
-        pieces = numbered(singles, window, F.lit(True)).groupBy(*self.keys, SLICE, "_run")
-        pieces = pieces.agg(*reduced, F.max("_ends_slice").alias("_ends_slice"))
+        window, first = self.within_slice(), F.col("first")
+        row = F.struct(*self.order, *[name for name in rows.columns if name not in (*self.keys, *self.order)])
+        neighbours = {"_before": F.lag(first).over(window), "_after": F.lead(first).over(window)}
+        singles = self.sliced(rows).withColumn("first", row).withColumns(neighbours)
+        singles = singles.withColumns(
+            {
+                "last": first,
+                "_goes_on": continues(F.col("_before"), first).eqNullSafe(True),
+                "_at_edge": F.isnull("_before") | F.isnull("_after"),
+                **{name: value for name, (_, value) in totals.items()},
+            }
+        )
+        # Most rows join neither neighbour, and are done with here.
+        needed = singles.where(F.col("_goes_on") | continues(first, F.col("_after")) | F.col("_at_edge") | keep)
+        pieces = join_up(needed, window, _LANE, *self.keys, SLICE)
         if self.has_cuts:
             # Only the first and last piece of a slice can go on in another. Every other piece gets a
             # window partition to itself, so a key brings at most two rows per slice into one task.
-            at_edge = (F.col("_run") == 1) | F.col("_ends_slice")
-            pieces = pieces.where(at_edge | keep).withColumn("_alone", F.when(~at_edge, F.struct(SLICE, "_run")))
+            alone = F.when(~F.col("_at_edge"), F.struct(SLICE, "_run"))
             window = Window.partitionBy(*self.keys, "_alone").orderBy(SLICE, "first")
-            pieces = numbered(pieces, window, F.lag(SLICE).over(window) != F.col(SLICE))
-            pieces = pieces.groupBy(*self.keys, "_alone", "_run").agg(*reduced)
+            goes_on = (F.lag(SLICE).over(window) != F.col(SLICE)) & continues(F.lag("last").over(window), first)
+            pieces = pieces.where(F.col("_at_edge") | keep).withColumn("_alone", alone)
+            pieces = join_up(pieces.withColumn("_goes_on", goes_on.eqNullSafe(True)), window, *self.keys, "_alone")
         return pieces.where(keep).select(*self.keys, "first", "last", *totals)
 
+    def _numbered(self, rows: DataFrame, only_cut_keys: bool) -> DataFrame:
+        """Add ``SLICE``: the number of the key's cuts at or before the row, found by binary search."""
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if not self.has_cuts:
+            return rows
+        how = "inner" if only_cut_keys else "left"
+        rows = rows.select("*", self._key_hash).join(F.broadcast(self._cuts), "_key_hash", how)
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            further = F.col(SLICE) + (1 << bit)
+            passed = F.get("_cuts", further - 1) <= F.struct(*self.order)
+            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        return rows.drop("_key_hash", "_cuts")
+
     def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
-        """The cut points of each heavy key, about four per shuffle task in all, and the most that a key has."""
+        """The cut points of each heavy key, a fixed number per shuffle task in all, and the most that a key has."""
         spark, total = like.sparkSession, like.count()
         # Without keys there is no parallelism but the cuts, so even small inputs get them.
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))) if self.keys else 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import hash_first
 from dewline.functions.times import MICROS, MINUTE_S, floor_time, micros_between
 from dewline.operators.dedup import EVENT_KEY
 from dewline.operators.readings import room_readings
@@ -43,7 +44,8 @@ def activity_estimates(sketches: DataFrame, grain: str) -> DataFrame:
 
 def temperature_quantiles(readings: DataFrame) -> DataFrame:
     """The low, median and high temperature of each room and day."""
-    days = room_readings(readings).groupBy("location_name", F.to_date("event_time").alias("utc_date"))
+    dated = room_readings(readings).withColumn("utc_date", F.to_date("event_time"))
+    days = dated.groupBy(*hash_first("location_name", "utc_date"))
     summary = days.agg(
         F.count("*").alias("readings"),
         F.percentile_approx("temperature_c", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY).alias("quantiles"),

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.session import settings
+
 
 class Folder:
     """A location on the Hadoop file system that its path names."""
@@ -77,9 +79,13 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _scratch_folder(spark: SparkSession, label: str) -> NewFolder:
+    return NewFolder(spark, f"{_shared_root(spark)}/dewline-{label}-{uuid.uuid4().hex}")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = NewFolder(spark, f"{_shared_root(spark)}/dewline-{label}-{uuid.uuid4().hex}")
+    folder = _scratch_folder(spark, label)
     folder.remove_at_exit()
     return folder.path
 
@@ -102,9 +108,21 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a ``with`` block. Lost blocks are recomputed from their lineage."""
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block only."""
+    folder = _scratch_folder(rows.sparkSession, "stage")
     try:
-        yield rows.persist()
+        yield store(rows, f"{folder.path}/rows")
     finally:
-        rows.unpersist()
+        folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a micro-batch's rows for the length of a ``with`` block. Lost blocks are recomputed from their lineage."""
+    # Compressing rows that are read just two or three times costs more than it saves.
+    with settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
