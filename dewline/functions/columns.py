@@ -1,10 +1,11 @@
-"""Ways to compose expressions without computing an expensive one twice."""
+"""Small helpers for composing expressions and for steering how Spark evaluates them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -50,6 +51,30 @@ def hash_first(*keys: str) -> list[Column | str]:
     return [F.xxhash64(*keys), *keys]
 
 
+def summary_to_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates per key, for joining back to rows among which one key may be heavy.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by the keys alone would
+    leave this side partitioned for the join already, and so forgo that.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def stack(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, with nulls in the columns that a part lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def up_to_here(window: WindowSpec) -> WindowSpec:
+    """The frame from the partition's first row through the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before_here(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows ahead of the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def total(value: Column | str) -> Column:
     """The sum of ``value``; 0 if there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import stack
 from dewline.operators.contract import REJECT, accepted, checked_once, rejected
 from dewline.operators.dedup import EVENT_KEY, first_arrivals
 from dewline.operators.selection import last_per_key
@@ -67,7 +68,7 @@ class IncrementalStats:
     def _revised_windows(self, number: int, days: Column) -> DataFrame:
         added = event_totals(self._seen.read_batches([number])).withColumn("revised", F.lit(True))
         stored = self._windows.read(where=days, before=number).select("sensor_id", "totals.*")
-        merged = merge_totals(added.unionByName(stored, allowMissingColumns=True), F.max("revised").alias("revised"))
+        merged = merge_totals(stack(added, stored), F.max("revised").alias("revised"))
         kept = {"totals": F.struct("window_start", *TOTAL_COLUMNS), "window_date": F.to_date("window_start")}
         return to_aggregates(merged.where("revised").withColumns(kept), self._policy, keep=list(kept))
 

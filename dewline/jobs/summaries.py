@@ -31,4 +31,5 @@ def roll_up_partials(partials: DataFrame, output: str) -> DataFrame:
 def sketch_activity(events: DataFrame, output: str) -> DataFrame:
     """Write ``minute_sketches``, and from them estimate distinct sensors and events per minute and hour."""
     minutes = store(activity_sketches(events, MINUTE_S), f"{output}/minute_sketches")
-    return activity_estimates(minutes, "minute").unionByName(activity_estimates(merge_sketches(minutes, HOUR_S), "hour"))
+    hours = merge_sketches(minutes, HOUR_S)
+    return activity_estimates(minutes, "minute").unionByName(activity_estimates(hours, "hour"))

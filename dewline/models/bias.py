@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import summary_to_join
 from dewline.operators.components import component_roots
 from dewline.operators.readings import room_hourly_means
 from dewline.sources.storage import materialize
@@ -30,7 +31,9 @@ _BIAS = "sensor_id string, hourly_means bigint, bias_c double"
 _CELL = ["location_name", "hour_start"]
 
 
-def fit_biases(readings: DataFrame, tolerance_c: float = 1e-4, max_means_per_task: int = MAX_MEANS_PER_TASK) -> DataFrame:
+def fit_biases(
+    readings: DataFrame, tolerance_c: float = 1e-4, max_means_per_task: int = MAX_MEANS_PER_TASK
+) -> DataFrame:
     """Each sensor's number of hourly means and its bias, within ``tolerance_c`` of the exact minimiser."""
     means = materialize(room_hourly_means(readings))
     rooms = materialize(_coupled_rooms(means))
@@ -49,7 +52,7 @@ def fit_biases(readings: DataFrame, tolerance_c: float = 1e-4, max_means_per_tas
 def _coupled_rooms(means: DataFrame) -> DataFrame:
     """Each room with the ``group`` of rooms that it shares sensors with, and the group's number of means."""
     stays = materialize(means.groupBy("location_name", "sensor_id").count())
-    homes = stays.groupBy("sensor_id").agg(F.min("location_name").alias("home"))
+    homes = summary_to_join(stays, ["sensor_id"], F.min("location_name").alias("home"))
     roots = component_roots(stays.join(homes, "sensor_id").select("location_name", "home"))
     rooms = (
         stays.groupBy("location_name")
@@ -57,7 +60,7 @@ def _coupled_rooms(means: DataFrame) -> DataFrame:
         .join(roots.withColumnRenamed("node", "location_name"), "location_name", "left")
         .withColumn("group", F.coalesce("root", "location_name"))
     )
-    sizes = rooms.groupBy("group").agg(F.sum("count").alias("group_means"))
+    sizes = summary_to_join(rooms, ["group"], F.sum("count").alias("group_means"))
     return rooms.join(sizes, "group").select("location_name", "group", "group_means")
 
 
@@ -84,8 +87,8 @@ def _solve_by_joins(means: DataFrame, tolerance: float) -> DataFrame:
     """One row per sensor holds the iteration's vectors; each step stores them and brings back a few sums."""
 
     def misfit(rows: DataFrame, value: str, *others: Column) -> DataFrame:
-        levels = rows.groupBy(*_CELL).agg(F.avg(value).alias("level"))
-        return rows.join(levels, _CELL).groupBy("sensor_id").agg(F.sum(F.col(value) - F.col("level")).alias("misfit"), *others)
+        levelled = rows.join(summary_to_join(rows, _CELL, F.avg(value).alias("level")), _CELL)
+        return levelled.groupBy("sensor_id").agg(F.sum(F.col(value) - F.col("level")).alias("misfit"), *others)
 
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     state = misfit(means, "mean_c", F.count("*").alias("hourly_means"))
@@ -95,7 +98,8 @@ def _solve_by_joins(means: DataFrame, tolerance: float) -> DataFrame:
         spread = misfit(means.join(state.select("sensor_id", "direction"), "sensor_id"), "direction")
         state = materialize(state.join(spread, "sensor_id").withColumn("image", direction + F.col("misfit")))
         products = (residual * residual, direction * image, residual * image, image * image)
-        worst, energy, curvature, overlap, image_energy = state.agg(F.max(F.abs(residual)), *map(F.sum, products)).first()
+        sums = state.agg(F.max(F.abs(residual)), *map(F.sum, products)).first()
+        worst, energy, curvature, overlap, image_energy = sums
         if worst <= tolerance:
             return state.select("sensor_id", "hourly_means", "bias_c")
         step = energy / curvature

@@ -8,12 +8,14 @@ over all of them as aggregations.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import record
 from dewline.functions.numbers import steady_mean
 from dewline.operators.readings import plausible_humidity, usable_readings
+from dewline.schemas import MEASURES
 from dewline.sources.storage import materialize, store, write_table
 
 _AXES = {"temperature": "avg_temperature_c", "humidity": "avg_humidity_pct"}
@@ -27,27 +29,24 @@ _SETTLED = 0.002
 def cluster_sensors(readings: DataFrame, output: str, clusters: int = 5) -> DataFrame:
     """Each sensor's means and ``cluster_id``. Saves the ``scaling`` and, in scaled units, the ``centres``."""
     complete = usable_readings(readings.where(plausible_humidity()), "humidity_pct")
-    sensors = materialize(
-        complete.groupBy("sensor_id").agg(
-            steady_mean("temperature_c").alias("avg_temperature_c"), steady_mean("humidity_pct").alias("avg_humidity_pct")
-        )
-    )
+    means = [steady_mean(measure).alias(f"avg_{measure}") for measure in MEASURES]
+    sensors = materialize(complete.groupBy("sensor_id").agg(*means))
+
     summaries = [
         record(mean=F.avg(name), deviation=F.stddev_pop(name), span=F.max(name) - F.min(name)).alias(axis)
         for axis, name in _AXES.items()
     ]
     scaling = store(sensors.agg(*summaries), f"{output}/scaling").first()
-    scaled, bins = {}, []
+    points, bins = sensors, []
     for axis, name in _AXES.items():
         mean, deviation, span = scaling[axis]
-        scaled[axis] = (F.col(name) - mean) / deviation if span else F.lit(0.0)
-        bins.append(F.floor(F.col(name) / (span or 1.0) * _HISTOGRAM_BINS).alias(f"{axis}_bin"))
-    points = sensors.withColumns(scaled)
-
-    histogram = sorted(points.groupBy(*bins).agg(F.count("*"), *map(F.avg, _AXES)).collect())
-    centres = _refine(points, _starting_centres(np.array(histogram), clusters), clusters) if histogram else np.zeros((1, 2))
-    listed = [record(cluster_id=F.lit(index), **dict(zip(_AXES, map(F.lit, centre)))) for index, centre in enumerate(centres.tolist())]
-    write_table(readings.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*listed))), f"{output}/centres")
+        points = points.withColumn(axis, (F.col(name) - mean) / deviation if span else F.lit(0.0))
+        bins.append(F.floor(F.col(name) / (span or 1.0) * _HISTOGRAM_BINS))
+
+    histogram = np.array(sorted(points.groupBy(*bins).agg(F.count("*"), *map(F.avg, _AXES)).collect()))
+    centres = _refine(points, _starting_centres(histogram, clusters), clusters) if histogram.size else np.zeros((1, 2))
+    table = pa.table({"cluster_id": np.arange(len(centres), dtype=np.int32), **dict(zip(_AXES, centres.T))})
+    write_table(readings.sparkSession.createDataFrame(table).coalesce(1), f"{output}/centres")
     return points.withColumn("cluster_id", _nearest(centres)).drop(*_AXES)
 
 
@@ -97,7 +96,8 @@ def _starting_centres(histogram: np.ndarray, clusters: int) -> np.ndarray:
             odds = weights * distances(centres).min(axis=1)
         for _ in range(_MAX_ITERATIONS):
             nearest, before = distances(centres).argmin(axis=1), centres
-            centres = np.array([np.average(cells, axis=0, weights=weights * (nearest == used)) for used in np.unique(nearest)])
+            shares = weights * (nearest == np.unique(nearest)[:, None])
+            centres = shares @ cells / shares.sum(axis=1, keepdims=True)
             if np.array_equal(centres, before):
                 break
         return centres

@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import before_here
 from dewline.functions.numbers import clamp
 from dewline.functions.times import HOUR_S, add_seconds
 from dewline.models.linear import LinearModel
@@ -56,7 +57,7 @@ def fit_forecaster(hours: DataFrame) -> LinearModel:
 def forecast_features(readings: DataFrame) -> DataFrame:
     """Per sensor and hour: ``actual_c``, ``previous_c`` and features that use earlier hours only."""
     in_order = Window.partitionBy("sensor_id").orderBy("hour_start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = before_here(in_order)
 
     def hours_ago(name: str, hours: int) -> Column:
         unbroken = add_seconds(F.lag("hour_start", hours).over(in_order), hours * HOUR_S) == F.col("hour_start")

@@ -28,8 +28,8 @@ class LinearModel:
     def fit(
         cls, estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: Column
     ) -> LinearModel:
-        examples = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-        fitted = estimator.fit(examples)
+        vector = array_to_vector(F.array(*features))
+        fitted = estimator.fit(rows.select(vector.alias("features"), label.cast("double").alias("label")))
         weights = [round(float(weight), _WEIGHT_DECIMALS) for weight in fitted.coefficients.toArray()]
         return cls(round(fitted.intercept, _WEIGHT_DECIMALS), dict(zip(features, weights, strict=True)))
 

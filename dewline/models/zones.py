@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import summary_to_join
 from dewline.operators.components import component_roots
 from dewline.operators.readings import room_hourly_means
 from dewline.sources.storage import materialize
@@ -20,6 +21,7 @@ from dewline.sources.storage import materialize
 BLOCK_SENSORS = 512
 
 _PAIR = "location_name string, sensor_a string, sensor_b string, shared_hours bigint, correlation double"
+_TILE = ("location_name", "low", "high")
 _LINK = "location_name string, sensor_id string, linked_to string"
 # A series that varies less than this has no meaningful correlation.
 _FLAT_DEVIATION_C = 0.001
@@ -51,7 +53,7 @@ def pair_correlations(readings: DataFrame, min_hours: int = 24, block_sensors: i
 def climate_zones(
     readings: DataFrame, min_correlation: float = 0.9, min_hours: int = 24, block_sensors: int = BLOCK_SENSORS
 ) -> DataFrame:
-    """Each room's sensors with their zone: the sensors that chains of high correlations join, named by the least id."""
+    """Each room's sensors with their zone, which chains of high correlations join and its least id names."""
 
     def links(tile: pa.Table) -> pa.Table:
         """One link per sensor, to the least sensor that it reaches inside the tile."""
@@ -64,7 +66,7 @@ def climate_zones(
     node = F.struct("location_name", "sensor_id").alias("node")
     other = F.struct("location_name", F.col("linked_to").alias("sensor_id")).alias("other")
     roots = component_roots(_tiles(series, min_hours, block_sensors).applyInArrow(links, _LINK).select(node, other))
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("zone_size"))
+    sizes = summary_to_join(roots, ["root"], (F.count("*") + 1).alias("zone_size"))
     zoned = series.select(node).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     return zoned.join(sizes, "root", "left").select(
         "node.*", F.col("root.sensor_id").alias("zone_id"), F.coalesce("zone_size", F.lit(1)).alias("zone_size")
@@ -81,11 +83,12 @@ def _sensor_series(readings: DataFrame) -> DataFrame:
 
 def _tiles(series: DataFrame, min_hours: int, block_sensors: int) -> GroupedData:
     long_enough = series.where(F.size("hour") >= min_hours)
-    rooms = long_enough.groupBy("location_name").agg(F.ceil(F.count("*") / block_sensors).alias("blocks"))
+    rooms = summary_to_join(long_enough, ["location_name"], F.ceil(F.count("*") / block_sensors).alias("blocks"))
     dealt = long_enough.join(rooms, "location_name").withColumn("block", F.pmod(F.xxhash64("sensor_id"), "blocks"))
     copies = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return placed.groupBy("location_name", "low", "high")
+    # Left to itself, Spark would keep the join's partitioning and give all tiles of a room to one task.
+    return placed.repartition(*_TILE).groupBy(*_TILE)
 
 
 def _correlate(tile: pa.Table, min_hours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

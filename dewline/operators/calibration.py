@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import stack
 from dewline.functions.times import MINUTE_S, add_seconds, floor_time
 from dewline.operators.readings import usable_readings
 from dewline.operators.sequences import Sequences, previous
@@ -17,7 +18,13 @@ def match_inspections(inspections: DataFrame, readings: DataFrame, max_age_s: in
     This is an as-of join. Both sides go on one time line per sensor, where an inspection picks up the reading
     before it, so no pairs are formed however often a sensor reads or is checked.
     """
-    checks = inspections.withColumns({"at": F.col("inspected_at"), "is_check": F.lit(True), "id": F.col("inspection_id")})
+    checks = inspections.select(
+        "sensor_id",
+        F.col("inspected_at").alias("at"),
+        F.lit(True).alias("is_check"),
+        F.col("inspection_id").alias("id"),
+        "reference_temperature_c",
+    )
     placed = F.isnotnull("sensor_id") & F.isnotnull("at")
 
     # A match lies in the inspection's own period of max_age_s or in the one before.
@@ -32,12 +39,12 @@ def match_inspections(inspections: DataFrame, readings: DataFrame, max_age_s: in
         F.struct("reading_id", "event_time", "temperature_c").alias("reading"),
     )
 
-    time_line = materialize(candidates.unionByName(checks.where(placed), allowMissingColumns=True))
+    time_line = materialize(stack(candidates, checks.where(placed)))
     paired = Sequences(time_line, ["sensor_id"], ["at", "is_check", "id"]).scan(time_line, last=previous("reading"))
     fresh = F.col("last.event_time") >= add_seconds("at", -max_age_s)
     matched = paired.where("is_check").withColumn("match", F.when(fresh, F.col("last")))
-    return matched.unionByName(checks.where(~placed), allowMissingColumns=True).select(
-        "inspection_id",
+    return stack(matched, checks.where(~placed)).select(
+        F.col("id").alias("inspection_id"),
         "sensor_id",
         "match.*",
         (F.col("match.temperature_c") - F.col("reference_temperature_c")).alias("error_c"),

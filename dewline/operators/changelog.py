@@ -116,7 +116,8 @@ def _parsed_fields() -> Column:
         return number_value(token) if kind == "double" else integer_value(token, kind)
 
     def pane(tokens: Tokens) -> Column:
-        status = F.when(F.isnull("msg_value"), "deleted").when(is_object(tokens["document"]), "ok").otherwise("malformed")
+        sound = is_object(tokens["document"])
+        status = F.when(F.isnull("msg_value"), "deleted").when(sound, "ok").otherwise("malformed")
         return record(status=status, **{name: typed(tokens[name], kind) for name, kind in AGGREGATE_FIELDS.items()})
 
     return read_fields("msg_value", list(AGGREGATE_FIELDS), pane)

@@ -89,10 +89,14 @@ def compaction_savings(records: DataFrame, kept: DataFrame) -> DataFrame:
     """Per partition, what became of a log's records when compaction kept only some of them."""
     value_bytes = total(F.length("msg_value"))
     before = records.groupBy("msg_partition").agg(
-        F.count("*").alias("records"), F.count_if(F.isnull("msg_key")).alias("keyless"), value_bytes.alias("bytes_before")
+        F.count("*").alias("records"),
+        F.count_if(F.isnull("msg_key")).alias("keyless"),
+        value_bytes.alias("bytes_before"),
     )
     after = kept.groupBy("msg_partition").agg(
-        F.count("*").alias("kept"), F.count_if(F.isnull("msg_value")).alias("deletions"), value_bytes.alias("bytes_after")
+        F.count("*").alias("kept"),
+        F.count_if(F.isnull("msg_value")).alias("deletions"),
+        value_bytes.alias("bytes_after"),
     )
     superseded = (F.col("records") - F.col("keyless") - F.col("kept")).alias("superseded")
     sides = before.join(after, "msg_partition", "left").fillna(0)

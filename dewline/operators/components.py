@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import summary_to_join
 from dewline.sources.storage import materialize
 
 
@@ -30,13 +31,17 @@ def _are_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return summary_to_join(links, ["node"], F.min("root").alias("least"))
+
+
 def _relink_larger(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its least one."""
-    least = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    least = _least_neighbours(links).withColumnRenamed("node", "root")
     return links.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _relink_smaller(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
+    least = _least_neighbours(links)
     return least.union(links.join(least, "node").select("root", "least")).toDF("node", "root")

@@ -43,7 +43,7 @@ from dewline.functions.layouts import (
 )
 from dewline.functions.numbers import parse_number
 from dewline.functions.times import SOUND_TIME, lacks_only_zone, parse_zoned_time
-from dewline.schemas import EVENT_FIELDS, MEASURES, PAYLOAD_FIELDS, POSITION, RECORD, SCHEMA_VERSION
+from dewline.schemas import EVENT_FIELDS, MEASURES, PAYLOAD_FIELDS, RECORD, SCHEMA_VERSION
 from dewline.sources.storage import staged
 
 RULES = tuple(f"V{number}" for number in range(1, 15))

@@ -24,7 +24,7 @@ def coverage(registry: DataFrame, events: DataFrame) -> DataFrame:
     senders = events.groupBy("sensor_id").agg(
         F.count("*").alias("records"), F.max_by("location_name", arrival_if_named).alias("reported_location")
     )
-    listed = registry.select("sensor_id", F.col("location_name").alias("registered_location"), F.lit(True).alias("listed"))
+    listed = registry.withColumnRenamed("location_name", "registered_location").withColumn("listed", F.lit(True))
     status = (
         F.when(F.isnull("listed"), "unregistered")
         .when(F.col("records") == 0, "silent")

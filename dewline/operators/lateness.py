@@ -54,7 +54,9 @@ def allowance_losses(
         F.sum("events").alias("events"),
         *[
             record(
-                events=F.sum(name), damaged=F.count_if(F.col(name) > 0), empty=F.count_if(F.col(name) == F.col("events"))
+                events=F.sum(name),
+                damaged=F.count_if(F.col(name) > 0),
+                empty=F.count_if(F.col(name) == F.col("events")),
             ).alias(name)
             for name in lost.values()
         ],
@@ -79,6 +81,7 @@ def clock_offsets(events: DataFrame, tolerance_s: float = 5.0) -> DataFrame:
     ranked = Sequences(lags, ["sensor_id"], ["lag", *POSITION]).scan(lags, before=rows_before(), total=row_total())
     is_median = F.col("before") == F.shiftright(F.col("total") - 1, 1)
     median = F.col("median_lag_us") / MICROS
+    state = F.when(median > tolerance_s, "slow").when(median < -tolerance_s, "fast").otherwise("ok")
     return (
         ranked.groupBy("sensor_id")
         .agg(
@@ -87,5 +90,5 @@ def clock_offsets(events: DataFrame, tolerance_s: float = 5.0) -> DataFrame:
             F.max(F.when(is_median, F.col("lag"))).alias("median_lag_us"),
             F.max("lag").alias("max_lag_us"),
         )
-        .withColumn("clock_state", F.when(median > tolerance_s, "slow").when(median < -tolerance_s, "fast").otherwise("ok"))
+        .withColumn("clock_state", state)
     )

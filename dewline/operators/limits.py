@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.operators.sequences import Sequences, rows_before
+from dewline.session import task_count
 
-# Spark merges every task's first N rows in a single task, which is only cheap for a small N.
+# Up to this limit one task merges the first rows of all others; beyond it, rows are numbered in slices.
 _SMALL_LIMIT = 10_000
 
 
@@ -17,7 +18,7 @@ def numbered_head(rows: DataFrame, order: Sequence[str], limit: int, number: str
     """The first ``limit`` rows, numbered from 1 in the column ``number``."""
     if 0 < limit <= _SMALL_LIMIT:
         place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return rows.orderBy(*order).limit(limit).withColumn(number, place)
+        return _short_head(rows, order, limit).withColumn(number, place)
     counted = Sequences(rows, [], order).scan(rows, **{number: rows_before()})
     numbered = counted.withColumn(number, F.col(number) + 1)
     return numbered.where(F.col(number) <= limit) if limit > 0 else numbered
@@ -26,3 +27,15 @@ def numbered_head(rows: DataFrame, order: Sequence[str], limit: int, number: str
 def head(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows."""
     return numbered_head(rows, order, limit, "_number").drop("_number") if limit > 0 else rows
+
+
+def _short_head(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
+    """Reads the leading column to find where the head ends, so that the scan of whole rows can skip the rest."""
+
+    def first(some: DataFrame, *columns: str) -> DataFrame:
+        # Every task sends on up to ``limit`` rows, so there must not be one task per file.
+        return some.coalesce(task_count(rows.sparkSession)).orderBy(*columns).limit(limit)
+
+    leading = order[0]
+    (last,) = first(rows.select(leading), leading).agg(F.max(leading).cast("string")).first()
+    return first(rows.where(F.col(leading) <= F.lit(last).cast(rows.schema[leading].dataType)), *order)

@@ -61,10 +61,11 @@ def field_usage(records: DataFrame) -> DataFrame:
         .groupBy("shape")
         .agg(F.count("*").alias("records"), F.min("appended_at").alias("first"), F.max("appended_at").alias("last"))
     )
-    in_contract = [(F.col("scope") == scope) & F.col("field_name").isin(*names) for scope, names in _CONTRACT_SCOPES.items()]
+    name = F.col("field_name")
+    in_contract = F.when(F.col("scope") == "event", name.isin(*EVENT_FIELDS)).otherwise(name.isin(*PAYLOAD_FIELDS))
     return (
         shapes.select("*", F.inline(F.coalesce("shape", usual_shape)))
         .groupBy("scope", "field_name", "json_type")
         .agg(F.sum("records").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
-        .withColumn("in_contract", F.greatest(*in_contract))
+        .withColumn("in_contract", in_contract)
     )

@@ -29,7 +29,7 @@ def recheck_mended(rejects: DataFrame) -> DataFrame:
 
 @cache
 def _mended_value() -> Column:
-    document = parse_document(F.regexp_replace(utf8_text("msg_value"), r"\A﻿", ""))
+    document = parse_document(F.regexp_replace(utf8_text("msg_value"), r"\A\ufeff", ""))
     return let(document, lambda event: _rewrite(event, _mend_event_field)).cast("binary")
 
 
@@ -54,7 +54,8 @@ def _rewrite(document: Column, mend: Callable[[Column, Column, Column], Column])
         text = F.when(json_type(value) == "string", value.cast("string"))
         # to_json would put NaN and the infinities in quotes.
         as_it_was = F.when(F.schema_of_variant(value) == "DOUBLE", value.cast("string")).otherwise(F.to_json(value))
-        return F.concat(_quoted(name), F.lit(":"), F.coalesce(let(text, lambda found: mend(name, value, found)), as_it_was))
+        mended = let(text, lambda found: mend(name, value, found))
+        return F.concat(_quoted(name), F.lit(":"), F.coalesce(mended, as_it_was))
 
     return F.concat(F.lit("{"), F.array_join(F.transform(members(document), field), ","), F.lit("}"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import record
+from dewline.functions.columns import record, summary_to_join
 from dewline.functions.numbers import is_finite
 from dewline.operators.fleet import with_room
 from dewline.operators.readings import plausible_humidity, room_hourly_means, room_readings
@@ -67,7 +67,7 @@ def room_medians(means: DataFrame) -> DataFrame:
     keys = ["location_name", "hour_start"]
     ranked = Sequences(means, keys, ["mean_c", "sensor_id"]).scan(means, before=rows_before(), sensors=row_total())
     middle = ranked.where(F.abs(2 * F.col("before") + 1 - F.col("sensors")) <= 1)
-    return middle.groupBy(*keys).agg(F.max("sensors").alias("sensors"), F.avg("mean_c").alias("room_median_c"))
+    return summary_to_join(middle, keys, F.max("sensors").alias("sensors"), F.avg("mean_c").alias("room_median_c"))
 
 
 def daily_dew_points(readings: DataFrame, margin_c: float = 4.0) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import as_column
+from dewline.functions.columns import as_column, before_here, up_to_here
 from dewline.session import task_count
 
 SLICE = "_slice"
@@ -44,15 +44,11 @@ class Scan(NamedTuple):
     merge: Callable[[Column, Column], Column]
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
 def sum_before(value: Column | str) -> Scan:
     """The sum over the key's earlier rows, 0 if there are none."""
     return Scan(
         as_column(value),
-        lambda each, window: F.coalesce(F.sum(each).over(_earlier(window)), F.lit(0)),
+        lambda each, window: F.coalesce(F.sum(each).over(before_here(window)), F.lit(0)),
         lambda each, position: F.sum(each),
         lambda across, within: F.coalesce(across + within, within),
     )
@@ -62,7 +58,7 @@ def max_before(value: Column | str) -> Scan:
     """The greatest value among the key's earlier rows."""
     return Scan(
         as_column(value),
-        lambda each, window: F.max(each).over(_earlier(window)),
+        lambda each, window: F.max(each).over(before_here(window)),
         lambda each, position: F.max(each),
         F.greatest,
     )
@@ -72,7 +68,7 @@ def previous(value: Column | str) -> Scan:
     """The last non-null value among the key's earlier rows."""
     return Scan(
         as_column(value),
-        lambda each, window: F.last(each, ignorenulls=True).over(_earlier(window)),
+        lambda each, window: F.last(each, ignorenulls=True).over(before_here(window)),
         lambda each, position: F.max_by(each, F.when(each.isNotNull(), position)),
         lambda across, within: F.coalesce(within, across),
     )
@@ -92,7 +88,7 @@ def first_of(value: Column | str) -> Scan:
     """The value in the key's first row, of a column that is never null."""
     return Scan(
         as_column(value),
-        lambda each, window: F.first(each).over(window.rowsBetween(Window.unboundedPreceding, 0)),
+        lambda each, window: F.first(each).over(up_to_here(window)),
         F.min_by,
         F.coalesce,
     )
@@ -178,7 +174,7 @@ class Sequences:
         reduced += [reduce(F.col(name)).alias(name) for name, (reduce, _) in totals.items()]
 
         def join_up(pieces: DataFrame, window: WindowSpec, *partition: str) -> DataFrame:
-            starts_so_far = F.count_if(~F.col("_goes_on")).over(window.rowsBetween(Window.unboundedPreceding, 0))
+            starts_so_far = F.count_if(~F.col("_goes_on")).over(up_to_here(window))
             return pieces.withColumn("_run", starts_so_far).groupBy(*partition, "_run").agg(*reduced)
 
         window, first = self.within_slice(), F.col("first")

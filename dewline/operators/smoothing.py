@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import record
+from dewline.functions.columns import before_here, record, up_to_here
 from dewline.functions.times import MICROS, MINUTE_S, floor_time, micros_between
 from dewline.operators.sequences import SLICE, Sequences
 from dewline.operators.series import series_points
@@ -37,8 +37,8 @@ def _fade(since: Column | str, until: Column | str, half_life_s: int) -> Column:
 def _smooth_slices(points: DataFrame, order: Sequences, half_life_s: int) -> DataFrame:
     """Smooth every slice as if its series began there."""
     window, temperature = order.within_slice(), F.col("temperature_c")
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    in_epoch = order.within_slice("epoch").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = up_to_here(window)
+    in_epoch = up_to_here(order.within_slice("epoch"))
 
     kept = F.coalesce(_fade(F.lag("event_time").over(window), "event_time", half_life_s), F.lit(0.0))
     terms = points.withColumn("epoch", floor_time("event_time", half_life_s * _HALF_LIVES_PER_EPOCH)).withColumn(
@@ -48,7 +48,7 @@ def _smooth_slices(points: DataFrame, order: Sequences, half_life_s: int) -> Dat
 
     ends_epoch = F.lead("epoch").over(window) != F.col("epoch")
     ends = sums.withColumn("epoch_end", F.when(ends_epoch, F.struct("event_time", "recent")))
-    older = F.last("epoch_end", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    older = F.last("epoch_end", ignorenulls=True).over(before_here(window))
     carried = ends.withColumns(
         {
             "older": older,
@@ -79,6 +79,6 @@ def _slice_starts(smoothed: DataFrame, half_life_s: int) -> DataFrame:
         return record(event_time=end["event_time"], smoothed_c=_resume(start, end, half_life_s))
 
     ends = smoothed.groupBy("sensor_id", SLICE).agg(F.max(_state()).alias("end"))
-    earlier = Window.partitionBy("sensor_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ends = F.collect_list("end").over(before_here(Window.partitionBy("sensor_id").orderBy(SLICE)))
     nothing = F.lit(None).cast("struct<event_time timestamp, smoothed_c double>")
-    return ends.select("sensor_id", SLICE, F.aggregate(F.collect_list("end").over(earlier), nothing, step).alias("start"))
+    return ends.select("sensor_id", SLICE, F.aggregate(earlier_ends, nothing, step).alias("start"))

@@ -18,13 +18,17 @@ found AS (
         if(changelog_key <> sensor_id || '|' || window_start, 'key_mismatch', NULL),
         if(
             window_start || window_end <> coalesce(
-                strftime(start, '%Y-%m-%dT%H:%M:%S+00:00') || strftime(start + INTERVAL 60 SECOND, '%Y-%m-%dT%H:%M:%S+00:00'),
+                strftime(start, '%Y-%m-%dT%H:%M:%S+00:00')
+                    || strftime(start + INTERVAL 60 SECOND, '%Y-%m-%dT%H:%M:%S+00:00'),
                 'no such time'
             ),
             'bad_window', NULL
         ),
         if(schema_version <> 1, 'bad_version', NULL),
-        if(NOT (isfinite(avg_temperature_c) AND isfinite(max_temperature_c) AND isfinite(avg_humidity_pct)), 'not_finite', NULL),
+        if(
+            NOT (isfinite(avg_temperature_c) AND isfinite(max_temperature_c) AND isfinite(avg_humidity_pct)),
+            'not_finite', NULL
+        ),
         if(changelog_key IS NOT NULL AND count < count_before, 'count_fell', NULL)
     ]) AS problem, changelog_key
     FROM compared

@@ -3,7 +3,8 @@
 WITH pieces AS (
     SELECT *, regexp_extract(
         CASE WHEN type = 'string' THEN text END,
-        '^(\d{4}-\d\d-\d\d|\d{8})(?:[T ](\d\d:\d\d|\d{4}|(?:\d\d:\d\d:\d\d|\d{6})(?:[.,]\d+)?)(Z|[+-]\d\d(?::?\d\d)?)?)?$',
+        '^(\d{4}-\d\d-\d\d|\d{8})(?:[T ](\d\d:\d\d|\d{4}|(?:\d\d:\d\d:\d\d|\d{6})(?:[.,]\d+)?)'
+            || '(Z|[+-]\d\d(?::?\d\d)?)?)?$',
         ['day', 'clock', 'zone']
     ) AS iso
     FROM event_fields
@@ -36,8 +37,10 @@ fields AS (
 SELECT
     event_documents.*,
     f,
-    [n FOR n IN ['emitted_at', 'event_id', 'event_time', 'key', 'payload', 'schema_version'] IF f['event.' || n] IS NULL] AS absent,
-    [n FOR n IN ['humidity_pct', 'location', 'sensor_id', 'temperature_c'] IF f['payload.' || n] IS NULL] AS absent_inside,
+    [n FOR n IN ['emitted_at', 'event_id', 'event_time', 'key', 'payload', 'schema_version']
+        IF f['event.' || n] IS NULL] AS absent,
+    [n FOR n IN ['humidity_pct', 'location', 'sensor_id', 'temperature_c']
+        IF f['payload.' || n] IS NULL] AS absent_inside,
     f['event.event_id'].string AS event_id,
     f['payload.sensor_id'].string AS sensor_id,
     f['payload.location'].string AS location_name,

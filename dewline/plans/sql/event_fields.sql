@@ -12,6 +12,10 @@ nested AS (
 )
 SELECT
     * EXCLUDE (type, value),
-    CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END AS type,
+    CASE
+        WHEN type = 'VARCHAR' THEN 'string'
+        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(type)
+    END AS type,
     value ->> '$' AS text
 FROM (FROM top UNION ALL FROM nested)

@@ -15,6 +15,8 @@ SELECT
     count(*) AS readings,
     max(temperature_c) AS peak_c,
     avg(temperature_c) AS mean_c
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id) AS run FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id) AS run FROM marked
+)
 GROUP BY sensor_id, run
 HAVING peak_c > 30 AND ended_at >= started_at + INTERVAL 10 MINUTE

@@ -11,7 +11,10 @@ SELECT
         ELSE 'ok'
     END AS status
 FROM sensor_registry FULL JOIN (
-    SELECT sensor_id, count(*) AS sent, arg_max(location_name, arrival) FILTER (location_name <> '') AS reported_location
+    SELECT
+        sensor_id,
+        count(*) AS sent,
+        arg_max(location_name, arrival) FILTER (location_name <> '') AS reported_location
     FROM arrivals
     GROUP BY sensor_id
 ) USING (sensor_id)

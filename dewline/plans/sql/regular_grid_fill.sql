@@ -1,7 +1,8 @@
 -- uses: series_points
 WITH neighbours AS (
     SELECT sensor_id, a.event_time AS t0, b.event_time AS t1, a.temperature_c AS c0, b.temperature_c AS c1
-    FROM series_points AS a JOIN (SELECT * REPLACE (place - 1 AS place) FROM series_points) AS b USING (sensor_id, place)
+    FROM series_points AS a
+    JOIN (SELECT * REPLACE (place - 1 AS place) FROM series_points) AS b USING (sensor_id, place)
     WHERE t1 <= t0 + INTERVAL 2 HOUR
 )
 SELECT sensor_id, event_time AS grid_time, temperature_c, false AS interpolated

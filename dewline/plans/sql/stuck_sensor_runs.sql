@@ -1,6 +1,8 @@
 -- uses: usable_readings
 WITH marked AS (
-    SELECT *, temperature_c <> lag(temperature_c) OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id) AS starts
+    SELECT
+        *,
+        temperature_c <> lag(temperature_c) OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id) AS starts
     FROM usable_readings
 )
 SELECT
@@ -10,6 +12,8 @@ SELECT
     max(event_time) AS ended_at,
     count(*) AS readings,
     temperature_c
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id) AS run FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY sensor_id ORDER BY event_time, reading_id) AS run FROM marked
+)
 GROUP BY sensor_id, run, temperature_c
 HAVING readings >= 6 AND ended_at >= started_at + INTERVAL 60 MINUTE

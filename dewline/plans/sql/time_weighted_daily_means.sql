@@ -8,7 +8,8 @@ WITH held AS (
 pieces AS (
     SELECT
         *,
-        epoch_us(least(until, (utc_date + 1)::TIMESTAMP)) - epoch_us(greatest(event_time, utc_date::TIMESTAMP)) AS micros
+        epoch_us(least(until, (utc_date + 1)::TIMESTAMP))
+            - epoch_us(greatest(event_time, utc_date::TIMESTAMP)) AS micros
     FROM (SELECT *, unnest([event_time::DATE, event_time::DATE + 1]) AS utc_date FROM held)
 )
 SELECT

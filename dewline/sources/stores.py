@@ -90,7 +90,8 @@ class KeyedTable:
 
     def _batches_to_read(self, before: float) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batch_ids(before)[-1:]
-        return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > max(snapshot, default=-1)]
+        covered = max(snapshot, default=-1)
+        return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > covered]
 
 
 class CarriedState:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
-from dewline.schemas import POSITION, RECORD
+from dewline.schemas import RECORD
 from dewline.session import configure, task_count
 from dewline.sources.files import UploadFolder, read_files, spread
 from dewline.sources.storage import Folder, write_table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import stack
 from dewline.models.anomalies import score_events
 from dewline.operators.contract import valid_events
 from dewline.operators.readings import HEAT_LIMIT_C, plausible_temperature
@@ -25,7 +26,9 @@ _ALERT = (
 _SCORE = "msg_partition int, msg_offset bigint, sensor_id string, event_time timestamp, score double, anomalous boolean"
 
 
-def alert_on_heat(run: StreamRun, raise_above_c: float = HEAT_LIMIT_C, clear_below_c: float = CLEAR_LIMIT_C) -> DataFrame:
+def alert_on_heat(
+    run: StreamRun, raise_above_c: float = HEAT_LIMIT_C, clear_below_c: float = CLEAR_LIMIT_C
+) -> DataFrame:
     """Append each raising and clearing of a sensor's alert to ``alerts``. Between the two limits nothing changes.
 
     A record counts only if it is newer than all that its sensor sent before, so resends and stale events cannot
@@ -53,11 +56,11 @@ def alert_on_heat(run: StreamRun, raise_above_c: float = HEAT_LIMIT_C, clear_bel
 
             times = arrived.select("sensor_id", F.col("event_time").alias("clock"))
             numbers = alerts.read_batches([batch_id]).select("sensor_id", F.col("change_number").alias("changes"))
-            facts = before.unionByName(times, allowMissingColumns=True).unionByName(numbers, allowMissingColumns=True)
-            state.save(facts.groupBy("sensor_id").agg(*[F.max(name).alias(name) for name in ("clock", "changes")]), batch_id)
+            sensors = stack(before, times, numbers).groupBy("sensor_id")
+            state.save(sensors.agg(F.max("clock").alias("clock"), F.max("changes").alias("changes")), batch_id)
 
-    events = valid_events(run.rows).where(plausible_temperature())
-    run.for_each_batch("alerts", events.select("sensor_id", *ARRIVAL_ORDER, "event_id", "event_time", temperature), handle)
+    events = valid_events(run.rows).select("sensor_id", *ARRIVAL_ORDER, "event_id", "event_time", temperature)
+    run.for_each_batch("alerts", events.where(plausible_temperature()), handle)
     run.execute()
     return alerts.read()
 

@@ -7,16 +7,16 @@ batch operators, which split heavy keys, over those and the new events together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import stack
 from dewline.operators.changelog import pane_encoding, with_key
 from dewline.operators.contract import valid_events
 from dewline.operators.dedup import EVENT_KEY, first_arrivals
-from dewline.operators.selection import last_per_key
-from dewline.operators.sequences import Sequences, max_before
+from dewline.operators.sequences import Sequences, following, max_before
 from dewline.operators.statistics import event_totals, merge_totals, running_totals, to_aggregates
-from dewline.operators.windows import DEFAULT_POLICY, WINDOW_KEY, WindowPolicy
+from dewline.operators.windows import DEFAULT_POLICY, WindowPolicy
 from dewline.schemas import AGGREGATE, ARRIVAL_ORDER, MEASURES
 from dewline.sources.storage import cached
 from dewline.sources.stores import BatchTable, CarriedState
@@ -48,17 +48,11 @@ def publish_event_panes(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
             clock = F.timestamp_micros(F.lit(arrived.agg(F.max(F.unix_micros("appended_at"))).first()[0]))
-            known = arrived.where(~policy.expired()).unionByName(state.load(batch_id), allowMissingColumns=True)
-            was_ended = F.col("window_ended").eqNullSafe(True)
-            has_ended = was_ended | (policy.end() <= clock).eqNullSafe(True)
-            early = F.col("appended_at") < policy.end()
-
-            with cached(running_totals(first_arrivals(known), like=known)) as totals:
-                per_event = totals.where("is_new").withColumn("timing", F.when(early, "early").otherwise("late"))
-                at_end = last_per_key(totals.where(early & has_ended & ~was_ended), WINDOW_KEY, ["count"])
-                panes = per_event.unionByName(at_end.withColumn("timing", F.lit("on_time")))
-                table.append(with_key(to_aggregates(panes, policy, keep=["timing"])), batch_id)
-                state.save(totals.where(~policy.expired(clock)).withColumn("window_ended", has_ended), batch_id)
+            known = stack(arrived.where(~policy.expired()), state.load(batch_id))
+            with cached(first_arrivals(known)) as counted:
+                table.append(_due_panes(counted, clock, policy), batch_id)
+                ended = F.col("window_ended") | (policy.end() <= clock)
+                state.save(counted.where(~policy.expired(clock)).withColumn("window_ended", ended), batch_id)
         topic.publish(table.read_batches([batch_id]), pane_encoding(), batch_id, order_by=["count", "timing"])
 
     run.for_each_batch("event_panes", _new_events(run, policy), handle)
@@ -66,6 +60,19 @@ def publish_event_panes(
     return table.read()
 
 
+def _due_panes(counted: DataFrame, clock: Column, policy: WindowPolicy) -> DataFrame:
+    """A pane for each new event, and a second for the last early event of each window that has just ended."""
+    totals = running_totals(counted, next_arrival=following("appended_at"))
+    early, ends = F.col("appended_at") < policy.end(), policy.end()
+    just_ended = (ends <= clock) & ~F.col("window_ended").eqNullSafe(True)
+    timings = F.array(
+        F.when(F.col("is_new"), F.when(early, "early").otherwise("late")),
+        F.when(early & (F.coalesce("next_arrival", ends) >= ends) & just_ended, "on_time"),
+    )
+    panes = totals.withColumn("timing", F.explode(timings)).where(F.isnotnull("timing"))
+    return with_key(to_aggregates(panes, policy, keep=["timing"]))
+
+
 def aggregate_by_sensor_clock(
     run: StreamRun, changelog: Topic | None = None, policy: WindowPolicy = DEFAULT_POLICY
 ) -> Topic:
@@ -85,7 +92,7 @@ def aggregate_by_sensor_clock(
 
             ordered = Sequences(arrived, ["sensor_id"], ARRIVAL_ORDER).scan(arrived, newest=max_before("event_time"))
             live = ordered.join(before, "sensor_id", "left").where(~policy.expired(F.greatest("clock", "newest")))
-            known = live.drop("clock", "newest", "event_time").unionByName(open_events.load(batch_id), True)
+            known = stack(live.drop("clock", "newest", "event_time"), open_events.load(batch_id))
 
             with cached(first_arrivals(known)) as counted:
                 totals = merge_totals(event_totals(counted), F.max("is_new").alias("changed"))

@@ -61,7 +61,10 @@ class StreamRun:
 
     def __init__(self, spark: SparkSession, source: Source, output: str, schedule: Schedule = DRAIN):
         self.spark, self.source, self._output, self._schedule = spark, source, output, schedule
-        self._feed = source.open(spark, self.path("replay")) if isinstance(source, Replay) else Feed(source.stream(spark))
+        if isinstance(source, Replay):
+            self._feed = source.open(spark, self.path("replay"))
+        else:
+            self._feed = Feed(source.stream(spark))
         self.rows = self._feed.rows
         self._sinks: list[_Sink] = []
 

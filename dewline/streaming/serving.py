@@ -108,10 +108,9 @@ def track_sensors(run: StreamRun, silence_s: int = 180) -> DataFrame:
         arrival=F.struct(*ARRIVAL_ORDER),
         reading=F.struct("event_time", "location_name", *MEASURES),
     )
-    sensors = (
-        valid_events(run.rows)
-        .groupBy("sensor_id")
-        .agg(F.min(candidate).alias("newest"), F.count("*").alias("records"), F.max("appended_at").alias("last_seen_at"))
+    events = valid_events(run.rows)
+    sensors = events.groupBy("sensor_id").agg(
+        F.min(candidate).alias("newest"), F.count("*").alias("records"), F.max("appended_at").alias("last_seen_at")
     )
     run.for_each_batch("sensor_status", sensors.select("*", "newest.reading.*"), board.upsert)
     run.execute()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import before_here, up_to_here
 from dewline.functions.numbers import steady_mean
 from dewline.functions.times import HOUR_S, MICROS, MINUTE_S, add_seconds, floor_time
 from dewline.operators.readings import plausible_temperature
@@ -52,7 +53,9 @@ def track_sessions(run: StreamRun, max_gap_s: int = 30 * MINUTE_S) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Readings within one gap length share a session, so the time span bounds a sensor's pieces.
         periods = batch.groupBy("sensor_id", floor_time("event_time", max_gap_s).alias("period")).agg(
-            F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.count("*").alias("readings")
+            F.min("event_time").alias("started_at"),
+            F.max("event_time").alias("ended_at"),
+            F.count("*").alias("readings"),
         )
         with cached(periods.drop("period")) as pieces:
             reach = pieces.agg(F.min(F.unix_micros("started_at")) - max_gap_s * MICROS).first()[0]
@@ -68,9 +71,9 @@ def _revise_sessions(stored: DataFrame, pieces: DataFrame, max_gap_s: int) -> Da
     """The sessions that gain a piece, and a row marked ``absorbed`` for each stored start that one now covers."""
     spans = pieces.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     in_order = Window.partitionBy("sensor_id").orderBy("started_at", "is_new")
-    reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("ended_at").over(before_here(in_order))
     marked = spans.withColumn("after_gap", F.col("started_at") > add_seconds(reached, max_gap_s))
-    numbered = marked.withColumn("session", F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    numbered = marked.withColumn("session", F.count_if("after_gap").over(up_to_here(in_order)))
     sessions = numbered.groupBy("sensor_id", "session").agg(
         F.min("started_at").alias("start"),
         F.max("ended_at").alias("ended_at"),
@@ -78,5 +81,6 @@ def _revise_sessions(stored: DataFrame, pieces: DataFrame, max_gap_s: int) -> Da
         F.max("is_new").alias("grown"),
         F.collect_list(F.when(~F.col("is_new"), F.col("started_at"))).alias("stored_starts"),
     )
-    keyed = sessions.where("grown").withColumn("started_at", F.explode(F.array_union(F.array("start"), "stored_starts")))
+    every_start = F.array_union(F.array("start"), "stored_starts")
+    keyed = sessions.where("grown").withColumn("started_at", F.explode(every_start))
     return keyed.withColumn("absorbed", F.col("started_at") != F.col("start"))

@@ -13,7 +13,7 @@ from random import Random
 from dewline.schemas import TABLES
 from tests.support import ABSENT, at, bound, event, write_file
 
-SENSORS = ["hot"] * 4 + ["HOT", "hot ", 'a|b"\\', "é", "é", "～", "\U0001f321", "unlisted"]
+SENSORS = ["hot"] * 4 + ["HOT", "hot ", 'a|b"\\', "\u00e9", "e\u0301", "\uff5e", "\U0001f321", "unlisted"]
 ROOMS = ["hall"] * 5 + ["Hall", "", None]
 # Eleven hours after the start, so that series cross midnight.
 MIDNIGHT = 11 * 3600

@@ -26,7 +26,10 @@ from tests.support import assert_matches_definition, assert_same_rows, at, defin
 
 def readings_of(spark, rows):
     """Readings from (room, sensor, hour, temperature)."""
-    listed = [(n, sensor, room, at(3600 * hour), None, float(c), 50.0) for n, (room, sensor, hour, c) in enumerate(rows)]
+    listed = [
+        (number, sensor, room, at(3600 * hour), None, float(temperature), 50.0)
+        for number, (room, sensor, hour, temperature) in enumerate(rows)
+    ]
     return frame(spark, listed, TABLES["sensor_readings"])
 
 
@@ -110,7 +113,8 @@ def test_a_zone_follows_a_chain_whose_ends_do_not_correlate(spark):
     angles = np.arange(24) * 2 * np.pi / 24
     series = {name: 20 + np.sin(angles + 0.35 * step) for step, name in enumerate("gcahebfd")}
     zones = climate_zones(readings_of(spark, hourly(series | {"flat": [20] * 24, "brief": series["a"][:23]})))
-    assert_same_rows(zones.drop("location_name"), [*[(name, "a", 8) for name in series], ("flat", "flat", 1), ("brief", "brief", 1)])
+    expected = [(name, "a", 8) for name in series] + [("flat", "flat", 1), ("brief", "brief", 1)]
+    assert_same_rows(zones.drop("location_name"), expected)
 
 
 def test_climate_clusters_are_tight_settled_and_repeatable(spark, sample_dir, tmp_path):
@@ -126,7 +130,8 @@ def test_climate_clusters_are_tight_settled_and_repeatable(spark, sample_dir, tm
     assert (own**2).sum() <= 0.2 * (points.to_numpy() ** 2).sum()
     reshuffled = cluster_sensors(read_table(spark, sample_dir, "sensor_readings").repartition(5), str(tmp_path))
     assert_same_rows(reshuffled, sensors.itertuples(index=False), tolerance=0)
-    np.testing.assert_allclose(spark.read.parquet(f"{tmp_path}/centres").toPandas().set_index("cluster_id"), centres, atol=0.01)
+    saved = spark.read.parquet(f"{tmp_path}/centres").toPandas().set_index("cluster_id")
+    np.testing.assert_allclose(saved, centres, atol=0.01)
 
 
 @pytest.mark.parametrize(
@@ -154,7 +159,8 @@ def test_forecasts_beat_the_previous_hour_and_never_look_ahead(spark, sample_dir
 
     noon = TRAINING_CUT + timedelta(hours=12)
     halved = F.when((F.col("event_time") >= noon) & F.col("temperature_c").between(-50, 80), 0.5).otherwise(1)
-    changed = read_table(spark, sample_dir, "sensor_readings").withColumn("temperature_c", F.col("temperature_c") * halved)
+    readings = read_table(spark, sample_dir, "sensor_readings")
+    changed = readings.withColumn("temperature_c", F.col("temperature_c") * halved)
     again = forecast_temperatures(changed.repartition(5), str(tmp_path), TRAINING_CUT)
     assert_same_rows(*[rows.where(F.col("hour_start") <= noon).drop("actual_c") for rows in (again, forecasts)], 0)
 
@@ -192,7 +198,12 @@ def test_the_fault_classifier_ranks_later_verdicts_and_uses_only_what_was_known(
 
 def test_without_readings_or_both_verdicts_the_probability_is_the_base_rate(spark, tmp_path):
     early = TRAINING_CUT - timedelta(days=1)
-    rows = [(1, "s1", early, None, False), (2, "s1", early, None, None), (3, "s2", at(0), None, None), (4, None, at(0), None, True)]
+    rows = [
+        (1, "s1", early, None, False),
+        (2, "s1", early, None, None),
+        (3, "s2", at(0), None, None),
+        (4, None, at(0), None, True),
+    ]
     inspections = frame(spark, rows, TABLES["sensor_inspections"])
     scored = classify_inspections(inspections, readings_of(spark, []), str(tmp_path), TRAINING_CUT)
     assert_same_rows(scored, [(3, "s2", None, 1 / 3)])

@@ -19,8 +19,9 @@ from tests.support import assert_same_rows, frame, tuples
 @pytest.fixture(scope="module")
 def series():
     random = Random(5)
-    lengths = {"hot": 900, None: 400, "constant": 300, "single": 1, **{f"cold{n}": 12 for n in range(30)}}
-    return {key: [7 if key == "constant" else random.choice([1, 1, 1, 2, n]) for n in range(size)] for key, size in lengths.items()}
+    lengths = {"hot": 900, None: 400, "single": 1, **{f"cold{n}": 12 for n in range(30)}}
+    varied = {key: [random.choice([1, 1, 1, 2, n]) for n in range(size)] for key, size in lengths.items()}
+    return varied | {"constant": [7] * 300}
 
 
 @pytest.fixture
@@ -51,7 +52,8 @@ def test_scans_are_exact_across_cuts(rows, series, tiny_slices):
     def expected(values, place):
         before, after = values[:place], values[place + 1 :]
         rare = [value for value in before if 100 <= value <= 120]
-        return place, len(values), sum(before), max(before, default=None), values[0], [*after, None][0], [None, *rare][-1]
+        neighbours = after[0] if after else None, rare[-1] if rare else None
+        return place, len(values), sum(before), max(before, default=None), values[0], *neighbours
 
     wanted = [(key, n, value, *expected(values, n)) for key, values in series.items() for n, value in enumerate(values)]
     assert_same_rows(found, wanted)

@@ -68,7 +68,7 @@ def test_extreme_readings_carry_through_as_in_double_arithmetic(spark):
 
 def test_windows_follow_the_policy_even_before_the_epoch(spark):
     found = stats(spark, event(event_time="1969-12-31T23:58:01Z"), policy=WindowPolicy(window_s=300))
-    assert found.select("window_start", "window_end").first() == ("1969-12-31T23:55:00+00:00", "1970-01-01T00:00:00+00:00")
+    assert found.first()[1:3] == ("1969-12-31T23:55:00+00:00", "1970-01-01T00:00:00+00:00")
 
 
 def test_a_policy_refuses_an_empty_window():
@@ -98,7 +98,8 @@ def test_a_backfill_writes_all_outputs_and_a_rerun_replaces_them(spark, tmp_path
     days = sorted(day.name for day in (tmp_path / "window_stats").glob("window_date=*"))
     assert days == ["window_date=2026-09-09", "window_date=2026-09-10"]
     assert spark.read.parquet(f"{tmp_path}/rejects").count() == 1
-    assert_same_rows(current_results(FolderTopic(f"{tmp_path}/changelog").read(spark)).select(*AGGREGATE_FIELDS), results)
+    published = current_results(FolderTopic(f"{tmp_path}/changelog").read(spark))
+    assert_same_rows(published.select(*AGGREGATE_FIELDS), results)
 
 
 def test_the_record_cap_counts_invalid_and_repeated_records(spark, tmp_path):

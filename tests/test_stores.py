@@ -43,7 +43,8 @@ def test_a_retried_batch_finds_the_state_that_it_started_from(spark, tmp_path):
 @pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (3, 3), (300, 400)])
 def test_a_scan_filter_never_loses_a_touched_value(spark, wanted, kept):
     times = [(at(3600 * hour),) for hour in range(400)]
-    assert frame(spark, times, "t timestamp").where(touched(frame(spark, times[:wanted], "t timestamp"), "t")).count() == kept
+    stored, changed = frame(spark, times, "t timestamp"), frame(spark, times[:wanted], "t timestamp")
+    assert stored.where(touched(changed, "t")).count() == kept
 
 
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -75,8 +76,8 @@ def test_the_live_job_publishes_cumulative_panes_across_restarts(spark, deliver)
     ]
     reports = [aggregate_live(run := deliver(arrivals(*reversed(batch)))) for batch in script]
 
-    panes = decode_panes(reports[0].changelog.read(spark)).where("sensor_id = 's1'").orderBy("window_start", "msg_offset")
-    assert tuples(panes.select("window_start", "count", "avg_temperature_c")) == [
+    panes = decode_panes(reports[0].changelog.read(spark)).where("sensor_id = 's1'")
+    assert tuples(panes.orderBy("window_start", "msg_offset").select("window_start", "count", "avg_temperature_c")) == [
         (bound(0), 1, 20.0),
         (bound(0), 2, 24.0),
         (bound(60), 1, 30.0),
@@ -107,7 +108,8 @@ def test_a_replay_that_runs_out_of_time_goes_on_where_it_stopped(spark, awkward_
     def let_an_hour_pass(progress):
         monkeypatch.setattr(time, "monotonic", lambda: now() + 3600)
 
-    first = aggregate_live(StreamRun(spark, source, str(tmp_path), Schedule(max_seconds=600)), on_progress=let_an_hour_pass)
+    limited = StreamRun(spark, source, str(tmp_path), Schedule(max_seconds=600))
+    first = aggregate_live(limited, on_progress=let_an_hour_pass)
     second = aggregate_live(run := StreamRun(spark, source, str(tmp_path)))
 
     assert first.counts["read"] > 0 and second.counts["read"] > 0
@@ -139,10 +141,11 @@ def test_metrics_account_for_every_record_and_show_the_backlog_shrink(spark, awk
 
 def test_a_window_is_emitted_once_when_event_time_passes_its_lateness(deliver):
     def closed_after(*batch):
-        return tuples(emit_closed_windows(deliver(arrivals(*batch))).select("window_start", "count", "max_temperature_c"))
+        closed = emit_closed_windows(deliver(arrivals(*batch)))
+        return tuples(closed.select("window_start", "count", "max_temperature_c"))
 
-    invalid_and_ahead = event("x", 9000, schema_version=2)
-    assert closed_after((2, event("a", 5, 99.0)), (1, event("a", 5)), (3, event("b", 119.999)), (4, invalid_and_ahead)) == []
+    copies, invalid_and_ahead = [(2, event("a", 5, 99.0)), (1, event("a", 5))], event("x", 9000, schema_version=2)
+    assert closed_after(*copies, (3, event("b", 119.999)), (4, invalid_and_ahead)) == []
     assert closed_after((5, event("c", 10)), (6, event("d", 120))) == [(bound(0), 2, 25.0)]
     assert closed_after((7, event("e", 10))) == [(bound(0), 2, 25.0)]
 
@@ -180,15 +183,17 @@ def test_event_panes_are_early_on_time_and_late(spark, deliver):
     assert_same_rows(after_end.select("timing", "count"), [("early", 1), ("early", 2), ("on_time", 2)])
 
     run = deliver(arrivals((70, event("a")), (80, event("c")), (120, event("d"))))
-    assert_same_rows(publish_event_panes(run).where("timing <> 'early'").select("timing", "count"), [("on_time", 2), ("late", 3)])
+    later_panes = publish_event_panes(run).where("timing <> 'early'")
+    assert_same_rows(later_panes.select("timing", "count"), [("on_time", 2), ("late", 3)])
     published = decode_panes(FolderTopic(run.path("changelog")).read(spark)).orderBy("msg_offset")
     assert [row["count"] for row in published.collect()] == [1, 2, 2, 3]
     assert CarriedState(spark, run.path("open_events"), "event_id string").load(3).isEmpty()
 
 
 def test_only_a_sensors_own_clock_expires_its_records(spark, deliver):
-    aggregate_by_sensor_clock(deliver(arrivals((900, event("a", 5)), (901, event("b", 120)), (902, event("a", 5, sensor="slow")))))
-    run = deliver(arrivals((903, event("c", 6)), (904, event("c", 6, sensor="slow")), (905, event("a", 7, sensor="slow"))))
+    slow = partial(event, sensor="slow")
+    aggregate_by_sensor_clock(deliver(arrivals((900, event("a", 5)), (901, event("b", 120)), (902, slow("a", 5)))))
+    run = deliver(arrivals((903, event("c", 6)), (904, slow("c", 6)), (905, slow("a", 7))))
     results = published_results(run, aggregate_by_sensor_clock(run)).select("sensor_id", "window_start", "count")
     assert_same_rows(results, [("s1", bound(0), 1), ("s1", bound(120), 1), ("slow", bound(0), 2)])
     still_open = CarriedState(spark, run.path("open_events"), "sensor_id string, event_id string").load(2)
@@ -221,8 +226,10 @@ def pane(offset, sensor, count, peak=30.0):
 
 
 def test_upserts_replace_delete_and_bring_back(spark, deliver):
-    stored = frame(spark, [(sensor, bound(0), None, 9, None, None, None, 1) for sensor in "abc"], TABLES["aggregate_store"])
-    first, second = [pane(1, "a", None), pane(2, "b", 5), (0, 3, at(3), None, b"{}")], [pane(4, "a", 1), pane(5, "b", None)]
+    rows = [(sensor, bound(0), None, 9, None, None, None, 1) for sensor in "abc"]
+    stored = frame(spark, rows, TABLES["aggregate_store"])
+    first = [pane(1, "a", None), pane(2, "b", 5), (0, 3, at(3), None, b"{}")]
+    second = [pane(4, "a", 1), pane(5, "b", None)]
     for batch in (first, second, first[:2] + second):
         results = upsert_results(run := deliver(batch), stored)
     assert_same_rows(results.select("sensor_id", "count", "origin"), [("a", 1, "log"), ("c", 9, "store")])
@@ -233,7 +240,8 @@ def test_a_room_rollup_takes_back_replaced_and_deleted_panes(spark, deliver):
     registry = frame(spark, [("a", "hall", 1), ("b", "hall", 1), ("c", "lab", 1)], TABLES["sensor_registry"])
     roll_up_rooms(deliver([pane(1, "a", 5, 40.0), pane(2, "b", 2), pane(3, "c", 1)]), registry)
     rollup = roll_up_rooms(deliver([pane(4, "a", 1, 25.0), pane(5, "c", None)]), registry)
-    assert_same_rows(rollup.select("location_name", "windows", "event_count", "max_temperature_c"), [("hall", 2, 3, 30.0)])
+    rooms = rollup.select("location_name", "windows", "event_count", "max_temperature_c")
+    assert_same_rows(rooms, [("hall", 2, 3, 30.0)])
 
 
 def uploads(*minutes_taken_and_sent):
