@@ -33,7 +33,7 @@ def backfill(
         results = window_stats(first_arrivals(policy.assign(accepted(checked))), policy)
         dated = results.withColumn("window_date", F.substring_index("window_start", "T", 1))
         stored = store(dated, f"{output}/window_stats", ["window_date"]).drop("window_date")
-    (changelog or FolderTopic(f"{output}/changelog")).publish(stored, pane_encoding())
+    (changelog or FolderTopic(f"{output}/changelog")).publish(stored, pane_encoding(), "backfill")
     return stored
 
 
@@ -42,5 +42,5 @@ def publish_corrections(
 ) -> DataFrame:
     """Publish full results for the windows that lost expired events, and keep them in ``corrections``."""
     corrections = store(with_key(late_corrections(distinct_events(records, policy), policy)), f"{output}/corrections")
-    (changelog or FolderTopic(f"{output}/changelog")).publish(corrections, pane_encoding())
+    (changelog or FolderTopic(f"{output}/changelog")).publish(corrections, pane_encoding(), "corrections")
     return corrections

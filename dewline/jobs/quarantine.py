@@ -28,5 +28,5 @@ def recover(rejects: DataFrame, output: str, topic: Topic | None = None) -> Data
     write_table(remaining, f"{output}/remaining_rejects")
     encoding = Encoding(F.col("sensor_id"), F.col("msg_value"), F.col("appended_at"))
     topic = topic or FolderTopic(f"{output}/recovered")
-    topic.publish(rechecked.where(F.isnull("rule")), encoding, order_by=ARRIVAL_ORDER)
+    topic.publish(rechecked.where(F.isnull("rule")), encoding, "recovered", order_by=ARRIVAL_ORDER)
     return accepted(rechecked).withColumn("original_rule", F.col("original.rule")).drop("original")

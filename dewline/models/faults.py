@@ -11,9 +11,10 @@ import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dewline.functions.columns import up_to_here
 from dewline.functions.numbers import clamp, steady_mean
 from dewline.functions.times import HOUR_S, add_seconds, floor_time
 from dewline.models.linear import LinearModel
@@ -55,55 +56,65 @@ def fit_fault_model(examples: DataFrame) -> LinearModel:
 
 def hourly_symptoms(readings: DataFrame) -> DataFrame:
     """Each sensor's symptoms, from 0 to 1 or null if unknown, as they were ``known_at`` each full hour."""
-    temperature = F.col("temperature_c")
+    recent = _look_back(_describe_hours(readings))
+    symptoms = {
+        "frozen_hour": F.when(F.col("low_c") == F.col("high_c"), _ramp(F.col("readings"), 1, 5)),
+        "frozen_hours": F.when(F.col("recent_range") == 0, _ramp(F.col("recent_readings"), 2, 5)),
+        "noise": _ramp(F.col("mean_spread"), 0.4, 1.4),
+        "lasting_noise": _ramp(F.col("least_spread"), 0.4, 1.2),
+        "off_room": _ramp(F.col("least_room_gap"), 0.7, 2.0),
+        "off_own_past": _ramp(F.col("lasting_gap"), 1.0, 3.0),
+        "off_past_alone": F.when(F.isnull("least_room_gap"), _ramp(F.col("lasting_gap"), 1.0, 3.0)),
+    }
+    last_known = F.least("next_hour", add_seconds("hour_start", _SYMPTOMS_LAST_S))
+    known_at = F.explode(F.sequence(add_seconds("hour_start", HOUR_S), last_known, F.expr("INTERVAL 1 HOUR")))
+    return recent.withColumns(symptoms).select("sensor_id", known_at.alias("known_at"), *_SYMPTOMS)
+
+
+def _describe_hours(readings: DataFrame) -> DataFrame:
+    """Per sensor and hour: its readings' number, mean, extremes and spread, and the gap to its room's median."""
+    temperature, size, mean = F.col("temperature_c"), F.col("readings"), F.col("mean_c")
     # Only which sensors share a room matters, and a number aggregates faster than a name.
-    room_number = F.when(F.isnotnull("location_name"), F.xxhash64("location_name"))
+    room = F.when(F.isnotnull("location_name"), F.xxhash64("location_name"))
     hours = materialize(
         usable_readings(readings, "location_name")
         .groupBy("sensor_id", floor_time("event_time", HOUR_S).alias("hour_start"))
         .agg(
-            F.max(room_number).alias("location_name"),
+            F.when(F.min(room) == F.max(room), F.max(room)).alias("location_name"),
             F.count("*").alias("readings"),
             steady_mean(temperature).alias("mean_c"),
-            steady_mean(temperature * temperature).alias("mean_square"),
+            steady_mean(F.rint(temperature * temperature * 1000) / 1000).alias("mean_square"),
             F.min(temperature).alias("low_c"),
             F.max(temperature).alias("high_c"),
         )
     )
     rooms = room_medians(hours.where(F.isnotnull("location_name"))).where(F.col("sensors") >= _FEWEST_PEERS)
-    size, mean = F.col("readings"), F.col("mean_c")
     variance = F.try_divide(F.abs(F.col("mean_square") - mean * mean) * size, size - 1)
-    compared = hours.join(rooms, ["location_name", "hour_start"], "left").withColumns(
-        {"spread": F.sqrt(variance), "room_gap": F.abs(mean - F.col("room_median_c"))}
-    )
+    compared = hours.join(rooms, ["location_name", "hour_start"], "left")
+    return compared.withColumns({"spread": F.sqrt(variance), "room_gap": F.abs(mean - F.col("room_median_c"))})
 
+
+def _look_back(hours: DataFrame) -> DataFrame:
+    """Add what has held over the last few hours, since a single odd hour is more often a spike than a fault."""
     in_order = Window.partitionBy("sensor_id").orderBy("second")
-    two_hours, three_hours = (in_order.rangeBetween(-back * HOUR_S, 0) for back in (1, 2))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    aged = compared.withColumn("second", F.unix_seconds("hour_start")).withColumn("age", F.row_number().over(in_order))
-    recent = aged.select(
-        "*",
-        (F.max("high_c").over(two_hours) - F.min("low_c").over(two_hours)).alias("recent_range"),
-        F.sum(size).over(two_hours).alias("recent_readings"),
-        F.avg(clamp(F.col("spread"), 0.0, 2.0)).over(three_hours).alias("mean_spread"),
-        F.min("spread").over(two_hours).alias("least_spread"),
-        F.min("room_gap").over(two_hours).alias("least_room_gap"),
-        F.abs(mean - F.avg(F.when(F.col("age") <= 24, mean)).over(so_far)).alias("first_day_gap"),
-        F.lead("hour_start").over(in_order).alias("next_hour"),
-    ).withColumn("lasting_gap", F.min("first_day_gap").over(in_order.rangeBetween(-8 * HOUR_S, 0)))
 
-    symptoms = {
-        "frozen_hour": F.when(F.col("low_c") == F.col("high_c"), _ramp(size, 1, 5)),
-        "frozen_hours": F.when(F.col("recent_range") == 0, _ramp(F.col("recent_readings"), 2, 5)),
-        "noise": _ramp(F.col("mean_spread"), 0.4, 1.4),
-        "lasting_noise": _ramp(F.col("least_spread"), 0.4, 1.2),
-        "off_room": _ramp(F.col("least_room_gap"), 0.7, 2.0),
-        "off_own_past": _ramp(F.col("lasting_gap"), 1.0, 3.0),
-        "off_past_alone": F.when(F.isnull("least_room_gap"), _ramp(F.col("lasting_gap"), 1.0, 3.0)),
-    }
-    last_known = F.least("next_hour", add_seconds("hour_start", _SYMPTOMS_LAST_S))
-    known_at = F.explode(F.sequence(add_seconds("hour_start", HOUR_S), last_known, F.expr("INTERVAL 1 HOUR")))
-    return recent.withColumns(symptoms).select("sensor_id", known_at.alias("known_at"), *_SYMPTOMS)
+    def last(count: int) -> WindowSpec:
+        return in_order.rangeBetween(-(count - 1) * HOUR_S, 0)
+
+    aged = hours.withColumn("second", F.unix_seconds("hour_start")).withColumn("age", F.row_number().over(in_order))
+    first_day_mean = F.avg(F.when(F.col("age") <= 24, F.col("mean_c"))).over(up_to_here(in_order))
+    recent = aged.withColumns(
+        {
+            "recent_range": F.max("high_c").over(last(2)) - F.min("low_c").over(last(2)),
+            "recent_readings": F.sum("readings").over(last(2)),
+            "mean_spread": F.avg(clamp(F.col("spread"), 0.0, 2.0)).over(last(3)),
+            "least_spread": F.min("spread").over(last(2)),
+            "least_room_gap": F.min("room_gap").over(last(2)),
+            "first_day_gap": F.abs(F.col("mean_c") - first_day_mean),
+            "next_hour": F.lead("hour_start").over(in_order),
+        }
+    )
+    return recent.withColumn("lasting_gap", F.min("first_day_gap").over(last(9)))
 
 
 def _ramp(value: Column, normal: float, severe: float) -> Column:

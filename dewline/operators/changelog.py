@@ -26,7 +26,9 @@ from dewline.functions.identifiers import changelog_key
 from dewline.functions.layouts import PLAIN_NUMBER, PLAIN_TEXT, captured, captured_text, object_layout, with_values
 from dewline.operators.limits import numbered_head
 from dewline.operators.selection import last_per_key
+from dewline.operators.sequences import Sequences, previous
 from dewline.schemas import AGGREGATE_FIELDS, LOG_ORDER, POSITION
+from dewline.sources.storage import materialize
 from dewline.sources.topics import Encoding
 
 KEYED_AGGREGATE = ("changelog_key", *AGGREGATE_FIELDS)
@@ -94,6 +96,18 @@ def current_results(records: DataFrame) -> DataFrame:
     return last_changes(decode_panes(records)).where(~is_deletion()).select(*KEYED_AGGREGATE, *POSITION)
 
 
+def count_increments(panes: DataFrame) -> DataFrame:
+    """Each record that changes its key's event count, with the change, for sinks that can only add.
+
+    A deletion or a pane without a count takes the key back to 0, so a key's increments sum to its current count.
+    """
+    count = F.coalesce("count", F.lit(0)).alias("count")
+    counts = materialize(panes.where(is_change()).select(*POSITION, "changelog_key", count))
+    paired = Sequences(counts, ["changelog_key"], LOG_ORDER).scan(counts, before=previous("count"))
+    increment = F.try_subtract("count", F.coalesce("before", F.lit(0)))
+    return paired.select(*counts.columns, increment.alias("increment")).where(F.col("increment") != 0)
+
+
 def compact(records: DataFrame) -> DataFrame:
     """What a compacting broker keeps: per partition, the newest record of each key, deletions included."""
     return last_per_key(records.where(F.isnotnull("msg_key")), ["msg_key", "msg_partition"], ["msg_offset"])

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.times import MICROS, floor_time, micros_between
+from dewline.functions.columns import hash_first
+from dewline.functions.times import MICROS, MINUTE_S, floor_time, micros_between
 from dewline.schemas import ARRIVAL_ORDER
 
 
@@ -21,7 +22,7 @@ def with_room(rows: DataFrame, registry: DataFrame) -> DataFrame:
 def coverage(registry: DataFrame, events: DataFrame) -> DataFrame:
     """Every sensor that is listed or sends valid records, as unregistered, silent, moved or ok."""
     arrival_if_named = F.when(F.col("location_name") != "", F.struct(*ARRIVAL_ORDER))
-    senders = events.groupBy("sensor_id").agg(
+    senders = events.groupBy(*hash_first("sensor_id")).agg(
         F.count("*").alias("records"), F.max_by("location_name", arrival_if_named).alias("reported_location")
     )
     listed = registry.withColumnRenamed("location_name", "registered_location").withColumn("listed", F.lit(True))
@@ -51,9 +52,25 @@ def reporting_gaps(
         .withColumn("pause_us", micros_between("gap_start", "gap_end"))
         .where(F.col("pause_us") > intervals * MICROS)
     )
-    configured = registry.where(F.col("interval_s") > 0).select("sensor_id", "interval_s")
-    timed = pauses.join(configured, "sensor_id", "left").fillna({"interval_s": default_interval_s})
+    timed = pauses.join(_configured(registry), "sensor_id", "left").fillna({"interval_s": default_interval_s})
     interval_us = F.col("interval_s").cast("bigint") * MICROS
     missed = F.call_function("div", F.col("pause_us"), interval_us) - 1
     gaps = timed.where(F.col("pause_us") > intervals * interval_us)
     return gaps.select("sensor_id", "gap_start", "gap_end", "interval_s", missed.alias("missed_events"))
+
+
+def send_rates(events: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each listed sender's distinct events as a multiple of what one device at its interval would send.
+
+    From twice that the id is ``shared``, as by devices that still carry a factory id, and its statistics are a
+    blend. Only the minutes in which an id was active count, so pauses and reset clocks do not dilute the rate.
+    """
+    minutes = events.groupBy("sensor_id", floor_time("event_time", MINUTE_S)).count()
+    senders = minutes.groupBy("sensor_id").agg(F.sum("count").alias("events"), F.count("*").alias("active_minutes"))
+    expected = F.col("active_minutes") * MINUTE_S / F.least("interval_s", F.lit(MINUTE_S))
+    rated = senders.join(_configured(registry), "sensor_id").withColumn("relative_rate", F.col("events") / expected)
+    return rated.withColumn("shared", F.col("relative_rate") >= 2)
+
+
+def _configured(registry: DataFrame) -> DataFrame:
+    return registry.where(F.col("interval_s") > 0).select("sensor_id", "interval_s")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import record, total
-from dewline.functions.times import MICROS, micros_between
+from dewline.functions.times import MICROS, MINUTE_S, floor_time, micros_between
 from dewline.operators.dedup import EVENT_KEY
-from dewline.operators.sequences import Sequences, max_before, row_total, rows_before
+from dewline.operators.sequences import Sequences, max_before, row_total, rows_before, sum_before
 from dewline.operators.windows import DEFAULT_POLICY, WINDOW_KEY, WindowPolicy
 from dewline.schemas import ARRIVAL_ORDER, POSITION
 from dewline.sources.storage import materialize
@@ -75,6 +75,28 @@ def allowance_losses(
     return sensors.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def state_sizes(events: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
+    """How many windows and event ids the live job must hold at the end of each minute in which that changes."""
+    timed = policy.assign(events).where(~policy.expired())
+    firsts = timed.groupBy(*EVENT_KEY).agg(floor_time(F.min("appended_at"), MINUTE_S).alias("minute"))
+    intake = firsts.groupBy(*WINDOW_KEY, "minute").agg(F.count("*").alias("ids"))
+    # A window's state begins in the first minute that brings it an event.
+    opens = (F.col("minute") == F.min("minute").over(Window.partitionBy(*WINDOW_KEY))).cast("bigint")
+    steps = F.array(
+        record(minute=F.col("minute"), windows=F.col("opens"), ids=F.col("ids")),
+        record(minute=floor_time(policy.expiry(), MINUTE_S), windows=-F.col("opens"), ids=-F.col("ids")),
+    )
+    changes = intake.withColumn("opens", opens).select(F.inline(steps)).groupBy("minute")
+    minutes = materialize(changes.agg(F.sum("windows").alias("windows"), F.sum("ids").alias("ids")))
+    in_order = Sequences(minutes, [], ["minute"])
+    held = in_order.scan(minutes, had_windows=sum_before("windows"), had_ids=sum_before("ids"))
+    return held.select(
+        "minute",
+        (F.col("had_windows") + F.col("windows")).alias("open_windows"),
+        (F.col("had_ids") + F.col("ids")).alias("remembered_ids"),
+    )
+
+
 def clock_offsets(events: DataFrame, tolerance_s: float = 5.0) -> DataFrame:
     """Per sensor, the exact least, lower median and greatest lag from sending a distinct event to storing it."""
     lags = materialize(events.select("sensor_id", micros_between("emitted_at", "appended_at").alias("lag"), *POSITION))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import as_column, before_here, up_to_here
+from dewline.functions.columns import as_column, before_here, record, up_to_here, with_fields
 from dewline.session import task_count
 
 SLICE = "_slice"
@@ -204,16 +204,17 @@ class Sequences:
 
     def _numbered(self, rows: DataFrame, only_cut_keys: bool) -> DataFrame:
         """Add ``SLICE``: the number of the key's cuts at or before the row, found by binary search."""
-        rows = rows.withColumn(SLICE, F.lit(0))
         if not self.has_cuts:
-            return rows
-        how = "inner" if only_cut_keys else "left"
-        rows = rows.select("*", self._key_hash).join(F.broadcast(self._cuts), "_key_hash", how)
+            return rows.withColumn(SLICE, F.lit(0))
+        placed = rows.select("*", self._key_hash, F.struct(*self.order).alias("_at"))
+        searched = placed.join(F.broadcast(self._cuts), "_key_hash", "inner" if only_cut_keys else "left")
+        passed = F.lit(0)
         for bit in reversed(range(self._most_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            passed = F.get("_cuts", further - 1) <= F.struct(*self.order)
-            rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_key_hash", "_cuts")
+            further = passed + (1 << bit)
+            step = F.when(F.get("_cuts", further - 1) <= F.col("_at"), further).otherwise(passed)
+            # As plain projections, the optimiser would paste each step into the next, three times over.
+            searched, passed = with_fields(searched, record(**{f"_passed_{bit}": step})), F.col(f"_passed_{bit}")
+        return searched.select(*rows.columns, passed.alias(SLICE))
 
     def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
         """The cut points of each heavy key, a fixed number per shuffle task in all, and the most that a key has."""

@@ -70,6 +70,18 @@ def stuck_runs(readings: DataFrame, min_readings: int = 6, min_length_s: int = H
     return runs.select(*_run_columns(), "first.temperature_c")
 
 
+def room_stays(readings: DataFrame) -> DataFrame:
+    """Each unbroken stay of a sensor in one room, by the readings that name a room. Measures do not matter."""
+    columns = ["sensor_id", *_READING_ORDER, "location_name"]
+    stays = _by_sensor(readings, *_READING_ORDER).runs(
+        readings.select(*columns).dropna().distinct(),
+        continues=lambda earlier, later: earlier["location_name"] == later["location_name"],
+        keep=F.lit(True),
+        totals={"readings": (F.sum, F.lit(1))},
+    )
+    return stays.select(*_run_columns(), "first.location_name")
+
+
 def spikes(
     readings: DataFrame,
     lookback_s: int = 3 * HOUR_S,

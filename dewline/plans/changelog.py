@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dewline.jobs.publishing import compact_archive, publish_events, seed_changelog
 from dewline.operators.changelog import (
     KEYED_AGGREGATE,
+    count_increments,
     current_results,
     decode_panes,
     first_messages,
@@ -41,6 +42,11 @@ def changelog_head(spark: SparkSession, data_dir: str, max_messages: int = 100)
     return first_messages(read_table(spark, data_dir, "aggregate_log"), max_messages)
 
 
+def pane_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cumulative changelog as changes in event count, which unlike panes may be added up."""
+    return count_increments(decode_panes(changelog_records(spark, data_dir)))
+
+
 def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rewriting the changelog with only the newest record of each key saves, per partition."""
     return compact_archive(read_table(spark, data_dir, "aggregate_log"), scratch_path(spark, "compaction"))

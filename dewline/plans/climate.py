@@ -48,6 +48,11 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.stuck_runs(read_table(spark, data_dir, "sensor_readings"))
 
 
+def sensor_room_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which room each sensor was in and when, since the registry does not record moves."""
+    return series.room_stays(read_table(spark, data_dir, "sensor_readings"))
+
+
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that jump far from the sensor's own previous three hours."""
     return series.spikes(read_table(spark, data_dir, "sensor_readings"))

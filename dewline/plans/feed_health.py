@@ -9,7 +9,7 @@ from dewline.operators import fleet
 from dewline.operators.accounting import outcome_totals, outcomes_per_sensor
 from dewline.operators.contract import check_records, valid_events
 from dewline.operators.dedup import distinct_events
-from dewline.operators.lateness import allowance_losses, classify_arrivals, clock_offsets
+from dewline.operators.lateness import allowance_losses, classify_arrivals, clock_offsets, state_sizes
 from dewline.operators.routing import heavy_keys, partition_load, sensor_routes
 from dewline.operators.sketches import delay_quantiles
 from dewline.operators.windows import DEFAULT_POLICY
@@ -37,6 +37,11 @@ def lateness_allowance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return allowance_losses(valid_events(event_records(spark, data_dir)))
 
 
+def live_state_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows and event ids that the live job holds, minute by minute, for sizing its state store."""
+    return state_sizes(valid_events(event_records(spark, data_dir)))
+
+
 def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's clock error, from its sending times against the broker's."""
     return clock_offsets(distinct_events(event_records(spark, data_dir)))
@@ -63,6 +68,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.reporting_gaps(events, read_table(spark, data_dir, "sensor_registry"))
 
 
+def sensor_send_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each sensor sends against its configured interval, and which ids several devices must be sharing."""
+    events = distinct_events(event_records(spark, data_dir))
+    return fleet.send_rates(events, read_table(spark, data_dir, "sensor_registry"))
+
+
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sensors and events per minute and hour of arrival."""
     events = DEFAULT_POLICY.assign(valid_events(event_records(spark, data_dir)))

@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dewline.session import configure, task_count
 from dewline.sources.storage import Folder
@@ -33,15 +34,27 @@ def batch_bytes(spark: SparkSession) -> int:
 
 
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """One Parquet file, or all those in a folder and its subfolders."""
-    return configure(spark).read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    """The declared columns of one Parquet file, or of all those in a folder and its subfolders."""
+    reader = configure(spark).read.schema(schema).options(**_listing_options(spark, path))
+    return reader.parquet(path).select(*column_names(schema))
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
     """``read_files`` as a stream."""
-    # The file source insists on a folder unless it is given a pattern; {name} matches just that name.
-    pattern = re.sub(r"([^/]+\.parquet)$", r"{\1}", path)
-    return configure(spark).readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(pattern)
+    reader = configure(spark).readStream.schema(schema).options(**_listing_options(spark, path), **options)
+    if Folder(spark, path).is_file():
+        # The file source insists on a folder unless it is given a pattern; {name} matches just that name.
+        path = re.sub(r"[^/]+$", r"{\g<0>}", path)
+    return reader.parquet(path).select(*column_names(schema))
+
+
+def _listing_options(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Subfolders named like ``msg_partition=3`` hold a column's values, which a recursive listing would lose."""
+    return {"recursiveFileLookup": not Folder(spark, path).names("*=*")}
+
+
+def column_names(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names
 
 
 def spread(rows: DataFrame, path: str) -> DataFrame:
@@ -49,4 +62,5 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if Folder(rows.sparkSession, path).size() >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
+    # Every table starts with the columns that identify its rows, and hashing those needs no sort.
     return rows.repartition(cores, *rows.columns[:2])

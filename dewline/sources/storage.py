@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.session import settings
@@ -24,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def is_mounted(self) -> bool:
         """Whether this is a plain ``file:`` path, as on a laptop or a network share."""
         return self._files.getUri().getScheme() == "file"
@@ -32,13 +36,19 @@ class Folder:
         self._files.mkdirs(self._path)
 
     def size(self) -> int:
-        """The bytes stored here, subfolders included."""
-        return self._files.getContentSummary(self._path).getLength()
+        """The bytes stored here, subfolders included. The path may be a glob pattern."""
+        entries = self._files.globStatus(self._path) or []
+        return sum(self._files.getContentSummary(entry.getPath()).getLength() for entry in entries)
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of ``names``, without fetching the others from the JVM."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if len(entries) else None
+
     def finished_tables(self) -> list[str]:
         """The names of the subfolders whose Spark write ran to its end."""
         return [marker.getPath().getParent().getName() for marker in self._matches("*/_SUCCESS")]
@@ -48,8 +58,8 @@ class Folder:
         if not self._files.rename(self._to_path(self._path, name), self._to_path(target)):
             raise OSError(f"could not move {self.path}/{name} to {target}")
 
-    def _matches(self, pattern: str) -> list:
-        return list(self._files.globStatus(self._to_path(self._path, pattern)) or [])
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._files.globStatus(self._to_path(self._path, pattern)) or []
 
 
 class NewFolder(Folder):

@@ -7,9 +7,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dewline.operators.selection import last_per_key
+from dewline.sources.files import column_names
 from dewline.sources.storage import Folder, write_table
 
 _MOST_LISTED_VALUES = 256
@@ -20,7 +20,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self._spark, self._path, self._schema, self._partition_by = spark, path, schema, partition_by
-        self.columns = StructType.fromDDL(schema).names
+        self.columns = column_names(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         write_table(rows.select(*self.columns), f"{self._path}/batch={batch_id}", self._partition_by)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.schemas import RECORD, TABLES
-from dewline.session import configure
-from dewline.sources.files import UploadFolder
+from dewline.sources.files import UploadFolder, read_files
 from dewline.sources.replay import Replay
 from dewline.sources.topics import FolderTopic, Topic, open_topic
 
@@ -20,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet at any path with the declared schema of the named table."""
-    return configure(spark).read.schema(TABLES[name]).parquet(path)
+    return read_files(spark, path, TABLES[name])
 
 
 def replay_as(path: str, name: str, **options: int) -> Replay:

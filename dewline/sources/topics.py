@@ -20,9 +20,7 @@ from dewline.session import configure, task_count
 from dewline.sources.files import UploadFolder, read_files, spread
 from dewline.sources.storage import Folder, write_table
 
-# A task numbers its rows in the low 33 bits of monotonically_increasing_id.
-_ROW_NUMBER_BITS = (1 << 33) - 1
-_OFFSETS_PER_BATCH = 1 << 38
+_OFFSETS_PER_BATCH = 1 << 40
 # A send counts once every in-sync replica has it; one request at a time keeps retries in order.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.max.in.flight.requests.per.connection": "1"}
 
@@ -43,6 +41,7 @@ class FolderTopic:
     """Records as Parquet. As a stream, files come oldest first.
 
     Keys are hashed to ``partitions`` topic partitions. That is only a column and does not limit parallelism.
+    Several jobs may publish to one folder, but only one at a time.
     """
 
     path: str
@@ -58,32 +57,46 @@ class FolderTopic:
         """Make the topic readable even if nothing is ever published."""
         Folder(spark, self.path).create()
 
-    def publish(self, rows: DataFrame, encoding: Encoding, batch_id: int = 0, order_by: Sequence[str] = ()) -> None:
-        """Add a batch of records after those of lower batch ids. Repeating a batch id replaces that batch.
+    def publish(self, rows: DataFrame, encoding: Encoding, batch: int | str, order_by: Sequence[str] = ()) -> None:
+        """Add records at the end of the topic. If the last batch there has the same name, they replace it.
 
         A key that has several rows in the batch needs ``order_by``. Its rows are then split by range and
         each task gets its own block of offsets, so the key keeps its partition and its order even when
         many tasks write it.
         """
-        tasks = task_count(rows.sparkSession)
-        partition = F.pmod(F.hash(encoding.key), F.lit(self.partitions))
+        spark = rows.sparkSession
+        tasks, number = task_count(spark), self._batch_number(spark, str(batch))
         order = [F.xxhash64(encoding.key), encoding.key, *order_by]
         shuffled = rows.repartitionByRange(tasks, *order) if order_by else rows.repartition(tasks, encoding.key)
-        block = batch_id * _OFFSETS_PER_BATCH + F.spark_partition_id().cast("bigint") * (_OFFSETS_PER_BATCH // tasks)
         # Sorting also makes a retried task hand out the same offsets.
-        records = shuffled.sortWithinPartitions(*order).select(
-            partition.alias("msg_partition"),
-            (block + F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS)).alias("msg_offset"),
+        numbered = shuffled.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+        records = numbered.select(
+            F.pmod(F.hash(encoding.key), F.lit(self.partitions)).alias("msg_partition"),
+            (_offset_in_batch(F.col("_id"), tasks) + number * _OFFSETS_PER_BATCH).alias("msg_offset"),
             encoding.appended_at.alias("appended_at"),
             encoding.key.cast("binary").alias("msg_key"),
             encoding.value.cast("binary").alias("msg_value"),
         )
-        write_table(records, f"{self.path}/batch-{batch_id:08d}")
+        write_table(records, f"{self.path}/{number:08d}-{batch}")
 
     def backlog(self, spark: SparkSession, progress: SourceProgress, read_until: Column) -> DataFrame:
         """Per partition, the number of records that a reader has yet to take."""
         return count_backlog(read_files(spark, self.path, RECORD), read_until)
 
+    def _batch_number(self, spark: SparkSession, batch: str) -> int:
+        last = Folder(spark, self.path).last_name("[0-9]*-*")
+        if last is None:
+            return 0
+        number, _, name = last.partition("-")
+        return int(number) if name == batch else int(number) + 1
+
+
+def _offset_in_batch(row_id: Column, tasks: int) -> Column:
+    """Pack a ``monotonically_increasing_id``, whose low 33 bits count a task's rows, into one batch's offsets."""
+    block = _OFFSETS_PER_BATCH // tasks
+    task, row = F.shiftright(row_id, 33), row_id.bitwiseAND((1 << 33) - 1)
+    return F.when(row < block, task * block + row).otherwise(F.raise_error("too many records for one batch"))
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -116,7 +129,7 @@ class KafkaTopic:
     def prepare(self, spark: SparkSession) -> None:
         """Nothing to do: broker topics are created by whoever runs the broker."""
 
-    def publish(self, rows: DataFrame, encoding: Encoding, batch_id: int = 0, order_by: Sequence[str] = ()) -> None:
+    def publish(self, rows: DataFrame, encoding: Encoding, batch: int | str, order_by: Sequence[str] = ()) -> None:
         """Send records at least once; stable keys make a repeated batch harmless."""
         to_broker_columns(rows, encoding, order_by).write.format("kafka").options(**self.write_options()).save()
 

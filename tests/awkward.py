@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import math
+from itertools import cycle
 from pathlib import Path
 from random import Random
 
@@ -107,7 +108,8 @@ def _window_partials(random: Random) -> list[tuple]:
 
 def _sensor_registry(random: Random) -> list[tuple]:
     listed = sorted({*SENSORS, "mute"} - {"unlisted"})
-    return [(sensor, random.choice(ROOMS), random.choice([1, 10, 10, 0, None])) for sensor in listed]
+    intervals = cycle([10, 1, 120, 0, None])
+    return [(sensor, random.choice(ROOMS), next(intervals)) for sensor in listed]
 
 
 def _sensor_inspections(random: Random) -> list[tuple]:

@@ -13,6 +13,7 @@ from dewline.operators import sequences
 from dewline.operators.components import component_roots
 from dewline.operators.limits import numbered_head
 from dewline.operators.sequences import SLICE, Sequences
+from dewline.session import settings
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -37,6 +38,16 @@ def test_heavy_keys_are_cut_into_balanced_slices_and_light_ones_are_not(rows, ti
     assert {key for key, number in sizes if number > 0} == {"hot", None, "constant"}
 
 
+def test_thousands_of_cuts_still_make_a_small_plan(spark, tiny_slices, capsys):
+    rows = spark.range(40_000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        in_order = Sequences(rows, [], ["id"])
+    counted = in_order.scan(rows, earlier=sequences.rows_before())
+    counted.explain()
+    assert len(capsys.readouterr().out) < 50_000
+    assert counted.where("earlier <> id").isEmpty()
+
+
 def test_scans_are_exact_across_cuts(rows, series, tiny_slices):
     found = Sequences(rows, ["key"], ["place"]).scan(
         rows,

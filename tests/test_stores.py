@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from dewline.sources.storage import NewFolder, materialize
 from dewline.sources.stores import BatchTable, CarriedState, KeyedTable, touched
+from dewline.sources.topics import FolderTopic
+from dewline.streaming.landing import land_panes
+from dewline.streaming.runner import StreamRun
 from tests.support import assert_same_rows, at, frame, write_file
 
 PAIR = "key string, value int"
@@ -56,3 +59,12 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_an_archive_split_into_folders_by_column_keeps_that_column(spark, tmp_path):
+    records = frame(spark, [(3, 1, at(0), None, b"{}"), (4, 1, at(1), None, None)])
+    records.withColumn("day", F.lit("x")).write.partitionBy("day", "msg_partition").parquet(f"{tmp_path}/log.parquet")
+    topic = FolderTopic(f"{tmp_path}/log.parquet")
+    assert_same_rows(topic.read(spark), records)
+    landed = land_panes(StreamRun(spark, topic, f"{tmp_path}/output"))
+    assert_same_rows(landed.select("msg_partition", "status"), [(3, "ok"), (4, "deleted")])

@@ -9,9 +9,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dewline.jobs.aggregation import publish_corrections
 from dewline.operators.changelog import decode_panes
+from dewline.operators.dedup import distinct_events
+from dewline.operators.statistics import window_stats
 from dewline.plans import streams
 from dewline.schemas import RECORD, TABLES
+from dewline.session import settings
 from dewline.sources.files import UploadFolder
 from dewline.sources.stores import CarriedState
 from dewline.sources.tables import replay_as, table_path
@@ -22,6 +26,7 @@ from dewline.streaming.live import aggregate_live, emit_closed_windows, publishe
 from dewline.streaming.panes import aggregate_by_sensor_clock, publish_event_panes
 from dewline.streaming.runner import Schedule, StreamRun
 from dewline.streaming.serving import roll_up_rooms, track_sensors, upsert_results
+from dewline.streaming.state import READER_LAG_SETTING
 from dewline.streaming.uploads import summarise_sliding, track_sessions
 from tests.support import (
     arrivals,
@@ -92,6 +97,23 @@ def test_the_live_job_publishes_cumulative_panes_across_restarts(spark, deliver)
         assert_same_rows(open_windows, [(at(60),), (at(120),), (at(9000),)])
 
 
+@pytest.mark.parametrize(("lag", "windows"), [("10 seconds", 1), ("1 hour", 2)])
+def test_a_trailing_partition_is_either_waited_for_or_warned_about(spark, deliver, caplog, lag, windows):
+    with settings(spark, {READER_LAG_SETTING: lag}):
+        for second in (600, 601, 5):
+            report = aggregate_live(run := deliver(arrivals((second, event("a", second)))))
+    assert published_results(run, report.changelog).count() == windows
+    assert (READER_LAG_SETTING in caplog.text) == (windows == 1)
+
+
+def test_corrections_published_to_the_live_changelog_give_the_backfill(spark, deliver, tmp_path):
+    for batch in ([(5, event("a")), (125, event("b"))], [(130, event("c", 130)), (300, event("d", 130))]):
+        changelog = aggregate_live(run := deliver(arrivals(*batch))).changelog
+        publish_corrections(run.source.read(spark), str(tmp_path), changelog)
+    backfilled = window_stats(distinct_events(run.source.read(spark)))
+    assert_same_rows(published_results(run, changelog).drop("changelog_key"), backfilled)
+
+
 def test_a_failed_batch_is_redone_without_counting_twice(deliver, monkeypatch):
     aggregate_live(deliver(arrivals((1, event("a")))))
     fail_once_after(monkeypatch, FolderTopic, "publish")
