@@ -19,7 +19,7 @@ from dewline.operators.readings import HEAT_LIMIT_C
 from dewline.operators.windows import DEFAULT_POLICY, WindowPolicy
 from dewline.plans.catalog import named_queries
 from dewline.session import configure
-from dewline.sources.storage import write_table
+from dewline.sources.storage import Folder, write_table
 from dewline.sources.tables import follow_as, read_as, replay_as
 from dewline.sources.topics import open_topic
 from dewline.streaming import alerts, flow, landing, live, panes, serving, uploads
@@ -164,8 +164,11 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
 
 @_command("compact")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Keep only the newest record of each changelog key, and write what that saves."""
-    write_table(publishing.compact_archive(_records(spark, args), args.output), f"{args.output}/savings")
+    """Keep only the newest record of each key of an archived changelog, and write what that saves."""
+    if Folder(spark, f"{args.output}/compacted").contains(args.input):
+        raise SystemExit("the result would replace its own input; choose another output folder")
+    archive = read_as(spark, args.input, "aggregate_log")
+    write_table(publishing.compact_archive(archive, args.output), f"{args.output}/savings")
 
 
 @_command("rollup")

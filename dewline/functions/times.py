@@ -29,7 +29,8 @@ SOUND_TIME = rf"{_SOUND_DATE}T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+
 def parse_zoned_time(text: Column) -> Column:
     """The instant, cut to microseconds, of an ISO-8601 time with ``Z`` or a numeric offset; otherwise null."""
     respelled = F.replace(F.regexp_replace(text, _ZONED_TIME, _RESPELLED), F.lit(":."), F.lit(":00."))
-    return F.when(text.rlike(_ZONED_TIME), respelled).try_cast("timestamp")
+    castable = F.when(text.rlike(rf"\A{SOUND_TIME}\z"), text).when(text.rlike(_ZONED_TIME), respelled)
+    return castable.try_cast("timestamp")
 
 
 def lacks_only_zone(text: Column) -> Column:

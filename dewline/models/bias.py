@@ -91,18 +91,20 @@ def _solve_by_joins(means: DataFrame, tolerance: float) -> DataFrame:
         return levelled.groupBy("sensor_id").agg(F.sum(F.col(value) - F.col("level")).alias("misfit"), *others)
 
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
+    # Without this scaling, a sensor that was seen in very many rooms slows the convergence.
+    scale = 1 / (F.col("hourly_means") + 1)
     state = misfit(means, "mean_c", F.count("*").alias("hourly_means"))
-    state = state.withColumns({"bias_c": F.lit(0.0), "residual": F.col("misfit"), "direction": F.col("misfit")})
+    state = state.withColumns({"bias_c": F.lit(0.0), "residual": F.col("misfit"), "direction": F.col("misfit") * scale})
     while True:
         state = state.drop("misfit")
         spread = misfit(means.join(state.select("sensor_id", "direction"), "sensor_id"), "direction")
         state = materialize(state.join(spread, "sensor_id").withColumn("image", direction + F.col("misfit")))
-        products = (residual * residual, direction * image, residual * image, image * image)
+        products = (direction * image, residual * residual * scale, residual * image * scale, image * image * scale)
         sums = state.agg(F.max(F.abs(residual)), *map(F.sum, products)).first()
-        worst, energy, curvature, overlap, image_energy = sums
+        worst, curvature, energy, overlap, image_energy = sums
         if worst <= tolerance:
             return state.select("sensor_id", "hourly_means", "bias_c")
         step = energy / curvature
         next_energy = energy - 2 * step * overlap + step * step * image_energy
         state = state.withColumns({"bias_c": F.col("bias_c") + step * direction, "residual": residual - step * image})
-        state = state.withColumn("direction", residual + next_energy / energy * direction)
+        state = state.withColumn("direction", residual * scale + next_energy / energy * direction)

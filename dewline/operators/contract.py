@@ -25,7 +25,7 @@ Nothing else is checked: extra fields, impossible readings and any location pass
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,18 +67,21 @@ _USUAL_EXTRA_FIELDS = 8
 _PATHS = (*EVENT_FIELDS, *[f"payload.{name}" for name in PAYLOAD_FIELDS])
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Add ``rule`` and ``reason``, null for valid records, and the ``EVENT_COLUMNS``, meaningful only for those.
+def check_records(records: DataFrame, explain: bool = False) -> DataFrame:
+    """Add ``rule``, null for valid records, and the ``EVENT_COLUMNS``, meaningful only for those.
 
-    Works on batches and streams, and no content of ``msg_value`` makes it fail.
+    With ``explain`` each rule comes with a readable ``reason``. Works on batches and streams, and no content
+    of ``msg_value`` makes it fail.
     """
-    return with_values(records, event_layout(_USUAL_EXTRA_FIELDS), _usual_verdict(), _parsed_verdict())
+    usual = dict.fromkeys(["rule", "reason"] if explain else ["rule"], F.lit(None)) | _usual_values()
+    return with_values(records, event_layout(_USUAL_EXTRA_FIELDS), usual, _parsed_verdict(explain=explain))
 
 
 def broken_rules(records: DataFrame) -> DataFrame:
-    """Add ``rule`` and ``reason`` alone, which is cheaper because most records' values need not be read."""
+    """Add ``rule`` alone, which is cheaper because most values need not be read."""
     matched = with_match(records, event_layout(_USUAL_EXTRA_FIELDS))
-    return with_fields(matched, F.when(~F.col("usual"), _parsed_verdict())).drop("usual", *EVENT_COLUMNS)
+    verdict = F.when(~F.col("usual"), _parsed_verdict(explain=False))
+    return with_fields(matched, verdict).drop("usual", *EVENT_COLUMNS)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -98,13 +101,14 @@ def valid_events(records: DataFrame) -> DataFrame:
 
 def rejects_of(records: DataFrame) -> DataFrame:
     """The invalid records, whole, with their rule and a readable reason."""
-    return rejected(broken_rules(records))
+    suspects = with_match(records, event_layout(_USUAL_EXTRA_FIELDS)).where(~F.col("usual")).drop("usual")
+    return rejected(with_fields(suspects, _parsed_verdict(explain=True)))
 
 
 def checked_once(records: DataFrame) -> AbstractContextManager[DataFrame]:
     """The rejects, and of valid events what statistics need, stored for the length of a ``with`` block."""
     evidence = {name: F.when(F.isnotnull("rule"), F.col(name)) for name in ("msg_key", "msg_value")}
-    return staged(check_records(records).withColumns(evidence).drop("location_name", "emitted_at"))
+    return staged(check_records(records, explain=True).withColumns(evidence).drop("location_name", "emitted_at"))
 
 
 def event_layout(extra_fields: int = 0) -> str:
@@ -125,10 +129,8 @@ def event_layout(extra_fields: int = 0) -> str:
 
 
 @cache
-def _usual_verdict() -> dict[str, Column]:
+def _usual_values() -> dict[str, Column]:
     return {
-        "rule": F.lit(None),
-        "reason": F.lit(None),
         "event_id": captured_text(1),
         "sensor_id": captured_text(2),
         "location_name": captured_text(5),
@@ -140,17 +142,14 @@ def _usual_verdict() -> dict[str, Column]:
 
 
 @cache
-def _parsed_verdict() -> Column:
-    def judge(tokens: Tokens) -> Column:
-        def with_rule(event: Column) -> Column:
-            def verdict(rule: Column) -> Column:
-                return record(rule=rule, reason=_reason(rule, tokens), **{name: event[name] for name in EVENT_COLUMNS})
-
-            return let(_first_broken_rule(tokens, event), verdict)
-
-        return let(_typed_values(tokens), with_rule)
-
-    return read_fields("msg_value", _PATHS, judge)
+def _parsed_verdict(explain: bool) -> Column:
+    def verdict(tokens: Tokens, event: Column) -> Column:
+        broken, values = _first_broken_rule(tokens, event), {name: event[name] for name in EVENT_COLUMNS}
+        if not explain:
+            return record(rule=broken, **values)
+        return let(broken, lambda rule: record(rule=rule, reason=_reason(rule, tokens), **values))
+
+    return read_fields("msg_value", _PATHS, lambda tokens: let(_typed_values(tokens), partial(verdict, tokens)))
 
 
 def _typed_values(tokens: Tokens) -> Column:

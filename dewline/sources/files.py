@@ -33,6 +33,12 @@ def batch_bytes(spark: SparkSession) -> int:
     return _BATCH_BYTES_PER_TASK * task_count(spark)
 
 
+def useful_tasks(spark: SparkSession, path: str) -> int:
+    """The session's number of shuffle tasks, lowered towards one per core if the input is too small to use them."""
+    by_size = Folder(spark, path).size() // _SMALLEST_SPLIT_BYTES
+    return min(task_count(spark), max(spark.sparkContext.defaultParallelism, by_size))
+
+
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of one Parquet file, or of all those in a folder and its subfolders."""
     reader = configure(spark).read.schema(schema).options(**_listing_options(spark, path))

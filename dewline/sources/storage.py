@@ -32,6 +32,12 @@ class Folder:
         """Whether this is a plain ``file:`` path, as on a laptop or a network share."""
         return self._files.getUri().getScheme() == "file"
 
+    def contains(self, path: str) -> bool:
+        """Whether ``path`` is this folder or lies inside it."""
+        other = self._to_path(path)
+        inner = other.getFileSystem(self._files.getConf()).makeQualified(other)
+        return f"{inner}/".startswith(f"{self._files.makeQualified(self._path)}/")
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from dewline.session import settings, task_count
-from dewline.sources.files import UploadFolder
+from dewline.sources.files import UploadFolder, useful_tasks
 from dewline.sources.replay import Feed, Replay, SegmentFeed
 from dewline.sources.storage import Folder
 from dewline.sources.topics import FolderTopic, Topic
@@ -129,9 +129,12 @@ class StreamRun:
 
     def _query_settings(self, sink: _Sink) -> dict[str, str]:
         defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if Folder(self.spark, self._output).is_mounted() else {})
+        # The number of state stores is fixed for good, so it can follow the input only if that will not grow.
+        bounded = isinstance(self.source, Replay)
+        tasks = useful_tasks(self.spark, self.source.path) if bounded else task_count(self.spark)
         return {
             **{name: self.spark.conf.get(name, None) or value for name, value in defaults.items()},
-            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
+            "spark.sql.shuffle.partitions": str(tasks),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(sink.emits_when_idle),
             # Spark refuses a stateful step after an updating one, but state.counted_events never repeats a row.
             "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",

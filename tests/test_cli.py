@@ -25,6 +25,13 @@ def test_a_named_query_is_written_under_its_name(spark, awkward_dir, tmp_path):
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/merge_partials"), "merge_partials", awkward_dir)
 
 
+def test_compaction_refuses_to_replace_its_own_input(spark, awkward_dir, tmp_path):
+    main(["compact", "--input", f"{awkward_dir}/aggregate_log.parquet", "--output", str(tmp_path)])
+    with pytest.raises(SystemExit, match="its own input"):
+        main(["compact", "--input", f"file://{tmp_path}/compacted/", "--output", str(tmp_path)])
+    assert not spark.read.parquet(f"{tmp_path}/compacted").isEmpty()
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--name", "nothing", "--input", "in", "--output", "out"])

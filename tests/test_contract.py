@@ -104,8 +104,10 @@ ACCEPTED = [
 def test_each_fault_gets_its_rule_and_reason(spark):
     records = frame(spark, in_sequence(*[value for value, _, _ in REJECTED]))
     expected = [(offset, rule, reason) for offset, (_, rule, reason) in enumerate(REJECTED)]
-    for check in (check_records, broken_rules):
-        assert_same_rows(check(records).select("msg_offset", "rule", "reason"), expected)
+    for checked in (check_records(records, explain=True), rejects_of(records)):
+        assert_same_rows(checked.select("msg_offset", "rule", "reason"), expected)
+    for checked in (check_records(records), broken_rules(records)):
+        assert_same_rows(checked.select("msg_offset", "rule"), [row[:2] for row in expected])
 
 
 def test_odd_but_valid_events_keep_their_values(spark):
