@@ -1,6 +1,7 @@
 """Strict JSON decoding that never fails a job, and the matching encoding.
 
-The dialect is standard JSON plus the bare numbers ``NaN``, ``Infinity`` and ``-Infinity``.
+The dialect is standard JSON plus the bare numbers ``NaN``, ``Infinity`` and ``-Infinity``, nested at most
+``MAX_DEPTH`` deep.
 
 Fields are read as *tokens*, strings that keep the JSON type that ``from_json`` would hide:
 
@@ -20,6 +21,9 @@ from dewline.functions.columns import as_column, let
 
 Tokens = Mapping[str, Column]
 
+# Spark walks a VARIANT recursively, so one record nested much deeper could overflow the stack and kill its executor.
+MAX_DEPTH = 400
+
 _JSON_TYPES = {
     "OBJECT": "object",
     "ARRAY": "array",
@@ -31,7 +35,11 @@ _JSON_TYPES = {
     "VOID": "null",
 }
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# The closing quote is optional so that text without one is not scanned again from each quote inside it.
+_STRING_LITERAL = r'(?s)"(?:[^"\\]++|\\.)*+"?'
+_SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
+_SURROGATE_PAIR = r"u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
+_THROUGH_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|\\{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
 
 
 def utf8_text(value: Column | str) -> Column:
@@ -41,7 +49,8 @@ def utf8_text(value: Column | str) -> Column:
 
 def parse_document(text: Column) -> Column:
     """The VARIANT for text that holds exactly one JSON value; otherwise null."""
-    return let(text, _parse_sealed)
+    # Spark stores an unpaired surrogate as "?" anyway, but fails later if two names thereby become equal.
+    return let(F.regexp_replace(text, _THROUGH_LONE_SURROGATE, "$1?"), _parse_sealed)
 
 
 def _parse_sealed(text: Column) -> Column:
@@ -49,20 +58,42 @@ def _parse_sealed(text: Column) -> Column:
     # text cannot close the array early and still pass, because the seal is its own hash.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    outside_strings = F.regexp_replace(text, _STRING_LITERAL, "")
+    too_deep = (F.octet_length(text) > 2 * MAX_DEPTH) & _nests_too_deep(outside_strings)
     # Spark's parser also takes three spellings of infinity that the dialect does not.
-    foreign = text.contains("I") & F.regexp_replace(text, _STRING_LITERAL, "").rlike(r"[+-]INF|\+Infinity")
+    foreign = text.contains("I") & outside_strings.rlike(r"[+-]INF|\+Infinity")
 
     def unseal(items: Column) -> Column:
         intact = (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == seal)
         return F.when(intact & ~foreign, F.get(items, 0))
 
-    return let(F.from_json(sealed, "array<variant>", _PARSER_OPTIONS), unseal)
+    return let(F.from_json(F.when(~too_deep, sealed), "array<variant>", _PARSER_OPTIONS), unseal)
+
+
+def _nests_too_deep(outside_strings: Column) -> Column:
+    def step(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > MAX_DEPTH, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    return F.aggregate(F.regexp_extract_all(outside_strings, F.lit(r"[\[\]{}]"), 0), F.lit(0), step) > MAX_DEPTH
 
 
 def json_type(value: Column) -> Column:
     """A VARIANT's type as the word object, array, string, number, boolean or null."""
-    name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])[name]
+    return F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])[_variant_kind(value)]
+
+
+def _variant_kind(value: Column) -> Column:
+    # schema_of_variant would describe all that an object or array holds, which is slow.
+    return (
+        F.when(value.try_cast("struct<any:variant>").isNotNull(), "OBJECT")
+        .when(value.try_cast("array<variant>").isNotNull(), "ARRAY")
+        .otherwise(F.substring_index(F.schema_of_variant(value), "(", 1))
+    )
+
+
+def to_json_text(value: Column) -> Column:
+    """A VARIANT as JSON. If it is NaN or infinite it is written bare, where ``to_json`` would add quotes."""
+    return F.when(_variant_kind(value) == "DOUBLE", value.cast("string")).otherwise(F.to_json(value))
 
 
 def members(document: Column, path: str = "$") -> Column:
@@ -92,26 +123,22 @@ def _token(value: Column) -> Column:
         return (
             F.when(kind == "STRING", F.concat(F.lit('"'), value.try_cast("string")))
             .when(kind == "VOID", "null")
-            .when(kind.startswith("OBJECT"), "{")
-            .when(kind.startswith("ARRAY"), "[")
-            .when(kind.startswith("DECIMAL"), value.try_cast("double").cast("string"))
+            .when(kind == "OBJECT", "{")
+            .when(kind == "ARRAY", "[")
+            .when(kind == "DECIMAL", value.try_cast("double").cast("string"))
             .otherwise(value.try_cast("string"))
         )
 
-    return let(F.schema_of_variant(value), spell)
+    return let(_variant_kind(value), spell)
 
 
 def is_object(token: Column) -> Column:
     return token.startswith("{")
 
 
-def is_string(token: Column) -> Column:
-    return token.startswith('"')
-
-
 def string_value(token: Column) -> Column:
     """A JSON string's text; null for other types."""
-    return F.when(is_string(token), F.substr(token, F.lit(2)))
+    return F.when(token.startswith('"'), F.substr(token, F.lit(2)))
 
 
 def number_value(token: Column) -> Column:

@@ -19,7 +19,7 @@ from dewline.functions.columns import record, with_fields
 _UNESCAPED = "[" + "".join(re.escape(chr(code)) for code in range(32, 127) if chr(code) not in '"\\') + "]*"
 # Escapes are limited in number because the matcher recurses on each.
 PLAIN_TEXT = rf'(?!"){_UNESCAPED}(?:\\(?:u[0-9a-fA-F]{{4}}|["\\/bfnrt]){_UNESCAPED}){{0,32}}'
-PLAIN_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?"
+PLAIN_NUMBER = r"-?(?:0|[1-9]\d{0,30})(?:\.\d{1,30})?"
 
 
 def object_layout(fields: Mapping[str, str], extra_fields: int = 0) -> str:

@@ -46,13 +46,16 @@ def round_hundredths(value: Column) -> Column:
     return F.when(clear, F.rint(scaled) / 100).when(is_finite(value), printed).otherwise(value)
 
 
-def steady_mean(value: Column | str) -> Column:
-    """An aggregate mean that does not vary with row order for values of up to three decimals.
-
-    Thousandths are added as whole numbers, which doubles do exactly; any finer remainder is added as usual.
-    """
+def split_thousandths(value: Column | str) -> tuple[Column, Column]:
+    """A moderate, finite value as whole thousandths, which add up exactly, and the tiny remainder."""
     thousandths = F.rint(as_column(value) * 1000)
-    return F.avg(thousandths) / 1000 + F.avg(as_column(value) - thousandths / 1000)
+    return thousandths.try_cast("bigint"), as_column(value) - thousandths / 1000
+
+
+def steady_mean(value: Column | str) -> Column:
+    """An aggregate mean of plausible readings that, for up to three decimals, does not vary with row order."""
+    thousandths, remainder = split_thousandths(value)
+    return F.avg(thousandths) / 1000 + F.avg(remainder)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

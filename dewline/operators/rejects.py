@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import let, record, with_fields
-from dewline.functions.documents import json_type, members, parse_document, utf8_text
+from dewline.functions.documents import json_type, members, parse_document, to_json_text, utf8_text
 from dewline.functions.times import parse_zoned_time
 from dewline.operators.contract import check_records
 from dewline.operators.selection import top_per_group
@@ -52,10 +52,8 @@ def _rewrite(document: Column, mend: Callable[[Column, Column, Column], Column])
     def field(member: Column) -> Column:
         name, value = member["key"], member["value"]
         text = F.when(json_type(value) == "string", value.cast("string"))
-        # to_json would put NaN and the infinities in quotes.
-        as_it_was = F.when(F.schema_of_variant(value) == "DOUBLE", value.cast("string")).otherwise(F.to_json(value))
         mended = let(text, lambda found: mend(name, value, found))
-        return F.concat(_quoted(name), F.lit(":"), F.coalesce(mended, as_it_was))
+        return F.concat(_quoted(name), F.lit(":"), F.coalesce(mended, to_json_text(value)))
 
     return F.concat(F.lit("{"), F.array_join(F.transform(members(document), field), ","), F.lit("}"))
 

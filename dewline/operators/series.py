@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import record, sum_if
+from dewline.functions.numbers import split_thousandths
 from dewline.functions.times import DAY_S, HOUR_S, MICROS, MINUTE_S, add_seconds, floor_time, micros_between
 from dewline.operators.readings import HEAT_LIMIT_C, usable_readings
 from dewline.operators.sequences import Sequences, following, previous, sum_before
@@ -106,16 +107,19 @@ def spikes(
         # At one instant, readings are scored before the baseline changes.
         return rows.select("*", F.inline(steps)).withColumns({"event_time": F.col("at"), "changes": weight != 0})
 
-    # Whole numbers add and cancel exactly, so only the small remainders can gather rounding error.
+    # Plain doubles would leave rounding error behind each time a reading joins and leaves.
     sums = {"baseline_readings": sum_before(weight)}
     for name, value in (("sum", temperature), ("squares", temperature * temperature)):
-        sums[f"{name}_whole"] = sum_before(weight * F.rint(value))
-        sums[f"{name}_rest"] = sum_before(weight * (value - F.rint(value)))
+        thousandths, remainder = split_thousandths(value)
+        sums |= {f"{name}_exact": sum_before(weight * thousandths), f"{name}_rest": sum_before(weight * remainder)}
     order = _by_sensor(time_line(readings), "event_time", "changes", "reading_id")
     scored = order.scan(time_line(usable_readings(readings)), **sums).where((weight == 0) & (size >= min_baseline))
 
-    mean = F.try_divide(F.col("sum_whole") + F.col("sum_rest"), size)
-    variance = F.greatest(F.try_divide(F.col("squares_whole") + F.col("squares_rest"), size) - mean * mean, F.lit(0.0))
+    def average(name: str) -> Column:
+        return F.try_divide(F.col(f"{name}_exact") / 1000 + F.col(f"{name}_rest"), size)
+
+    mean = average("sum")
+    variance = F.greatest(average("squares") - mean * mean, F.lit(0.0))
     score = (temperature - mean) / F.sqrt(variance + noise_variance)
     return scored.select(
         "reading_id", "sensor_id", "event_time", temperature, size, mean.alias("baseline_mean_c"), score.alias("score")

@@ -118,9 +118,9 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive any executor."""
-    return store(rows, f"{scratch_path(rows.sparkSession, 'stage')}/rows", partition_by)
+    return store(rows, f"{scratch_path(rows.sparkSession, 'stage')}/rows")
 
 
 @contextmanager

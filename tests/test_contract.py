@@ -7,9 +7,12 @@ import math
 from datetime import datetime
 from random import Random
 
+from dewline.functions.documents import MAX_DEPTH
 from dewline.jobs.quarantine import quarantine, recover
+from dewline.operators.changelog import decode_panes
 from dewline.operators.contract import EVENT_COLUMNS, broken_rules, check_records, rejects_of, valid_events
-from dewline.operators.profiling import describe_values
+from dewline.operators.profiling import describe_values, field_usage
+from dewline.operators.rejects import recheck_mended
 from dewline.plans import ingest
 from dewline.schemas import POSITION
 from dewline.sources.topics import FolderTopic
@@ -18,6 +21,12 @@ from tests.support import ABSENT, assert_same_rows, at, event, frame, in_sequenc
 BOM = b"\xef\xbb\xbf"
 NO_ZONE = "timestamp must include timezone"
 
+
+def nested(value: bytes, depth: int) -> bytes:
+    """The event with a location that makes it ``depth`` objects deep."""
+    return value.replace(b'"lab"', b'{"in":' * (depth - 2) + b"0" + b"}" * (depth - 2))
+
+
 REJECTED = [
     (None, "V1", "Kafka value is null"),
     (b"", "V2", "invalid JSON"),
@@ -35,6 +44,8 @@ REJECTED = [
     (event() + event(), "V2", "invalid JSON"),
     (BOM + event(), "V2", "invalid JSON"),
     (b"[" * 5000, "V2", "invalid JSON"),
+    (b"I" + b'"\\' * 200_000, "V2", "invalid JSON"),
+    (nested(event(), 990), "V2", "invalid JSON"),
     (b"[1]", "V3", "event must be a JSON object"),
     (b" null", "V3", "event must be a JSON object"),
     (b'"{}"', "V3", "event must be a JSON object"),
@@ -74,6 +85,7 @@ ACCEPTED = [
     (event(sensor='a"\\|\t\0é\U0001f321'), "sensor_id", 'a"\\|\t\0é\U0001f321'),
     (event(sensor="é" * 200), "sensor_id", "é" * 200),
     (event().replace(b'"key": "s1"', rb'"k\u0065y": "s\u0031"'), "sensor_id", "s1"),
+    (event(sensor="\U0001f321\\ud800\udc00x", tags=[]), "sensor_id", "\U0001f321\\ud800?x"),
     (event(schema_version=1.0), "event_id", "e1"),
     (event(schema_version=True), "event_id", "e1"),
     (event(notes='"\\' * 20_000, nested=json.loads("[" * 300 + "]" * 300)), "event_id", "e1"),
@@ -154,6 +166,23 @@ def test_the_layout_shortcut_never_changes_a_result(spark):
     assert_same_rows(*[valid_events(rows).select("msg_offset", *EVENT_COLUMNS) for rows in (direct, parsed)], 0)
 
 
+def test_hostile_records_stop_no_decoder(spark):
+    def with_extra(fields: bytes) -> bytes:
+        return event(schema_version="1")[:-2] + b", " + fields + b"}}"
+
+    values = [
+        nested(event(schema_version="1"), MAX_DEPTH),
+        with_extra(rb'"\ud800": [1], "\ud801": 2, "?": 3, "": 4'),
+        with_extra(b'"mixed": [1, "a", {"b": 1}, [2], null, 1e999, 0.' + b"0" * 60 + b"1]"),
+        with_extra(b", ".join(b'"k%d": "[["' % number for number in range(5000))),
+    ]
+    records = frame(spark, in_sequence(*values))
+    assert_same_rows(recheck_mended(rejects_of(records)).select("original.rule", "rule"), [("V12", None)] * 4)
+    assert_same_rows(decode_panes(records).select("status"), [("ok",)] * 4)
+    assert_same_rows(describe_values(records).select("field_count"), [(6,)] * 4)
+    assert field_usage(records).where("field_name = 'key'").first().records == 4
+
+
 def test_a_second_quarantine_run_adds_nothing(spark, tmp_path):
     records = frame(spark, in_sequence(event(), b"\xff", b"\xff"))
     quarantine(records, str(tmp_path))
