@@ -28,6 +28,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_mounted(self) -> bool:
         """Whether this is a plain ``file:`` path, as on a laptop or a network share."""
         return self._files.getUri().getScheme() == "file"
