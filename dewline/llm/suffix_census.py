@@ -38,7 +38,7 @@ _ANCHOR_RECORD = np.dtype([("key", "<u4"), ("left", "<u8"), ("right", "u1"), ("c
 _WINDOW_RECORD = np.dtype([("key", "<u4"), ("left", "u1"), ("right", "u1"), ("count", "<u2"), ("flags", "u1")])
 _VERDICT = np.dtype([("key", "<u4"), ("flags", "u1")])
 _MARKED_BLOCK = "block bigint, documents binary, windows binary, n_doubtful bigint"
-_SUFFIX = "block bigint, at bigint, doc_id bigint, start bigint, left bigint, text binary"
+_SUFFIX = "left bigint, text binary, first_doc bigint, last_doc bigint, places array<bigint>, block bigint"
 
 _RECORDS_PER_BUCKET = 1 << 19
 _BUCKETS_PER_TASK = 4
@@ -100,7 +100,8 @@ class _Anchors(NamedTuple):
 def candidate_suffixes(documents: DataFrame, search: RepeatSearch) -> tuple[DataFrame, DataFrame]:
     """The corpus in blocks, and the suffixes at which a repeat can start, each as far as its text is shared.
 
-    A suffix stands ``at`` a place of its ``block``, which is byte ``start`` of ``doc_id``, after the byte ``left``.
+    A row holds the ``places`` of a ``block`` at which its ``text`` follows the byte ``left``, and their least and
+    greatest document id. So a suffix is listed once per block, however often it occurs.
     """
     spark = documents.sparkSession
     with frugal_stages(spark):
@@ -340,15 +341,14 @@ def _cut_suffixes(census: _Census, row: pa.Table, flags_of: Callable[[np.ndarray
     sizes = np.minimum(ends, cuts[np.searchsorted(cuts, at, "right")]) - at + search.min_length - 1
 
     data, owners = block.text.values, block.text.owners_of(at)
-    starts = at - block.text.offsets[owners]
     texts = [data[:0], *[data[ranges(at[rows], sizes[rows])] for rows in portions(sizes, _RECORDS_PER_BUCKET)]]
-    return pa.table(
-        {
-            "block": pa.repeat(row["block"][0], len(at)),
-            "at": at,
-            "doc_id": block.doc_ids.take(owners),
-            "start": starts,
-            "left": np.where(is_cut | (starts == 0), DIVERSE, data[at - 1].astype(np.int64)),
-            "text": Ragged(np.concatenate(texts), offsets_of(sizes)).to_binary(),
-        }
-    )
+    occurrences = {
+        "left": np.where(is_cut | (at == block.text.offsets[owners]), DIVERSE, data[at - 1].astype(np.int64)),
+        "text": Ragged(np.concatenate(texts), offsets_of(sizes)).to_binary(),
+        "doc_id": block.doc_ids.take(owners),
+        "at": at,
+    }
+    alike = pa.table(occurrences).group_by(["left", "text"], use_threads=False)
+    merged = alike.aggregate([("doc_id", "min"), ("doc_id", "max"), ("at", "list")])
+    named = merged.rename_columns({"doc_id_min": "first_doc", "doc_id_max": "last_doc", "at_list": "places"})
+    return named.append_column("block", pa.repeat(row["block"][0], len(named)))

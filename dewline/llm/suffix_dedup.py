@@ -16,8 +16,10 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,9 +41,8 @@ def maximal_repeats(documents: DataFrame, search: RepeatSearch = DEFAULT_SEARCH)
     A row says that ``length`` bytes from ``start`` of ``doc_id`` are the string whose MD5 is ``repeat_id``.
     ``RepeatSearch`` tells when a repeat comes in parts.
     """
-    _, suffixes = candidate_suffixes(documents, search)
-    found = _scan(suffixes, search, _list_occurrences, "repeat_id string, length bigint")
-    return found.select("repeat_id", "length", "doc_id", "start")
+    found = _scan(documents, search, _list_repeats, "repeat_id string, length bigint")
+    return found.applyInArrow(_locate, "repeat_id string, length bigint, doc_id bigint, start bigint")
 
 
 def remove_repeats(documents: DataFrame, search: RepeatSearch = DEFAULT_SEARCH) -> DataFrame:
@@ -50,20 +51,17 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = DEFAULT_SEARCH)
     For every row: its ``doc_id``, the ``n_bytes`` of its text, the longest ``spans`` of removed bytes, and the bytes
     that are ``kept``, which may begin or end inside a character. Repeats are judged on the input, not on what is left.
     """
-    blocks, suffixes = candidate_suffixes(documents, search)
-    found = _scan(suffixes, search, _longest_losses, "first_doc bigint, first_loses bigint, others_lose bigint")
-    loss = F.when(F.col("doc_id") == F.col("first_doc"), F.col("first_loses")).otherwise(F.col("others_lose"))
-    spans = found.select("block", "at", loss.alias("length")).where(F.col("length") > 0)
-    return blocks.groupBy("block").cogroup(spans.groupBy("block")).applyInArrow(_cut_out, _CUT_DOCUMENT)
+    found = _scan(documents, search, _longest_losses, "first_doc bigint, first_loses bigint, others_lose bigint")
+    return found.applyInArrow(_cut_out, _CUT_DOCUMENT)
 
 
 def _scan(
-    suffixes: DataFrame,
+    documents: DataFrame,
     search: RepeatSearch,
     describe: Callable[[Sequence[Suffix], Sequence[int]], Iterator[tuple]],
     fields: str,
-) -> DataFrame:
-    """Join every suffix with the ``fields`` that ``describe`` gives for its name, from the subtree that it is in."""
+) -> PandasCogroupedOps:
+    """Each block with the ``places`` of its suffixes and the ``fields`` that ``describe`` finds for them in their subtree."""
     schema = StructType.fromDDL(f"name binary, {fields}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -72,11 +70,12 @@ def _scan(
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    name = F.unhex(F.md5(F.concat(F.format_string("%d:", "left").cast("binary"), "text")))
-    named = suffixes.withColumn("name", name)
-    different = named.groupBy("name", "left", "text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    blocks, suffixes = candidate_suffixes(documents, search)
+    named = suffixes.withColumn("name", F.unhex(F.md5(F.concat(F.col("left").cast("string"), F.lit(":"), "text"))))
+    different = named.groupBy("name", "left", "text").agg(F.min("first_doc"), F.max("last_doc"))
     array = different.repartition(F.substring("text", 1, search.min_length)).sortWithinPartitions("text")
-    return named.drop("left", "text").join(array.mapInArrow(scan, schema), "name")
+    found = named.select("name", "block", "places").join(array.mapInArrow(scan, schema), "name").drop("name")
+    return blocks.groupBy("block").cogroup(found.groupBy("block"))
 
 
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffix]:
@@ -88,7 +87,7 @@ def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffix]:
                 yield Suffix(text, left, last, name)
 
 
-def _list_occurrences(suffixes: Sequence[Suffix], shared: Sequence[int]) -> Iterator[tuple[bytes, str, int]]:
+def _list_repeats(suffixes: Sequence[Suffix], shared: Sequence[int]) -> Iterator[tuple[bytes, str, int]]:
     for repeat in maximal_intervals(suffixes, shared):
         repeat_id = hashlib.md5(suffixes[repeat.begin].text[: repeat.length]).hexdigest()
         for name in {suffix.name for suffix in suffixes[repeat.begin : repeat.end]}:
@@ -108,10 +107,24 @@ def _longest_losses(suffixes: Sequence[Suffix], shared: Sequence[int]) -> Iterat
     return ((name, *row) for name, row in by_name.items() if row[-1])
 
 
-def _cut_out(row: pa.Table, spans: pa.Table) -> pa.Table:
-    doc_ids, text = Block.unpack(row["documents"][0])
-    at = spans["at"].to_numpy()
-    starts, ends, owners = merge_spans(at, at + spans["length"].to_numpy(), text.owners_of(at))
+def _by_place(found: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """All places, and for each the row that listed it."""
+    places = found["places"].combine_chunks()
+    return places.flatten().to_numpy(), found.drop_columns(["block", "places"]).take(pc.list_parent_indices(places))
+
+
+def _locate(row: pa.Table, found: pa.Table) -> pa.Table:
+    (doc_ids, text), (at, repeats) = Block.unpack(row["documents"][0]), _by_place(found)
+    owners = text.owners_of(at)
+    return repeats.append_column("doc_id", doc_ids.take(owners)).append_column("start", [at - text.offsets[owners]])
+
+
+def _cut_out(row: pa.Table, found: pa.Table) -> pa.Table:
+    (doc_ids, text), (at, losses) = Block.unpack(row["documents"][0]), _by_place(found)
+    owners = text.owners_of(at)
+    is_first = doc_ids.take(owners).to_numpy() == losses["first_doc"].to_numpy()
+    lengths = np.where(is_first, losses["first_loses"], losses["others_lose"])
+    starts, ends, owners = merge_spans(*[values[lengths > 0] for values in (at, at + lengths, owners)])
     stretches = np.diff(np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(text.values)]]))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     span_offsets, bases = np.searchsorted(owners, np.arange(len(text) + 1)), text.offsets[owners]

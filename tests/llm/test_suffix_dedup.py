@@ -113,8 +113,8 @@ def test_a_passage_in_very_many_documents_leaves_few_different_suffixes(spark):
     passage = prose(0, 60)
     rows = [(number, f"{prose(number, 9)}|{passage}|{prose(-number - 0.5, 9)}") for number in range(1, 2000)]
     _, suffixes = candidate_suffixes(corpus(spark, rows), RepeatSearch(crowd=100))
-    from_passage = suffixes.where(suffixes["text"].startswith(f"|{passage}".encode()))
-    assert from_passage.count() == len(rows)
+    from_passage = suffixes.where(suffixes["text"].cast("string").startswith(f"|{passage}"))
+    assert sum(len(places) for (places,) in tuples(from_passage.select("places"))) == len(rows)
     assert from_passage.select("text").distinct().count() == 1
 
 
