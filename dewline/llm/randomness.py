@@ -21,6 +21,9 @@ ALPHABETS = {
     "base64": "+/" + _ALPHANUMERIC,
     "base64url": "-_" + _ALPHANUMERIC,
 }
+# Each alphabet from the commonest to the rarest character of words, names and paths.
+_COMMONEST_FIRST = "etaoinsr_-/lcdhupmfgbywvkxjqz" + digits + ascii_uppercase + "+"
+_BY_COMMONNESS = {name: sorted(alphabet, key=_COMMONEST_FIRST.index) for name, alphabet in ALPHABETS.items()}
 
 
 def infer_encoding(token: str) -> str | None:
@@ -35,7 +38,10 @@ def randomness(token: str, encoding: str) -> float:
     """The p-value of the whole battery, by Bonferroni's bound: small if the token has a pattern."""
     alphabet = ALPHABETS[encoding]
     symbols = [alphabet.index(character) for character in token]
-    results = uniformity_test(symbols, len(alphabet)), runs_test(symbols, len(alphabet)), serial_test(symbols)
+    # Pooled in this order, the letters that language favours share a cell instead of evening out with rare ones.
+    ranks = [_BY_COMMONNESS[encoding].index(character) for character in token]
+    results = [uniformity_test(order, len(alphabet)) for order in (symbols, ranks)]
+    results += [runs_test(symbols, len(alphabet)), serial_test(symbols)]
     return min(1.0, len(results) * min(results))
 
 
