@@ -95,7 +95,7 @@ def format_segments(conversations: DataFrame, template: ChatTemplate = DEFAULT_T
     a ``loss`` flag. ``in_order`` says whether the machine allowed its turn, the ``turn_index``-th, and that ``role``.
 
     Every row is formatted, allowed or not, and repeated rows are repeated turns. A null role or text is empty, and
-    rows without ``conv_id`` form one conversation. Rows go by ``turn``, null last; ties by role, then by the text's MD5.
+    rows without ``conv_id`` form one conversation. Rows go by ``turn``, null last, then by role and the text's MD5.
     """
     role = F.col("role")
     turns = conversations.select(
@@ -130,7 +130,7 @@ def format_segments(conversations: DataFrame, template: ChatTemplate = DEFAULT_T
 
 
 def check_turn_order(segments: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Per conversation: the ``first_violation`` among its turns, if any, and whether the machine has ``accepted`` it."""
+    """Per conversation: the ``first_violation`` among its turns, if any, and whether it is ``accepted``."""
     return segments.groupBy("conv_id").agg(*_verdict(template))
 
 

@@ -30,6 +30,10 @@ TABLES = {
 _ROW_BYTES = 128
 # NumPy is fastest on arrays that stay in the processor's cache.
 _CHUNK_BYTES = 256 << 10
+_FRUGAL = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 Built = TypeVar("Built")
 
@@ -92,7 +96,4 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: Any
 
 def frugal_stages(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside this block, each staged table is compressed well and the shuffle files behind it are freed at once."""
-    return settings(
-        spark,
-        {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"},
-    )
+    return settings(spark, _FRUGAL)

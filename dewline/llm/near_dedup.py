@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import sum_if, summary_to_join
+from dewline.functions.columns import record, sum_if, summary_to_join
 from dewline.llm.arrays import Ragged, mix
 from dewline.llm.corpus import frugal_stages, id_and_text, map_text
 from dewline.llm.minhash import Similarity, link_tile
@@ -110,7 +110,7 @@ def _prefix_postings(members: DataFrame, needed: int) -> DataFrame:
     shared = postings.join(lists, "pair").groupBy("member").agg(rarest_first.alias("lists"))
     return shared.where(F.size("lists") >= needed).select(
         "member",
-        F.struct(F.size("lists").alias("n_shared"), F.col("lists")[0]["length"].alias("rarest"), "member").alias("typical"),
+        record(n_shared=F.size("lists"), rarest=F.col("lists.length")[0], member=F.col("member")).alias("typical"),
         F.explode(F.slice("lists.pair", 1, F.size("lists") - needed + 1)).alias("pair"),
     )
 
@@ -138,7 +138,8 @@ def _leader_tiles(candidates: DataFrame, tile_seats: int) -> DataFrame:
 def _remaining_tiles(linked: DataFrame, tile_seats: int) -> DataFrame:
     """Tiles in which each unsettled member of a split cell meets every other member. Unsettled lots come first."""
     members, settled = linked.where("is_split"), F.col("settled")
-    counts = [F.ceil(sum_if(side, "seats") / tile_seats).alias(name) for name, side in (("open", ~settled), ("done", settled))]
+    sides = {"open": ~settled, "done": settled}
+    counts = [F.ceil(sum_if(side, "seats") / tile_seats).alias(name) for name, side in sides.items()]
     sized = members.join(summary_to_join(members, ["cell"], *counts).where(F.col("open") > 0), "cell")
     lots, lot = F.col("open") + F.col("done"), F.when(settled, F.col("open") + _lot("done")).otherwise(_lot("open"))
     met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(settled, F.col("open")).otherwise(lots) - 1)))

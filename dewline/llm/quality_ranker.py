@@ -26,9 +26,8 @@ MAX_PAIRS = 10_000
 
 # Bytes are counted in these classes, each punctuation mark on its own, and all others together.
 _BYTE_CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
-_CLASS_OF_BYTE = np.array(
-    [next((n for n, members in enumerate(_BYTE_CLASSES, 1) if chr(byte) in members), 0) for byte in range(256)], np.uint8
-)
+_CLASS_NUMBERS = {ord(member): number for number, members in enumerate(_BYTE_CLASSES, 1) for member in members}
+_CLASS_OF_BYTE = np.array([_CLASS_NUMBERS.get(byte, 0) for byte in range(256)], np.uint8)
 _WORD_BUCKETS = 128
 # Which words a text uses says more about its language and topic than its quality, so they have to earn their weight.
 _WORD_SCALE = 0.25
@@ -38,7 +37,7 @@ _BINS_PER_UNIT = 256
 
 @dataclass(frozen=True)
 class Ranker:
-    """The weights of the features, and the merit from which on a document is kept, above ``reject_share`` of a corpus."""
+    """The weights of the features, and the least merit that is kept, which ``reject_share`` of the corpus misses."""
 
     weights: tuple[float, ...]
     threshold: float = 0.0
@@ -79,7 +78,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
-    """Up to ``max_pairs`` of a ``better_id`` with ``quality`` 1 and a ``worse_id`` with 0, drawn by a hash of the ids."""
+    """Up to ``max_pairs`` of a ``better_id`` with ``quality`` 1 and a ``worse_id`` with 0, drawn by hash."""
 
     def draw(quality: int) -> np.ndarray:
         ids = _verdicts(labels).where(F.col("quality") == quality).select("doc_id")
@@ -134,7 +133,7 @@ def _minimise_pair_loss(differences: np.ndarray) -> np.ndarray:
 
 
 def set_threshold(ranker: Ranker, merits: DataFrame, labels: DataFrame, reject_share: float | None = None) -> Ranker:
-    """Put the threshold at the ``reject_share`` quantile of all ``merits``, or at the quantile that best fits the labels.
+    """Put the threshold at the ``reject_share`` quantile of all ``merits``, or at the one that best fits the labels.
 
     Quantiles come from an exact histogram, whose number of bins the weights bound. Tied documents stay together, on
     the side that rejects less than was asked for. Among equally good quantiles, the middle of their merits is taken.
@@ -162,7 +161,7 @@ def set_threshold(ranker: Ranker, merits: DataFrame, labels: DataFrame, reject_s
 def classify_quality(
     documents: DataFrame, labels: DataFrame, reject_share: float | None = None, max_pairs: int = MAX_PAIRS
 ) -> tuple[Ranker, DataFrame]:
-    """Learn from ``labels``, and give every row its ``doc_id``, a ``score``, and ``predicted`` 1 from a score of 0.5 on.
+    """Learn from ``labels``. Every row gets its ``doc_id``, a ``score``, and ``predicted`` 1 from a score of 0.5 on.
 
     A score depends on the text alone, and a null text is empty. Ids may be null or repeated. Labels that are null,
     contradict each other or name no document are ignored, and if none is left every document scores 0.5.

@@ -53,10 +53,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Format conversations, and digest what a reader gets back from the output: all turns, and the text under the loss."""
+    """Format conversations, and digest what is read back from the output: all turns, and the text under the loss."""
     rendered, text = render_conversations(format_segments(conversations, template), template), F.col("text")
     masked = F.transform("loss_spans", lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-    read = with_fields(rendered, record(turns=template.parse(text), trained=template.unescape(F.array_join(masked, ""))))
+    trained = template.unescape(F.array_join(masked, ""))
+    read = with_fields(rendered, record(turns=template.parse(text), trained=trained))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read.select(
         "conv_id",
@@ -81,7 +82,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, with up to a fifth of their words changed, and how many."""
     matches = find_benchmark_items(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
-    found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.min(F.struct("distance", "item_id")).alias("best"))
+    best = F.min(F.struct("distance", "item_id"))
+    found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), best.alias("best"))
     return (
         read_corpus_table(spark, data_dir, "documents")
         .join(found, "doc_id", "left")
@@ -102,7 +104,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     documents = read_documents(spark, data_dir)
     return find_secrets(documents, calibrate_scanner(documents)).select(
@@ -134,7 +137,7 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group among those linked by sharing 85% of their five-word shingles, and whether it is the first."""
+    """Each document's group of those linked by sharing 85% of their five-word shingles. The first of each is kept."""
     groups = near_duplicate_groups(read_documents(spark, data_dir), Similarity(percent=85))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 

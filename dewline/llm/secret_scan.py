@@ -68,7 +68,7 @@ class SecretScanner:
     patterned_from: Mapping[Stratum, int]
 
     def spans(self, text: str) -> list[Span]:
-        """The secrets of a text by their start, then in the order of ``KINDS``. Those of different kinds may overlap."""
+        """The secrets of a text by their start, then in the order of ``KINDS``. Different kinds may overlap."""
         found = [Span("assign", *match.span()) for match in _ASSIGN.finditer(text) if len(match[2]) >= _SHORTEST_VALUE]
         found += [Span("access", *match.span()) for match in _ACCESS.finditer(text)]
         found += [Span("hex", *match.span()) for match in _HEX.finditer(text)]
@@ -89,7 +89,7 @@ class SecretScanner:
 
 
 def calibrate_scanner(documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> SecretScanner:
-    """Test all tokens of the corpus. Each counts once, and only a histogram with a fixed number of cells is collected."""
+    """Test all tokens of the corpus. Each counts once, and only a histogram of bounded size is collected."""
 
     def tokens(text: str) -> list[tuple]:
         return [(*stratum, level, token) for _, token, stratum, level in _test_tokens(text)]
@@ -104,7 +104,7 @@ def calibrate_scanner(documents: DataFrame, false_discovery_rate: float = FALSE_
 
 
 def step_up(counts: Mapping[int, int], rate: float) -> int:
-    """The lowest level whose p-value is at most ``rate`` times the share of tokens at or beyond it, taken as 1 at least."""
+    """The lowest level whose p-value is at most ``rate`` times the share of the tokens from there on, or of one."""
     total = beyond = sum(counts.values())
     level = 0
     while 2 ** (-level / _LEVELS_PER_HALVING) > rate * max(beyond, 1) / total:
@@ -119,13 +119,14 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     An ``assign`` span runs from the name to the end of a value of 8 characters or more.
     """
     result = "array<struct<kind: string, start: bigint, end: bigint>>"
-    return documents.select("doc_id", map_text(documents.sparkSession, _on_suspects(scanner.spans, []), result).alias("spans"))
+    spans = map_text(documents.sparkSession, _on_suspects(scanner.spans, []), result)
+    return documents.select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(documents: DataFrame, scanner: SecretScanner, placeholder: str = "[REDACTED]") -> DataFrame:
     """All rows, with one placeholder in ``text`` for each stretch of overlapping secrets. A null text stays null."""
-    redacted = map_text(documents.sparkSession, _on_suspects(lambda text: scanner.redact(text, placeholder), None), "string")
-    return documents.withColumn("text", F.coalesce(redacted, "text"))
+    redact = _on_suspects(lambda text: scanner.redact(text, placeholder), None)
+    return documents.withColumn("text", F.coalesce(map_text(documents.sparkSession, redact, "string"), "text"))
 
 
 def _on_suspects(inspect: Callable[[str], Any], otherwise: Any) -> Callable[[pa.Array], list]:

@@ -26,7 +26,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import total
-from dewline.llm.arrays import GOLDEN, LOW_BYTES, Ragged, bytes_of, changes, lanes, mix, offsets_of, portions, ranges, runs
+from dewline.llm.arrays import (
+    GOLDEN,
+    LOW_BYTES,
+    Ragged,
+    bytes_of,
+    changes,
+    lanes,
+    mix,
+    offsets_of,
+    portions,
+    ranges,
+    runs,
+)
 from dewline.llm.corpus import frugal_stages, id_and_text, text_chunks
 from dewline.llm.interval_tree import DIVERSE
 from dewline.session import task_count
@@ -112,7 +124,8 @@ def candidate_suffixes(documents: DataFrame, search: RepeatSearch) -> tuple[Data
                 marked = materialize(anchors.answer(blocks, verdicts, _mark_windows, _MARKED_BLOCK))
         windows = _Census(_WINDOW_RECORD, marked.agg(total("n_doubtful")).first()[0], search, task_count(spark))
         doubtful = marked.where(F.col("n_doubtful") > 0)
-        suffixes = materialize(windows.answer(doubtful, windows.take(doubtful, _report_windows), _cut_suffixes, _SUFFIX))
+        verdicts = windows.take(doubtful, _report_windows)
+        suffixes = materialize(windows.answer(doubtful, verdicts, _cut_suffixes, _SUFFIX))
     return marked.select("block", "documents"), suffixes
 
 
@@ -149,7 +162,7 @@ class _Census:
         records = Ragged(packed.view(np.uint8), np.append(firsts, len(keys)) * self._layout.itemsize)
         return pa.record_batch({"bucket": keys[firsts] >> 32, "records": records.to_binary()})
 
-    def take(self, blocks: DataFrame, report: Callable[[_Census, pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
+    def take(self, blocks: DataFrame, report: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
         """The verdicts on what each block has to ``report``."""
 
         def report_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +329,8 @@ def _report_windows(census: _Census, row: pa.RecordBatch) -> Iterator[pa.RecordB
     for at, keys in _doubtful_windows(census, block, windows):
         owners = block.text.owners_of(at)
         left, right = (block.text.values.take(places, mode="clip") for places in (at - 1, at + size))
-        yield census.records(keys, owners, left=left, right=right, flags=_forks_at_edges(block, owners, at - 1, at + size + 1))
+        flags = _forks_at_edges(block, owners, at - 1, at + size + 1)
+        yield census.records(keys, owners, left=left, right=right, flags=flags)
 
 
 def _cut_suffixes(census: _Census, row: pa.Table, flags_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:

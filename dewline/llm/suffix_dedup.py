@@ -61,7 +61,7 @@ def _scan(
     describe: Callable[[Sequence[Suffix], Sequence[int]], Iterator[tuple]],
     fields: str,
 ) -> PandasCogroupedOps:
-    """Each block with the ``places`` of its suffixes and the ``fields`` that ``describe`` finds for them in their subtree."""
+    """Each block with the ``places`` of its suffixes and the ``fields`` that ``describe`` finds in their subtree."""
     schema = StructType.fromDDL(f"name binary, {fields}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -95,7 +95,7 @@ def _list_repeats(suffixes: Sequence[Suffix], shared: Sequence[int]) -> Iterator
 
 
 def _longest_losses(suffixes: Sequence[Suffix], shared: Sequence[int]) -> Iterator[tuple[bytes, int, int, int]]:
-    """Per suffix, the longest repeat that an earlier document has: seen from its first document, and from the others."""
+    """Per suffix, the longest repeat that an earlier document has: for its first document, and for the others."""
     losses = [0] * len(suffixes)
     for repeat in maximal_intervals(suffixes, shared):
         for place in range(repeat.begin, repeat.end):

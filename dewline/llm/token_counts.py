@@ -39,7 +39,8 @@ def length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     length, n_docs, longer_docs = F.col("length"), F.col("n_docs"), F.col("longer_docs")
     lengths = id_and_text(documents).select("text").mapInArrow(measure, "length bigint")
     counts = materialize(lengths.groupBy(length).agg(F.count("*").alias("n_docs")).withColumn("falling", -length))
-    total_docs, total_tokens = (F.lit(n).cast("bigint") for n in counts.agg(total(n_docs), total(length * n_docs)).first())
+    totals = counts.agg(total(n_docs), total(length * n_docs)).first()
+    total_docs, total_tokens = (F.lit(value).cast("bigint") for value in totals)
     summed = Sequences(counts, [], ["falling"]).scan(
         counts, longer_docs=sum_before(n_docs), longer_tokens=sum_before(length * n_docs)
     )

@@ -120,8 +120,8 @@ def write_token_store(
             for chunk in text_chunks(_first_of_each_id(batches), ENCODE_BYTES):
                 ids = encoder().encode(chunk["text"], end_id)
                 file.write(ids.values.astype(id_type))
-                place = {"shard": np.full(len(ids), shard), "offset": written + ids.offsets[:-1], "n_tokens": ids.sizes()}
-                yield pa.record_batch({"doc_id": chunk["doc_id"], **place})
+                place = {"shard": np.full(len(ids), shard), "offset": written + ids.offsets[:-1]}
+                yield pa.record_batch({"doc_id": chunk["doc_id"], **place, "n_tokens": ids.sizes()})
                 written += len(ids.values)
 
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", F.desc("text"))

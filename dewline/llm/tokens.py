@@ -99,7 +99,8 @@ class Encoder:
             parts.append(np.array(encoding.ids, "<u4"))
         values, known = np.concatenate(parts), len(self._ids.values)
         ends = known + np.searchsorted(offsets_of(self._token_bytes[values[known:]]), spelled.offsets[1:])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), Ragged(values, np.append(self._ids.offsets, ends))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = Ragged(values, np.append(self._ids.offsets, ends))
         return rows
 
 

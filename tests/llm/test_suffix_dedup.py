@@ -71,7 +71,7 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(texts):
         for start in range(len(text))
     )
     found = {
-        tree[node.begin].text[: node.length]: sorted((leaf.doc_id, leaf.name[0]) for leaf in tree[node.begin : node.end])
+        tree[node.begin].text[: node.length]: sorted((leaf.doc_id, *leaf.name) for leaf in tree[node.begin : node.end])
         for tree, shared in subtrees(suffixes, 2)
         for node in maximal_intervals(tree, shared)
     }
@@ -87,7 +87,8 @@ def test_the_stack_scan_finds_exactly_the_maximal_repeats(texts):
     ],
 )
 def test_removal_matches_brute_force_wherever_the_work_is_cut(spark, search):
-    rows = [*odd_documents(), *enumerate(tangled_texts(search.crowd, 300, 300), start=100), (1000, "!" + prose(2, 29_000))]
+    texts = [*tangled_texts(search.crowd, 300, 300), "!" + prose(2, 29_000)]
+    rows = [*odd_documents(), *enumerate(texts, start=100)]
     assert_same_rows(remove_repeats(corpus(spark, rows), search), removed_by_brute_force(rows, search.min_length))
 
 
@@ -125,8 +126,9 @@ def test_tables_without_text(spark, rows):
 
 @pytest.mark.slow
 def test_the_query_on_the_sample_corpus(spark, sample_dir):
+    documents = read_rows(sample_dir, "documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in removed_by_brute_force(read_rows(sample_dir, "documents", "doc_id", "text"), 50)
+        for doc_id, size, spans, kept in removed_by_brute_force(documents, 50)
     ]
     assert_same_rows(suffix_array_dedup(spark, sample_dir), expected)
