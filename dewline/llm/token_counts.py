@@ -11,15 +11,16 @@ from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import record, total
+from dewline.functions.columns import before_here, record, total
 from dewline.llm.corpus import id_and_text, text_chunks
 from dewline.llm.tokens import ENCODE_BYTES, Vocabulary
-from dewline.operators.sequences import Sequences, sum_before
 from dewline.sources.storage import materialize
 
+_LENGTHS_PER_BAND = 256
+
 
 def length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """A row for each ``length`` in tokens that some document has; none for an empty table.
@@ -38,13 +39,10 @@ def length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     length, n_docs, longer_docs = F.col("length"), F.col("n_docs"), F.col("longer_docs")
     lengths = id_and_text(documents).select("text").mapInArrow(measure, "length bigint")
-    counts = materialize(lengths.groupBy(length).agg(F.count("*").alias("n_docs")).withColumn("falling", -length))
+    counts = materialize(lengths.groupBy(length).agg(F.count("*").alias("n_docs")))
     totals = counts.agg(total(n_docs), total(length * n_docs)).first()
     total_docs, total_tokens = (F.lit(value).cast("bigint") for value in totals)
-    summed = Sequences(counts, [], ["falling"]).scan(
-        counts, longer_docs=sum_before(n_docs), longer_tokens=sum_before(length * n_docs)
-    )
-    return summed.drop("falling").withColumns(
+    return _with_suffix_sums(counts, longer_docs=n_docs, longer_tokens=length * n_docs).withColumns(
         {
             "share_within": (total_docs - longer_docs) / total_docs,
             "truncated_tokens": total_tokens - F.col("longer_tokens") + length * longer_docs,
@@ -79,3 +77,17 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
         return record(share=F.lit(float(share)), length=length)
 
     return histogram.agg(F.array(*map(answer, shares)).alias("answers")).select(F.inline("answers"))
+
+
+def _with_suffix_sums(counts: DataFrame, **values: Column) -> DataFrame:
+    """Add each value's sum over all greater lengths: inside a band of lengths, plus over the few bands above."""
+
+    def sum_before(value: Column | str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(before_here(window)), F.lit(0))
+
+    banded = counts.withColumn("band", F.floor(F.col("length") / _LENGTHS_PER_BAND))
+    bands = banded.groupBy("band").agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    above = bands.withColumns({name: sum_before(name, Window.orderBy(F.desc("band"))) for name in values})
+    inside = Window.partitionBy("band").orderBy(F.desc("length"))
+    sums = {name: F.col(name) + sum_before(value, inside) for name, value in values.items()}
+    return banded.join(above, "band").withColumns(sums).drop("band")

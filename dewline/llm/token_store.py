@@ -29,12 +29,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import total
 from dewline.llm.arrays import Ragged, changes, mix, offsets_of, portions
 from dewline.llm.corpus import frugal_stages, id_and_text, stored_bytes, text_chunks
 from dewline.llm.perfect_hash import WORD, build_hash, find_slots
 from dewline.llm.tokens import ENCODE_BYTES, Vocabulary
-from dewline.operators.sequences import Sequences, sum_before
 from dewline.session import configure, task_count
 from dewline.sources.storage import NewFolder, staged
 
@@ -127,9 +125,12 @@ def write_token_store(
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", F.desc("text"))
     written = ordered.mapInArrow(write_shard, "doc_id bigint, shard bigint, offset bigint, n_tokens bigint")
     with frugal_stages(spark), staged(written) as places:
-        n_documents, n_tokens = places.agg(F.count("*"), total("n_tokens")).first()
+        sizes = np.zeros((shards, 2), np.int64)
+        for shard, *counts in places.groupBy("shard").agg(F.count("*"), F.sum("n_tokens")).collect():
+            sizes[shard] = counts
+        n_documents, n_tokens = sizes.sum(axis=0).tolist()
         store = TokenStore(path, id_type, max(1, math.ceil(n_documents / keys_per_part)), n_documents, n_tokens)
-        _write_index(store, Sequences(places, [], ["doc_id"]).scan(places, start=sum_before("n_tokens")))
+        _write_index(store, places, offsets_of(sizes[:, 1]))
     with _writing(f"{path}/store.json") as file:
         file.write(json.dumps(asdict(store)).encode())
     return store
@@ -168,8 +169,9 @@ def _with_part(store: TokenStore, rows: DataFrame) -> DataFrame:
     return rows.withColumn("part", F.arrow_udf(part_of, "bigint")("doc_id"))
 
 
-def _write_index(store: TokenStore, places: DataFrame) -> None:
+def _write_index(store: TokenStore, places: DataFrame, shard_starts: np.ndarray) -> None:
     def write_part(part: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.append_column("start", [shard_starts[rows["shard"].to_numpy()] + rows["offset"].to_numpy()])
         keys = _fingerprints(rows["doc_id"].to_numpy())
         levels, words = build_hash(keys)
         slots = np.empty(len(keys), _SLOT)
