@@ -135,13 +135,14 @@ def check_turn_order(segments: DataFrame, template: ChatTemplate = DEFAULT_TEMPL
 
 
 def render_conversations(segments: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """``check_turn_order`` with each conversation's whole ``text`` and the code points of its ``loss_spans``.
+    """``check_turn_order`` with each conversation's ``segments``, their joined ``text``, and its ``loss_spans``.
 
     A conversation becomes one row here, so it must fit into one. Larger ones are best used as segments.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("position", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct("position", "text", "loss")))
     span = F.when(F.col("loss"), record(start=F.col("start"), end=F.col("start") + F.length("text")))
     return segments.groupBy("conv_id").agg(
+        ordered.alias("segments"),
         F.array_join(ordered["text"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
         *_verdict(template),

@@ -55,7 +55,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Format conversations, and digest what is read back from the output: all turns, and the text under the loss."""
     rendered, text = render_conversations(format_segments(conversations, template), template), F.col("text")
-    masked = F.transform("loss_spans", lambda span: F.substring(text, span["start"] + 1, span["end"] - span["start"]))
+    masked = F.filter("segments", lambda segment: segment["loss"])["text"]
     trained = template.unescape(F.array_join(masked, ""))
     read = with_fields(rendered, record(turns=template.parse(text), trained=trained))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))

@@ -45,7 +45,8 @@ def test_turns_are_marked_and_only_the_assistants_text_is_under_the_loss(spark):
         ("</turn>\n", False),
     ]
     text = "<turn>user\nhi</turn>\n<turn>assistant\na\\0\\2</turn>\n"
-    assert tuples(render_conversations(segments)) == [(1, text, [{"start": 37, "end": 42}], None, True)]
+    rendered = render_conversations(segments).drop("segments")
+    assert tuples(rendered) == [(1, text, [{"start": 37, "end": 42}], None, True)]
 
 
 @pytest.mark.parametrize("template", [ChatTemplate(), HEADINGS])
