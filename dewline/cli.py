@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.jobs import aggregation, publishing, quarantine, summaries
+from dewline.jobs import aggregation, curation, publishing, quarantine, summaries
 from dewline.jobs.incremental import IncrementalStats
+from dewline.jobs.retention import WindowArchive
 from dewline.models.anomalies import fit_normal_climates
-from dewline.operators.changelog import first_messages
+from dewline.operators.changelog import first_messages, results_as_of
 from dewline.operators.contract import REJECT
 from dewline.operators.envelopes import DEFAULT_SEED
 from dewline.operators.readings import HEAT_LIMIT_C
 from dewline.operators.windows import DEFAULT_POLICY, WindowPolicy
 from dewline.plans.catalog import named_queries
+from dewline.schemas import RECORD, TABLES
 from dewline.session import configure
+from dewline.sources.files import UploadFolder
 from dewline.sources.storage import Folder, write_table
-from dewline.sources.tables import follow_as, read_as, replay_as
-from dewline.sources.topics import open_topic
-from dewline.streaming import alerts, flow, landing, live, panes, serving, uploads
+from dewline.sources.tables import read_as
+from dewline.sources.topics import DEFAULT_PARTITIONS, Topic, open_topic
+from dewline.streaming import alerts, audit, flow, landing, live, panes, serving, uploads
 from dewline.streaming.metrics import ProgressTable
 from dewline.streaming.runner import DRAIN, Schedule, StreamRun
 
@@ -30,14 +36,35 @@ logger = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], None]
 
+
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    if instant.tzinfo is None:
+        raise argparse.ArgumentTypeError("give the time with its zone, like 2025-01-31T08:05:00Z")
+    return instant
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _TOPIC = "a folder or kafka://host:port/topic"
 _OPTIONS = {
     "input": {"required": True, "help": f"a Parquet table, or for records {_TOPIC}"},
     "output": {"required": True, "help": "the folder for the job's tables and checkpoints"},
-    "topic": {"type": open_topic, "help": f"where to publish, {_TOPIC} (default: a folder in the output)"},
+    "topic": {"help": f"where to publish, {_TOPIC} (default: a folder in the output)"},
+    "partitions": {"type": int, "default": DEFAULT_PARTITIONS, "help": "how many partitions a folder topic has"},
+    "broker-option": {
+        "type": _setting,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "an option of Spark's Kafka connector, such as maxOffsetsPerTrigger=100000; may be repeated",
+    },
+    "at": {"type": _instant, "required": True, "help": "an instant, like 2025-01-31T08:05:00Z"},
     "window": {"type": int, "default": DEFAULT_POLICY.window_s, "help": "window length in seconds"},
     "lateness": {"type": int, "default": DEFAULT_POLICY.lateness_s, "help": "allowed lateness in seconds"},
-    "replay": {"action": "store_true", "help": "the input is an archive in no particular order; feed it in order"},
     "continuous": {"action": "store_true", "help": "keep following the input instead of draining it"},
     "interval": {"type": float, "default": DRAIN.interval_s, "help": "seconds between batches when continuous"},
     "max-seconds": {"type": float, "default": 0, "help": "stop reading after this long; 0 means never"},
@@ -46,13 +73,14 @@ _OPTIONS = {
     "metrics": {"action": "store_true", "help": "record each batch in the table metrics"},
     "store": {"required": True, "help": "the serving table to start from"},
     "registry": {"required": True, "help": "the table of installed sensors"},
+    "inspections": {"required": True, "help": "the table of spot checks"},
     "models": {"required": True, "help": "the table that learn-normal wrote"},
     "raise-above": {"type": float, "default": HEAT_LIMIT_C, "help": "degrees above which an alert is raised"},
     "clear-below": {"type": float, "default": alerts.CLEAR_LIMIT_C, "help": "degrees below which it is cleared"},
     "name": {"required": True, "choices": list(named_queries()), "metavar": "QUERY", "help": "one of %(choices)s"},
 }
 _WINDOWED = ("window", "lateness")
-_STREAMED = ("replay", "continuous", "interval", "max-seconds")
+_STREAMED = ("continuous", "interval", "max-seconds", "max-records")
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
@@ -63,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name, (run, options) in _COMMANDS.items():
         subparser = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
-        for option in ("input", "output", *options):
+        for option in ("input", "output", "broker-option", *options):
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -84,33 +112,52 @@ def _policy(args: Namespace) -> WindowPolicy:
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(args.input).read(spark)
+    return _open(args, args.input).read(spark)
 
 
-def _stream(spark: SparkSession, args: Namespace, table: str = "event_log") -> StreamRun:
-    source = replay_as(args.input, table) if args.replay else follow_as(args.input, table)
-    return StreamRun(spark, source, args.output, Schedule(args.continuous, args.interval, args.max_seconds))
+def _open(args: Namespace, location: str) -> Topic:
+    return open_topic(location, dict(args.broker_option), getattr(args, "partitions", DEFAULT_PARTITIONS))
 
 
-@_command("publish", "topic", "seed", "max-records")
+def _target(args: Namespace, default: str = "changelog") -> Topic:
+    return _open(args, args.topic or f"{args.output}/{default}")
+
+
+@contextmanager
+def _stream(spark: SparkSession, args: Namespace, table: str = "event_log") -> Iterator[StreamRun]:
+    source = _open(args, args.input) if TABLES[table] == RECORD else UploadFolder(args.input, TABLES[table])
+    schedule = Schedule(args.continuous, args.interval, args.max_seconds, args.max_records)
+    yield (run := StreamRun(spark, source, args.output, schedule))
+    logger.info("stopped by: %s", run.stopped_by)
+
+
+@_command("publish", "topic", "partitions", "seed", "max-records")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish logger readings as events."""
     readings = read_as(spark, args.input, "sensor_readings")
-    publishing.publish_events(readings, args.output, args.topic, args.seed, args.max_records)
+    publishing.publish_events(readings, args.output, _target(args, "events"), args.seed, args.max_records)
 
 
 @_command("live", "topic", "metrics", *_WINDOWED, *_STREAMED)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Aggregate the event stream into a changelog of window statistics."""
-    run = _stream(spark, args)
-    report = live.aggregate_live(run, args.topic, _policy(args), ProgressTable(run).record if args.metrics else None)
-    logger.info("run finished: %s", dict(report.counts))
+    with _stream(spark, args) as run:
+        on_progress = ProgressTable(run).record if args.metrics else None
+        logger.info("in all: %s", dict(live.aggregate_live(run, _target(args), _policy(args), on_progress).counts))
+
+
+@_command("live-audited", "topic", *_WINDOWED, *_STREAMED)
+def _live_audited(spark: SparkSession, args: Namespace) -> None:
+    """Aggregate the event stream, and list every duplicate and expired record."""
+    with _stream(spark, args) as run:
+        audit.aggregate_and_list_dropped(run, _target(args), _policy(args))
 
 
 @_command("consume", *_STREAMED)
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Follow the changelog and decode every pane into a table."""
-    landing.land_panes(_stream(spark, args, "aggregate_log"))
+    with _stream(spark, args, "aggregate_log") as run:
+        landing.land_panes(run)
 
 
 @_command("head", "max-records")
@@ -129,7 +176,7 @@ def _flow(spark: SparkSession, args: Namespace) -> None:
 @_command("backfill", "topic", "max-records", *_WINDOWED)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the window statistics from an event archive, or from its first records."""
-    aggregation.backfill(_records(spark, args), args.output, args.topic, _policy(args), args.max_records)
+    aggregation.backfill(_records(spark, args), args.output, _target(args), _policy(args), args.max_records)
 
 
 @_command("incremental", *_WINDOWED)
@@ -141,7 +188,7 @@ def _incremental(spark: SparkSession, args: Namespace) -> None:
 @_command("correct", "topic", *_WINDOWED)
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Publish full results for the windows that lost expired events."""
-    aggregation.publish_corrections(_records(spark, args), args.output, args.topic, _policy(args))
+    aggregation.publish_corrections(_records(spark, args), args.output, _target(args), _policy(args))
 
 
 @_command("quarantine")
@@ -153,13 +200,38 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 @_command("recover", "topic")
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Mend a reject table and publish the records that become valid."""
-    quarantine.recover(spark.read.schema(REJECT).parquet(args.input), args.output, args.topic)
+    quarantine.recover(spark.read.schema(REJECT).parquet(args.input), args.output, _target(args, "recovered"))
 
 
 @_command("republish", "topic")
 def _republish(spark: SparkSession, args: Namespace) -> None:
     """Seed a changelog from the serving table."""
-    publishing.seed_changelog(read_as(spark, args.input, "aggregate_store"), args.output, args.topic)
+    publishing.seed_changelog(read_as(spark, args.input, "aggregate_store"), args.output, _target(args))
+
+
+@_command("rekey", "topic", "partitions")
+def _rekey(spark: SparkSession, args: Namespace) -> None:
+    """Copy the valid events to a topic in which each travels under its own sensor's key."""
+    publishing.rekey_events(_records(spark, args), args.output, _target(args, "events"))
+
+
+@_command("retire", "at")
+def _retire(spark: SparkSession, args: Namespace) -> None:
+    """Move the windows that end by an instant to the table archive, and delete their keys from the input changelog."""
+    WindowArchive(spark, f"{args.output}/archive").retire(_open(args, args.input), args.at)
+
+
+@_command("as-of", "at")
+def _as_of(spark: SparkSession, args: Namespace) -> None:
+    """Write the changelog's current results as they stood at an instant to the table results_as_of."""
+    write_table(results_as_of(_records(spark, args), args.at), f"{args.output}/results_as_of")
+
+
+@_command("curate", "inspections")
+def _curate(spark: SparkSession, args: Namespace) -> None:
+    """Set faulty readings aside, and correct the good ones by the technicians' spot checks."""
+    inspections = read_as(spark, args.inspections, "sensor_inspections")
+    curation.curate(read_as(spark, args.input, "sensor_readings"), inspections, args.output)
 
 
 @_command("compact")
@@ -180,55 +252,64 @@ def _rollup(spark: SparkSession, args: Namespace) -> None:
 @_command("land", *_STREAMED)
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the event stream as typed events and rejects."""
-    landing.land_records(_stream(spark, args))
+    with _stream(spark, args) as run:
+        landing.land_records(run)
 
 
 @_command("deduplicate", *_WINDOWED, *_STREAMED)
 def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Land each valid, unexpired event once."""
-    landing.land_distinct_events(_stream(spark, args), _policy(args))
+    with _stream(spark, args) as run:
+        landing.land_distinct_events(run, _policy(args))
 
 
 @_command("closed-windows", *_WINDOWED, *_STREAMED)
 def _closed_windows(spark: SparkSession, args: Namespace) -> None:
     """Append one final result per window."""
-    live.emit_closed_windows(_stream(spark, args), _policy(args))
+    with _stream(spark, args) as run:
+        live.emit_closed_windows(run, _policy(args))
 
 
 @_command("event-panes", "topic", *_WINDOWED, *_STREAMED)
 def _event_panes(spark: SparkSession, args: Namespace) -> None:
     """Publish a pane after every event and at each window's end."""
-    panes.publish_event_panes(_stream(spark, args), args.topic, _policy(args))
+    with _stream(spark, args) as run:
+        panes.publish_event_panes(run, _target(args), _policy(args))
 
 
 @_command("sensor-clock", "topic", *_WINDOWED, *_STREAMED)
 def _sensor_clock(spark: SparkSession, args: Namespace) -> None:
     """Aggregate with lateness judged by each sensor's own clock."""
-    panes.aggregate_by_sensor_clock(_stream(spark, args), args.topic, _policy(args))
+    with _stream(spark, args) as run:
+        panes.aggregate_by_sensor_clock(run, _target(args), _policy(args))
 
 
 @_command("upsert", "store", *_STREAMED)
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Keep a serving table up to date from the changelog."""
-    serving.upsert_results(_stream(spark, args, "aggregate_log"), read_as(spark, args.store, "aggregate_store"))
+    with _stream(spark, args, "aggregate_log") as run:
+        serving.upsert_results(run, read_as(spark, args.store, "aggregate_store"))
 
 
 @_command("room-rollup", "registry", *_STREAMED)
 def _room_rollup(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly statistics per room up to date from the changelog."""
-    serving.roll_up_rooms(_stream(spark, args, "aggregate_log"), read_as(spark, args.registry, "sensor_registry"))
+    with _stream(spark, args, "aggregate_log") as run:
+        serving.roll_up_rooms(run, read_as(spark, args.registry, "sensor_registry"))
 
 
 @_command("status", *_STREAMED)
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Keep a board of each sensor's newest reading."""
-    serving.track_sensors(_stream(spark, args))
+    with _stream(spark, args) as run:
+        serving.track_sensors(run)
 
 
 @_command("heat-alerts", "raise-above", "clear-below", *_STREAMED)
 def _heat_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise and clear overheating alerts."""
-    alerts.alert_on_heat(_stream(spark, args), args.raise_above, args.clear_below)
+    with _stream(spark, args) as run:
+        alerts.alert_on_heat(run, args.raise_above, args.clear_below)
 
 
 @_command("learn-normal")
@@ -240,22 +321,27 @@ def _learn_normal(spark: SparkSession, args: Namespace) -> None:
 @_command("score", "models", *_WINDOWED, *_STREAMED)
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score live events against the learned normal climates."""
-    alerts.score_live_events(_stream(spark, args), spark.read.parquet(args.models), _policy(args))
+    with _stream(spark, args) as run:
+        alerts.score_live_events(run, spark.read.parquet(args.models), _policy(args))
 
 
 @_command("sliding", *_STREAMED)
 def _sliding(spark: SparkSession, args: Namespace) -> None:
     """Keep a moving one-hour summary from logger uploads."""
-    uploads.summarise_sliding(_stream(spark, args, "sensor_readings"))
+    with _stream(spark, args, "sensor_readings") as run:
+        uploads.summarise_sliding(run)
 
 
 @_command("sessions", *_STREAMED)
 def _sessions(spark: SparkSession, args: Namespace) -> None:
     """Keep each logger's spells of activity from its uploads."""
-    uploads.track_sessions(_stream(spark, args, "sensor_readings"))
+    with _stream(spark, args, "sensor_readings") as run:
+        uploads.track_sessions(run)
 
 
 @_command("query", "name")
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of tables and write its result under the query's name."""
-    write_table(named_queries()[args.name](spark, args.input), f"{args.output}/{args.name}")
+    """Run a named query on a folder of tables. Its result goes under its name, and a model under models/<name>."""
+    query = named_queries()[args.name]
+    kept = {"output": f"{args.output}/models/{args.name}"} if "output" in inspect.signature(query).parameters else {}
+    write_table(query(spark, args.input, **kept), f"{args.output}/{args.name}")

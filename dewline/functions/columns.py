@@ -28,6 +28,12 @@ def first_match(cases: Iterable[tuple[Column, Column]]) -> Column:
     return chain
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether one of the conditions holds. A balanced tree keeps thousands of them from overflowing the stack."""
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:]) if half else conditions[0]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, which Spark does not ensure inside a ``when`` branch."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

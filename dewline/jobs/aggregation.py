@@ -13,7 +13,7 @@ from dewline.operators.statistics import late_corrections, window_stats
 from dewline.operators.windows import DEFAULT_POLICY, WindowPolicy
 from dewline.schemas import ARRIVAL_ORDER
 from dewline.sources.storage import store, write_table
-from dewline.sources.topics import FolderTopic, Topic
+from dewline.sources.topics import Batch, FolderTopic, Topic
 
 
 def backfill(
@@ -26,14 +26,15 @@ def backfill(
     """Summarise an archive, keeping events however late they came, and return the results.
 
     Writes ``window_stats`` split by UTC date, ``rejects`` and, unless another is given, a ``changelog`` topic
-    under ``output``. A rerun replaces them. With ``max_records`` above zero only the first arrivals are read.
+    under ``output``. A rerun replaces the tables, and adds to a folder topic only if its results are new to it.
+    With ``max_records`` above zero only the first arrivals are read.
     """
     with checked_once(head(records, ARRIVAL_ORDER, max_records)) as checked:
         write_table(rejected(checked), f"{output}/rejects")
         results = window_stats(first_arrivals(policy.assign(accepted(checked))), policy)
         dated = results.withColumn("window_date", F.substring_index("window_start", "T", 1))
         stored = store(dated, f"{output}/window_stats", ["window_date"]).drop("window_date")
-    (changelog or FolderTopic(f"{output}/changelog")).publish(stored, pane_encoding(), "backfill")
+    (changelog or FolderTopic(f"{output}/changelog")).publish(stored, pane_encoding(), Batch.of("backfill", stored))
     return stored
 
 
@@ -42,5 +43,6 @@ def publish_corrections(
 ) -> DataFrame:
     """Publish full results for the windows that lost expired events, and keep them in ``corrections``."""
     corrections = store(with_key(late_corrections(distinct_events(records, policy), policy)), f"{output}/corrections")
-    (changelog or FolderTopic(f"{output}/changelog")).publish(corrections, pane_encoding(), "corrections")
+    changelog = changelog or FolderTopic(f"{output}/changelog")
+    changelog.publish(corrections, pane_encoding(), Batch.of("corrections", corrections))
     return corrections

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import stack
+from dewline.functions.columns import any_of, stack
 from dewline.operators.contract import REJECT, accepted, checked_once, rejected
 from dewline.operators.dedup import EVENT_KEY, first_arrivals
 from dewline.operators.selection import last_per_key
@@ -46,11 +48,11 @@ class IncrementalStats:
         with checked_once(_after(records, saved) if number else records) as checked:
             self._rejects.append(rejected(checked), number)
             dated = self._policy.assign(accepted(checked)).withColumn("window_date", F.to_date("window_start"))
-            # Stored ids and totals are read only for the days that this run has events for.
-            days = touched(dated, "window_date") if number else F.lit(False)
-            known = self._seen.read(before=number).where(days)
+            # Stored ids and totals are read only for the minutes that this run has events for.
+            minutes = touched(dated, "window_date") & touched(dated, "window_start") if number else F.lit(False)
+            known = self._seen.read(before=number).where(minutes)
             self._seen.append(first_arrivals(dated).join(known, list(EVENT_KEY), "left_anti"), number)
-            self._windows.upsert(self._revised_windows(number, days), number)
+            self._windows.upsert(self._revised_windows(number, minutes), number)
             reached = saved.unionByName(checked.select(*ARRIVAL_ORDER))
             self._positions.append(last_per_key(reached, ["msg_partition"], ARRIVAL_ORDER), number)
 
@@ -65,9 +67,9 @@ class IncrementalStats:
     def _finished_runs(self) -> int:
         return max(self._positions.batch_ids(), default=-1) + 1
 
-    def _revised_windows(self, number: int, days: Column) -> DataFrame:
+    def _revised_windows(self, number: int, minutes: Column) -> DataFrame:
         added = event_totals(self._seen.read_batches([number])).withColumn("revised", F.lit(True))
-        stored = self._windows.read(where=days, before=number).select("sensor_id", "totals.*")
+        stored = self._windows.read(where=minutes, before=number).select("sensor_id", "totals.*")
         merged = merge_totals(stack(added, stored), F.max("revised").alias("revised"))
         kept = {"totals": F.struct("window_start", *TOTAL_COLUMNS), "window_date": F.to_date("window_start")}
         return to_aggregates(merged.where("revised").withColumns(kept), self._policy, keep=list(kept))
@@ -75,11 +77,15 @@ class IncrementalStats:
 
 def _after(records: DataFrame, positions: DataFrame) -> DataFrame:
     """The records after their partition's position. ``positions`` has one row per topic partition."""
-    partitions, oldest = positions.agg(F.collect_list("msg_partition"), F.min(F.unix_micros("appended_at"))).first()
-    if not partitions:
+    partition = F.col("msg_partition")
+    times = dict(positions.select("msg_partition", F.unix_micros("appended_at")).collect())
+    if not times:
         return records
-    # This coarse filter reaches the scan and skips old row groups; the join then cuts exactly.
-    recent = (F.col("appended_at") >= F.timestamp_micros(F.lit(oldest))) | ~F.col("msg_partition").isin(partitions)
+    # These bounds reach the scan and skip old row groups, however long one partition is idle; the join cuts exactly.
+    bounds = [(partition == key) & (F.col("appended_at") >= F.timestamp_micros(F.lit(at))) for key, at in times.items()]
+    known = sorted(times)
+    gaps = [partition.between(lower + 1, upper - 1) for lower, upper in pairwise(known) if upper > lower + 1]
+    recent = any_of([*bounds, *gaps, partition < known[0], partition > known[-1]])
     reached = F.broadcast(positions.select("msg_partition", F.struct(*ARRIVAL_ORDER).alias("reached")))
     placed = records.where(recent).join(reached, "msg_partition", "left")
     return placed.where(F.isnull("reached") | (F.struct(*ARRIVAL_ORDER) > F.col("reached"))).drop("reached")

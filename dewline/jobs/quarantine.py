@@ -9,7 +9,7 @@ from dewline.operators.contract import accepted, rejects_of
 from dewline.operators.rejects import recheck_mended
 from dewline.schemas import ARRIVAL_ORDER, POSITION
 from dewline.sources.storage import materialize, store, write_table
-from dewline.sources.topics import Encoding, FolderTopic, Topic
+from dewline.sources.topics import Batch, Encoding, FolderTopic, Topic
 
 
 def quarantine(records: DataFrame, output: str) -> DataFrame:
@@ -27,6 +27,6 @@ def recover(rejects: DataFrame, output: str, topic: Topic | None = None) -> Data
     remaining = rechecked.where(F.isnotnull("rule")).select(*POSITION, "appended_at", "msg_key", "original.*")
     write_table(remaining, f"{output}/remaining_rejects")
     encoding = Encoding(F.col("sensor_id"), F.col("msg_value"), F.col("appended_at"))
-    topic = topic or FolderTopic(f"{output}/recovered")
-    topic.publish(rechecked.where(F.isnull("rule")), encoding, "recovered", order_by=ARRIVAL_ORDER)
+    topic, valid = topic or FolderTopic(f"{output}/recovered"), rechecked.where(F.isnull("rule"))
+    topic.publish(valid, encoding, Batch.of("recovered", valid), order_by=ARRIVAL_ORDER)
     return accepted(rechecked).withColumn("original_rule", F.col("original.rule")).drop("original")

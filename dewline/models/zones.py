@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import summary_to_join
+from dewline.functions.columns import record, summary_to_join
 from dewline.operators.components import component_roots
 from dewline.operators.readings import room_hourly_means
 from dewline.sources.storage import materialize
@@ -22,6 +22,10 @@ BLOCK_SENSORS = 512
 
 _PAIR = "location_name string, sensor_a string, sensor_b string, shared_hours bigint, correlation double"
 _TILE = ("location_name", "low", "high")
+_EXTREMES = (
+    "location_name string, sensor_id string, partners bigint, "
+    "best_partner string, best_correlation double, worst_partner string, worst_correlation double"
+)
 _LINK = "location_name string, sensor_id string, linked_to string"
 # A series that varies less than this has no meaningful correlation.
 _FLAT_DEVIATION_C = 0.001
@@ -30,7 +34,7 @@ _FLAT_DEVIATION_C = 0.001
 def pair_correlations(readings: DataFrame, min_hours: int = 24, block_sensors: int = BLOCK_SENSORS) -> DataFrame:
     """The Pearson correlation of hourly means for the sensors that share at least ``min_hours`` in a room.
 
-    The result itself grows with the square of a room's sensors. ``climate_zones`` does not.
+    The result itself grows with the square of a room's sensors. Those of ``partners`` and ``climate_zones`` do not.
     """
 
     def pairs(tile: pa.Table) -> pa.Table:
@@ -50,6 +54,37 @@ def pair_correlations(readings: DataFrame, min_hours: int = 24, block_sensors: i
     return _tiles(_sensor_series(readings), min_hours, block_sensors).applyInArrow(pairs, _PAIR)
 
 
+def partners(readings: DataFrame, min_hours: int = 24, block_sensors: int = BLOCK_SENSORS) -> DataFrame:
+    """For each sensor and room, with how many ``partners`` it has a correlation, and the best and the worst of them.
+
+    A redundant sensor has a best correlation near 1, and a detached one a low one. Correlations have nine decimals,
+    and ties go to the least id. Tiles return a row per sensor, so no pairs are ever listed.
+    """
+
+    def extremes(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("sensor_id")
+        _, correlation, wanted = _correlate(tile, min_hours)
+        known = wanted & ~np.isnan(correlation) & ~np.eye(len(tile), dtype=bool)
+        rows = np.flatnonzero(known.any(axis=1))
+        values = np.where(known, correlation.round(9), np.nan)[rows]
+        found = tile.select(["location_name", "sensor_id"]).take(rows).append_column("partners", [known[rows].sum(1)])
+        for name, places in (("best", np.nanargmax(values, axis=1)), ("worst", np.nanargmin(values, axis=1))):
+            found = found.append_column(f"{name}_partner", tile["sensor_id"].take(places))
+            found = found.append_column(f"{name}_correlation", [values[np.arange(len(rows)), places]])
+        return found
+
+    best = F.min(record(negated=-F.col("best_correlation"), partner=F.col("best_partner")))
+    worst = F.min(record(correlation=F.col("worst_correlation"), partner=F.col("worst_partner")))
+    per_tile = _tiles(_sensor_series(readings), min_hours, block_sensors).applyInArrow(extremes, _EXTREMES)
+    return per_tile.groupBy("location_name", "sensor_id").agg(
+        F.sum("partners").alias("partners"),
+        best["partner"].alias("best_partner"),
+        (-best["negated"]).alias("best_correlation"),
+        worst["partner"].alias("worst_partner"),
+        worst["correlation"].alias("worst_correlation"),
+    )
+
+
 def climate_zones(
     readings: DataFrame, min_correlation: float = 0.9, min_hours: int = 24, block_sensors: int = BLOCK_SENSORS
 ) -> DataFrame:

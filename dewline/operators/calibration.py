@@ -1,4 +1,4 @@
-"""Matching technicians' spot checks with what the sensor reported just before."""
+"""Matching technicians' spot checks with what the sensor reported just before, and correcting by them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import stack
+from dewline.functions.numbers import is_finite
 from dewline.functions.times import MINUTE_S, add_seconds, floor_time
 from dewline.operators.readings import usable_readings
 from dewline.operators.sequences import Sequences, previous
@@ -49,3 +50,24 @@ def match_inspections(inspections: DataFrame, readings: DataFrame, max_age_s: in
         "match.*",
         (F.col("match.temperature_c") - F.col("reference_temperature_c")).alias("error_c"),
     )
+
+
+def calibrate(readings: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add the ``inspection_id`` of the sensor's last check with a finite ``error_c``, and ``calibrated_c`` less that.
+
+    A check holds from its ``inspected_at`` on, and among simultaneous ones the greatest id. Before the first, a
+    temperature stays as it is. Reads ``readings`` repeatedly.
+    """
+    corrections = checks.where(is_finite("error_c")).select(
+        "sensor_id",
+        F.col("inspected_at").alias("event_time"),
+        F.lit(False).alias("is_reading"),
+        F.col("inspection_id").alias("id"),
+        F.struct("inspection_id", "error_c").alias("check"),
+    )
+    placed = readings.withColumns({"is_reading": F.lit(True), "id": F.col("reading_id")})
+    time_line = stack(placed, materialize(corrections))
+    order = Sequences(time_line, ["sensor_id"], ["event_time", "is_reading", "id"])
+    calibrated = F.col("temperature_c") - F.coalesce("last.error_c", F.lit(0.0))
+    paired = order.scan(time_line, last=previous("check")).where("is_reading")
+    return paired.select(*readings.columns, "last.inspection_id", calibrated.alias("calibrated_c"))

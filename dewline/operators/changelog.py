@@ -6,6 +6,7 @@ before, and a null value deletes the key. Panes are never added together.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from dewline.functions.identifiers import changelog_key
 from dewline.functions.layouts import PLAIN_NUMBER, PLAIN_TEXT, captured, captured_text, object_layout, with_values
 from dewline.operators.limits import numbered_head
 from dewline.operators.selection import last_per_key
-from dewline.operators.sequences import Sequences, previous
+from dewline.operators.sequences import Sequences, following, previous
 from dewline.schemas import AGGREGATE_FIELDS, LOG_ORDER, POSITION
 from dewline.sources.storage import materialize
 from dewline.sources.topics import Encoding
@@ -86,9 +87,9 @@ def is_deletion() -> Column:
     return F.col("status") == "deleted"
 
 
-def last_changes(panes: DataFrame) -> DataFrame:
-    """Each key's last pane or deletion in log order."""
-    return last_per_key(panes.where(is_change()).select(*PANE_COLUMNS), ["changelog_key"], LOG_ORDER)
+def last_changes(panes: DataFrame, *keep: str) -> DataFrame:
+    """Each key's last pane or deletion in log order, with the further columns in ``keep``."""
+    return last_per_key(panes.where(is_change()).select(*PANE_COLUMNS, *keep), ["changelog_key"], LOG_ORDER)
 
 
 def current_results(records: DataFrame) -> DataFrame:
@@ -96,6 +97,14 @@ def current_results(records: DataFrame) -> DataFrame:
     return last_changes(decode_panes(records)).where(~is_deletion()).select(*KEYED_AGGREGATE, *POSITION)
 
 
+def results_as_of(records: DataFrame, instant: datetime) -> DataFrame:
+    """``current_results`` of the records appended up to an instant, each with when its key's next record came."""
+    changes = materialize(decode_panes(records).where(is_change()).select(*PANE_COLUMNS, "appended_at"))
+    followed = Sequences(changes, ["changelog_key"], LOG_ORDER).scan(changes, superseded_at=following("appended_at"))
+    standing = last_changes(followed.where(F.col("appended_at") <= instant), "appended_at", "superseded_at")
+    return standing.where(~is_deletion()).select(*KEYED_AGGREGATE, *POSITION, "appended_at", "superseded_at")
+
+
 def count_increments(panes: DataFrame) -> DataFrame:
     """Each record that changes its key's event count, with the change, for sinks that can only add.
 

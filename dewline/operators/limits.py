@@ -1,41 +1,51 @@
-"""The first N rows of an ordered log, for trial runs and previews. Zero or less means no limit."""
+"""The first N rows of an ordered log, for trial runs and previews. Zero or less means no limit.
+
+Only the order columns are read to find where the head ends. Whole rows are then filtered, never sorted, so rows that
+are equal in those columns stay together.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.operators.sequences import Sequences, rows_before
 from dewline.session import task_count
 
-# Up to this limit one task merges the first rows of all others; beyond it, rows are numbered in slices.
-_SMALL_LIMIT = 10_000
-
-
-def numbered_head(rows: DataFrame, order: Sequence[str], limit: int, number: str) -> DataFrame:
-    """The first ``limit`` rows, numbered from 1 in the column ``number``."""
-    if 0 < limit <= _SMALL_LIMIT:
-        place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return _short_head(rows, order, limit).withColumn(number, place)
-    counted = Sequences(rows, [], order).scan(rows, **{number: rows_before()})
-    numbered = counted.withColumn(number, F.col(number) + 1)
-    return numbered.where(F.col(number) <= limit) if limit > 0 else numbered
+# Up to so many rows one task merges the first rows of all others; beyond it, rows are numbered in slices.
+_FEW_ROWS = 10_000
 
 
 def head(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows."""
-    return numbered_head(rows, order, limit, "_number").drop("_number") if limit > 0 else rows
+    return rows.where(_is_among_first(rows, order, limit)) if limit > 0 else rows
+
 
+def skip(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """All but the first ``count`` rows."""
+    return rows.where(~_is_among_first(rows, order, count)) if count > 0 else rows
 
-def _short_head(rows: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
-    """Reads the leading column to find where the head ends, so that the scan of whole rows can skip the rest."""
 
-    def first(some: DataFrame, *columns: str) -> DataFrame:
+def numbered_head(rows: DataFrame, order: Sequence[str], limit: int, number: str) -> DataFrame:
+    """The first ``limit`` rows, numbered from 1 in the column ``number``."""
+    return _numbered(head(rows, order, limit), order, limit, number)
+
+
+def _numbered(rows: DataFrame, order: Sequence[str], limit: int, number: str) -> DataFrame:
+    if 0 < limit <= _FEW_ROWS:
         # Every task sends on up to ``limit`` rows, so there must not be one task per file.
-        return some.coalesce(task_count(rows.sparkSession)).orderBy(*columns).limit(limit)
+        first = rows.coalesce(task_count(rows.sparkSession)).orderBy(*order).limit(limit)
+        return first.withColumn(number, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    counted = Sequences(rows, [], order).scan(rows, **{number: rows_before()})
+    numbered = counted.withColumn(number, F.col(number) + 1)
+    return numbered.where(F.col(number) <= limit) if limit > 0 else numbered
+
 
-    leading = order[0]
-    (last,) = first(rows.select(leading), leading).agg(F.max(leading).cast("string")).first()
-    return first(rows.where(F.col(leading) <= F.lit(last).cast(rows.schema[leading].dataType)), *order)
+def _is_among_first(rows: DataFrame, order: Sequence[str], limit: int) -> Column:
+    first = _numbered(rows.select(*order), order, limit, "_number").agg(F.max(F.struct(*order)).alias("last"))
+    spelled = first.select(*[F.col("last")[name].cast("string") for name in order]).first()
+    last = [F.lit(text).cast(rows.schema[name].dataType).alias(name) for name, text in zip(order, spelled)]
+    # The test of the leading column alone reaches the scan, and skips the row groups beyond the head.
+    return (F.col(order[0]) <= last[0]) & (F.struct(*order) <= F.struct(*last))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dewline.functions.columns import record, sum_if, total
 from dewline.functions.times import floor_time
-from dewline.operators.sequences import Sequences, max_before
-from dewline.schemas import ARRIVAL_ORDER
+from dewline.operators.sequences import Sequences, max_before, rows_before
+from dewline.schemas import ARRIVAL_ORDER, LOG_ORDER
 from dewline.sources.storage import materialize
 
 
@@ -71,3 +71,10 @@ def sensor_routes(events: DataFrame) -> DataFrame:
         F.sum("wrong_key").alias("wrong_key_records"),
         F.sum("out_of_order").alias("out_of_order_records"),
     )
+
+
+def with_sensor_position(records: DataFrame) -> DataFrame:
+    """Add each record's ``sensor_position``: its place from 1, by offset, among those of its sensor."""
+    stored = materialize(records)
+    counted = Sequences(stored, ["sensor_id"], LOG_ORDER).scan(stored, sensor_position=rows_before())
+    return counted.withColumn("sensor_position", F.col("sensor_position") + 1)

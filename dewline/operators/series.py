@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from dewline.functions.columns import record, sum_if
 from dewline.functions.numbers import split_thousandths
 from dewline.functions.times import DAY_S, HOUR_S, MICROS, MINUTE_S, add_seconds, floor_time, micros_between
-from dewline.operators.readings import HEAT_LIMIT_C, usable_readings
+from dewline.operators.readings import HEAT_LIMIT_C, plausible_temperature, usable_readings
 from dewline.operators.sequences import Sequences, following, previous, sum_before
+from dewline.sources.storage import materialize
 
 _READING_ORDER = ("event_time", "reading_id")
+_STUCK_READINGS = 6
 
 
 def series_points(readings: DataFrame) -> tuple[DataFrame, Sequences]:
@@ -60,15 +62,39 @@ def heat_episodes(
     return episodes.select(*_run_columns(), "peak_c", (F.col("sum_c") / F.col("readings")).alias("mean_c"))
 
 
-def stuck_runs(readings: DataFrame, min_readings: int = 6, min_length_s: int = HOUR_S) -> DataFrame:
+def stuck_runs(readings: DataFrame, min_readings: int = _STUCK_READINGS, min_length_s: int = HOUR_S) -> DataFrame:
     """Long runs of one exact temperature, the mark of a frozen probe. Pauses do not end a run."""
-    runs = _by_sensor(readings, *_READING_ORDER).runs(
+    return _level_runs(readings, min_readings, min_length_s).select(*_run_columns(), "first.temperature_c")
+
+
+def _level_runs(readings: DataFrame, min_readings: int, min_length_s: int) -> DataFrame:
+    return _by_sensor(readings, *_READING_ORDER).runs(
         usable_readings(readings),
         continues=lambda earlier, later: earlier["temperature_c"] == later["temperature_c"],
         keep=(F.col("readings") >= min_readings) & (_run_span() >= min_length_s * MICROS),
         totals={"readings": (F.sum, F.lit(1))},
     )
-    return runs.select(*_run_columns(), "first.temperature_c")
+
+
+def grade_readings(different: DataFrame) -> DataFrame:
+    """Add to readings without copies the first ``quality`` that fits: incomplete, impossible, stuck, spike or good.
+
+    Reads ``different`` repeatedly.
+    """
+    complete = F.isnotnull("sensor_id") & F.isnotnull("event_time") & F.isnotnull("temperature_c")
+    usable = complete & plausible_temperature()
+    runs = _level_runs(different, _STUCK_READINGS, HOUR_S)
+    run_ends = runs.select("first.reading_id", F.struct("last.event_time", "last.reading_id").alias("run_end"))
+    jumps = spikes(different).select("reading_id", F.lit(True).alias("is_spike"))
+    marks = materialize(run_ends.join(jumps, "reading_id", "full"))
+
+    # A run's end is noted at its first reading, and carried forward from there.
+    marked = different.where(usable).join(marks, "reading_id", "left")
+    carried = _by_sensor(different, *_READING_ORDER).scan(marked, earlier_end=previous("run_end"))
+    is_stuck = F.struct(*_READING_ORDER) <= F.coalesce("run_end", "earlier_end")
+    grades = F.when(is_stuck, "stuck").when(F.col("is_spike"), "spike").otherwise("good")
+    faulty = different.where(~usable).withColumn("quality", F.when(complete, "impossible").otherwise("incomplete"))
+    return carried.select(*different.columns, grades.alias("quality")).union(faulty)
 
 
 def room_stays(readings: DataFrame) -> DataFrame:

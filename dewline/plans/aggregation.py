@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline.jobs.aggregation import backfill, publish_corrections
 from dewline.jobs.incremental import IncrementalStats
@@ -13,7 +14,6 @@ from dewline.operators.partials import merged_partials
 from dewline.operators.statistics import pane_history
 from dewline.operators.windows import WINDOW_KEY
 from dewline.schemas import STATISTICS
-from dewline.sources.replay import segment_number
 from dewline.sources.storage import scratch_path
 from dewline.sources.tables import event_records, read_table
 
@@ -31,9 +31,10 @@ def capped_window_stats(spark: SparkSession, data_dir: str, max_records: int = 1
 def incremental_window_stats(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """The stored statistics after successive runs, each of which finds more of the archive than the last."""
     job = IncrementalStats(spark, scratch_path(spark, "incremental"))
-    arrived_for_run = segment_number(read_table(spark, data_dir, "event_log"), "appended_at", runs)
-    for run in range(runs):
-        job.run(event_records(spark, data_dir).where(arrived_for_run <= run))
+    arrival, shares = F.unix_micros("appended_at"), [run / runs for run in range(1, runs + 1)]
+    (ends,) = read_table(spark, data_dir, "event_log").agg(F.percentile_approx(arrival, shares)).first()
+    for end in ends or []:
+        job.run(event_records(spark, data_dir).where(F.col("appended_at") <= F.timestamp_micros(F.lit(end))))
     return job.results()
 
 

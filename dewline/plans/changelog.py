@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.jobs.publishing import compact_archive, publish_events, seed_changelog
+from dewline.jobs.publishing import SOURCE_HEADERS, compact_archive, publish_events, rekey_events, seed_changelog
+from dewline.jobs.retention import WindowArchive
 from dewline.operators.changelog import (
     KEYED_AGGREGATE,
     count_increments,
     current_results,
     decode_panes,
     first_messages,
+    results_as_of,
     stored_aggregates,
 )
 from dewline.operators.changelog_audits import integrity_problems, reconcile, settling_times
 from dewline.operators.envelopes import DEFAULT_SEED, unwrap_events
-from dewline.sources.storage import scratch_path
-from dewline.sources.tables import changelog_records, read_table
+from dewline.operators.routing import with_sensor_position
+from dewline.schemas import AGGREGATE_FIELDS, MEASURES, POSITION
+from dewline.sources.storage import scratch_path, write_table
+from dewline.sources.tables import changelog_records, event_records, read_table
+from dewline.sources.topics import FolderTopic
+
+# The instants that the queries below work with unless they are given others.
+UPLOAD_CUTS = (datetime(2025, 2, 27, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
+LOOK_BACK_TO = datetime(2025, 2, 25, 0, 0, 30, tzinfo=UTC)
+RETENTION_CUT = datetime(2025, 2, 25, 1, tzinfo=UTC)
 
 
 def publish_readings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -26,6 +38,37 @@ def publish_readings(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return unwrap_events(topic.read(spark))
 
 
+def incremental_publish(
+    spark: SparkSession, data_dir: str, cuts: tuple[datetime, datetime] = UPLOAD_CUTS, partitions: int = 3
+) -> DataFrame:
+    """One topic after producer runs for the uploads before, between and after the cuts, and a rerun of the second."""
+    output, readings = scratch_path(spark, "publish"), read_table(spark, data_dir, "sensor_readings")
+    topic, uploaded = FolderTopic(f"{output}/events", partitions), F.col("emitted_at")
+    between = (uploaded >= cuts[0]) & (uploaded < cuts[1])
+    for due in (uploaded < cuts[0], between, (uploaded >= cuts[1]) | uploaded.isNull(), between):
+        publish_events(readings.where(due), output, topic)
+    fields = ["event_time", "emitted_at", "location_name", *MEASURES, *POSITION]
+    events = unwrap_events(topic.read(spark), *POSITION).select("event_id", "sensor_id", *fields)
+    return with_sensor_position(events).select("event_id", "sensor_id", "sensor_position", *fields)
+
+
+def rekey_event_topic(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
+    """The event log moved to a topic in which each sensor has its own key, one partition and its order of arrival."""
+    output, sources = scratch_path(spark, "rekey"), ["source_partition", "source_offset"]
+    topic = FolderTopic(f"{output}/events", partitions)
+    rekey_events(event_records(spark, data_dir), output, topic)
+    originals = read_table(spark, data_dir, "event_log").select(*POSITION, "msg_key").toDF(*sources, "old_key")
+    digested = topic.read(spark, SOURCE_HEADERS).withColumn("value_sha256", F.sha2("msg_value", 256))
+    copies = digested.join(originals, sources).select(
+        *sources,
+        F.col("msg_key").cast("string").alias("sensor_id"),
+        (~F.col("old_key").eqNullSafe(F.col("msg_key"))).alias("rekeyed"),
+        "value_sha256",
+        *POSITION,
+    )
+    return with_sensor_position(copies).select(*sources, "sensor_id", "sensor_position", *copies.columns[3:])
+
+
 def republish_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table published as changelog records, read back from the topic."""
     topic = seed_changelog(read_table(spark, data_dir, "aggregate_store"), scratch_path(spark, "republish"))
@@ -37,6 +80,22 @@ def latest_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_results(changelog_records(spark, data_dir))
 
 
+def changelog_as_of(spark: SparkSession, data_dir: str, instant: datetime = LOOK_BACK_TO) -> DataFrame:
+    """The current results as they stood at a past instant, and when each was superseded."""
+    return results_as_of(changelog_records(spark, data_dir), instant)
+
+
+def retire_old_windows(spark: SparkSession, data_dir: str, cut: datetime = RETENTION_CUT) -> DataFrame:
+    """Every current result as ``archived`` or ``live``, once a copy of the changelog has retired the old ones."""
+    output = scratch_path(spark, "retention")
+    log, archive = FolderTopic(f"{output}/changelog"), WindowArchive(spark, f"{output}/archive")
+    write_table(read_table(spark, data_dir, "aggregate_log"), f"{log.path}/copy")
+    archive.retire(log, cut)
+    tiers = {"archived": archive.results(), "live": current_results(log.read(spark))}
+    parts = [rows.select("changelog_key", F.lit(tier).alias("tier"), *AGGREGATE_FIELDS) for tier, rows in tiers.items()]
+    return parts[0].union(parts[1])
+
+
 def changelog_head(spark: SparkSession, data_dir: str, max_messages: int = 100) -> DataFrame:
     """The first records of the changelog, decoded; zero or less means all."""
     return first_messages(read_table(spark, data_dir, "aggregate_log"), max_messages)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.jobs.curation import curate
 from dewline.operators import rooms, series
 from dewline.operators.calibration import match_inspections
 from dewline.operators.dedup import distinct_events
 from dewline.operators.sketches import temperature_quantiles
 from dewline.operators.smoothing import smooth
+from dewline.sources.storage import scratch_path
 from dewline.sources.tables import event_records, read_table
 
 
@@ -77,3 +79,11 @@ def calibration_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spot check with the sensor's last reading before it, and the sensor's error."""
     inspections = read_table(spark, data_dir, "sensor_inspections")
     return match_inspections(inspections, read_table(spark, data_dir, "sensor_readings"))
+
+
+def curate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading once with its quality, and if it is good, its temperature as corrected by the last spot check."""
+    readings, inspections = (read_table(spark, data_dir, name) for name in ("sensor_readings", "sensor_inspections"))
+    return curate(readings, inspections, scratch_path(spark, "curation")).select(
+        "reading_id", "sensor_id", "event_time", "temperature_c", "quality", "inspection_id", "calibrated_c"
+    )

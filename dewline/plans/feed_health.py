@@ -74,10 +74,10 @@ def sensor_send_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.send_rates(events, read_table(spark, data_dir, "sensor_registry"))
 
 
-def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct sensors and events per minute and hour of arrival."""
+def approx_active_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct sensors and events per minute and hour of arrival, from sketches kept in ``output``."""
     events = DEFAULT_POLICY.assign(valid_events(event_records(spark, data_dir)))
-    return sketch_activity(events, scratch_path(spark, "activity"))
+    return sketch_activity(events, output or scratch_path(spark, "activity"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Queries that fit a model to the logger readings and apply it."""
+"""Queries that fit a model to the logger readings and apply it.
+
+Those that take an ``output`` folder save their model and its report there, and otherwise in scratch space.
+"""
 
 from __future__ import annotations
 
@@ -25,6 +28,11 @@ def sensor_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.pair_correlations(read_table(spark, data_dir, "sensor_readings"))
 
 
+def sensor_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's best and worst correlated partner in its room, which unlike all pairs stays small in any room."""
+    return zones.partners(read_table(spark, data_dir, "sensor_readings"))
+
+
 def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room split into zones of sensors that move together, directly or through neighbours."""
     return zones.climate_zones(read_table(spark, data_dir, "sensor_readings"))
@@ -40,23 +48,31 @@ def level_shift_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_segments(read_table(spark, data_dir, "sensor_readings"))
 
 
-def sensor_climate_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
+def sensor_climate_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 5, output: str | None = None
+) -> DataFrame:
     """Sensors grouped into kinds of climate, so that limits can be set per kind."""
-    return cluster_sensors(read_table(spark, data_dir, "sensor_readings"), scratch_path(spark, "climates"), clusters)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return cluster_sensors(readings, output or scratch_path(spark, "climates"), clusters)
 
 
-def humidity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def humidity_imputation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Missing or impossible humidity filled in from each sensor's temperature."""
-    return impute_humidity(read_table(spark, data_dir, "sensor_readings"), scratch_path(spark, "humidity"))
+    return impute_humidity(read_table(spark, data_dir, "sensor_readings"), output or scratch_path(spark, "humidity"))
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def temperature_forecast(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT, output: str | None = None
+) -> DataFrame:
     """One-hour-ahead forecasts of each sensor's mean temperature."""
-    return forecast_temperatures(read_table(spark, data_dir, "sensor_readings"), scratch_path(spark, "forecast"), cut)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return forecast_temperatures(readings, output or scratch_path(spark, "forecast"), cut)
 
 
-def sensor_fault_classifier(spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT) -> DataFrame:
+def sensor_fault_classifier(
+    spark: SparkSession, data_dir: str, cut: datetime = TRAINING_CUT, output: str | None = None
+) -> DataFrame:
     """For each later inspection, the probability that it finds the sensor faulty."""
     inspections = read_table(spark, data_dir, "sensor_inspections")
     readings = read_table(spark, data_dir, "sensor_readings")
-    return classify_inspections(inspections, readings, scratch_path(spark, "faults"), cut)
+    return classify_inspections(inspections, readings, output or scratch_path(spark, "faults"), cut)

@@ -5,46 +5,55 @@ Jobs that depend on the order of arrival get the table as a replay; the others f
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline.models.anomalies import fit_normal_climates
 from dewline.operators.accounting import landed_per_minute
 from dewline.sources.storage import scratch_path, store
-from dewline.sources.tables import log_topic, read_table, replay_table
+from dewline.sources.tables import read_table, table_source
 from dewline.streaming.alerts import alert_on_heat, score_live_events
+from dewline.streaming.audit import aggregate_and_list_dropped
 from dewline.streaming.flow import run_whole_flow
 from dewline.streaming.landing import land_distinct_events, land_panes, land_records
 from dewline.streaming.live import aggregate_live, emit_closed_windows, published_results
 from dewline.streaming.metrics import ProgressTable
 from dewline.streaming.panes import aggregate_by_sensor_clock, publish_event_panes
-from dewline.streaming.runner import DRAIN, Schedule, StreamRun
+from dewline.streaming.runner import Schedule, StreamRun
 from dewline.streaming.serving import roll_up_rooms, track_sensors, upsert_results
 from dewline.streaming.uploads import summarise_sliding, track_sessions
 
-
-def _in_order(spark: SparkSession, data_dir: str, table: str, schedule: Schedule = DRAIN) -> StreamRun:
-    return StreamRun(spark, replay_table(data_dir, table), scratch_path(spark, "stream"), schedule)
+# An archive is fed in two micro-batches at least, so that results are published while windows are still filling.
+_ARCHIVE = Schedule(min_batches=2, input_is_final=True)
 
 
-def _in_any_order(spark: SparkSession, data_dir: str, table: str) -> StreamRun:
-    return StreamRun(spark, log_topic(data_dir, table), scratch_path(spark, "stream"))
+def _run_on(spark: SparkSession, data_dir: str, table: str, schedule: Schedule = _ARCHIVE) -> StreamRun:
+    return StreamRun(spark, table_source(data_dir, table), scratch_path(spark, "stream"), schedule)
 
 
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live job's last published result for each sensor and minute."""
-    run = _in_order(spark, data_dir, "event_log")
+    run = _run_on(spark, data_dir, "event_log")
     return published_results(run, aggregate_live(run).changelog)
 
 
 def timed_window_stats(spark: SparkSession, data_dir: str, max_seconds: float = 600) -> DataFrame:
-    """What the live job has published when its time or its input runs out."""
-    run = _in_order(spark, data_dir, "event_log", Schedule(max_seconds=max_seconds))
-    return published_results(run, aggregate_live(run).changelog)
+    """What the live job has published when its time or its input runs out, and which of them it was ``stopped_by``."""
+    run = _run_on(spark, data_dir, "event_log", replace(_ARCHIVE, max_seconds=max_seconds))
+    report = aggregate_live(run)
+    return published_results(run, report.changelog).withColumn("stopped_by", F.lit(report.stopped_by))
+
+
+def stream_dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid record that the live job discards, as a duplicate or as expired."""
+    return aggregate_and_list_dropped(_run_on(spark, data_dir, "event_log"))
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live job's throughput, backlog, state size and publishing delay per batch and partition."""
-    run = _in_order(spark, data_dir, "event_log")
+    """The live job's throughput, state size and publishing delay per batch, and its backlog per partition."""
+    run = _run_on(spark, data_dir, "event_log")
     metrics = ProgressTable(run)
     aggregate_live(run, on_progress=metrics.record)
     return metrics.read()
@@ -52,72 +61,73 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_to_current_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logger readings taken through the producer, the live job and the consumer."""
-    return run_whole_flow(read_table(spark, data_dir, "sensor_readings"), scratch_path(spark, "flow"))
+    readings = read_table(spark, data_dir, "sensor_readings")
+    return run_whole_flow(readings, scratch_path(spark, "flow"), schedule=Schedule(input_is_final=True))
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final result per sensor and minute, once event time has passed the allowed lateness."""
-    return emit_closed_windows(_in_order(spark, data_dir, "event_log"))
+    return emit_closed_windows(_run_on(spark, data_dir, "event_log"))
 
 
 def stream_event_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cumulative pane after every event and at each window's end, marked early, on time or late."""
-    return publish_event_panes(_in_order(spark, data_dir, "event_log"))
+    return publish_event_panes(_run_on(spark, data_dir, "event_log"))
 
 
 def stream_sensor_clock_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live statistics with lateness judged by each sensor's own clock."""
-    run = _in_order(spark, data_dir, "event_log")
+    run = _run_on(spark, data_dir, "event_log")
     return published_results(run, aggregate_by_sensor_clock(run)).drop("changelog_key")
 
 
 def stream_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean stream, in which each valid, unexpired event appears once."""
-    return land_distinct_events(_in_order(spark, data_dir, "event_log"))
+    return land_distinct_events(_run_on(spark, data_dir, "event_log"))
 
 
 def stream_land_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records landed as events and as rejects, by partition and minute."""
-    return landed_per_minute(*land_records(_in_any_order(spark, data_dir, "event_log")))
+    return landed_per_minute(*land_records(_run_on(spark, data_dir, "event_log")))
 
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each sensor's newest reading, and whether it has gone silent."""
-    return track_sensors(_in_any_order(spark, data_dir, "event_log"))
+    return track_sensors(_run_on(spark, data_dir, "event_log"))
 
 
 def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raising and clearing of a sensor's overheating alert."""
-    return alert_on_heat(_in_order(spark, data_dir, "event_log"))
+    return alert_on_heat(_run_on(spark, data_dir, "event_log"))
 
 
 def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live events scored against what their sensor's history says is normal."""
-    run = _in_order(spark, data_dir, "event_log")
+    run = _run_on(spark, data_dir, "event_log")
     models = store(fit_normal_climates(read_table(spark, data_dir, "sensor_readings")), run.path("models"))
     return score_live_events(run, models)
 
 
 def consume_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the result changelog, decoded, with its partition and offset."""
-    return land_panes(_in_any_order(spark, data_dir, "aggregate_log"))
+    return land_panes(_run_on(spark, data_dir, "aggregate_log"))
 
 
 def stream_upsert_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table brought up to date from the changelog."""
-    return upsert_results(_in_order(spark, data_dir, "aggregate_log"), read_table(spark, data_dir, "aggregate_store"))
+    return upsert_results(_run_on(spark, data_dir, "aggregate_log"), read_table(spark, data_dir, "aggregate_store"))
 
 
 def stream_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per room, kept current from the cumulative changelog."""
-    return roll_up_rooms(_in_order(spark, data_dir, "aggregate_log"), read_table(spark, data_dir, "sensor_registry"))
+    return roll_up_rooms(_run_on(spark, data_dir, "aggregate_log"), read_table(spark, data_dir, "sensor_registry"))
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-hour temperature summary per sensor that advances every 15 minutes."""
-    return summarise_sliding(_in_order(spark, data_dir, "sensor_readings"))
+    return summarise_sliding(_run_on(spark, data_dir, "sensor_readings"))
 
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logger's unbroken spells of activity, joined when late readings fill a gap."""
-    return track_sessions(_in_order(spark, data_dir, "sensor_readings"))
+    return track_sessions(_run_on(spark, data_dir, "sensor_readings"))

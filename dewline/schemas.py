@@ -24,6 +24,8 @@ RECORD = "msg_partition int, msg_offset bigint, appended_at timestamp, msg_key b
 POSITION = ("msg_partition", "msg_offset")
 ARRIVAL_ORDER = ("appended_at", "msg_partition", "msg_offset")
 LOG_ORDER = ("msg_offset", "msg_partition")
+# The order in which logger readings reach us.
+UPLOAD_ORDER = ("emitted_at", "reading_id")
 
 MEASURES = ("temperature_c", "humidity_pct")
 STATISTICS = ("avg_temperature_c", "max_temperature_c", "avg_humidity_pct")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 from dewline.session import configure, task_count
 from dewline.sources.storage import Folder
 
+BATCH_BYTES_SETTING = "spark.dewline.maxBytesPerBatch"
+
 # How much stored Parquet one task should take in a micro-batch.
 _BATCH_BYTES_PER_TASK = 128 << 20
 # Spark does not split input below this size, although it unpacks to seconds of parsing.
@@ -19,44 +23,53 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class UploadFolder:
-    """A folder that gains Parquet files, as a stream of the oldest files first."""
+    """A folder that gains Parquet files."""
 
     path: str
     schema: str
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return spread(stream_files(spark, self.path, self.schema, maxBytesPerTrigger=batch_bytes(spark)), self.path)
+    def stream(self, spark: SparkSession, max_bytes: int) -> DataFrame:
+        """The files where they lie, oldest first. That need not be the order in which their rows arrived."""
+        return spread(stream_files(spark, self.path, self.schema, maxBytesPerTrigger=max_bytes), self.path)
 
 
 def batch_bytes(spark: SparkSession) -> int:
     """How much stored Parquet makes one micro-batch."""
-    return _BATCH_BYTES_PER_TASK * task_count(spark)
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or _BATCH_BYTES_PER_TASK * task_count(spark))
 
 
-def useful_tasks(spark: SparkSession, path: str) -> int:
-    """The session's number of shuffle tasks, lowered towards one per core if the input is too small to use them."""
-    by_size = Folder(spark, path).size() // _SMALLEST_SPLIT_BYTES
-    return min(task_count(spark), max(spark.sparkContext.defaultParallelism, by_size))
+def useful_tasks(spark: SparkSession, size: int) -> int:
+    """The session's number of shuffle tasks, lowered towards one per core if so few bytes cannot use them."""
+    return min(task_count(spark), max(spark.sparkContext.defaultParallelism, size // _SMALLEST_SPLIT_BYTES))
 
 
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of one Parquet file, or of all those in a folder and its subfolders."""
-    reader = configure(spark).read.schema(schema).options(**_listing_options(spark, path))
+    reader = configure(spark).read.schema(schema).option("recursiveFileLookup", not is_split_by_column(spark, path))
     return reader.parquet(path).select(*column_names(schema))
 
 
+def read_listed_files(spark: SparkSession, path: str, uris: Sequence[str], schema: str) -> tuple[DataFrame, int]:
+    """``read_files`` for just some of its ``inputFiles``, and the bytes that those take."""
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    options = {"basePath": path} if is_split_by_column(spark, path) else {}
+    rows = spark.read.schema(schema).options(**options).parquet(*patterns).select(*column_names(schema))
+    return rows, sum(Folder(spark, pattern).size() for pattern in patterns)
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
     """``read_files`` as a stream."""
-    reader = configure(spark).readStream.schema(schema).options(**_listing_options(spark, path), **options)
+    reader = configure(spark).readStream.schema(schema).options(**options)
+    reader = reader.option("recursiveFileLookup", not is_split_by_column(spark, path))
     if Folder(spark, path).is_file():
         # The file source insists on a folder unless it is given a pattern; {name} matches just that name.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
     return reader.parquet(path).select(*column_names(schema))
 
 
-def _listing_options(spark: SparkSession, path: str) -> dict[str, bool]:
+def is_split_by_column(spark: SparkSession, path: str) -> bool:
     """Subfolders named like ``msg_partition=3`` hold a column's values, which a recursive listing would lose."""
-    return {"recursiveFileLookup": not Folder(spark, path).names("*=*")}
+    return bool(Folder(spark, path).names("*=*"))
 
 
 def column_names(schema: str) -> list[str]:

@@ -1,85 +1,149 @@
-"""Feeding an archive to a streaming job in the order in which its rows first arrived."""
+"""Feeding a folder to a streaming job in the order in which its rows first arrived, whatever files they are in."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import SourceProgress
-from pyspark.sql.types import TimestampType
 
-from dewline.functions.columns import first_match
-from dewline.sources.files import batch_bytes, read_files, spread, stream_files
+from dewline.operators.limits import head, skip
+from dewline.sources.files import read_files, read_listed_files, stream_files, useful_tasks
 from dewline.sources.storage import Folder, NewFolder, write_table
-from dewline.sources.topics import count_backlog
 
+# Less than this is not worth a file and a task of its own.
+_SMALLEST_FILE_BYTES = 128 << 10
 
-class Feed:
-    """A stream whose rows show up by themselves."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+class _Segment(NamedTuple):
+    intake: int
+    number: int
 
 
-class SegmentFeed(Feed):
-    """A stream that sees a staged segment only once it is released."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._waiting, self._released = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/released")
-        if not self._released.exists():
-            self._released = NewFolder(spark, self._released.path)
-        super().__init__(stream_files(spark, self._released.path, schema))
-
-    def release_next(self) -> bool:
-        """Show the stream one more segment; false if none is left."""
-        numbers = [int(name.removeprefix("segment=")) for name in self._waiting.names("segment=*")]
-        if numbers:
-            self._waiting.move(f"segment={min(numbers)}", f"{self._released.path}/{min(numbers)}")
-        return bool(numbers)
-
-    def discard(self) -> None:
-        """Free the copy, if this run released all of it. Call once every reader has finished and stopped."""
-        if isinstance(self._released, NewFolder):
-            self._released.remove()
-
-
-@dataclass(frozen=True)
 class Replay:
-    """A Parquet archive whose files are in no particular order, as a stream ordered by ``order_by``.
+    """A growing Parquet folder as the stream ``rows``, which sees one segment after another as they are released.
 
-    One pass copies the archive into segments that cover consecutive ranges of that column. Each segment
-    then becomes one micro-batch through a folder rename, which must be atomic. Rows inside a batch stay
-    unordered, so nothing is sorted here. An archive that makes just one segment is read where it lies.
+    The files that are new form an *intake*. One range shuffle copies it into segments that cover consecutive ranges of
+    ``order``, with one file per task. A segment becomes a micro-batch through a folder rename, which must be atomic.
+    All progress is kept in the ``work`` folder, so a later run goes on with the segments and files that are left.
     """
 
-    path: str
-    schema: str
-    order_by: str
-    min_segments: int = 2
-
-    def open(self, spark: SparkSession, folder: str) -> Feed:
-        """Stage the segments in ``folder``. Opening the same folder again goes on with those that are left."""
-        if "waiting" not in Folder(spark, folder).finished_tables():
-            segments = max(self.min_segments, math.ceil(Folder(spark, self.path).size() / batch_bytes(spark)))
-            if segments == 1:
-                return Feed(spread(stream_files(spark, self.path, self.schema), self.path))
-            archive = read_files(spark, self.path, self.schema)
-            number = segment_number(archive, self.order_by, segments)
-            write_table(spread(archive, self.path).withColumn("segment", number), f"{folder}/waiting", ["segment"])
-        return SegmentFeed(spark, folder, self.schema)
-
-    def backlog(self, spark: SparkSession, progress: SourceProgress, read_until: Column) -> DataFrame:
-        """Per partition of an archived topic, the number of records still to be replayed."""
-        return count_backlog(read_files(spark, self.path, self.schema), read_until)
-
-
-def segment_number(rows: DataFrame, order_by: str, segments: int) -> Column:
-    """Numbers from 0 that cut the rows into about equal, consecutive ranges of a time or integer column."""
-    is_time = isinstance(rows.schema[order_by].dataType, TimestampType)
-    place = F.unix_micros(order_by) if is_time else F.col(order_by)
-    shares = [number / segments for number in range(1, segments)]
-    bounds = rows.agg(F.percentile_approx(place, shares, 20 * segments)).first()[0] or []
-    later = [(place > bound, F.lit(number)) for number, bound in enumerate(bounds, start=1)]
-    return first_match([*reversed(later), (F.lit(True), F.lit(0))])
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str], work: str):
+        self._spark, self._path, self._schema, self._order, self._work = spark, path, schema, order, work
+        self._released = Folder(spark, f"{work}/released")
+        self._released.create()
+        self.rows = stream_files(spark, self._released.path, schema)
+
+        self._intakes = len(Folder(spark, f"{work}/intakes").finished_tables())
+        self._taken = {file for intake in range(self._intakes) for file in self._manifest(intake).read_text().split()}
+        self._waiting = [segment for intake in range(self._intakes) for segment in self._segments_of(intake)]
+        self._first_own_intake = self._intakes
+        self._own_release: NewFolder | None = None
+        self._last_release: str | None = None
+        self._sizes: dict[_Segment, Counter[int]] = {}
+        self._partitions: set[int] = set()
+
+    def has_waiting(self) -> bool:
+        return bool(self._waiting)
+
+    def take_in(self, segment_bytes: int, min_segments: int = 1) -> None:
+        """Copy the files that are new, if any, into segments. If this is interrupted they are still new."""
+        everything = read_files(self._spark, self._path, self._schema)
+        new = sorted(set(everything.inputFiles()) - self._taken)
+        if not new:
+            return
+        rows, size = read_listed_files(self._spark, self._path, new, self._schema)
+        segments = max(min_segments, math.ceil(size / segment_bytes))
+        each = size // segments
+        files_each = max(1, min(useful_tasks(self._spark, each), each // _SMALLEST_FILE_BYTES))
+        segment = F.floor(F.spark_partition_id() / files_each)
+        ranged = rows.repartitionByRange(segments * files_each, *self._order).withColumn("segment", segment)
+
+        self._manifest(self._intakes).write_text("\n".join(new))
+        write_table(ranged, self._intake(self._intakes).path, ["segment"])
+        self._taken.update(new)
+        self._waiting += self._segments_of(self._intakes)
+        self._intakes += 1
+
+    def release(self) -> None:
+        """Show the stream the next waiting segment, or what is left of it."""
+        segment = self._waiting[0]
+        if self._rows_released(segment):
+            self.release_up_to(self._read(segment).count())
+            return
+        target = Folder(self._spark, f"{self._released.path}/{segment.intake}-{segment.number}")
+        if segment.intake >= self._first_own_intake:
+            self._own_release = NewFolder(self._spark, target.path)
+        target.create()
+        # Spark skips files that are a week older than the newest that it has seen.
+        Folder(self._spark, f"{self._intake(segment.intake).path}/segment={segment.number}").touch("part-*")
+        self._intake(segment.intake).move(f"segment={segment.number}", f"{target.path}/rows")
+        self._last_release = target.path
+        del self._waiting[0]
+
+    def release_up_to(self, limit: int) -> int:
+        """``release``, but of no more than the first ``limit`` rows. Returns how many there were."""
+        segment = self._waiting[0]
+        rows, done = self._read(segment), self._rows_released(segment)
+        size = rows.count()
+        if not done and size <= limit:
+            self.release()
+            return size
+        reached = min(size, done + limit)
+        if reached > done:
+            write_table(skip(head(rows, self._order, reached), self._order, done), f"{self._work}/part")
+            # The name records how far the segment has been released.
+            self._last_release = f"{self._released.path}/{segment.intake}-{segment.number}-{reached}"
+            Folder(self._spark, self._work).move("part", self._last_release)
+        if reached == size:
+            intake = self._intake(segment.intake)
+            intake.move(f"segment={segment.number}", f"{intake.path}/_released_in_parts_{segment.number}")
+            del self._waiting[0]
+        return reached - done
+
+    def free(self) -> None:
+        """Remove the copy that was released last, if this run made it. Call once every reader has committed it."""
+        if self._own_release:
+            self._own_release.remove()
+        self._own_release = None
+
+    def backlog(self) -> dict[int, int]:
+        """Per partition of a topic, the records that are waiting. Each intake is counted only once."""
+        for intake in {segment.intake for segment in self._waiting if segment not in self._sizes}:
+            rows = self._spark.read.schema("msg_partition int, segment int").parquet(self._intake(intake).path)
+            for number, partition, count in rows.groupBy("segment", "msg_partition").count().collect():
+                self._sizes.setdefault(_Segment(intake, number), Counter())[partition] = count
+                self._partitions.add(partition)
+        if not self._partitions and self._last_release:
+            self._partitions.update(self._count(self._last_release))
+        waiting = Counter(dict.fromkeys(self._partitions, 0))
+        for segment in self._waiting:
+            waiting.update(self._sizes[segment])
+        for part in self._parts(self._waiting[0]) if self._waiting else ():
+            waiting.subtract(self._count(f"{self._released.path}/{part}"))
+        return dict(waiting)
+
+    def _count(self, path: str) -> dict[int, int]:
+        return dict(read_files(self._spark, path, self._schema).groupBy("msg_partition").count().collect())
+
+    def _intake(self, intake: int) -> Folder:
+        return Folder(self._spark, f"{self._work}/intakes/{intake}")
+
+    def _manifest(self, intake: int) -> Folder:
+        return Folder(self._spark, f"{self._work}/files/{intake}.txt")
+
+    def _segments_of(self, intake: int) -> list[_Segment]:
+        names = self._intake(intake).names("segment=*")
+        return sorted(_Segment(intake, int(name.removeprefix("segment="))) for name in names)
+
+    def _read(self, segment: _Segment) -> DataFrame:
+        return read_files(self._spark, f"{self._intake(segment.intake).path}/segment={segment.number}", self._schema)
+
+    def _parts(self, segment: _Segment) -> list[str]:
+        return self._released.names(f"{segment.intake}-{segment.number}-*")
+
+    def _rows_released(self, segment: _Segment) -> int:
+        return max((int(part.rpartition("-")[2]) for part in self._parts(segment)), default=0)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,20 @@ class Folder:
         """The names of the subfolders whose Spark write ran to its end."""
         return [marker.getPath().getParent().getName() for marker in self._matches("*/_SUCCESS")]
 
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._files.open(self._path)) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path, True)) as file:
+            file.write(text.encode())
+
+    def touch(self, pattern: str) -> None:
+        """Date the entries that match a glob pattern to now."""
+        for entry in self._matches(pattern):
+            self._files.setTimes(entry.getPath(), int(time.time() * 1000), -1)
+
     def move(self, name: str, target: str) -> None:
         """Rename an entry of this folder to the path ``target``."""
         if not self._files.rename(self._to_path(self._path, name), self._to_path(target)):

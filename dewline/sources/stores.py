@@ -12,7 +12,7 @@ from dewline.operators.selection import last_per_key
 from dewline.sources.files import column_names
 from dewline.sources.storage import Folder, write_table
 
-_MOST_LISTED_VALUES = 256
+_MOST_LISTED_VALUES = 4096
 
 
 class BatchTable:
@@ -112,8 +112,11 @@ class CarriedState:
 
 
 def touched(rows: DataFrame, column: str) -> Column:
-    """A scan filter that keeps at least the values which ``rows`` have in a date or time column."""
-    found = rows.select(column).distinct().select(F.col(column).cast("string")).take(_MOST_LISTED_VALUES + 1)
+    """A scan filter that keeps the values which ``rows`` have in a date or time column; if very many, their range."""
+    kind, values = rows.schema[column].dataType.simpleString(), rows.select(column).dropna().distinct()
+    found = values.select(F.col(column).cast("string")).take(_MOST_LISTED_VALUES + 1)
     if len(found) > _MOST_LISTED_VALUES:
-        return F.lit(True)
-    return F.col(column).isin([F.lit(value).cast(rows.schema[column].dataType) for (value,) in found])
+        least, greatest = values.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        return F.col(column).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
+    listed = ", ".join(f"CAST('{value}' AS {kind})" for (value,) in found)
+    return F.expr(f"{column} IN ({listed})") if found else F.lit(False)

@@ -4,13 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.schemas import RECORD, TABLES
+from dewline.schemas import TABLES
 from dewline.sources.files import UploadFolder, read_files
-from dewline.sources.replay import Replay
-from dewline.sources.topics import FolderTopic, Topic, open_topic
-
-# The column that says in which order each table's rows reached us.
-_FEED_ORDER = {"event_log": "appended_at", "aggregate_log": "msg_offset", "sensor_readings": "emitted_at"}
+from dewline.sources.topics import FolderTopic
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,34 +18,20 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_files(spark, path, TABLES[name])
 
 
-def replay_as(path: str, name: str, **options: int) -> Replay:
-    """Parquet at any path as a stream in the order in which the named table's rows arrive."""
-    return Replay(path, TABLES[name], _FEED_ORDER[name], **options)
-
-
-def follow_as(location: str, name: str) -> Topic | UploadFolder:
-    """A growing topic or, for a table that is not a log, a growing Parquet folder."""
-    return open_topic(location) if TABLES[name] == RECORD else UploadFolder(location, TABLES[name])
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, table_path(data_dir, name), name)
 
 
-def replay_table(data_dir: str, name: str) -> Replay:
-    return replay_as(table_path(data_dir, name), name)
-
-
-def log_topic(data_dir: str, name: str) -> FolderTopic:
-    """An archived log as a topic, for jobs that take its records in any order."""
-    return FolderTopic(table_path(data_dir, name))
+def table_source(data_dir: str, name: str) -> UploadFolder:
+    """A table as the source of a streaming job."""
+    return UploadFolder(table_path(data_dir, name), TABLES[name])
 
 
 def event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw event log, spread over enough tasks to be parsed."""
-    return log_topic(data_dir, "event_log").read(spark)
+    return FolderTopic(table_path(data_dir, "event_log")).read(spark)
 
 
 def changelog_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw result changelog, spread over enough tasks to be parsed."""
-    return log_topic(data_dir, "aggregate_log").read(spark)
+    return FolderTopic(table_path(data_dir, "aggregate_log")).read(spark)

@@ -6,96 +6,139 @@ so jobs do not know which one they are given.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
+from dewline.functions.columns import record
 from dewline.schemas import RECORD
 from dewline.session import configure, task_count
-from dewline.sources.files import UploadFolder, read_files, spread
+from dewline.sources.files import UploadFolder, is_split_by_column, read_files, spread
 from dewline.sources.storage import Folder, write_table
 
-_OFFSETS_PER_BATCH = 1 << 40
+DEFAULT_PARTITIONS = 12
+
 # A send counts once every in-sync replica has it; one request at a time keeps retries in order.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.max.in.flight.requests.per.connection": "1"}
+# A monotonically increasing id is the task's number followed by so many bits that count its rows.
+_ROW_BITS = 33
 
 
 class Encoding(NamedTuple):
     """How a row becomes a record. Topics apply it after shuffling, while the rows are still narrow.
 
-    A broker ignores ``appended_at`` and stamps records itself.
+    A broker ignores ``appended_at`` and stamps records itself. The key picks the ``partition`` unless one is given.
+    The columns named in ``headers`` travel beside the value, and a folder keeps them as columns.
     """
 
     key: Column
     value: Column
     appended_at: Column
+    partition: Column | None = None
+    headers: Sequence[str] = ()
+
+
+class Batch(NamedTuple):
+    """What one call publishes: a name that only a repeat of it has, and a bound on its rows if one is known."""
+
+    name: str
+    most_rows: int | None = None
+
+    @classmethod
+    def of(cls, job: str, rows: DataFrame, *parameters: object) -> Batch:
+        """Named after the rows and parameters that decide its records, wherever and in whatever order they lie."""
+        # A hash passes over nulls, so it has to be told which columns hold them.
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        count, *checksums = rows.select(row_hash.alias("hash")).agg(
+            F.count("*"), F.bit_xor("hash"), F.sum(F.shiftright("hash", 44))
+        ).first()
+        return cls(f"{job}-{hashlib.sha256(repr((count, checksums, parameters)).encode()).hexdigest()[:24]}", count)
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Records as Parquet. As a stream, files come oldest first.
+    """Records as Parquet, with a subfolder for each batch that was published.
 
     Keys are hashed to ``partitions`` topic partitions. That is only a column and does not limit parallelism.
     Several jobs may publish to one folder, but only one at a time.
     """
 
     path: str
-    partitions: int = 12
+    partitions: int = DEFAULT_PARTITIONS
+    schema: ClassVar[str] = RECORD
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spread(read_files(spark, self.path, RECORD), self.path)
+    def read(self, spark: SparkSession, headers: str = "") -> DataFrame:
+        """All records, with any ``headers`` that are declared like a schema."""
+        return spread(read_files(spark, self.path, f"{RECORD}, {headers}" if headers else RECORD), self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return UploadFolder(self.path, RECORD).stream(spark)
+    def stream(self, spark: SparkSession, max_bytes: int) -> DataFrame:
+        return UploadFolder(self.path, RECORD).stream(spark, max_bytes)
 
     def prepare(self, spark: SparkSession) -> None:
         """Make the topic readable even if nothing is ever published."""
-        Folder(spark, self.path).create()
+        folder = Folder(spark, self.path)
+        if folder.is_file() or is_split_by_column(spark, self.path):
+            raise ValueError(f"records cannot be added to {self.path}, which is one file or is split by a column")
+        folder.create()
 
-    def publish(self, rows: DataFrame, encoding: Encoding, batch: int | str, order_by: Sequence[str] = ()) -> None:
-        """Add records at the end of the topic. If the last batch there has the same name, they replace it.
+    def publish(
+        self, rows: DataFrame, encoding: Encoding, batch: Batch, order_by: Sequence[str] = (), distinct: bool = False
+    ) -> bool:
+        """Add records behind all others, all at once. False if the topic has this batch already, and nothing was done.
 
         A key that has several rows in the batch needs ``order_by``. Its rows are then split by range and
         each task gets its own block of offsets, so the key keeps its partition and its order even when
-        many tasks write it.
+        many tasks write it. With ``distinct``, equal rows are dropped where that shuffle has brought them together.
         """
         spark = rows.sparkSession
-        tasks, number = task_count(spark), self._batch_number(spark, str(batch))
-        order = [F.xxhash64(encoding.key), encoding.key, *order_by]
-        shuffled = rows.repartitionByRange(tasks, *order) if order_by else rows.repartition(tasks, encoding.key)
+        self.prepare(spark)
+        folder, tasks = Folder(spark, self.path), task_count(spark)
+        if folder.names(f"*+*-{batch.name}"):
+            return False
+        number, first_offset = self._next_batch(spark)
+
+        keyed = rows.withColumns({"_hash": F.xxhash64(encoding.key), "_key": encoding.key})
+        order = ["_hash", "_key", *order_by]
+        shuffled = keyed.repartitionByRange(tasks, *order) if order_by else keyed.repartition(tasks, "_key")
         # Sorting also makes a retried task hand out the same offsets.
-        numbered = shuffled.sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
-        records = numbered.select(
-            F.pmod(F.hash(encoding.key), F.lit(self.partitions)).alias("msg_partition"),
-            (_offset_in_batch(F.col("_id"), tasks) + number * _OFFSETS_PER_BATCH).alias("msg_offset"),
+        ordered = (shuffled.distinct() if distinct else shuffled).sortWithinPartitions(*order)
+        task, row = F.shiftright("_id", _ROW_BITS), F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
+        if order_by:
+            place = task * min(rows.count() if batch.most_rows is None else batch.most_rows, 1 << _ROW_BITS) + row
+        else:
+            place = row * tasks + task
+        by_key = F.pmod(F.hash("_key"), F.lit(self.partitions))
+        records = ordered.withColumn("_id", F.monotonically_increasing_id()).select(
+            (by_key if encoding.partition is None else encoding.partition).alias("msg_partition"),
+            (place + first_offset).alias("msg_offset"),
             encoding.appended_at.alias("appended_at"),
-            encoding.key.cast("binary").alias("msg_key"),
+            F.col("_key").cast("binary").alias("msg_key"),
             encoding.value.cast("binary").alias("msg_value"),
+            *encoding.headers,
         )
-        write_table(records, f"{self.path}/{number:08d}-{batch}")
-
-    def backlog(self, spark: SparkSession, progress: SourceProgress, read_until: Column) -> DataFrame:
-        """Per partition, the number of records that a reader has yet to take."""
-        return count_backlog(read_files(spark, self.path, RECORD), read_until)
-
-    def _batch_number(self, spark: SparkSession, batch: str) -> int:
-        last = Folder(spark, self.path).last_name("[0-9]*-*")
-        if last is None:
-            return 0
-        number, _, name = last.partition("-")
-        return int(number) if name == batch else int(number) + 1
-
-
-def _offset_in_batch(row_id: Column, tasks: int) -> Column:
-    """Pack a ``monotonically_increasing_id``, whose low 33 bits count a task's rows, into one batch's offsets."""
-    block = _OFFSETS_PER_BATCH // tasks
-    task, row = F.shiftright(row_id, 33), row_id.bitwiseAND((1 << 33) - 1)
-    return F.when(row < block, task * block + row).otherwise(F.raise_error("too many records for one batch"))
+        # Readers skip names that start with an underscore.
+        write_table(records, f"{self.path}/{(pending := f'_pending-{uuid.uuid4().hex}')}")
+        folder.move(pending, f"{self.path}/{number:010d}+{first_offset}-{batch.name}")
+        return True
+
+    def _next_batch(self, spark: SparkSession) -> tuple[int, int]:
+        """The next batch's number, and an offset beyond all that are in use."""
+        folder = Folder(spark, self.path)
+        if last := folder.last_name("[0-9]*+[0-9]*-*"):
+            number, first_offset = map(int, last.partition("-")[0].split("+"))
+        elif folder.names("[^_.]*"):
+            number, first_offset = -1, 0
+        else:
+            return 0, 0
+        (highest,) = read_files(spark, f"{self.path}/{last or ''}", RECORD).agg(F.max("msg_offset")).first()
+        return number + 1, first_offset if highest is None else max(first_offset, highest + 1)
 
 
 @dataclass(frozen=True)
@@ -123,35 +166,42 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_broker_columns(configure(spark).read.format("kafka").options(**self.read_options()).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return from_broker_columns(configure(spark).readStream.format("kafka").options(**self.read_options()).load())
+    def stream(self, spark: SparkSession, max_records: int = 0) -> DataFrame:
+        """The records in micro-batches of at most ``max_records``, if that is above zero."""
+        options = self.read_options() | ({"maxOffsetsPerTrigger": str(max_records)} if max_records > 0 else {})
+        return from_broker_columns(configure(spark).readStream.format("kafka").options(**options).load())
 
     def prepare(self, spark: SparkSession) -> None:
         """Nothing to do: broker topics are created by whoever runs the broker."""
 
-    def publish(self, rows: DataFrame, encoding: Encoding, batch: int | str, order_by: Sequence[str] = ()) -> None:
+    def publish(
+        self, rows: DataFrame, encoding: Encoding, batch: Batch, order_by: Sequence[str] = (), distinct: bool = False
+    ) -> bool:
         """Send records at least once; stable keys make a repeated batch harmless."""
-        to_broker_columns(rows, encoding, order_by).write.format("kafka").options(**self.write_options()).save()
+        records = to_broker_columns(rows.distinct() if distinct else rows, encoding, order_by)
+        records.write.format("kafka").options(**self.write_options()).save()
+        return True
 
-    def backlog(self, spark: SparkSession, progress: SourceProgress, read_until: Column) -> DataFrame:
+    def backlog(self, progress: SourceProgress) -> dict[int, int]:
         """Per partition, the number of offsets that a reader has yet to take."""
         read = json.loads(progress.endOffset)[self.topic]
         latest = json.loads(progress.latestOffset)[self.topic]
-        behind = [(int(partition), offset - read.get(partition, 0)) for partition, offset in latest.items()]
-        return spark.createDataFrame(behind, "msg_partition int, backlog_records bigint")
+        return {int(partition): offset - read.get(partition, 0) for partition, offset in latest.items()}
 
 
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(location: str) -> Topic:
+def open_topic(
+    location: str, broker_options: Mapping[str, str] | None = None, partitions: int = DEFAULT_PARTITIONS
+) -> Topic:
     """``kafka://host:port[,host:port]/topic`` names a broker topic; anything else is a folder."""
     if not location.startswith("kafka://"):
-        return FolderTopic(location)
+        return FolderTopic(location, partitions)
     servers, _, topic = location.removeprefix("kafka://").partition("/")
     if not servers or not topic:
         raise ValueError(f"expected kafka://host:port/topic, got {location}")
-    return KafkaTopic(servers, topic)
+    return KafkaTopic(servers, topic, broker_options or {})
 
 
 def from_broker_columns(rows: DataFrame) -> DataFrame:
@@ -168,9 +218,10 @@ def to_broker_columns(rows: DataFrame, encoding: Encoding, order_by: Sequence[st
     if order_by:
         # A broker keeps order only among the records of one sender, so here a key cannot be split.
         rows = rows.repartition(encoding.key).sortWithinPartitions(*order_by)
-    return rows.select(encoding.key.cast("binary").alias("key"), encoding.value.cast("binary").alias("value"))
-
-
-def count_backlog(records: DataFrame, read_until: Column) -> DataFrame:
-    """Per partition, the number of records appended after ``read_until``."""
-    return records.groupBy("msg_partition").agg(F.count_if(F.col("appended_at") > read_until).alias("backlog_records"))
+    columns = {"key": encoding.key.cast("binary"), "value": encoding.value.cast("binary")}
+    if encoding.partition is not None:
+        columns["partition"] = encoding.partition
+    if encoding.headers:
+        pairs = [record(key=F.lit(name), value=F.col(name).cast("string").cast("binary")) for name in encoding.headers]
+        columns["headers"] = F.array(*pairs)
+    return rows.select(*[column.alias(name) for name, column in columns.items()])

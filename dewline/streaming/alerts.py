@@ -59,7 +59,8 @@ def alert_on_heat(
             sensors = stack(before, times, numbers).groupBy("sensor_id")
             state.save(sensors.agg(F.max("clock").alias("clock"), F.max("changes").alias("changes")), batch_id)
 
-    events = valid_events(run.rows).select("sensor_id", *ARRIVAL_ORDER, "event_id", "event_time", temperature)
+    records = run.rows_in_order("alerts")
+    events = valid_events(records).select("sensor_id", *ARRIVAL_ORDER, "event_id", "event_time", temperature)
     run.for_each_batch("alerts", events.where(plausible_temperature()), handle)
     run.execute()
     return alerts.read()
@@ -68,7 +69,7 @@ def alert_on_heat(
 def score_live_events(run: StreamRun, models: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Append every counted event to ``scores`` with its distance from its sensor's model."""
     scores = BatchTable(run.spark, run.path("scores"), _SCORE)
-    events = counted_events(policy.assign(valid_events(run.rows)), policy)
+    events = counted_events(policy.assign(valid_events(run.rows_in_order("scores"))), policy)
     run.for_each_batch("scores", events, lambda batch, batch_id: scores.append(score_events(batch, models), batch_id))
     run.execute()
     return scores.read()

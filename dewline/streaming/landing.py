@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dewline.operators.changelog import PANE_COLUMNS, decode_panes
 from dewline.operators.contract import EVENT_COLUMNS, rejects_of, valid_events
 from dewline.operators.windows import DEFAULT_POLICY, WindowPolicy
-from dewline.schemas import POSITION
+from dewline.schemas import LOG_ORDER, POSITION
 from dewline.sources.stores import BatchTable
 from dewline.streaming.runner import StreamRun
 from dewline.streaming.state import counted_events
@@ -21,9 +21,10 @@ _DISTINCT_EVENT = (
 
 def land_records(run: StreamRun) -> tuple[DataFrame, DataFrame]:
     """Write each event record exactly once, to ``events`` (split by UTC date) or ``rejects``; return both tables."""
-    typed = valid_events(run.rows).select(*POSITION, "appended_at", *EVENT_COLUMNS)
+    records = run.rows_in_any_order("events")
+    typed = valid_events(records).select(*POSITION, "appended_at", *EVENT_COLUMNS)
     events = run.append_to_table("events", typed.withColumn("event_date", F.to_date("event_time")), ["event_date"])
-    rejects = run.append_to_table("rejects", rejects_of(run.rows))
+    rejects = run.append_to_table("rejects", rejects_of(records))
     run.execute()
     return events(), rejects()
 
@@ -31,13 +32,14 @@ def land_records(run: StreamRun) -> tuple[DataFrame, DataFrame]:
 def land_distinct_events(run: StreamRun, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Append the first arrival of each valid, unexpired event to ``distinct_events``."""
     table = BatchTable(run.spark, run.path("distinct_events"), _DISTINCT_EVENT)
-    run.for_each_batch("distinct_events", counted_events(policy.assign(valid_events(run.rows)), policy), table.append)
+    events = policy.assign(valid_events(run.rows_in_order("distinct_events")))
+    run.for_each_batch("distinct_events", counted_events(events, policy), table.append)
     run.execute()
     return table.read()
 
 
 def land_panes(run: StreamRun) -> DataFrame:
     """Follow the result changelog and append every record, decoded, to ``panes``."""
-    table = run.append_to_table("panes", decode_panes(run.rows).select(*PANE_COLUMNS))
+    table = run.append_to_table("panes", decode_panes(run.rows_in_any_order("panes", LOG_ORDER)).select(*PANE_COLUMNS))
     run.execute()
     return table()

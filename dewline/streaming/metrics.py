@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import StructType
 
-from dewline.functions.times import MICROS
 from dewline.sources.stores import BatchTable
 from dewline.streaming.live import batch_counts
 from dewline.streaming.runner import StreamRun
@@ -20,11 +23,10 @@ _METRICS = (
 
 
 class ProgressTable:
-    """The table ``metrics``, with a row per micro-batch and topic partition.
+    """The table ``metrics``, in which nothing is stated twice, so that its counts may be added up.
 
-    ``backlog_records`` is what the partition still held after the batch; all other columns describe the whole
-    batch. ``publish_delay_s`` is the longest that one of its records waited for its result: the span of the
-    batch's arrival times plus the time that the batch took.
+    Each micro-batch has a row without ``msg_partition`` that describes all of it. ``publish_delay_s`` runs from when
+    the batch became available to its commit. Further rows hold only the ``backlog_records`` of each partition after it.
     """
 
     def __init__(self, run: StreamRun):
@@ -33,29 +35,22 @@ class ProgressTable:
 
     def record(self, progress: StreamingQueryProgress) -> None:
         """Add one batch. Pass this to ``aggregate_live`` as ``on_progress``."""
-        observed = progress.observedMetrics["input"]
-        first_us, last_us = observed["first_arrival_us"], observed["last_arrival_us"]
-        if last_us is None:
-            return
+        counts, started_at = batch_counts(progress), datetime.fromisoformat(progress.timestamp)
         duration_s = progress.durationMs["triggerExecution"] / 1000
-        read_until = F.timestamp_micros(F.lit(last_us))
-        counts = {
-            "batch_id": progress.batchId,
-            **batch_counts(progress),
+        totals = {
+            "read_until": progress.observedMetrics["input"]["last_arrival_us"],
+            "duration_s": duration_s,
+            "records_per_second": counts["read"] / duration_s,
+            "publish_delay_s": max(0.0, started_at.timestamp() - self._run.released_at) + duration_s,
+            **counts,
             "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
             "state_rows_released": sum(state.numRowsRemoved for state in progress.stateOperators),
             "state_bytes": sum(state.memoryUsedBytes for state in progress.stateOperators),
         }
-        columns = {
-            "started_at": F.lit(progress.timestamp).cast("timestamp"),
-            "read_until": read_until,
-            "duration_s": F.lit(duration_s),
-            "records_per_second": F.lit(observed["read"] / duration_s),
-            "publish_delay_s": F.lit((last_us - first_us) / MICROS + duration_s),
-            **{name: F.lit(value).cast("bigint") for name, value in counts.items()},
-        }
-        backlog = self._run.source.backlog(self._run.spark, progress.sources[0], read_until)
-        self._table.append(backlog.withColumns(columns), progress.batchId)
+        backlog = [{"msg_partition": key, "backlog_records": left} for key, left in self._run.backlog(progress).items()]
+        rows = [{"batch_id": progress.batchId, "started_at": started_at, **row} for row in (totals, *backlog)]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(_METRICS)))
+        self._table.append(self._run.spark.createDataFrame(table).coalesce(1), progress.batchId)
 
     def read(self) -> DataFrame:
         return self._table.read()

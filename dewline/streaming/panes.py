@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import stack
-from dewline.operators.changelog import pane_encoding, with_key
+from dewline.operators.changelog import with_key
 from dewline.operators.contract import valid_events
 from dewline.operators.dedup import EVENT_KEY, first_arrivals
 from dewline.operators.sequences import Sequences, following, max_before
@@ -23,14 +23,15 @@ from dewline.sources.stores import BatchTable, CarriedState
 from dewline.sources.topics import Topic
 from dewline.streaming.runner import StreamRun
 
-_OPEN_EVENT = (
+OPEN_EVENT = (
     "event_id string, sensor_id string, window_start timestamp, appended_at timestamp, msg_partition int, "
     "msg_offset bigint, temperature_c double, humidity_pct double"
 )
 
 
-def _new_events(run: StreamRun, policy: WindowPolicy, *columns: str) -> DataFrame:
-    events = policy.assign(valid_events(run.rows))
+def new_events(records: DataFrame, policy: WindowPolicy, *columns: str) -> DataFrame:
+    """The valid records in the form of an ``OPEN_EVENT``, marked ``is_new``."""
+    events = policy.assign(valid_events(records))
     return events.select(*EVENT_KEY, *ARRIVAL_ORDER, *MEASURES, *columns, F.lit(True).alias("is_new"))
 
 
@@ -43,7 +44,7 @@ def publish_event_panes(
     """
     topic = run.changelog(changelog)
     table = BatchTable(run.spark, run.path("panes"), f"timing string, changelog_key string, {AGGREGATE}")
-    state = CarriedState(run.spark, run.path("open_events"), f"{_OPEN_EVENT}, window_ended boolean")
+    state = CarriedState(run.spark, run.path("open_events"), f"{OPEN_EVENT}, window_ended boolean")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
@@ -53,9 +54,9 @@ def publish_event_panes(
                 table.append(_due_panes(counted, clock, policy), batch_id)
                 ended = F.col("window_ended") | (policy.end() <= clock)
                 state.save(counted.where(~policy.expired(clock)).withColumn("window_ended", ended), batch_id)
-        topic.publish(table.read_batches([batch_id]), pane_encoding(), batch_id, order_by=["count", "timing"])
+        run.publish_panes(topic, table.read_batches([batch_id]), batch_id, order_by=["count", "timing"])
 
-    run.for_each_batch("event_panes", _new_events(run, policy), handle)
+    run.for_each_batch("event_panes", new_events(run.rows_in_order("event_panes"), policy), handle)
     run.execute()
     return table.read()
 
@@ -81,7 +82,7 @@ def aggregate_by_sensor_clock(
     A sensor whose clock is slow, or that sends its backlog in order after an outage, then loses nothing.
     """
     topic = run.changelog(changelog)
-    open_events = CarriedState(run.spark, run.path("open_events"), _OPEN_EVENT)
+    open_events = CarriedState(run.spark, run.path("open_events"), OPEN_EVENT)
     clocks = CarriedState(run.spark, run.path("sensor_clocks"), "sensor_id string, clock timestamp")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -96,10 +97,11 @@ def aggregate_by_sensor_clock(
 
             with cached(first_arrivals(known)) as counted:
                 totals = merge_totals(event_totals(counted), F.max("is_new").alias("changed"))
-                topic.publish(to_aggregates(totals.where("changed"), policy), pane_encoding(), batch_id)
+                run.publish_panes(topic, to_aggregates(totals.where("changed"), policy), batch_id)
                 clocked = counted.join(clocks.load(batch_id + 1), "sensor_id")
                 open_events.save(clocked.where(~policy.expired("clock")), batch_id)
 
-    run.for_each_batch("sensor_clock_stats", _new_events(run, policy, "event_time"), handle)
+    events = new_events(run.rows_in_order("sensor_clock_stats"), policy, "event_time")
+    run.for_each_batch("sensor_clock_stats", events, handle)
     run.execute()
     return topic

@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 import math
+import threading
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from functools import cached_property
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from dewline.operators.changelog import pane_encoding
+from dewline.schemas import ARRIVAL_ORDER
 from dewline.session import settings, task_count
-from dewline.sources.files import UploadFolder, useful_tasks
-from dewline.sources.replay import Feed, Replay, SegmentFeed
+from dewline.sources.files import UploadFolder, batch_bytes, useful_tasks
+from dewline.sources.replay import Replay
 from dewline.sources.storage import Folder
-from dewline.sources.topics import FolderTopic, Topic
+from dewline.sources.topics import Batch, FolderTopic, KafkaTopic, Topic
+from dewline.streaming.state import refuse_loss
 
-Source = Topic | UploadFolder | Replay
+Source = Topic | UploadFolder
 BatchHandler = Callable[[DataFrame, int], None]
 ProgressHandler = Callable[[StreamingQueryProgress], None]
 
@@ -35,39 +44,67 @@ _MOUNTED_DISK_DEFAULTS = {
     ),
 }
 _POLL_S = 0.02
+# What a task parses in about a tenth of a second, so that a batch takes about a tenth of a time limit.
+_TASK_BYTES_PER_LIMIT_S = 128 << 10
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Whether a job drains what is there or follows its source, and for how long at most.
+    """Whether a job drains what is there or follows its source, and how far at most.
+
+    A run stops at whichever limit it meets first; zero or less means none. ``max_seconds`` counts from before the first
+    read, and only the batch in hand is finished after it. ``max_records`` counts all records, valid or not.
 
-    After ``max_seconds`` the job finishes the batch in hand and stops; zero or less means no limit.
+    A folder's new files make at least ``min_batches`` micro-batches. If the ``input_is_final`` and will not grow, the
+    number of state stores, which is fixed for good, may follow its size.
     """
 
     continuous: bool = False
     interval_s: float = 10
     max_seconds: float = 0
+    max_records: int = 0
+    min_batches: int = 1
+    input_is_final: bool = False
 
 
 DRAIN = Schedule()
 
 
 class StreamRun:
-    """One run of a streaming job: its input ``rows``, its output folder and the sinks that it feeds.
+    """One run of a streaming job: its source, its output folder and the sinks that it feeds.
 
     Checkpoints are kept in the output folder, so a later run with the same folder goes on where this one
-    stopped. The folder must be on storage that all executors share.
+    stopped. The folder must be on storage that all executors share. Afterwards ``stopped_by`` is ``end_of_input``,
+    ``time_limit`` or ``record_limit``.
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str, schedule: Schedule = DRAIN):
         self.spark, self.source, self._output, self._schedule = spark, source, output, schedule
-        if isinstance(source, Replay):
-            self._feed = source.open(spark, self.path("replay"))
-        else:
-            self._feed = Feed(source.stream(spark))
-        self.rows = self._feed.rows
+        self.stopped_by: str | None = None
+        # When the batch in hand was shown to the stream, in seconds since the epoch, if a replay did that.
+        self.released_at = math.inf
+        self._replay: Replay | None = None
         self._sinks: list[_Sink] = []
 
+    def rows_in_order(self, job: str, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+        """The input in micro-batches that follow each other in ``order``, as a broker's do within each partition.
+
+        ``job`` is the name of the job's first sink, under which it keeps how far it has read.
+        """
+        if isinstance(self.source, KafkaTopic):
+            return self.source.stream(self.spark, self._schedule.max_records)
+        self._replay = Replay(self.spark, self.source.path, self.source.schema, order, self.path(f"replays/{job}"))
+        return self._replay.rows
+
+    def rows_in_any_order(self, job: str, order_of_limit: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+        """The input without the cost of ordering it, unless a record limit needs that, now or in an earlier run."""
+        if not isinstance(self.source, KafkaTopic) and not Folder(self.spark, self.path(f"replays/{job}")).exists():
+            if self._schedule.max_records <= 0:
+                return self.source.stream(self.spark, self._batch_bytes())
+            if Folder(self.spark, self.path(f"checkpoints/{job}")).exists():
+                raise ValueError("a job that began without a record limit cannot go on with one; choose a new output")
+        return self.rows_in_order(job, order_of_limit)
+
     def path(self, name: str) -> str:
         return f"{self._output}/{name}"
 
@@ -77,6 +114,12 @@ class StreamRun:
         topic.prepare(self.spark)
         return topic
 
+    def publish_panes(self, changelog: Topic, panes: DataFrame, batch_id: int, order_by: Sequence[str] = ()) -> None:
+        """Publish a micro-batch's results once, even if the batch is repeated."""
+        if not changelog.publish(panes, pane_encoding(), Batch(f"stream-{self._job_id}-{batch_id}"), order_by):
+            # State is saved only as a batch is computed.
+            panes.write.format("noop").mode("append").save()
+
     def append_to_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Callable[[], DataFrame]:
         """Append rows exactly once to the Parquet table ``name``. Returns a function that reads the table."""
         writer = rows.writeStream.format("parquet").option("path", self.path(name)).partitionBy(*partition_by)
@@ -84,41 +127,64 @@ class StreamRun:
         return lambda: self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def for_each_batch(
-        self, name: str, rows: DataFrame, handler: BatchHandler, on_progress: ProgressHandler | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        handler: BatchHandler,
+        on_progress: ProgressHandler | None = None,
+        aggregates_counted_events: bool = False,
     ) -> None:
-        """Pass each batch of new or updated rows to ``handler``, which must be safe to repeat."""
+        """Pass each batch of new or updated rows to ``handler``, which must be safe to repeat.
+
+        A batch in which rows came too late for their state fails before it is committed.
+        """
 
-        def adaptively(batch: DataFrame, batch_id: int) -> None:
+        def handle(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for stateful streams, but a handler's joins need its skew handling.
             with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 handler(batch, batch_id)
+            refuse_loss(self.spark, sink.rows_behind_watermark())
 
-        writer = rows.writeStream.outputMode("update").foreachBatch(adaptively)
-        self._sinks.append(_Sink(name, writer, emits_when_idle=False, on_progress=on_progress))
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+        sink = _Sink(name, writer, False, on_progress, aggregates_counted_events)
+        self._sinks.append(sink)
+
+    def backlog(self, progress: StreamingQueryProgress) -> dict[int, int]:
+        """Per partition of a topic that is read in order, the records that were left after a batch."""
+        return self._replay.backlog() if self._replay else self.source.backlog(progress.sources[0])
 
     def execute(self) -> None:
-        """Run all sinks side by side until the input or the time runs out. If one fails, all are stopped."""
+        """Run all sinks side by side until the input runs out or a limit is met. If one fails, all are stopped."""
         limit = self._schedule.max_seconds
         deadline = time.monotonic() + (limit if limit > 0 else math.inf)
-        replayed_all = False
         try:
             for sink in self._sinks:
                 self._start(sink)
-            if isinstance(self._feed, SegmentFeed):
-                replayed_all = self._replay(deadline)
-            else:
-                self._follow(deadline)
+            self.stopped_by = self._feed_replay(deadline) if self._replay else self._follow(deadline)
         finally:
             for sink in self._sinks:
-                if sink.query is not None:
+                if sink.started.is_set():
                     sink.query.stop()
         self._report()
-        if replayed_all:
-            self._feed.discard()
+
+    @cached_property
+    def _job_id(self) -> str:
+        """The same for all runs in this output folder."""
+        file = Folder(self.spark, self.path(f"checkpoints/{self._sinks[0].name}.id"))
+        if not file.exists():
+            file.write_text(uuid.uuid4().hex)
+        return file.read_text()
+
+    def _batch_bytes(self) -> int:
+        usual, limit = batch_bytes(self.spark), self._schedule.max_seconds
+        return min(usual, math.ceil(limit) * _TASK_BYTES_PER_LIMIT_S * task_count(self.spark)) if limit > 0 else usual
 
     def _start(self, sink: _Sink) -> None:
-        if isinstance(self._feed, SegmentFeed):
-            trigger = {"processingTime": "0 seconds"}
+        if self._replay:
+            trigger = {"processingTime": "1 second" if self._schedule.continuous else "0 seconds"}
+        elif self._schedule.max_records > 0:
+            # The broker's first batch is all that the limit allows, and the run stops long before a second.
+            trigger = {"processingTime": "100000 days"}
         elif self._schedule.continuous:
             trigger = {"processingTime": f"{self._schedule.interval_s} seconds"}
         else:
@@ -126,45 +192,85 @@ class StreamRun:
         # A query copies the session's settings as it starts.
         with settings(self.spark, self._query_settings(sink)):
             sink.query = sink.writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{sink.name}"))
+        sink.started.set()
 
     def _query_settings(self, sink: _Sink) -> dict[str, str]:
         defaults = _STATE_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if Folder(self.spark, self._output).is_mounted() else {})
-        # The number of state stores is fixed for good, so it can follow the input only if that will not grow.
-        bounded = isinstance(self.source, Replay)
-        tasks = useful_tasks(self.spark, self.source.path) if bounded else task_count(self.spark)
-        return {
-            **{name: self.spark.conf.get(name, None) or value for name, value in defaults.items()},
-            "spark.sql.shuffle.partitions": str(tasks),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(sink.emits_when_idle),
+        chosen = {name: self.spark.conf.get(name, None) or value for name, value in defaults.items()}
+        tasks = task_count(self.spark)
+        if self._schedule.input_is_final:
+            tasks = useful_tasks(self.spark, Folder(self.spark, self.source.path).size())
+        chosen["spark.sql.shuffle.partitions"] = str(tasks)
+        chosen["spark.sql.streaming.noDataMicroBatches.enabled"] = str(sink.emits_when_idle)
+        if sink.aggregates_counted_events:
             # Spark refuses a stateful step after an updating one, but state.counted_events never repeats a row.
-            "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
-        }
+            chosen["spark.sql.streaming.statefulOperator.checkCorrectness.enabled"] = "false"
+        return chosen
 
-    def _replay(self, deadline: float) -> bool:
-        """Release segments one by one, each after all sinks have taken the last. True if none is left."""
+    def _feed_replay(self, deadline: float) -> str:
+        """Release segments one by one, each after all sinks have committed the last."""
+        replay, schedule, looked = self._replay, self._schedule, False
+        allowed = schedule.max_records if schedule.max_records > 0 else None
         while True:
             for sink in self._sinks:
                 sink.query.processAllAvailable()
             self._report()
+            replay.free()
+            if allowed == 0:
+                return "record_limit"
+            if looked and not replay.has_waiting():
+                if not schedule.continuous:
+                    return "end_of_input"
+                time.sleep(max(0, min(schedule.interval_s, deadline - time.monotonic())))
+            if not replay.has_waiting() and time.monotonic() < deadline:
+                with _cancelled_at(self.spark, deadline):
+                    replay.take_in(self._batch_bytes(), schedule.min_batches)
+                    looked = True
             if time.monotonic() >= deadline:
-                return False
-            if not self._feed.release_next():
-                return True
-
-    def _follow(self, deadline: float) -> None:
-        while time.monotonic() < deadline:
+                return "time_limit"
+            if replay.has_waiting():
+                if allowed is None:
+                    replay.release()
+                else:
+                    allowed -= replay.release_up_to(allowed)
+                self.released_at = time.time()
+
+    def _follow(self, deadline: float) -> str:
+        while time.monotonic() < deadline and self._schedule.max_records <= 0:
             pause = min(max(deadline - time.monotonic(), _POLL_S), 1.0)
             if all([sink.query.awaitTermination(pause) for sink in self._sinks]):
-                return
+                return "end_of_input"
             self._report()
         for sink in self._sinks:
             sink.finish_batch()
+        return "record_limit" if self._schedule.max_records > 0 else "time_limit"
 
     def _report(self) -> None:
         for sink in self._sinks:
             sink.report()
 
 
+@contextmanager
+def _cancelled_at(spark: SparkSession, deadline: float) -> Iterator[None]:
+    """Cancel this block's Spark jobs from the deadline on, which ends the block without an error."""
+    context, tag, finished = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+
+    def watch() -> None:
+        while not finished.wait(min(max(deadline - time.monotonic(), _POLL_S), threading.TIMEOUT_MAX)):
+            context.cancelJobsWithTag(tag)
+
+    threading.Thread(target=watch, daemon=True).start()
+    context.addJobTag(tag)
+    try:
+        yield
+    except (Py4JJavaError, PySparkException):
+        if time.monotonic() < deadline:
+            raise
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 @dataclass
 class _Sink:
     name: str
@@ -172,7 +278,9 @@ class _Sink:
     # Whether the watermark alone can produce output, so that batches without new input are worth running.
     emits_when_idle: bool
     on_progress: ProgressHandler | None = None
+    aggregates_counted_events: bool = False
     query: StreamingQuery | None = None
+    started: threading.Event = field(default_factory=threading.Event)
     reported: int = -1
 
     def report(self) -> None:
@@ -182,6 +290,16 @@ class _Sink:
                 self.reported = progress.batchId
                 self.on_progress(progress)
 
+    def rows_behind_watermark(self) -> int:
+        """How many rows the batch in hand has dropped. Its progress report would tell only after the commit."""
+        self.started.wait()
+        nodes, dropped = [self.query._jsq.streamingQuery().lastExecution().executedPlan()], 0
+        while nodes:
+            metric, children = nodes[-1].metrics().get("numRowsDroppedByWatermark"), nodes.pop().children()
+            dropped += metric.get().value() if metric.isDefined() else 0
+            nodes += [children.apply(place) for place in range(children.size())]
+        return dropped
+
     def finish_batch(self) -> None:
         """Wait until the batch in hand, if any, is committed."""
 

@@ -12,13 +12,15 @@ from dewline.functions.times import HOUR_S, add_seconds, floor_time, parse_windo
 from dewline.operators.changelog import decode_panes, is_change, is_deletion, last_changes, stored_aggregates
 from dewline.operators.contract import valid_events
 from dewline.operators.fleet import with_room
-from dewline.schemas import AGGREGATE, ARRIVAL_ORDER, MEASURES, RECORD, STATISTICS
+from dewline.schemas import AGGREGATE, ARRIVAL_ORDER, LOG_ORDER, MEASURES, RECORD, STATISTICS
 from dewline.sources.storage import cached
 from dewline.sources.stores import BatchTable, KeyedTable, touched
 from dewline.streaming.runner import StreamRun
 
 _STATISTICS = ", ".join(f"{name} double" for name in STATISTICS)
-_CONTRIBUTION = f"changelog_key string, location_name string, hour_start timestamp, count bigint, {_STATISTICS}"
+_CONTRIBUTION = (
+    f"changelog_key string, location_name string, hour_start timestamp, count bigint, {_STATISTICS}, day date"
+)
 _ROOM_HOUR = f"location_name string, hour_start timestamp, windows bigint, event_count bigint, {_STATISTICS}"
 _SENSOR_STATUS = (
     "sensor_id string, event_time timestamp, location_name string, temperature_c double, humidity_pct double, "
@@ -42,7 +44,8 @@ def upsert_results(run: StreamRun, existing: DataFrame) -> DataFrame:
             skipped.append(panes.where(~is_change()), batch_id)
             results.upsert(last_changes(panes).withColumn("origin", F.lit("log")), batch_id + 1, is_deletion())
 
-    panes = decode_panes(run.rows).withColumn("msg_value", F.when(~is_change(), F.col("msg_value")))
+    records = run.rows_in_order("results", LOG_ORDER)
+    panes = decode_panes(records).withColumn("msg_value", F.when(~is_change(), F.col("msg_value")))
     run.for_each_batch("results", panes, handle)
     run.execute()
     return results.read()
@@ -52,19 +55,21 @@ def roll_up_rooms(run: StreamRun, registry: DataFrame) -> DataFrame:
     """Keep the table ``room_hours`` at the hourly statistics of each registered room, from the changelog.
 
     A pane replaces its window's earlier contribution, and a maximum cannot be taken back by subtraction. So the
-    current contributions are stored, and the rooms and hours that a batch touches are summed up afresh.
+    current contributions are stored by day, and the hours that a batch touches are summed up afresh.
     """
-    contributions = KeyedTable(run.spark, run.path("contributions"), _CONTRIBUTION, ["changelog_key"])
+    contributions = KeyedTable(run.spark, run.path("contributions"), _CONTRIBUTION, ["changelog_key"], ["day"])
     rollup = KeyedTable(run.spark, run.path("room_hours"), _ROOM_HOUR, ["location_name", "hour_start"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(with_room(_contributions(last_changes(batch)), registry)) as changes:
             contributions.upsert(changes, batch_id, delete_if=F.isnull("count"))
-            current = contributions.newest_rows(where=touched(changes, "hour_start"), before=batch_id + 1)
+            affected = touched(changes, "day") & touched(changes, "hour_start")
+        current = contributions.newest_rows(where=affected, before=batch_id + 1)
         hours = current.groupBy("location_name", "hour_start").agg(*_room_statistics(), F.max("batch").alias("batch"))
         rollup.upsert(hours.where(F.col("batch") == batch_id), batch_id, delete_if=F.col("windows") == 0)
 
-    run.for_each_batch("room_hours", decode_panes(run.rows).drop("msg_key", "msg_value"), handle)
+    panes = decode_panes(run.rows_in_order("room_hours", LOG_ORDER))
+    run.for_each_batch("room_hours", panes.drop("msg_key", "msg_value"), handle)
     run.execute()
     return rollup.read()
 
@@ -75,12 +80,13 @@ def _contributions(changes: DataFrame) -> DataFrame:
     Sensor and hour come from the key, which is all that a deletion has.
     """
     sound = (F.col("changelog_key") == changelog_key()) & (F.col("count") > 0) & all_finite(*STATISTICS)
-    return changes.select(
+    contributions = changes.select(
         "changelog_key",
         F.regexp_replace("changelog_key", r"\|[^|]*\z", "").alias("sensor_id"),
         floor_time(parse_window_bound(F.substring_index("changelog_key", "|", -1)), HOUR_S).alias("hour_start"),
         *[F.when(sound, F.col(name)).alias(name) for name in ("count", *STATISTICS)],
-    ).where(F.isnotnull("hour_start"))
+    )
+    return contributions.where(F.isnotnull("hour_start")).withColumn("day", F.to_date("hour_start"))
 
 
 def _room_statistics() -> list[Column]:
@@ -108,7 +114,7 @@ def track_sensors(run: StreamRun, silence_s: int = 180) -> DataFrame:
         arrival=F.struct(*ARRIVAL_ORDER),
         reading=F.struct("event_time", "location_name", *MEASURES),
     )
-    events = valid_events(run.rows)
+    events = valid_events(run.rows_in_any_order("sensor_status"))
     sensors = events.groupBy("sensor_id").agg(
         F.min(candidate).alias("newest"), F.count("*").alias("records"), F.max("appended_at").alias("last_seen_at")
     )

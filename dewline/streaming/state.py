@@ -6,7 +6,9 @@ the watermark follows the time of arrival, and state is keyed by the instant aft
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.times import DAY_S, add_seconds
@@ -14,14 +16,35 @@ from dewline.operators.dedup import EVENT_KEY
 from dewline.operators.windows import WindowPolicy
 from dewline.schemas import ARRIVAL_ORDER, MEASURES
 
+logger = logging.getLogger(__name__)
+
 RELEASE_AT = "release_at"
 READER_LAG_SETTING = "spark.dewline.maxReaderLag"
+FAIL_ON_LOSS_SETTING = "spark.dewline.failOnDataLoss"
 MAX_UPLOAD_DELAY_S = DAY_S
 
 
+def reader_lag(spark: SparkSession) -> str:
+    """By how much, in time of arrival, a partition or a new file may trail what has been read already."""
+    return spark.conf.get(READER_LAG_SETTING, "10 seconds")
+
+
+def refuse_loss(spark: SparkSession, lost_rows: int) -> None:
+    """Stop a batch whose rows would have counted, had their state not been released before they were read."""
+    if not lost_rows:
+        return
+    message = (
+        f"{lost_rows} or more unexpired rows were read after their state had been released. Run the job again in a new "
+        f"output folder, with a greater {READER_LAG_SETTING} if its input keeps coming out of order, or set "
+        f"{FAIL_ON_LOSS_SETTING} to false to go on without those rows."
+    )
+    if spark.conf.get(FAIL_ON_LOSS_SETTING, "true").lower() != "false":
+        raise RuntimeError(message)
+    logger.warning(message)
+
+
 def with_arrival_watermark(rows: DataFrame, arrival: str) -> DataFrame:
-    """Let the watermark trail ``arrival`` by as much as one partition's reader may trail another's."""
-    return rows.withWatermark(arrival, rows.sparkSession.conf.get(READER_LAG_SETTING, "10 seconds"))
+    return rows.withWatermark(arrival, reader_lag(rows.sparkSession))
 
 
 def release_state_at(watermarked: DataFrame, arrival: str, instant: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from dewline.functions.columns import before_here, up_to_here
 from dewline.functions.numbers import steady_mean
 from dewline.functions.times import HOUR_S, MICROS, MINUTE_S, add_seconds, floor_time
 from dewline.operators.readings import plausible_temperature
+from dewline.schemas import UPLOAD_ORDER
 from dewline.sources.storage import cached
 from dewline.sources.stores import KeyedTable
 from dewline.streaming.runner import StreamRun
@@ -18,13 +19,13 @@ _MOVING_SUMMARY = (
     "sensor_id string, window_start timestamp, window_end timestamp, readings bigint, "
     "min_temperature_c double, avg_temperature_c double, max_temperature_c double"
 )
-_SESSION = "sensor_id string, started_at timestamp, ended_at timestamp, readings bigint"
+_SESSION = "sensor_id string, started_at timestamp, ended_at timestamp, readings bigint, ended_on date"
 
 
 def summarise_sliding(run: StreamRun, window_s: int = HOUR_S, slide_s: int = 15 * MINUTE_S) -> DataFrame:
     """Keep the table ``sliding_stats`` at each sensor's moving temperature summary. Late uploads revise it."""
     table = KeyedTable(run.spark, run.path("sliding_stats"), _MOVING_SUMMARY, ["sensor_id", "window_start"])
-    uploads = timely_uploads(run.rows.where(plausible_temperature()))
+    uploads = timely_uploads(run.rows_in_order("sliding_stats", UPLOAD_ORDER).where(plausible_temperature()))
     windowed = uploads.withColumn("window", F.window("event_time", f"{window_s} seconds", f"{slide_s} seconds"))
     summaries = (
         release_state_at(windowed, "emitted_at", add_seconds("window.end", MAX_UPLOAD_DELAY_S))
@@ -46,9 +47,10 @@ def track_sessions(run: StreamRun, max_gap_s: int = 30 * MINUTE_S) -> DataFrame:
     """Keep the table ``sessions`` at each sensor's spells of activity, the unfinished ones included.
 
     Spark's session windows cannot report a session before it is final, which here would be a day late. So each
-    batch is merged with the stored sessions that it can reach, and those that it absorbs are deleted.
+    batch is merged with the stored sessions that it can reach, and those that it absorbs are deleted. Sessions are
+    stored by the day on which they end, so those that are long finished are never read again.
     """
-    table = KeyedTable(run.spark, run.path("sessions"), _SESSION, ["sensor_id", "started_at"])
+    table = KeyedTable(run.spark, run.path("sessions"), _SESSION, ["sensor_id", "started_at"], ["ended_on"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Readings within one gap length share a session, so the time span bounds a sensor's pieces.
@@ -58,13 +60,16 @@ def track_sessions(run: StreamRun, max_gap_s: int = 30 * MINUTE_S) -> DataFrame:
             F.count("*").alias("readings"),
         )
         with cached(periods.drop("period")) as pieces:
-            reach = pieces.agg(F.min(F.unix_micros("started_at")) - max_gap_s * MICROS).first()[0]
-            stored = table.read(where=F.col("ended_at") >= F.timestamp_micros(F.lit(reach)), before=batch_id)
-            table.upsert(_revise_sessions(stored, pieces, max_gap_s), batch_id, delete_if=F.col("absorbed"))
+            (earliest,) = pieces.agg(F.min(F.unix_micros("started_at"))).first()
+            reach = F.timestamp_micros(F.lit(earliest).cast("bigint") - max_gap_s * MICROS)
+            within_reach = (F.col("ended_on") >= F.to_date(reach)) & (F.col("ended_at") >= reach)
+            revised = _revise_sessions(table.read(within_reach, before=batch_id).drop("ended_on"), pieces, max_gap_s)
+            table.upsert(revised.withColumn("ended_on", F.to_date("ended_at")), batch_id, delete_if=F.col("absorbed"))
 
-    run.for_each_batch("sessions", timely_uploads(run.rows).select("sensor_id", "event_time"), handle)
+    uploads = timely_uploads(run.rows_in_order("sessions", UPLOAD_ORDER))
+    run.for_each_batch("sessions", uploads.select("sensor_id", "event_time"), handle)
     run.execute()
-    return table.read()
+    return table.read().drop("ended_on")
 
 
 def _revise_sessions(stored: DataFrame, pieces: DataFrame, max_gap_s: int) -> DataFrame:

@@ -96,6 +96,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(found) == len(wanted)
 
 
+def spoil(folder: Path, pattern: str) -> None:
+    """Deliberately corrupt the matching files, so that whatever still reads them fails."""
+    files = list(folder.glob(pattern))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
 def tables_in_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
@@ -114,8 +122,10 @@ def defined_table(name: str, data_dir: str) -> pd.DataFrame:
         return connection.sql(sql_definition(name)).df()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str, **parameters: Any) -> None:
     with tables_in_duckdb(data_dir) as connection:
+        for parameter, value in parameters.items():
+            connection.execute(f"SET VARIABLE {parameter} = ?", [value])
         expected = connection.sql(sql_definition(name))
         assert result.columns == expected.columns
         rows = expected.fetchall()

@@ -1,16 +1,18 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from dewline.cli import main
 from dewline.operators.changelog import KEYED_AGGREGATE, last_changes
-from tests.support import assert_matches_definition
+from dewline.sources.topics import KafkaTopic
+from tests.support import assert_matches_definition, frame
 
 
 def test_publish_live_and_consume_chain_through_their_outputs(spark, awkward_dir, tmp_path):
     output = ["--output", str(tmp_path)]
     main(["publish", "--input", f"{awkward_dir}/sensor_readings.parquet", *output])
-    main(["live", "--input", f"{tmp_path}/events", "--replay", "--metrics", *output])
+    main(["live", "--input", f"{tmp_path}/events", "--metrics", *output])
     main(["consume", "--input", f"{tmp_path}/changelog", *output])
     main(["head", "--input", f"{tmp_path}/changelog", "--max-records", "3", *output])
 
@@ -25,6 +27,42 @@ def test_a_named_query_is_written_under_its_name(spark, awkward_dir, tmp_path):
     assert_matches_definition(spark.read.parquet(f"{tmp_path}/merge_partials"), "merge_partials", awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("temperature_forecast", ["model", "errors"]),
+        ("sensor_fault_classifier", ["model", "accuracy"]),
+        ("sensor_climate_clusters", ["centres", "scaling"]),
+        ("humidity_imputation", ["humidity_lines"]),
+        ("approx_active_counts", ["minute_sketches"]),
+    ],
+)
+def test_models_are_kept_under_the_output_and_load_without_the_session(spark, sample_dir, tmp_path, name, tables):
+    main(["query", "--name", name, "--input", sample_dir, "--output", str(tmp_path)])
+    assert all(pq.read_table(tmp_path / "models" / name / table).num_rows for table in tables)
+
+
+def test_broker_options_reach_the_connector(spark, tmp_path, monkeypatch):
+    seen = {}
+
+    def read(topic, spark):
+        seen.update(topic.read_options())
+        return frame(spark, [])
+
+    monkeypatch.setattr(KafkaTopic, "read", read)
+    options = ["--broker-option", "maxOffsetsPerTrigger=5", "--broker-option", "kafka.client.id=a=b"]
+    main(["quarantine", "--input", "kafka://a:9092/events", "--output", str(tmp_path), *options])
+    assert {"maxOffsetsPerTrigger": "5", "kafka.client.id": "a=b"}.items() <= seen.items()
+
+
+def test_curating_twice_leaves_each_reading_in_one_table_once(spark, awkward_dir, tmp_path):
+    readings, inspections = (f"{awkward_dir}/sensor_{name}.parquet" for name in ("readings", "inspections"))
+    for _ in range(2):
+        main(["curate", "--input", readings, "--inspections", inspections, "--output", str(tmp_path)])
+    written = [spark.read.parquet(f"{tmp_path}/{table}").count() for table in ("good_readings", "set_aside")]
+    assert all(written) and sum(written) == spark.read.parquet(readings).distinct().count()
+
+
 def test_compaction_refuses_to_replace_its_own_input(spark, awkward_dir, tmp_path):
     main(["compact", "--input", f"{awkward_dir}/aggregate_log.parquet", "--output", str(tmp_path)])
     with pytest.raises(SystemExit, match="its own input"):

@@ -6,7 +6,7 @@ import pytest
 
 from dewline.plans.catalog import named_queries
 from dewline.plans.definitions import defined_names
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, at
 
 DEFINED = [name for name in named_queries() if name in defined_names()]
 # Between them, these read every table and every kind of faulty record in the sample data.
@@ -27,11 +27,14 @@ ON_SAMPLE_DATA = [
     "sensor_pair_correlation",
     "climate_zones",
 ]
+# The awkward tables are of another day than the sample data, for which the default instants are chosen.
+AWKWARD_INSTANTS = {"changelog_as_of": {"instant": at(59)}, "retire_old_windows": {"cut": at(4860)}}
 
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_awkward_tables_with_heavy_keys_cut(spark, awkward_dir, tiny_slices, name):
-    assert_matches_definition(named_queries()[name](spark, awkward_dir), name, awkward_dir)
+    instants = AWKWARD_INSTANTS.get(name, {})
+    assert_matches_definition(named_queries()[name](spark, awkward_dir, **instants), name, awkward_dir, **instants)
 
 
 @pytest.mark.parametrize(

@@ -124,6 +124,6 @@ def test_broker_columns_map_both_ways_and_keep_a_key_in_order(spark):
     assert [json.loads(row.msg_value)["event_time"][17:19] for row in received.collect()] == ["01", "02", "03"]
 
 
-def test_broker_backlog_comes_from_the_reported_offsets(spark):
+def test_broker_backlog_comes_from_the_reported_offsets():
     progress = SimpleNamespace(endOffset='{"events": {"0": 10}}', latestOffset='{"events": {"0": 25, "1": 4}}')
-    assert_same_rows(KafkaTopic("a:9092", "events").backlog(spark, progress, F.lit(None)), [(0, 15), (1, 4)])
+    assert KafkaTopic("a:9092", "events").backlog(progress) == {0: 15, 1: 4}

@@ -43,10 +43,10 @@ def test_a_retried_batch_finds_the_state_that_it_started_from(spark, tmp_path):
     assert_same_rows(state.load(3), [("a", 0), ("a", 1), ("a", 2)])
 
 
-@pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (3, 3), (300, 400)])
+@pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (3, 3), (300, 300), (5000, 9999)])
 def test_a_scan_filter_never_loses_a_touched_value(spark, wanted, kept):
-    times = [(at(3600 * hour),) for hour in range(400)]
-    stored, changed = frame(spark, times, "t timestamp"), frame(spark, times[:wanted], "t timestamp")
+    times = [(at(3600 * hour),) for hour in range(11_000)]
+    stored, changed = frame(spark, times, "t timestamp"), frame(spark, times[::2][:wanted], "t timestamp")
     assert stored.where(touched(changed, "t")).count() == kept
 
 

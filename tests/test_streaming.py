@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dewline.jobs.aggregation import publish_corrections
+from dewline.models.anomalies import fit_normal_climates
 from dewline.operators.changelog import decode_panes
 from dewline.operators.dedup import distinct_events
 from dewline.operators.statistics import window_stats
@@ -18,15 +19,16 @@ from dewline.schemas import RECORD, TABLES
 from dewline.session import settings
 from dewline.sources.files import UploadFolder
 from dewline.sources.stores import CarriedState
-from dewline.sources.tables import replay_as, table_path
+from dewline.sources.tables import table_source
 from dewline.sources.topics import FolderTopic
-from dewline.streaming.alerts import alert_on_heat
+from dewline.streaming.alerts import alert_on_heat, score_live_events
+from dewline.streaming.audit import aggregate_and_list_dropped
 from dewline.streaming.landing import land_distinct_events, land_records
 from dewline.streaming.live import aggregate_live, emit_closed_windows, published_results
 from dewline.streaming.panes import aggregate_by_sensor_clock, publish_event_panes
 from dewline.streaming.runner import Schedule, StreamRun
 from dewline.streaming.serving import roll_up_rooms, track_sensors, upsert_results
-from dewline.streaming.state import READER_LAG_SETTING
+from dewline.streaming.state import FAIL_ON_LOSS_SETTING, READER_LAG_SETTING
 from dewline.streaming.uploads import summarise_sliding, track_sessions
 from tests.support import (
     arrivals,
@@ -37,6 +39,7 @@ from tests.support import (
     defined_rows,
     event,
     frame,
+    spoil,
     tuples,
     write_file,
 )
@@ -97,13 +100,46 @@ def test_the_live_job_publishes_cumulative_panes_across_restarts(spark, deliver)
         assert_same_rows(open_windows, [(at(60),), (at(120),), (at(9000),)])
 
 
-@pytest.mark.parametrize(("lag", "windows"), [("10 seconds", 1), ("1 hour", 2)])
-def test_a_trailing_partition_is_either_waited_for_or_warned_about(spark, deliver, caplog, lag, windows):
-    with settings(spark, {READER_LAG_SETTING: lag}):
+def test_a_trailing_partition_is_waited_for_as_long_as_the_lag_allows(spark, deliver):
+    with settings(spark, {READER_LAG_SETTING: "1 hour"}):
         for second in (600, 601, 5):
             report = aggregate_live(run := deliver(arrivals((second, event("a", second)))))
-    assert published_results(run, report.changelog).count() == windows
-    assert (READER_LAG_SETTING in caplog.text) == (windows == 1)
+    assert published_results(run, report.changelog).count() == 2
+
+
+@pytest.mark.parametrize("job", [aggregate_live, land_distinct_events, aggregate_and_list_dropped])
+def test_a_batch_that_would_lose_a_record_is_not_committed(spark, deliver, tmp_path, job):
+    for second in (600, 601):
+        job(deliver(arrivals((second, event("a", second)))))
+    with pytest.raises(StreamingQueryException, match=READER_LAG_SETTING):
+        job(deliver(arrivals((5, event("a")))))
+    commits = [file for file in tmp_path.glob("output/checkpoints/*/commits/2") if "rejects" not in file.parts]
+    assert commits == []
+    with settings(spark, {FAIL_ON_LOSS_SETTING: "false"}):
+        job(deliver(arrivals((602, event("b", 602)))))
+
+
+def test_dropped_records_are_listed_once_through_a_retry_and_a_restart(spark, deliver, monkeypatch):
+    aggregate_and_list_dropped(deliver(arrivals((1, event("a")), (2, event("a", 6, 99.0)), (3, None))))
+    fail_once_after(monkeypatch, FolderTopic, "publish")
+    with pytest.raises(StreamingQueryException):
+        aggregate_and_list_dropped(deliver(arrivals((100, event("b", 7, 27.0)), (119.999, event("a")))))
+    dropped = aggregate_and_list_dropped(run := deliver(arrivals((120, event("a")), (130, event("c", 130)))))
+
+    expected = [(2000, "duplicate", 99.0), (119_999, "duplicate", 25.0), (120_000, "expired", 25.0)]
+    assert_same_rows(dropped.select("msg_offset", "reason", "temperature_c"), expected)
+    results = published_results(run, run.changelog(None)).select("window_start", "count", "avg_temperature_c")
+    assert_same_rows(results, [(bound(0), 2, 26.0), (bound(120), 1, 25.0)])
+    assert_same_rows(CarriedState(spark, run.path("open_events"), "event_id string").load(3), [("c",)])
+
+
+def test_events_are_scored_once_across_a_restart(spark, deliver):
+    history = [(n, "s1", None, at(n), None, 20.0 + 2 * (n % 2), 50.0) for n in range(30)]
+    models = fit_normal_climates(frame(spark, history, TABLES["sensor_readings"]))
+    score_live_events(deliver(arrivals((1, event("a", 5, 25.0)), (2, event("b", sensor="unknown")))), models)
+    scores = score_live_events(deliver(arrivals((3, event("a", 5, 21.0)), (4, event("c", 5, 22.0)))), models)
+    expected = [(1000, 16 / 1.01, True), (2000, None, None), (4000, 1 / 1.01, False)]
+    assert_same_rows(scores.select("msg_offset", "score", "anomalous"), expected)
 
 
 def test_corrections_published_to_the_live_changelog_give_the_backfill(spark, deliver, tmp_path):
@@ -123,17 +159,14 @@ def test_a_failed_batch_is_redone_without_counting_twice(deliver, monkeypatch):
     assert_same_rows(published_results(run, aggregate_live(run).changelog).select("count"), [(3,)])
 
 
-def test_a_replay_that_runs_out_of_time_goes_on_where_it_stopped(spark, awkward_dir, tmp_path, monkeypatch):
-    source = replay_as(table_path(awkward_dir, "event_log"), "event_log", min_segments=5)
-    now = time.monotonic
-
-    def let_an_hour_pass(progress):
-        monkeypatch.setattr(time, "monotonic", lambda: now() + 3600)
-
-    limited = StreamRun(spark, source, str(tmp_path), Schedule(max_seconds=600))
-    first = aggregate_live(limited, on_progress=let_an_hour_pass)
+def test_a_replay_that_runs_out_of_time_goes_on_where_it_stopped(spark, awkward_dir, tmp_path):
+    source = table_source(awkward_dir, "event_log")
+    limited = StreamRun(spark, source, str(tmp_path), Schedule(max_seconds=12, min_batches=3))
+    late = time.monotonic() + 14
+    first = aggregate_live(limited, on_progress=lambda progress: time.sleep(max(0.0, late - time.monotonic())))
     second = aggregate_live(run := StreamRun(spark, source, str(tmp_path)))
 
+    assert (first.stopped_by, second.stopped_by) == ("time_limit", "end_of_input")
     assert first.counts["read"] > 0 and second.counts["read"] > 0
     assert_matches_definition(published_results(run, second.changelog), "stream_window_stats", awkward_dir)
     counts, accounted = first.counts + second.counts, dict(defined_rows("run_accounting", awkward_dir))
@@ -143,22 +176,33 @@ def test_a_replay_that_runs_out_of_time_goes_on_where_it_stopped(spark, awkward_
 
 
 def test_a_continuous_run_publishes_what_it_has_and_stops_at_its_time_limit(spark, deliver):
-    run = deliver(arrivals((5, event())), schedule=Schedule(continuous=True, interval_s=0.5, max_seconds=0.1))
+    run = deliver(arrivals((5, event())), schedule=Schedule(continuous=True, interval_s=0.5, max_seconds=8))
     assert published_results(run, aggregate_live(run).changelog).count() == 1
-    assert spark.streams.active == []
+    assert run.stopped_by == "time_limit" and spark.streams.active == []
+
+
+def test_a_continuous_run_takes_in_files_that_come_while_it_runs(deliver):
+    run = deliver(arrivals((5, event("a"))), schedule=Schedule(continuous=True, interval_s=0.1, max_records=2))
+    report = aggregate_live(run, on_progress=lambda progress: deliver(arrivals((6, event("b")))))
+    assert_same_rows(published_results(run, report.changelog).select("count"), [(2,)])
 
 
 def test_an_ample_time_limit_changes_nothing(spark, awkward_dir):
-    assert_matches_definition(streams.timed_window_stats(spark, awkward_dir), "stream_window_stats", awkward_dir)
+    results = streams.timed_window_stats(spark, awkward_dir)
+    finished = results.where("stopped_by = 'end_of_input'").drop("stopped_by")
+    assert_matches_definition(finished, "stream_window_stats", awkward_dir)
 
 
 def test_metrics_account_for_every_record_and_show_the_backlog_shrink(spark, awkward_dir):
+    started = time.monotonic()
     metrics = streams.stream_progress_metrics(spark, awkward_dir).toPandas()
-    batches = metrics.groupby("batch_id").agg(read=("read", "first"), backlog=("backlog_records", "sum"))
-    assert len(batches) > 1 and set(metrics.msg_partition) == {0, 1, 2}
+    batches = metrics.groupby("batch_id").agg(read=("read", "sum"), backlog=("backlog_records", "sum"))
+    assert len(batches) > 1 and set(metrics.msg_partition.dropna()) == {0, 1, 2}
     assert (batches.read.cumsum() + batches.backlog == dict(defined_rows("run_accounting", awkward_dir))["read"]).all()
     assert batches.backlog.iloc[-1] == 0
-    assert (metrics[["records_per_second", "publish_delay_s", "state_rows", "published"]] > 0).all(axis=None)
+    totals = metrics[metrics.msg_partition.isna()]
+    assert (totals[["records_per_second", "publish_delay_s", "state_rows", "published"]] > 0).all(axis=None)
+    assert totals.duration_s.sum() <= totals.publish_delay_s.sum() < time.monotonic() - started
 
 
 def test_a_window_is_emitted_once_when_event_time_passes_its_lateness(deliver):
@@ -241,10 +285,10 @@ def test_a_late_record_never_displaces_the_newest_reading(deliver):
     assert_same_rows(board.select("sensor_id", "temperature_c", "records", "silent"), expected)
 
 
-def pane(offset, sensor, count, peak=30.0):
-    fields = {"sensor_id": sensor, "window_start": bound(0), "count": count, "max_temperature_c": peak}
+def pane(offset, sensor, count, peak=30.0, start=0):
+    fields = {"sensor_id": sensor, "window_start": bound(start), "count": count, "max_temperature_c": peak}
     value = json.dumps(fields | {"avg_temperature_c": 20.0, "avg_humidity_pct": 50.0}).encode()
-    return 0, offset, at(offset), f"{sensor}|{bound(0)}".encode(), None if count is None else value
+    return 0, offset, at(offset), f"{sensor}|{bound(start)}".encode(), None if count is None else value
 
 
 def test_upserts_replace_delete_and_bring_back(spark, deliver):
@@ -266,6 +310,14 @@ def test_a_room_rollup_takes_back_replaced_and_deleted_panes(spark, deliver):
     assert_same_rows(rooms, [("hall", 2, 3, 30.0)])
 
 
+def test_a_room_rollup_does_not_read_the_days_that_a_batch_leaves_alone(spark, deliver, tmp_path):
+    registry = frame(spark, [("a", "hall", 1)], TABLES["sensor_registry"])
+    roll_up_rooms(deliver([pane(1, "a", 5)]), registry)
+    spoil(tmp_path, "output/contributions/**/*.parquet")
+    rollup = roll_up_rooms(deliver([pane(2, "a", 2, start=86_400)]), registry)
+    assert_same_rows(rollup.select("hour_start", "event_count"), [(at(0), 5), (at(86_400), 2)])
+
+
 def uploads(*minutes_taken_and_sent):
     rows = [(taken, "s1", None, at(60 * taken), at(60 * sent), 20.0, None) for taken, sent in minutes_taken_and_sent]
     return rows, TABLES["sensor_readings"]
@@ -277,6 +329,13 @@ def test_a_late_upload_joins_two_sessions(deliver):
     assert_same_rows(sessions, [("s1", at(-300), at(3600), 4), ("s1", at(5460), at(5460), 1)])
 
 
+def test_sessions_that_are_long_finished_are_not_read_again(deliver, tmp_path):
+    track_sessions(deliver(*uploads((0, 0))))
+    spoil(tmp_path, "output/sessions/**/*.parquet")
+    track_sessions(run := deliver(*uploads((3000, 3000))))
+    assert run.spark.read.parquet(run.path("sessions/changes/batch=1")).count() == 1
+
+
 def test_sliding_windows_are_revised_for_a_day_and_then_released(deliver):
     day = 24 * 60
     for batch in ([(0, 0), (day, day)], [(1, day + 1), (day + 31, day + 31)], [(day + 32, day + 32)]):
