@@ -1,7 +1,7 @@
 """Strict JSON decoding that never fails a job, and the matching encoding.
 
-The dialect is standard JSON plus the bare numbers ``NaN``, ``Infinity`` and ``-Infinity``, nested at most
-``MAX_DEPTH`` deep.
+The dialect is standard JSON plus the bare numbers ``NaN``, ``Infinity`` and ``-Infinity``. Nesting, names and
+numbers may be of any size: what Spark's parser cannot hold is checked apart and given to it in a shorter form.
 
 Fields are read as *tokens*, strings that keep the JSON type that ``from_json`` would hide:
 
@@ -17,12 +17,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import as_column, let
+from dewline.functions.columns import as_column, let, record
 
 Tokens = Mapping[str, Column]
 
 # Spark walks a VARIANT recursively, so one record nested much deeper could overflow the stack and kill its executor.
-MAX_DEPTH = 400
+_SAFE_DEPTH = 400
+# No field that is read lies deeper than this.
+_LEVELS_READ = 2
+# What Spark's parser is sure to take, in characters.
+_SAFE_NUMBER = 800
+_SAFE_NAME = 25_000
+_SHORTENED = "shortened name "
 
 _JSON_TYPES = {
     "OBJECT": "object",
@@ -34,9 +40,17 @@ _JSON_TYPES = {
     "BOOLEAN": "boolean",
     "VOID": "null",
 }
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    **dict.fromkeys(["maxNestingDepth", "maxStringLen"], str(2**31 - 1)),
+}
 # The closing quote is optional so that text without one is not scanned again from each quote inside it.
 _STRING_LITERAL = r'(?s)"(?:[^"\\]++|\\.)*+"?'
+_NUMBER = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+# A string with the colon that makes it a name, a bare value, or whatever stands between them.
+_LEXEME = rf'{_STRING_LITERAL}(?:[ \t\r\n]*+:)?|[-+.\w]++|[^-+.\w"]++'
+_UP_TO_BRACKET = rf'(?:{_STRING_LITERAL}|[^"\[\]{{}}]++)*+[\[\]{{}}]?'
 _SURROGATE = r"u[dD][89a-fA-F]\p{XDigit}{2}"
 _SURROGATE_PAIR = r"u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _THROUGH_LONE_SURROGATE = rf"(?s)\G((?:[^\\]++|\\{_SURROGATE_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
@@ -48,9 +62,29 @@ def utf8_text(value: Column | str) -> Column:
 
 
 def parse_document(text: Column) -> Column:
-    """The VARIANT for text that holds exactly one JSON value; otherwise null."""
-    # Spark stores an unpaired surrogate as "?" anyway, but fails later if two names thereby become equal.
-    return let(F.regexp_replace(text, _THROUGH_LONE_SURROGATE, "$1?"), _parse_sealed)
+    """The VARIANT for text that holds exactly one JSON value; otherwise null.
+
+    In a value that nests hundreds deep, the containers below the second level are left empty. A name of many thousand
+    characters is replaced by a digest, which ``full_name`` undoes.
+    """
+
+    def within_limits(whole: Column) -> Column:
+        may_exceed = F.octet_length(whole) > min(2 * _SAFE_DEPTH, _SAFE_NUMBER)
+        return F.when(may_exceed, let(_with_short_lexemes(whole), _with_safe_depth)).otherwise(whole)
+
+    return let(let(_without_lone_surrogates(text), within_limits), _parse_sealed)
+
+
+def full_name(name: Column, text: Column) -> Column:
+    """The name of a member of ``parse_document(text)`` as the text has it."""
+    names = F.transform(_lexemes(_without_lone_surrogates(text)), _long_name)
+    meant = F.get(F.filter(names, lambda long: _short_name(long) == name), 0)
+    return F.coalesce(F.when(name.startswith(_SHORTENED), meant), name)
+
+
+def _without_lone_surrogates(text: Column) -> Column:
+    """Spark stores an unpaired surrogate as "?" anyway, but fails later if two names thereby become equal."""
+    return F.regexp_replace(text, _THROUGH_LONE_SURROGATE, "$1?")
 
 
 def _parse_sealed(text: Column) -> Column:
@@ -58,23 +92,66 @@ def _parse_sealed(text: Column) -> Column:
     # text cannot close the array early and still pass, because the seal is its own hash.
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    outside_strings = F.regexp_replace(text, _STRING_LITERAL, "")
-    too_deep = (F.octet_length(text) > 2 * MAX_DEPTH) & _nests_too_deep(outside_strings)
-    # Spark's parser also takes three spellings of infinity that the dialect does not.
-    foreign = text.contains("I") & outside_strings.rlike(r"[+-]INF|\+Infinity")
 
     def unseal(items: Column) -> Column:
         intact = (F.size(items) == 2) & (F.get(items, 1).try_cast("string") == seal)
-        return F.when(intact & ~foreign, F.get(items, 0))
+        return F.when(intact & ~_has_foreign_number(text), F.get(items, 0))
+
+    return let(F.from_json(sealed, "array<variant>", _PARSER_OPTIONS), unseal)
+
+
+def _has_foreign_number(text: Column) -> Column:
+    """Spark's parser also takes three spellings of infinity that the dialect does not."""
+    return text.contains("I") & F.regexp_replace(text, _STRING_LITERAL, "").rlike(r"[+-]INF|\+Infinity")
+
+
+def _lexemes(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_LEXEME), 0)
+
+
+def _long_name(lexeme: Column) -> Column:
+    """The unescaped text of a sound name that is too long for the parser; null for any other lexeme."""
+    as_value = F.concat(F.lit("["), F.left(lexeme, F.length(lexeme) - 1), F.lit("]"))
+    name = F.get(F.from_json(as_value, "array<string>", _PARSER_OPTIONS), 0)
+    too_long = let(name, lambda found: F.when(F.length(found) > _SAFE_NAME, found))
+    return F.when((F.octet_length(lexeme) > _SAFE_NAME) & lexeme.startswith('"') & lexeme.endswith(":"), too_long)
+
+
+def _short_name(name: Column) -> Column:
+    return F.concat(F.lit(_SHORTENED), F.sha2(name, 256))
+
+
+def _with_short_lexemes(text: Column) -> Column:
+    def shorten(lexeme: Column) -> Column:
+        number = F.when(lexeme.rlike(_NUMBER), lexeme.cast("double").cast("string"))
+        name = F.concat(F.lit('"'), _short_name(_long_name(lexeme)), F.lit('":'))
+        return F.coalesce(F.when(F.octet_length(lexeme) > _SAFE_NUMBER, F.coalesce(number, name)), lexeme)
+
+    return F.array_join(F.transform(_lexemes(text), shorten), "")
+
+
+def _with_safe_depth(text: Column) -> Column:
+    """The text itself or, if it nests too deep, its outer levels; null if the levels left out are not sound."""
+    stretches = F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0)
 
-    return let(F.from_json(F.when(~too_deep, sealed), "array<variant>", _PARSER_OPTIONS), unseal)
+    def after(depth: Column, stretch: Column) -> Column:
+        bracket = stretch.substr(-1, 1)
+        return depth + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
 
+    def descend(depth: Column, stretch: Column) -> Column:
+        return F.when(depth > _SAFE_DEPTH, depth).otherwise(after(depth, stretch))
 
-def _nests_too_deep(outside_strings: Column) -> Column:
-    def step(depth: Column, bracket: Column) -> Column:
-        return F.when(depth > MAX_DEPTH, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+    def outline(state: Column, stretch: Column) -> Column:
+        depth = after(state["depth"], stretch)
+        more = F.when(state["depth"] <= _LEVELS_READ, stretch).when(depth == _LEVELS_READ, stretch.substr(-1, 1))
+        return record(depth=depth, text=F.coalesce(F.concat(state["text"], more), state["text"]))
 
-    return F.aggregate(F.regexp_extract_all(outside_strings, F.lit(r"[\[\]{}]"), 0), F.lit(0), step) > MAX_DEPTH
+    # The parser checks a field that it was not asked for, but passes over it without recursion.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"skipped":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    sound = (F.from_json(sealed, "seal bigint", _PARSER_OPTIONS)["seal"] == seal) & ~_has_foreign_number(text)
+    outer_levels = F.aggregate(stretches, record(depth=F.lit(0), text=F.lit("")), outline)["text"]
+    return F.when(F.aggregate(stretches, F.lit(0), descend) <= _SAFE_DEPTH, text).when(sound, outer_levels)
 
 
 def json_type(value: Column) -> Column:

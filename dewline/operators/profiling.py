@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import let, record, with_fields
-from dewline.functions.documents import json_type, members, parse_document, utf8_text
+from dewline.functions.documents import full_name, json_type, members, parse_document, utf8_text
 from dewline.functions.layouts import with_match
 from dewline.operators.contract import event_layout
 from dewline.schemas import EVENT_FIELDS, MEASURES, PAYLOAD_FIELDS, POSITION
@@ -45,7 +45,9 @@ def field_usage(records: DataFrame) -> DataFrame:
         return F.coalesce(F.transform(members(document, path), describe), F.array())
 
     def shape(document: Column) -> Column:
-        return F.concat(fields(document, "event", "$"), fields(document, "payload", "$.payload"))
+        found = F.concat(fields(document, "event", "$"), fields(document, "payload", "$.payload"))
+        text = utf8_text("msg_value")
+        return F.transform(found, lambda field: field.withField("field_name", full_name(field["field_name"], text)))
 
     usual_shape = F.array(
         *[

@@ -2,64 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import let, record, with_fields
-from dewline.functions.documents import json_type, members, parse_document, to_json_text, utf8_text
-from dewline.functions.times import parse_zoned_time
+from dewline.functions.mending import mend_event
 from dewline.operators.contract import check_records
 from dewline.operators.selection import top_per_group
-from dewline.schemas import MEASURES, POSITION, SCHEMA_VERSION
+from dewline.schemas import POSITION
 
 
 def recheck_mended(rejects: DataFrame) -> DataFrame:
     """Mend each reject's value and check it again under all rules.
 
     The faults mended are a leading byte-order mark, a time that lacks only its ``Z``, a version written
-    as a string, and decimal commas. What the reject held before is kept in the struct ``original``.
+    as a string, and decimal commas; no other byte changes. What the reject held before is in the struct ``original``.
     """
-    remembered = rejects.withColumn("original", F.struct("msg_value", "rule", "reason")).drop("rule", "reason")
-    mended = with_fields(remembered, record(mended=_mended_value()))
-    return check_records(mended.withColumn("msg_value", F.col("mended")).drop("mended"))
-
-
-@cache
-def _mended_value() -> Column:
-    document = parse_document(F.regexp_replace(utf8_text("msg_value"), r"\A\ufeff", ""))
-    return let(document, lambda event: _rewrite(event, _mend_event_field)).cast("binary")
-
-
-def _mend_event_field(name: Column, value: Column, text: Column) -> Column:
-    zoned = F.concat(text, F.lit("Z"))
-    return (
-        F.when(name.isin("event_time", "emitted_at") & parse_zoned_time(zoned).isNotNull(), _quoted(zoned))
-        .when((name == "schema_version") & (text == str(SCHEMA_VERSION)), text)
-        .when(name == "payload", _rewrite(value, _mend_payload_field))
-    )
-
 
-def _mend_payload_field(name: Column, value: Column, text: Column) -> Column:
-    return F.when(name.isin(*MEASURES), _quoted(F.translate(text, ",", ".")))
+    def mend(values: pa.Array) -> pa.Array:
+        return pa.array([value and mend_event(value) for value in values.to_pylist()], pa.binary())
 
-
-def _rewrite(document: Column, mend: Callable[[Column, Column, Column], Column]) -> Column:
-    """An object as JSON text. ``mend(name, value, text if a string)`` gives a field's new JSON, or null."""
-
-    def field(member: Column) -> Column:
-        name, value = member["key"], member["value"]
-        text = F.when(json_type(value) == "string", value.cast("string"))
-        mended = let(text, lambda found: mend(name, value, found))
-        return F.concat(_quoted(name), F.lit(":"), F.coalesce(mended, to_json_text(value)))
-
-    return F.concat(F.lit("{"), F.array_join(F.transform(members(document), field), ","), F.lit("}"))
-
-
-def _quoted(text: Column) -> Column:
-    return F.to_json(text.cast("variant"))
+    remembered = rejects.withColumn("original", F.struct("msg_value", "rule", "reason")).drop("rule", "reason")
+    return check_records(remembered.withColumn("msg_value", F.arrow_udf(mend, "binary")("msg_value")))
 
 
 def review_sample(rejects: DataFrame, per_rule: int = 20, seed: int = 42) -> DataFrame:

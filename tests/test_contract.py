@@ -7,7 +7,6 @@ import math
 from datetime import datetime
 from random import Random
 
-from dewline.functions.documents import MAX_DEPTH
 from dewline.jobs.quarantine import quarantine, recover
 from dewline.operators.changelog import decode_panes
 from dewline.operators.contract import EVENT_COLUMNS, broken_rules, check_records, rejects_of, valid_events
@@ -45,7 +44,14 @@ REJECTED = [
     (BOM + event(), "V2", "invalid JSON"),
     (b"[" * 5000, "V2", "invalid JSON"),
     (b"I" + b'"\\' * 200_000, "V2", "invalid JSON"),
-    (nested(event(), 990), "V2", "invalid JSON"),
+    *[
+        (nested(event(), 20_000).replace(b":0}", fault), "V2", "invalid JSON")
+        for fault in (b":0]", b":}", b":0,}", b":01}", b":+INF}", b':"\t"}', b':"\\x"}', b":0", b":0}}")
+    ],
+    (nested(event(), 990) + b',"more":1', "V2", "invalid JSON"),
+    (event().replace(b"25.0", b"0" + b"1" * 1200), "V2", "invalid JSON"),
+    (event(**{"n" * 60_000: 1}).replace(b'n":', b'\t":'), "V2", "invalid JSON"),
+    (b"[" * 5000 + b"]" * 5000, "V3", "event must be a JSON object"),
     (b"[1]", "V3", "event must be a JSON object"),
     (b" null", "V3", "event must be a JSON object"),
     (b'"{}"', "V3", "event must be a JSON object"),
@@ -78,7 +84,17 @@ REJECTED = [
     (event(humidity_pct="25,5"), "V14", "not a number"),
 ]
 
+OVERSIZED = [
+    (nested(event(), 401), "location_name", None),
+    (nested(event(temperature=7, after="]}"), 50_000), "temperature_c", 7.0),
+    (event().replace(b"25.0", b"1" * 1200), "temperature_c", math.inf),
+    (event().replace(b"25.0", b"25.5" + b"0" * 1_000_000), "temperature_c", 25.5),
+    *[(start + event(**{"n" * 60_000: 1}), "event_id", "e1") for start in (b"", b" ")],
+    (event("1" * 1200, location="é" * 30_000), "event_id", "1" * 1200),
+]
+
 ACCEPTED = [
+    *OVERSIZED,
     (event(), "temperature_c", 25.0),
     (b" \t\r\n" + event() + b"\n", "sensor_id", "s1"),
     (event(" "), "event_id", " "),
@@ -171,7 +187,7 @@ def test_hostile_records_stop_no_decoder(spark):
         return event(schema_version="1")[:-2] + b", " + fields + b"}}"
 
     values = [
-        nested(event(schema_version="1"), MAX_DEPTH),
+        nested(event(schema_version="1"), 400),
         with_extra(rb'"\ud800": [1], "\ud801": 2, "?": 3, "": 4'),
         with_extra(b'"mixed": [1, "a", {"b": 1}, [2], null, 1e999, 0.' + b"0" * 60 + b"1]"),
         with_extra(b", ".join(b'"k%d": "[["' % number for number in range(5000))),
@@ -183,6 +199,31 @@ def test_hostile_records_stop_no_decoder(spark):
     assert field_usage(records).where("field_name = 'key'").first().records == 4
 
 
+def test_size_alone_never_changes_how_a_record_decodes(spark):
+    long = "n" * 60_000
+    names = f'{{"{long}": 1, "\\u006e{long[1:]}": "the same name", "{long}x": []}}'.encode()
+    values = [*[value for value, _, _ in OVERSIZED], names]
+    described = describe_values(frame(spark, in_sequence(*values))).select("msg_offset", "status", "field_count")
+    assert_same_rows(described, [(offset, "ok", count) for offset, count in enumerate([6, 7, 6, 6, 7, 7, 6, 2])])
+    usage = field_usage(frame(spark, in_sequence(names))).select("field_name", "json_type")
+    assert_same_rows(usage, [(long, "string"), (f"{long}x", "array")])
+
+
+def test_mending_changes_no_other_byte(spark):
+    def spelled(time, version, temperature):
+        return (
+            '{ "extra" : [NaN, 1.50, 123456789012345678901234567890123456789012, {"temperature_c": "1,5"}],\n'
+            f'"schema_version": "1", "payload": {{"temperature_c": {temperature}, "humidity_pct": 5e1, "location": '
+            '{"humidity_pct": "a,b"}, "sensor_id": "s\\u0031", "schema_version": "1"}, "humidity_pct": "x,y", '
+            f'"event_time" : "{time}", "schema\\u005fversion":{version}, "key": "s1", "event_id": "e,1", '
+            '"emitted_at": "2026-09-09T13:00:05-03"}'
+        ).encode()
+
+    rejects = rejects_of(frame(spark, in_sequence(BOM + spelled("2026-09-09 13:00", '"1"', '"25,5"'))))
+    mended = recheck_mended(rejects).select("rule", "msg_value")
+    assert tuples(mended) == [(None, spelled("2026-09-09 13:00Z", 1, '"25.5"'))]
+
+
 def test_a_second_quarantine_run_adds_nothing(spark, tmp_path):
     records = frame(spark, in_sequence(event(), b"\xff", b"\xff"))
     quarantine(records, str(tmp_path))

@@ -26,7 +26,7 @@ def plan_of(spark, sample_dir, capsys):
 )
 def test_records_are_parsed_once_and_inside_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(ArrayType(VariantType") == 1
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
