@@ -6,105 +6,55 @@ biases minimise the squared misfit plus the squared biases. With the levels elim
     bias + misfit(bias) = misfit(mean)
 
 where ``misfit(v)`` sums, over a sensor's hours, how far ``v`` lies above its average in that room and hour.
-The system is solved by conjugate gradients. Its diagonal outweighs the rest of each row by exactly 1, so no
-bias is further from the true solution than the largest residual.
-
-Rooms are coupled only by sensors that moved between them. A group of coupled rooms that is small enough is
-solved inside one task; larger groups are solved together by the same iteration written as joins.
+The system is solved by conjugate gradients, written as joins. Its diagonal outweighs the rest of each row by
+exactly 1, so no bias is further from the true solution than the largest residual.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import summary_to_join
-from dewline.operators.components import component_roots
 from dewline.operators.readings import room_hourly_means
-from dewline.sources.storage import materialize
+from dewline.sources.storage import materialize, staged
 
-MAX_MEANS_PER_TASK = 1_000_000
-
-_BIAS = "sensor_id string, hourly_means bigint, bias_c double"
 _CELL = ["location_name", "hour_start"]
 
 
-def fit_biases(
-    readings: DataFrame, tolerance_c: float = 1e-4, max_means_per_task: int = MAX_MEANS_PER_TASK
-) -> DataFrame:
-    """Each sensor's number of hourly means and its bias, within ``tolerance_c`` of the exact minimiser."""
-    means = materialize(room_hourly_means(readings))
-    rooms = materialize(_coupled_rooms(means))
-    small = F.col("group_means") <= max_means_per_task
-
-    def solve(group: pa.Table) -> pa.Table:
-        return _solve_in_task(group, tolerance_c)
-
-    biases = means.join(rooms.where(small), "location_name").groupBy("group").applyInArrow(solve, _BIAS)
-    if rooms.where(~small).isEmpty():
-        return biases
-    large = materialize(means.join(rooms.where(~small), "location_name", "left_semi"))
-    return biases.unionByName(_solve_by_joins(large, tolerance_c))
-
-
-def _coupled_rooms(means: DataFrame) -> DataFrame:
-    """Each room with the ``group`` of rooms that it shares sensors with, and the group's number of means."""
-    stays = materialize(means.groupBy("location_name", "sensor_id").count())
-    homes = summary_to_join(stays, ["sensor_id"], F.min("location_name").alias("home"))
-    roots = component_roots(stays.join(homes, "sensor_id").select("location_name", "home"))
-    rooms = (
-        stays.groupBy("location_name")
-        .agg(F.sum("count").alias("count"))
-        .join(roots.withColumnRenamed("node", "location_name"), "location_name", "left")
-        .withColumn("group", F.coalesce("root", "location_name"))
-    )
-    sizes = summary_to_join(rooms, ["group"], F.sum("count").alias("group_means"))
-    return rooms.join(sizes, "group").select("location_name", "group", "group_means")
-
-
-def _solve_in_task(means: pa.Table, tolerance: float) -> pa.Table:
-    sensors, rooms, hours = (means[name].combine_chunks().dictionary_encode() for name in ("sensor_id", *_CELL))
-    sensor = sensors.indices.to_numpy()
-    cell_code = rooms.indices.to_numpy().astype(np.int64) * len(hours.dictionary) + hours.indices.to_numpy()
-    _, cell, cell_size = np.unique(cell_code, return_inverse=True, return_counts=True)
-
-    def misfit(values: np.ndarray) -> np.ndarray:
-        return np.bincount(sensor, values - (np.bincount(cell, values) / cell_size)[cell])
-
-    residual = misfit(means["mean_c"].to_numpy())
-    bias, direction = np.zeros_like(residual), residual
-    while np.abs(residual).max() > tolerance:
-        image, energy = direction + misfit(direction[sensor]), residual @ residual
-        step = energy / (direction @ image)
-        bias, residual = bias + step * direction, residual - step * image
-        direction = residual + (residual @ residual) / energy * direction
-    return pa.table({"sensor_id": sensors.dictionary, "hourly_means": np.bincount(sensor), "bias_c": bias})
-
-
-def _solve_by_joins(means: DataFrame, tolerance: float) -> DataFrame:
-    """One row per sensor holds the iteration's vectors; each step stores them and brings back a few sums."""
-
-    def misfit(rows: DataFrame, value: str, *others: Column) -> DataFrame:
-        levelled = rows.join(summary_to_join(rows, _CELL, F.avg(value).alias("level")), _CELL)
-        return levelled.groupBy("sensor_id").agg(F.sum(F.col(value) - F.col("level")).alias("misfit"), *others)
+def fit_biases(readings: DataFrame, tolerance_c: float = 1e-4, max_steps: int = 2000) -> DataFrame:
+    """Each sensor's number of hourly means and its bias, within ``tolerance_c`` of the exact minimiser.
 
+    One row per sensor holds the iteration's vectors. Each step stores them, frees those of the step before, and brings
+    back a few sums. It is an error if ``max_steps`` are not enough.
+    """
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     # Without this scaling, a sensor that was seen in very many rooms slows the convergence.
     scale = 1 / (F.col("hourly_means") + 1)
-    state = misfit(means, "mean_c", F.count("*").alias("hourly_means"))
-    state = state.withColumns({"bias_c": F.lit(0.0), "residual": F.col("misfit"), "direction": F.col("misfit") * scale})
-    while True:
-        state = state.drop("misfit")
-        spread = misfit(means.join(state.select("sensor_id", "direction"), "sensor_id"), "direction")
-        state = materialize(state.join(spread, "sensor_id").withColumn("image", direction + F.col("misfit")))
-        products = (direction * image, residual * residual * scale, residual * image * scale, image * image * scale)
-        sums = state.agg(F.max(F.abs(residual)), *map(F.sum, products)).first()
-        worst, curvature, energy, overlap, image_energy = sums
-        if worst <= tolerance:
-            return state.select("sensor_id", "hourly_means", "bias_c")
-        step = energy / curvature
-        next_energy = energy - 2 * step * overlap + step * step * image_energy
-        state = state.withColumns({"bias_c": F.col("bias_c") + step * direction, "residual": residual - step * image})
-        state = state.withColumn("direction", residual * scale + next_energy / energy * direction)
+    products = (direction * image, residual * residual * scale, residual * image * scale, image * image * scale)
+
+    with staged(room_hourly_means(readings)) as means, ExitStack() as tables:
+        state = _misfit(means, "mean_c", F.count("*").alias("hourly_means")).withColumnRenamed("misfit", "residual")
+        state = state.withColumns({"bias_c": F.lit(0.0), "direction": residual * scale})
+        for _ in range(max_steps):
+            spread = _misfit(means.join(state.select("sensor_id", "direction"), "sensor_id"), "direction")
+            imaged = state.join(spread, "sensor_id").withColumn("image", direction + F.col("misfit")).drop("misfit")
+            with tables.pop_all():
+                state = tables.enter_context(staged(imaged))
+            sums = state.agg(F.max(F.abs(residual)), *map(F.sum, products)).first()
+            worst, curvature, energy, overlap, image_energy = sums
+            if worst is None or worst <= tolerance_c:
+                return materialize(state.select("sensor_id", "hourly_means", "bias_c"))
+            step = energy / curvature
+            next_energy = energy - 2 * step * overlap + step * step * image_energy
+            moved = {"bias_c": F.col("bias_c") + step * direction, "residual": residual - step * image}
+            turned = residual * scale + next_energy / energy * direction
+            state = state.withColumns(moved).withColumn("direction", turned)
+    raise ArithmeticError(f"the biases did not settle within {max_steps} steps")
+
+
+def _misfit(rows: DataFrame, value: str, *others: Column) -> DataFrame:
+    levelled = rows.join(summary_to_join(rows, _CELL, F.avg(value).alias("level")), _CELL)
+    return levelled.groupBy("sensor_id").agg(F.sum(F.col(value) - F.col("level")).alias("misfit"), *others)

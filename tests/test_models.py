@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -15,13 +16,14 @@ from dewline.models.faults import classify_inspections
 from dewline.models.forecast import forecast_features, forecast_temperatures
 from dewline.models.levels import level_segments
 from dewline.models.linear import LinearModel
-from dewline.models.zones import climate_zones, pair_correlations
+from dewline.models.zones import climate_zones, pair_correlations, partners
 from dewline.operators.smoothing import smooth
 from dewline.plans import learning
 from dewline.plans.learning import TRAINING_CUT
 from dewline.schemas import TABLES
+from dewline.sources.storage import Folder, scratch_path
 from dewline.sources.tables import read_table
-from tests.support import assert_matches_definition, assert_same_rows, at, defined_table, frame, tuples
+from tests.support import assert_matches_definition, assert_same_rows, at, defined_rows, defined_table, frame, tuples
 
 
 def readings_of(spark, rows):
@@ -64,7 +66,7 @@ def test_biases_of_the_sample_data(spark, sample_dir):
     assert_same_rows(learning.sensor_bias_fit(spark, sample_dir), expected, tolerance=1e-4)
 
 
-def test_biases_when_coupled_rooms_are_too_large_for_one_task(spark):
+def test_biases_of_rooms_that_a_moved_sensor_couples(spark):
     rows = [
         *hourly({"a": [20, 21, 25], "moved": [22, 23.5]}, "hall"),
         *hourly({"b": [4, 4, 5], "moved": [3, 3.25, 3]}, "cellar"),
@@ -72,7 +74,12 @@ def test_biases_when_coupled_rooms_are_too_large_for_one_task(spark):
         *hourly({"alone": [9, 10]}, "shed"),
     ]
     expected = exact_biases(pd.DataFrame(rows, columns=["location_name", "sensor_id", "hour_start", "mean_c"]))
-    assert_same_rows(fit_biases(readings_of(spark, rows), max_means_per_task=8), expected, tolerance=1e-4)
+    scratch = Folder(spark, scratch_path(spark, "probe").rpartition("/")[0])
+    tables_before = len(scratch.names("*"))
+    assert_same_rows(fit_biases(readings_of(spark, rows)), expected, tolerance=1e-4)
+    assert len(scratch.names("*")) == tables_before + 1
+    with pytest.raises(ArithmeticError):
+        fit_biases(readings_of(spark, rows), max_steps=1)
 
 
 def exact_segments(values):
@@ -103,6 +110,20 @@ def test_level_segments_against_trying_every_cut(spark):
     assert_same_rows(level_segments(readings_of(spark, hourly(series) + unusable)), expected)
 
 
+@pytest.mark.parametrize("block_sensors", [2, 512])
+def test_best_and_worst_partners_against_all_pairs(spark, sample_dir, block_sensors):
+    others = defaultdict(list)
+    for room, one, other, _, correlation in defined_rows("sensor_pair_correlation", sample_dir):
+        for sensor, partner in ((one, other), (other, one)) if correlation is not None else ():
+            others[room, sensor].append((partner, round(correlation, 9)))
+    expected = [
+        (*key, len(found), *max(sorted(found), key=lambda pair: pair[1]), *min(sorted(found), key=lambda pair: pair[1]))
+        for key, found in others.items()
+    ]
+    found = partners(read_table(spark, sample_dir, "sensor_readings"), block_sensors=block_sensors)
+    assert_same_rows(found, expected, tolerance=1e-8)
+
+
 def test_rooms_split_into_many_tiles_give_the_same_pairs_and_zones(spark, sample_dir):
     readings = read_table(spark, sample_dir, "sensor_readings")
     assert_matches_definition(pair_correlations(readings, block_sensors=2), "sensor_pair_correlation", sample_dir)
