@@ -59,17 +59,26 @@ def reporting_gaps(
     return gaps.select("sensor_id", "gap_start", "gap_end", "interval_s", missed.alias("missed_events"))
 
 
-def send_rates(events: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each listed sender's distinct events as a multiple of what one device at its interval would send.
+def send_rates(events: DataFrame, registry: DataFrame, default_interval_s: int = 60) -> DataFrame:
+    """Each sender's distinct events as a multiple of what one device at its interval would send.
 
     From twice that the id is ``shared``, as by devices that still carry a factory id, and its statistics are a
-    blend. Only the minutes in which an id was active count, so pauses and reset clocks do not dilute the rate.
+    blend. Time is cut into periods of one interval, but at least a minute, and only those in which an id was active
+    count, so pauses and reset clocks do not dilute the rate.
     """
-    minutes = events.groupBy("sensor_id", floor_time("event_time", MINUTE_S)).count()
-    senders = minutes.groupBy("sensor_id").agg(F.sum("count").alias("events"), F.count("*").alias("active_minutes"))
-    expected = F.col("active_minutes") * MINUTE_S / F.least("interval_s", F.lit(MINUTE_S))
-    rated = senders.join(_configured(registry), "sensor_id").withColumn("relative_rate", F.col("events") / expected)
-    return rated.withColumn("shared", F.col("relative_rate") >= 2)
+    # The time span bounds a sender's seconds, however much it sends.
+    seconds = events.groupBy("sensor_id", F.unix_seconds("event_time").alias("second")).count()
+    timed = seconds.join(_configured(registry), "sensor_id", "left").fillna({"interval_s": default_interval_s})
+    period_s = F.greatest("interval_s", F.lit(MINUTE_S))
+    period = F.floor(F.col("second") / period_s)
+    periods = timed.groupBy("sensor_id", "interval_s", period).agg(F.sum("count").alias("count"))
+    senders = periods.groupBy("sensor_id", "interval_s").agg(
+        F.sum("count").alias("events"), F.count("*").alias("active_periods")
+    )
+    rate = F.col("events") * F.col("interval_s") / (F.col("active_periods") * period_s)
+    return senders.select(
+        "sensor_id", "events", "active_periods", "interval_s", rate.alias("relative_rate"), (rate >= 2).alias("shared")
+    )
 
 
 def _configured(registry: DataFrame) -> DataFrame:

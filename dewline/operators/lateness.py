@@ -24,8 +24,9 @@ def classify_arrivals(events: DataFrame, policy: WindowPolicy = DEFAULT_POLICY)
     The latter is given for the whole fleet, as a stream's watermark keeps it, and for the record's own sensor.
     """
     arrivals = materialize(events.select(*ARRIVAL_ORDER, "sensor_id", "event_time"))
-    clocked = Sequences(arrivals, [], ARRIVAL_ORDER).scan(arrivals, fleet_clock=max_before("event_time"))
-    clocked = Sequences(arrivals, ["sensor_id"], ARRIVAL_ORDER).scan(clocked, sensor_clock=max_before("event_time"))
+    size, newest = arrivals.count(), max_before("event_time")
+    clocked = Sequences(arrivals, [], ARRIVAL_ORDER, size).scan(arrivals, fleet_clock=newest)
+    clocked = Sequences(arrivals, ["sensor_id"], ARRIVAL_ORDER, size).scan(clocked, arrivals, sensor_clock=newest)
     return policy.assign(clocked).select(
         *POSITION,
         "sensor_id",

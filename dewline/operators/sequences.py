@@ -114,12 +114,13 @@ class Sequences:
 
     ``like`` is counted and sampled to place the cuts, so it should be cheap to read. It need only be
     distributed like the rows given to the methods; a raw table can stand in for its cleaned form.
+    A caller who knows its number of rows can pass that as ``total``.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str], total: int | None = None):
         self.keys, self.order = list(keys), list(order)
         self._key_hash = F.xxhash64(F.lit(0), *self.keys).alias("_key_hash")
-        self._cuts, self._most_cuts = self._find_cuts(like)
+        self._cuts, self._most_cuts = self._find_cuts(like, like.count() if total is None else total)
 
     @property
     def has_cuts(self) -> bool:
@@ -141,8 +142,8 @@ class Sequences:
         small = per_slice.withColumn("_name", name).drop(*self.keys, SLICE)
         return sliced.withColumn("_name", name).join(F.broadcast(small), "_name", "left").drop("_name")
 
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan. If any key is cut, ``rows`` is read twice."""
+    def scan(self, rows: DataFrame, same_rows: DataFrame | None = None, /, **scans: Scan) -> DataFrame:
+        """Add one column per scan. If any key is cut, the rows are read again, from ``same_rows`` if given."""
         window = self.within_slice()
         result = self.sliced(rows).withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
         if not self.has_cuts:
@@ -150,7 +151,7 @@ class Sequences:
         position, slices = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy(SLICE)
         across = {name: f"_across_{name}" for name in scans}
         carried = (
-            self._numbered(rows, only_cut_keys=True)
+            self._numbered(rows if same_rows is None else same_rows, only_cut_keys=True)
             .groupBy(SLICE, *self.keys)
             .agg(*[scan.summary(scan.value, position).alias(across[name]) for name, scan in scans.items()])
             .withColumns({across[name]: scan.over(F.col(across[name]), slices) for name, scan in scans.items()})
@@ -216,9 +217,9 @@ class Sequences:
             searched, passed = with_fields(searched, record(**{f"_passed_{bit}": step})), F.col(f"_passed_{bit}")
         return searched.select(*rows.columns, passed.alias(SLICE))
 
-    def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
+    def _find_cuts(self, like: DataFrame, total: int) -> tuple[DataFrame | None, int]:
         """The cut points of each heavy key, a fixed number per shuffle task in all, and the most that a key has."""
-        spark, total = like.sparkSession, like.count()
+        spark = like.sparkSession
         # Without keys there is no parallelism but the cuts, so even small inputs get them.
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))) if self.keys else 1
         if total < _FEWEST_SLICES * smallest:

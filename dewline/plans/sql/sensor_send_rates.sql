@@ -1,11 +1,14 @@
 -- uses: distinct_events
+WITH timed AS (
+    SELECT sensor_id, event_time, if(interval_s > 0, interval_s, 60) AS interval_s
+    FROM distinct_events LEFT JOIN sensor_registry USING (sensor_id)
+)
 SELECT
     sensor_id,
     count(*) AS events,
-    count(DISTINCT window_start) AS active_minutes,
+    count(DISTINCT floor(epoch(event_time) / greatest(interval_s, 60))) AS active_periods,
     interval_s,
-    events / (active_minutes * 60 / least(interval_s, 60)) AS relative_rate,
+    events * interval_s / (active_periods * greatest(interval_s, 60)) AS relative_rate,
     relative_rate >= 2 AS shared
-FROM distinct_events JOIN sensor_registry USING (sensor_id)
-WHERE interval_s > 0
+FROM timed
 GROUP BY sensor_id, interval_s

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -20,7 +21,7 @@ from dewline.operators.windows import DEFAULT_POLICY, WindowPolicy
 from dewline.schemas import AGGREGATE_FIELDS, STATISTICS
 from dewline.sources.stores import BatchTable
 from dewline.sources.topics import FolderTopic
-from tests.support import arrivals, assert_same_rows, at, bound, event, frame, in_sequence
+from tests.support import arrivals, assert_same_rows, at, bound, event, frame, in_sequence, spoil, tuples, write_file
 
 
 def stats(spark, *values, policy=DEFAULT_POLICY):
@@ -52,6 +53,9 @@ def test_extreme_readings_carry_through_as_in_double_arithmetic(spark):
         "opposed": [math.inf, -math.inf],
         "huge": [1e300, 3e300],
         "cancelling": [1e19, 0.03, -1e19],
+        "halves": [1e20, -5e19, -5e19, 100.0],
+        "huge halves": [1e300, -5e299, -5e299, 100.0],
+        "uneven": [2.0**100, -(2.0**100 - 2.0**47), -(2.0**47), 1.0],
     }
     values = [event(str(n), 1, value, sensor) for sensor in series for n, value in enumerate(series[sensor])]
     assert_same_rows(
@@ -62,6 +66,9 @@ def test_extreme_readings_carry_through_as_in_double_arithmetic(spark):
             ("opposed", math.nan, math.inf),
             ("huge", 2e300, 3e300),
             ("cancelling", 0.01, 1e19),
+            ("halves", 25.0, 1e20),
+            ("huge halves", 25.0, 1e300),
+            ("uneven", 0.25, 2.0**100),
         ],
     )
 
@@ -91,15 +98,15 @@ def test_any_double_is_rounded_like_python(spark, values):
     assert_rounds_like_python(spark, values)
 
 
-def test_a_backfill_writes_all_outputs_and_a_rerun_replaces_them(spark, tmp_path):
-    backfill(frame(spark, in_sequence(event("old", -86_400), None, None)), str(tmp_path))
+def test_another_backfill_replaces_the_tables_and_adds_to_the_changelog(spark, tmp_path):
+    earlier = tuples(backfill(frame(spark, in_sequence(event("old", -86_400), None, None)), str(tmp_path)))
     results = backfill(frame(spark, in_sequence(event("a"), event("b", 86_400), None)), str(tmp_path))
 
     days = sorted(day.name for day in (tmp_path / "window_stats").glob("window_date=*"))
     assert days == ["window_date=2026-09-09", "window_date=2026-09-10"]
     assert spark.read.parquet(f"{tmp_path}/rejects").count() == 1
     published = current_results(FolderTopic(f"{tmp_path}/changelog").read(spark))
-    assert_same_rows(published.select(*AGGREGATE_FIELDS), results)
+    assert_same_rows(published.select(*AGGREGATE_FIELDS), earlier + tuples(results))
 
 
 def test_the_record_cap_counts_invalid_and_repeated_records(spark, tmp_path):
@@ -138,3 +145,17 @@ def test_incremental_runs_survive_a_failure_a_repeat_and_a_lagging_partition(spa
         IncrementalStats(spark, str(tmp_path)).run(frame(spark, log))
     assert_same_rows(job.results(), window_stats(distinct_events(frame(spark, log))))
     assert_same_rows(job.rejects().select("msg_offset"), [(0,), (59,)])
+
+
+def test_an_incremental_run_skips_old_records_and_days_even_if_a_partition_is_idle(spark, tmp_path):
+    job, archive = IncrementalStats(spark, f"{tmp_path}/output"), FolderTopic(f"{tmp_path}/log")
+    log = [(min(second, 1), second, at(second), None, event(seconds=second)) for second in (0, 100, 200)]
+    files = [Path(write_file(tmp_path / "log" / f"{record[1]}.parquet", [record])) for record in log]
+    job.run(archive.read(spark))
+
+    # With its footer intact and its pages deliberately corrupted, a file can be skipped but not read.
+    files[1].write_bytes(b"PAR1" + b"\xff" * 200 + files[1].read_bytes()[204:])
+    spoil(tmp_path, "output/seen_events/**/*.parquet")
+    write_file(tmp_path / "log" / "new.parquet", [(1, 300, at(86_400), None, event(seconds=86_400))])
+    job.run(archive.read(spark))
+    assert job.results().count() == 4
