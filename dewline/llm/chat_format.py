@@ -96,6 +96,7 @@ def format_segments(conversations: DataFrame, template: ChatTemplate = DEFAULT_T
 
     Every row is formatted, allowed or not, and repeated rows are repeated turns. A null role or text is empty, and
     rows without ``conv_id`` form one conversation. Rows go by ``turn``, null last, then by role and the text's MD5.
+    Texts are never shortened, other columns are ignored, and an empty table gives no segments.
     """
     role = F.col("role")
     turns = conversations.select(

@@ -114,7 +114,8 @@ def find_benchmark_items(
 
     The closest occurrence, or the earliest of several, has that ``distance`` and runs from ``start_word`` up to
     ``end_word``. Null texts are empty, and an item without words matches nothing. Ids may be null; repeated items
-    count once, and repeated documents as often as they come. If either table is empty there are no rows.
+    count once, and repeated documents as often as they come. Texts of any length are searched whole, other columns
+    are ignored, and if either table is empty there are no rows.
     """
     searches = _block_searches(benchmark, error_percent, block_bytes)
     return stack(*[documents.select("doc_id", F.inline(matches)) for matches in searches])

@@ -6,7 +6,8 @@
 3. Lists with the same most typical member, their leader, merge into a cell. Every candidate pair lies in some cell.
 4. Cells are linked inside tasks (``minhash.link_tile``), which return a label per member and never a list of pairs.
    A large cell is dealt into tiles that each get the leader. Members that reach it there are settled among
-   themselves, and only the others go on to meet all the rest of the cell, tile by tile.
+   themselves, and only the others go on to meet all the rest of the cell, tile by tile. That last step is exact,
+   and its work is the product of a cell's size and its number of unsettled members.
 5. Connected components join the labels up.
 """
 
@@ -42,6 +43,7 @@ def near_duplicate_groups(
     Words are what stands between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
     is one shingle, and one that is null or has no words is linked with nothing. Rows without an id are left out.
     Rows that share an id are one document, which has the links of them all and the size of the largest.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     ``tile_seats`` bounds what a task holds and does not change the result.
     """
     texts = id_and_text(documents).dropna(subset="doc_id").withColumn("text_hash", F.xxhash64("text"))

@@ -63,7 +63,7 @@ def pack_documents(
     if it exceeds ``capacity``: into full sequences and a rest. Sequence ids are unique, but not consecutive.
 
     Every row is packed, whether its id is null or repeated, and a null or empty text is the end id alone. Pieces of
-    equal length are placed in the order of ``doc_id``. An empty table gives no rows.
+    equal length are placed in the order of ``doc_id``. Other columns are ignored, and an empty table gives no rows.
     """
     texts, encoder = id_and_text(documents), vocabulary.encoder(documents.sparkSession)
     groups = max(1, math.ceil(stored_bytes(texts) / group_bytes))

@@ -163,8 +163,9 @@ def classify_quality(
 ) -> tuple[Ranker, DataFrame]:
     """Learn from ``labels``. Every row gets its ``doc_id``, a ``score``, and ``predicted`` 1 from a score of 0.5 on.
 
-    A score depends on the text alone, and a null text is empty. Ids may be null or repeated. Labels that are null,
-    contradict each other or name no document are ignored, and if none is left every document scores 0.5.
+    A score depends on the whole text and on no other column, so equal texts tie; a null text is empty. Ids may be null
+    or repeated, and an empty table gives no rows. Labels that are null, contradict each other or name no document are
+    ignored, and if none is left every document scores 0.5.
     """
     labels = materialize(_verdicts(labels).join(documents.select("doc_id"), "doc_id", "left_semi"))
     ranker = fit_ranker(documents, preferences_from_labels(labels, max_pairs), max_pairs)

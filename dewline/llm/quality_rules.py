@@ -67,7 +67,8 @@ def rule_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     ``n_lines`` that have a word, ``n_dup_lines`` equal an earlier one. ``n_repeat_words`` lie in a window of five
     words that occurs more than once.
 
-    A null or empty text measures 0 throughout, a value right at a limit passes, and ids may be null or repeated.
+    A null or empty text measures 0 throughout, a long one is measured whole, and a value right at a limit passes.
+    Ids may be null or repeated, other columns are ignored, and an empty table gives an empty ledger.
     """
     _mask(rules)
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")

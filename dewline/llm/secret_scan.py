@@ -116,7 +116,8 @@ def step_up(counts: Mapping[int, int], rate: float) -> int:
 def find_secrets(documents: DataFrame, scanner: SecretScanner) -> DataFrame:
     """Every row's ``doc_id``, null or repeated as it may be, and its ``spans``: none if the text is null or empty.
 
-    An ``assign`` span runs from the name to the end of a value of 8 characters or more.
+    An ``assign`` span runs from the name to the end of a value of 8 characters or more. Texts of any length are
+    scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     result = "array<struct<kind: string, start: bigint, end: bigint>>"
     spans = map_text(documents.sparkSession, _on_suspects(scanner.spans, []), result)

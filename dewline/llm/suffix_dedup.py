@@ -50,6 +50,9 @@ def remove_repeats(documents: DataFrame, search: RepeatSearch = DEFAULT_SEARCH)
 
     For every row: its ``doc_id``, the ``n_bytes`` of its text, the longest ``spans`` of removed bytes, and the bytes
     that are ``kept``, which may begin or end inside a character. Repeats are judged on the input, not on what is left.
+
+    Null and empty texts lose nothing, and long ones are searched whole. Rows with a null id stay as they are, and rows
+    with equal ids do not cut each other. Other columns are ignored, and an empty table gives no rows.
     """
     found = _scan(documents, search, _longest_losses, "first_doc bigint, first_loses bigint, others_lose bigint")
     return found.applyInArrow(_cut_out, _CUT_DOCUMENT)

@@ -29,7 +29,8 @@ def length_histogram(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``share_within`` of the ``total_docs`` fit into a context of that length, and cutting all of them there
     leaves ``truncated_tokens`` of the ``total_tokens``.
 
-    Every row counts, whether its id is null or repeated. A null text has length 0.
+    Every row counts, whether its id is null or repeated. A null text has length 0, no text is too long to be counted
+    whole, and other columns are ignored.
     """
     encoder = vocabulary.encoder(documents.sparkSession)
 

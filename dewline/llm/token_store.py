@@ -102,7 +102,8 @@ def write_token_store(
     """Encode the documents, each followed by ``end_id``, into a new store. ``path`` must not exist yet.
 
     A null or empty text is the end id alone. Rows without an id have no key and are left out, and of rows that share
-    an id the one with the greatest text is stored. An empty table gives a store in which nothing is found.
+    an id the one with the greatest text is stored. No text is truncated, and other columns are ignored. An empty
+    table gives a store in which nothing is found.
     """
     spark, texts = documents.sparkSession, id_and_text(documents).dropna(subset="doc_id")
     encoder, size = vocabulary.encoder(spark), stored_bytes(texts)
