@@ -113,7 +113,7 @@ def candidate_suffixes(documents: DataFrame, search: RepeatSearch) -> tuple[Data
     """The corpus in blocks, and the suffixes at which a repeat can start, each as far as its text is shared.
 
     A row holds the ``places`` of a ``block`` at which its ``text`` follows the byte ``left``, and their least and
-    greatest document id. So a suffix is listed once per block, however often it occurs.
+    greatest document id. So a suffix that a block repeats is not stored again for each occurrence.
     """
     spark = documents.sparkSession
     with frugal_stages(spark):
@@ -354,15 +354,19 @@ def _cut_suffixes(census: _Census, row: pa.Table, flags_of: Callable[[np.ndarray
     cuts = np.append(at[is_cut], len(windows))
     sizes = np.minimum(ends, cuts[np.searchsorted(cuts, at, "right")]) - at + search.min_length - 1
 
+    parts = [*portions(sizes, search.block_bytes)] or [slice(0)]
+    suffixes = pa.concat_tables(_list_once(block, at[part], sizes[part], is_cut[part]) for part in parts)
+    return suffixes.append_column("block", pa.repeat(row["block"][0], len(suffixes)))
+
+
+def _list_once(block: Block, at: np.ndarray, sizes: np.ndarray, is_cut: np.ndarray) -> pa.Table:
     data, owners = block.text.values, block.text.owners_of(at)
-    texts = [data[:0], *[data[ranges(at[rows], sizes[rows])] for rows in portions(sizes, _RECORDS_PER_BUCKET)]]
     occurrences = {
         "left": np.where(is_cut | (at == block.text.offsets[owners]), DIVERSE, data[at - 1].astype(np.int64)),
-        "text": Ragged(np.concatenate(texts), offsets_of(sizes)).to_binary(),
+        "text": Ragged(data[ranges(at, sizes)], offsets_of(sizes)).to_binary(),
         "doc_id": block.doc_ids.take(owners),
         "at": at,
     }
     alike = pa.table(occurrences).group_by(["left", "text"], use_threads=False)
     merged = alike.aggregate([("doc_id", "min"), ("doc_id", "max"), ("at", "list")])
-    named = merged.rename_columns({"doc_id_min": "first_doc", "doc_id_max": "last_doc", "at_list": "places"})
-    return named.append_column("block", pa.repeat(row["block"][0], len(named)))
+    return merged.rename_columns({"doc_id_min": "first_doc", "doc_id_max": "last_doc", "at_list": "places"})
