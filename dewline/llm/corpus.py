@@ -30,6 +30,7 @@ TABLES = {
 _ROW_BYTES = 128
 # NumPy is fastest on arrays that stay in the processor's cache.
 _CHUNK_BYTES = 256 << 10
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FRUGAL = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -53,7 +54,7 @@ def whole_text() -> Column:
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
-    configure(documents.sparkSession)
+    _prepare(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
@@ -62,15 +63,17 @@ def stored_bytes(rows: DataFrame) -> int:
     return rows.agg(total(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches into chunks that weigh about ``limit`` bytes at most. A text is never cut."""
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut each batch into even chunks that weigh about ``size`` bytes. A text is never cut."""
     for batch in batches:
-        yield from (batch[rows] for rows in portions(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, limit))
+        weights = pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES
+        chunks = max(1, round(weights.sum() / size))
+        yield from (batch[rows] for rows in portions(weights, weights.sum() // chunks + 1))
 
 
 def map_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array | list], result_type: str) -> Column:
     """The result of ``compute``, which maps an array of texts to as many values, for each row's ``whole_text``."""
-    configure(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def in_chunks(texts: pa.Array) -> pa.Array:
@@ -97,3 +100,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: Any
 def frugal_stages(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside this block, each staged table is compressed well and the shuffle files behind it are freed at once."""
     return settings(spark, _FRUGAL)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless told otherwise, send texts to Python in small batches, of which each task holds several copies."""
+    configure(spark).conf.set(_ARROW_BATCH_SETTING, spark.conf.get(_ARROW_BATCH_SETTING, None) or "8m")

@@ -68,6 +68,8 @@ class Encoder:
             ids = Ragged(np.fromiter(chain.from_iterable(lists), "<u4"), offsets_of(np.array([*map(len, lists)], int)))
         else:
             ids = self._by_word(bytes_of(texts))
+            # Arrow would otherwise keep the space of its hash tables for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
         if end_id is None:
             return ids
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
