@@ -222,12 +222,15 @@ def _reading(uri: str) -> pa.NativeFile:
 
 @contextmanager
 def _writing(uri: str) -> Iterator[pa.NativeFile]:
-    """A file that gets its name only once it is whole. All attempts of a task write the same bytes."""
+    """A file that gets its name only once it is whole. Attempts write the same bytes, so the first one stays."""
     files, path = _resolve(uri)
     attempt = f"{path}.{uuid.uuid4().hex}.partial"
     with files.open_output_stream(attempt) as file:
         yield file
-    files.move(attempt, path)
+    if files.get_file_info(path).is_file:
+        files.delete_file(attempt)
+    else:
+        files.move(attempt, path)
 
 
 def _read_ranges(file: pa.NativeFile, starts: np.ndarray, sizes: np.ndarray) -> bytes:

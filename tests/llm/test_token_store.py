@@ -65,6 +65,18 @@ def test_one_lookup_reads_only_a_few_bytes(spark, tmp_path, monkeypatch):
     assert sum(fetched) < 400
 
 
+def test_a_file_survives_a_lost_attempt_and_a_repeated_one(tmp_path):
+    shard = tmp_path / "000000.bin"
+    with pytest.raises(OSError), token_store._writing(str(shard)) as file:
+        file.write(b"wh")
+        raise OSError("lost the executor")
+    assert not shard.exists()
+    for _ in range(2):
+        with token_store._writing(str(shard)) as file:
+            file.write(b"whole")
+    assert [file.read_bytes() for file in tmp_path.glob("*.bin")] == [b"whole"]
+
+
 def test_an_empty_store_finds_nothing_and_is_never_overwritten(spark, tmp_path):
     store = write_token_store(corpus(spark, []), f"{tmp_path}/s", Vocabulary(), 0)
     assert tuples(look_up_tokens(store, corpus(spark, [(1, "x")]))) == []
