@@ -126,12 +126,11 @@ def write_token_store(
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", F.desc("text"))
     written = ordered.mapInArrow(write_shard, "doc_id bigint, shard bigint, offset bigint, n_tokens bigint")
     with frugal_stages(spark), staged(written) as places:
-        sizes = np.zeros((shards, 2), np.int64)
-        for shard, *counts in places.groupBy("shard").agg(F.count("*"), F.sum("n_tokens")).collect():
-            sizes[shard] = counts
-        n_documents, n_tokens = sizes.sum(axis=0).tolist()
+        totals = places.groupBy("shard").agg(F.count("*"), F.sum("n_tokens")).collect()
+        numbers, documents_each, tokens_each = np.array(sorted(totals), np.int64).reshape(-1, 3).T
+        n_documents, n_tokens = int(documents_each.sum()), int(tokens_each.sum())
         store = TokenStore(path, id_type, max(1, math.ceil(n_documents / keys_per_part)), n_documents, n_tokens)
-        _write_index(store, places, offsets_of(sizes[:, 1]))
+        _write_index(store, places, numbers, offsets_of(tokens_each))
     with _writing(f"{path}/store.json") as file:
         file.write(json.dumps(asdict(store)).encode())
     return store
@@ -170,9 +169,10 @@ def _with_part(store: TokenStore, rows: DataFrame) -> DataFrame:
     return rows.withColumn("part", F.arrow_udf(part_of, "bigint")("doc_id"))
 
 
-def _write_index(store: TokenStore, places: DataFrame, shard_starts: np.ndarray) -> None:
+def _write_index(store: TokenStore, places: DataFrame, shards: np.ndarray, shard_starts: np.ndarray) -> None:
     def write_part(part: pa.Table, rows: pa.Table) -> pa.Table:
-        rows = rows.append_column("start", [shard_starts[rows["shard"].to_numpy()] + rows["offset"].to_numpy()])
+        before = shard_starts[np.searchsorted(shards, rows["shard"].to_numpy())]
+        rows = rows.append_column("start", [before + rows["offset"].to_numpy()])
         keys = _fingerprints(rows["doc_id"].to_numpy())
         levels, words = build_hash(keys)
         slots = np.empty(len(keys), _SLOT)
