@@ -24,9 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dewline.llm.arrays import Ragged, merge_spans, offsets_of
-from dewline.llm.corpus import text_chunks
+from dewline.llm.corpus import frugal_stages, text_chunks
 from dewline.llm.interval_tree import Suffix, maximal_intervals, subtrees
 from dewline.llm.suffix_census import Block, RepeatSearch, candidate_suffixes
+from dewline.sources.storage import materialize
 
 DEFAULT_SEARCH = RepeatSearch()
 
@@ -78,7 +79,8 @@ def _scan(
     different = named.groupBy("name", "left", "text").agg(F.min("first_doc"), F.max("last_doc"))
     array = different.repartition(F.substring("text", 1, search.min_length)).sortWithinPartitions("text")
     found = named.select("name", "block", "places").join(array.mapInArrow(scan, schema), "name").drop("name")
-    return blocks.groupBy("block").cogroup(found.groupBy("block"))
+    with frugal_stages(documents.sparkSession):
+        return blocks.groupBy("block").cogroup(materialize(found).groupBy("block"))
 
 
 def _leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[Suffix]:
