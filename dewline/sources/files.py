@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Set
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,12 @@ class UploadFolder:
         return spread(stream_files(spark, self.path, self.schema, maxBytesPerTrigger=max_bytes), self.path)
 
 
+class NewFiles(NamedTuple):
+    rows: DataFrame
+    uris: list[str]
+    size: int
+
+
 def batch_bytes(spark: SparkSession) -> int:
     """How much stored Parquet makes one micro-batch."""
     return int(spark.conf.get(BATCH_BYTES_SETTING, None) or _BATCH_BYTES_PER_TASK * task_count(spark))
@@ -49,12 +56,18 @@ def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(path).select(*column_names(schema))
 
 
-def read_listed_files(spark: SparkSession, path: str, uris: Sequence[str], schema: str) -> tuple[DataFrame, int]:
-    """``read_files`` for just some of its ``inputFiles``, and the bytes that those take."""
+def read_new_files(spark: SparkSession, path: str, schema: str, known: Set[str]) -> NewFiles | None:
+    """``read_files`` without the files whose URIs are ``known``; None if that leaves nothing."""
+    rows = read_files(spark, path, schema)
+    uris = sorted(set(rows.inputFiles()) - known)
+    if not uris:
+        return None
+    if not known:
+        return NewFiles(rows, uris, Folder(spark, path).size())
     patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
     options = {"basePath": path} if is_split_by_column(spark, path) else {}
     rows = spark.read.schema(schema).options(**options).parquet(*patterns).select(*column_names(schema))
-    return rows, sum(Folder(spark, pattern).size() for pattern in patterns)
+    return NewFiles(rows, uris, sum(Folder(spark, pattern).size() for pattern in patterns))
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.operators.limits import head, skip
-from dewline.sources.files import read_files, read_listed_files, stream_files, useful_tasks
+from dewline.sources.files import read_files, read_new_files, stream_files, useful_tasks
 from dewline.sources.storage import Folder, NewFolder, write_table
 
 # Less than this is not worth a file and a task of its own.
@@ -51,20 +51,18 @@ class Replay:
 
     def take_in(self, segment_bytes: int, min_segments: int = 1) -> None:
         """Copy the files that are new, if any, into segments. If this is interrupted they are still new."""
-        everything = read_files(self._spark, self._path, self._schema)
-        new = sorted(set(everything.inputFiles()) - self._taken)
-        if not new:
+        if not (new := read_new_files(self._spark, self._path, self._schema, self._taken)):
             return
-        rows, size = read_listed_files(self._spark, self._path, new, self._schema)
+        rows, uris, size = new
         segments = max(min_segments, math.ceil(size / segment_bytes))
         each = size // segments
         files_each = max(1, min(useful_tasks(self._spark, each), each // _SMALLEST_FILE_BYTES))
         segment = F.floor(F.spark_partition_id() / files_each)
         ranged = rows.repartitionByRange(segments * files_each, *self._order).withColumn("segment", segment)
 
-        self._manifest(self._intakes).write_text("\n".join(new))
+        self._manifest(self._intakes).write_text("\n".join(uris))
         write_table(ranged, self._intake(self._intakes).path, ["segment"])
-        self._taken.update(new)
+        self._taken.update(uris)
         self._waiting += self._segments_of(self._intakes)
         self._intakes += 1
 

@@ -129,14 +129,14 @@ def test_a_following_consumer_stops_after_its_messages(spark, awkward_dir, tmp_p
 
 
 def test_the_time_limit_covers_staging_and_a_later_run_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch):
-    source, read = table_source(awkward_dir, "event_log"), replay.read_listed_files
+    source, read = table_source(awkward_dir, "event_log"), replay.read_new_files
 
     def from_slow_storage(*args):
-        rows, size = read(*args)
-        return rows.where("java_method('java.lang.Thread', 'sleep', 200L) <> ''"), size
+        new = read(*args)
+        return new._replace(rows=new.rows.where("java_method('java.lang.Thread', 'sleep', 200L) <> ''"))
 
     with monkeypatch.context() as patch:
-        patch.setattr(replay, "read_listed_files", from_slow_storage)
+        patch.setattr(replay, "read_new_files", from_slow_storage)
         started = time.monotonic()
         cut_short = aggregate_live(StreamRun(spark, source, str(tmp_path), Schedule(max_seconds=4)))
         assert 4 <= time.monotonic() - started < 15
