@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Set
+from collections.abc import Iterable, Set
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -64,10 +64,20 @@ def read_new_files(spark: SparkSession, path: str, schema: str, known: Set[str])
         return None
     if not known:
         return NewFiles(rows, uris, Folder(spark, path).size())
-    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    size = sum(Folder(spark, _only_match(uri)).size() for uri in uris)
+    return NewFiles(read_listed_files(spark, path, schema, uris), uris, size)
+
+
+def read_listed_files(spark: SparkSession, path: str, schema: str, uris: Iterable[str]) -> DataFrame:
+    """``read_files`` of just the files with these URIs."""
     options = {"basePath": path} if is_split_by_column(spark, path) else {}
-    rows = spark.read.schema(schema).options(**options).parquet(*patterns).select(*column_names(schema))
-    return NewFiles(rows, uris, sum(Folder(spark, pattern).size() for pattern in patterns))
+    reader = configure(spark).read.schema(schema).options(**options)
+    return reader.parquet(*map(_only_match, uris)).select(*column_names(schema))
+
+
+def _only_match(uri: str) -> str:
+    """A glob pattern that matches nothing but this file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:

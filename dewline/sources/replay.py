@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.operators.limits import head, skip
-from dewline.sources.files import read_files, read_new_files, stream_files, useful_tasks
+from dewline.sources.files import NewFiles, read_files, read_listed_files, read_new_files, stream_files, useful_tasks
 from dewline.sources.storage import Folder, NewFolder, write_table
 
 # Less than this is not worth a file and a task of its own.
@@ -23,6 +24,13 @@ class _Segment(NamedTuple):
     number: int
 
 
+class _Rest(NamedTuple):
+    """What an intake left in its files: the rows that come ``after`` a value of the first order column."""
+
+    after: str
+    size: int
+
+
 class Replay:
     """A growing Parquet folder as the stream ``rows``, which sees one segment after another as they are released.
 
@@ -40,6 +48,8 @@ class Replay:
         self._intakes = len(Folder(spark, f"{work}/intakes").finished_tables())
         self._taken = {file for intake in range(self._intakes) for file in self._manifest(intake).read_text().split()}
         self._waiting = [segment for intake in range(self._intakes) for segment in self._segments_of(intake)]
+        self._rest = self._stored_rest()
+        self._rest_sizes: dict[int, int] | None = None
         self._first_own_intake = self._intakes
         self._own_release: NewFolder | None = None
         self._last_release: str | None = None
@@ -49,11 +59,17 @@ class Replay:
     def has_waiting(self) -> bool:
         return bool(self._waiting)
 
-    def take_in(self, segment_bytes: int, min_segments: int = 1) -> None:
-        """Copy the files that are new, if any, into segments. If this is interrupted they are still new."""
-        if not (new := read_new_files(self._spark, self._path, self._schema, self._taken)):
-            return
-        rows, uris, size = new
+    def take_in(self, segment_bytes: int, min_segments: int = 1, most_bytes: float = math.inf) -> bool:
+        """Copy the rows that are new, if any, into segments. If this is interrupted they are still new.
+
+        Only about the first ``most_bytes`` are copied, and the next call goes on behind them. Returns whether the
+        folder was looked at and nothing in it is left over.
+        """
+        resumes = self._rest is not None
+        new = self._left_over() if resumes else read_new_files(self._spark, self._path, self._schema, self._taken)
+        if not new:
+            return True
+        (rows, uris, size), rest = self._split(new, most_bytes)
         segments = max(min_segments, math.ceil(size / segment_bytes))
         each = size // segments
         files_each = max(1, min(useful_tasks(self._spark, each), each // _SMALLEST_FILE_BYTES))
@@ -61,10 +77,13 @@ class Replay:
         ranged = rows.repartitionByRange(segments * files_each, *self._order).withColumn("segment", segment)
 
         self._manifest(self._intakes).write_text("\n".join(uris))
+        self._rest_file(self._intakes).write_text(json.dumps(rest))
         write_table(ranged, self._intake(self._intakes).path, ["segment"])
         self._taken.update(uris)
         self._waiting += self._segments_of(self._intakes)
         self._intakes += 1
+        self._rest, self._rest_sizes = rest, None
+        return not resumes and rest is None
 
     def release(self) -> None:
         """Show the stream the next waiting segment, or what is left of it."""
@@ -122,8 +141,35 @@ class Replay:
             waiting.update(self._sizes[segment])
         for part in self._parts(self._waiting[0]) if self._waiting else ():
             waiting.subtract(self._count(f"{self._released.path}/{part}"))
+        if self._rest and self._rest_sizes is None:
+            self._rest_sizes = dict(self._left_over().rows.groupBy("msg_partition").count().collect())
+            self._partitions.update(self._rest_sizes)
+        waiting.update(self._rest_sizes)
         return dict(waiting)
 
+    def _split(self, new: NewFiles, most_bytes: float) -> tuple[NewFiles, _Rest | None]:
+        """The cut is found from one column, and reaches the scan, which skips the row groups beyond it."""
+        if new.size <= most_bytes:
+            return new, None
+        (last,) = new.rows.agg(F.percentile_approx(self._order[0], most_bytes / new.size).cast("string")).first()
+        if last is None:
+            return new, None
+        first = new.rows.where(F.isnull(self._order[0]) | ~self._comes_after(last))
+        return NewFiles(first, new.uris, int(most_bytes)), _Rest(last, new.size - int(most_bytes))
+
+    def _left_over(self) -> NewFiles:
+        uris = self._manifest(self._intakes - 1).read_text().split()
+        rows = read_listed_files(self._spark, self._path, self._schema, uris)
+        return NewFiles(rows.where(self._comes_after(self._rest.after)), uris, self._rest.size)
+
+    def _comes_after(self, value: str) -> Column:
+        return F.col(self._order[0]) > F.lit(value).cast(self.rows.schema[self._order[0]].dataType)
+
+    def _stored_rest(self) -> _Rest | None:
+        file = self._rest_file(self._intakes - 1)
+        stored = json.loads(file.read_text()) if file.exists() else None
+        return stored and _Rest(*stored)
+
     def _count(self, path: str) -> dict[int, int]:
         return dict(read_files(self._spark, path, self._schema).groupBy("msg_partition").count().collect())
 
@@ -133,6 +179,9 @@ class Replay:
     def _manifest(self, intake: int) -> Folder:
         return Folder(self._spark, f"{self._work}/files/{intake}.txt")
 
+    def _rest_file(self, intake: int) -> Folder:
+        return Folder(self._spark, f"{self._work}/files/{intake}.rest.json")
+
     def _segments_of(self, intake: int) -> list[_Segment]:
         names = self._intake(intake).names("segment=*")
         return sorted(_Segment(intake, int(name.removeprefix("segment="))) for name in names)

@@ -46,6 +46,8 @@ _MOUNTED_DISK_DEFAULTS = {
 _POLL_S = 0.02
 # What a task parses in about a tenth of a second, so that a batch takes about a tenth of a time limit.
 _TASK_BYTES_PER_LIMIT_S = 128 << 10
+# A run with a limit puts only so many batches in order at a time, as it may never get to the others.
+_BATCHES_AHEAD = 4
 
 
 @dataclass(frozen=True)
@@ -209,8 +211,9 @@ class StreamRun:
 
     def _feed_replay(self, deadline: float) -> str:
         """Release segments one by one, each after all sinks have committed the last."""
-        replay, schedule, looked = self._replay, self._schedule, False
+        replay, schedule, caught_up = self._replay, self._schedule, False
         allowed = schedule.max_records if schedule.max_records > 0 else None
+        ahead = _BATCHES_AHEAD * self._batch_bytes() if allowed or schedule.max_seconds > 0 else math.inf
         while True:
             for sink in self._sinks:
                 sink.query.processAllAvailable()
@@ -218,14 +221,13 @@ class StreamRun:
             replay.free()
             if allowed == 0:
                 return "record_limit"
-            if looked and not replay.has_waiting():
+            if caught_up and not replay.has_waiting():
                 if not schedule.continuous:
                     return "end_of_input"
                 time.sleep(max(0, min(schedule.interval_s, deadline - time.monotonic())))
             if not replay.has_waiting() and time.monotonic() < deadline:
                 with _cancelled_at(self.spark, deadline):
-                    replay.take_in(self._batch_bytes(), schedule.min_batches)
-                    looked = True
+                    caught_up = replay.take_in(self._batch_bytes(), schedule.min_batches, ahead)
             if time.monotonic() >= deadline:
                 return "time_limit"
             if replay.has_waiting():

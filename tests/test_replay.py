@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections import Counter
+from itertools import chain
 from random import Random
 
 import pytest
@@ -31,6 +32,7 @@ from tests.support import (
     arrivals,
     assert_matches_definition,
     assert_same_rows,
+    at,
     defined_rows,
     event,
     tuples,
@@ -119,6 +121,37 @@ def test_record_limits_cut_exactly_and_each_run_goes_on_behind_the_last(spark, t
     assert spark.read.parquet(f"{tmp_path}/rejects").count() == 5
 
 
+def test_a_limited_run_orders_only_the_start_of_an_archive_and_later_runs_read_the_rest(spark, tmp_path):
+    log = arrivals(*[(tenth / 10, event(str(tenth))) for tenth in range(400)])
+    write_file(tmp_path / "log" / "a.parquet", Random(1).sample(log, len(log)))
+    source = FolderTopic(f"{tmp_path}/log")
+
+    with in_batches(spark, source, 40):
+        run = StreamRun(spark, source, str(tmp_path), Schedule(max_records=5))
+        assert aggregate_live(run, on_progress=ProgressTable(run).record).counts["read"] == 5
+    assert spark.read.parquet(f"{tmp_path}/replays/window_stats/intakes/0").count() < 50
+    assert ProgressTable(run).read().agg(F.min("backlog_records")).first()[0] == 395
+
+    write_file(tmp_path / "log" / "b.parquet", arrivals((45, event("added"))))
+    report = aggregate_live(run := StreamRun(spark, source, str(tmp_path)))
+    assert (report.counts["read"], report.stopped_by) == (396, "end_of_input")
+    assert_same_rows(published_results(run, report.changelog).select("count"), [(401,)])
+
+
+def test_intakes_of_bounded_size_hold_every_row_once_and_in_order_across_restarts(spark, tmp_path):
+    times = [None] * 3 + [at(0.000001)] * 40 + [at(number / 7) for number in range(1, 58)]
+    log = [(0, offset, instant, None, None) for offset, instant in enumerate(times)]
+    path = write_file(tmp_path / "a log.parquet", Random(1).sample(log, len(log)))
+    size = Folder(spark, path).size()
+
+    while not Replay(spark, path, RECORD, ARRIVAL_ORDER, f"{tmp_path}/work").take_in(size, most_bytes=size // 4 + 1):
+        pass
+
+    intakes = [spark.read.schema(RECORD).parquet(str(folder)) for folder in sorted(tmp_path.glob("work/intakes/*"))]
+    offsets = [sorted(row[1] for row in tuples(intake)) for intake in intakes]
+    assert len(offsets) == 4 and list(chain.from_iterable(offsets)) == list(range(100))
+
+
 def test_a_following_consumer_stops_after_its_messages(spark, awkward_dir, tmp_path):
     log = f"{awkward_dir}/aggregate_log.parquet"
     main(["consume", "--input", log, "--output", str(tmp_path), "--continuous", "--max-records", "7"])
