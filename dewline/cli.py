@@ -23,7 +23,7 @@ from dewline.operators.readings import HEAT_LIMIT_C
 from dewline.operators.windows import DEFAULT_POLICY, WindowPolicy
 from dewline.plans.catalog import named_queries
 from dewline.schemas import RECORD, TABLES
-from dewline.session import configure
+from dewline.session import STARTUP_SETTINGS, configure
 from dewline.sources.files import UploadFolder
 from dewline.sources.storage import Folder, write_table
 from dewline.sources.tables import read_as
@@ -96,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dewline").setLevel(logging.INFO)
-    args.run(configure(SparkSession.builder.appName("dewline").getOrCreate()), args)
+    args.run(configure(SparkSession.builder.appName("dewline").config(map=STARTUP_SETTINGS).getOrCreate()), args)
 
 
 def _command(name: str, *options: str) -> Callable[[Command], Command]:

@@ -1,4 +1,4 @@
-"""Session settings that results depend on."""
+"""Session settings that results depend on, and those that make jobs start faster."""
 
 from __future__ import annotations
 
@@ -18,6 +18,15 @@ REQUIRED_SETTINGS = {
     # Unlike the INT96 default, this encoding has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# For the builder of a session, since they cannot be changed later. They affect only speed.
+STARTUP_SETTINGS = {
+    # Isolated, every stream has a class loader of its own, and so compiles and warms up all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The default of 100 classes is less than the plans of one job need, so each batch would evict those of the last.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python line behind each column takes several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
-from dewline.session import configure, settings
+from dewline.session import STARTUP_SETTINGS, configure, settings
 from tests.awkward import write_awkward_tables
 
 
@@ -23,12 +23,9 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.log.level": "ERROR",
-        # Tiny inputs spend most of their time on compiling plans, so keep those and share them between streams.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+        **STARTUP_SETTINGS,
     }
     session = configure(builder.config(map=options).getOrCreate())
     yield session
