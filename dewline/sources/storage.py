@@ -18,7 +18,7 @@ class Folder:
     """A location on the Hadoop file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
@@ -83,6 +83,15 @@ class Folder:
         if not self._files.rename(self._to_path(self._path, name), self._to_path(target)):
             raise OSError(f"could not move {self.path}/{name} to {target}")
 
+    def set_aside(self) -> None:
+        """Make way: move whatever is here into ``_replaced`` beside it, which readers of the parent folder skip."""
+        if self.exists():
+            stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex}"
+            shelf = self._to_path(self._path.getParent(), f"_replaced/{stamp}")
+            self._files.mkdirs(shelf)
+            if not self._files.rename(self._path, self._to_path(shelf, self._path.getName())):
+                raise OSError(f"could not move {self.path} to {shelf}")
+
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._files.globStatus(self._to_path(self._path, pattern)) or []
 
@@ -125,10 +134,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet in place of what an earlier attempt or run put there."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> NewFolder:
+    """Write Parquet in place of whatever is there. That may be anyone's data, so it is set aside and not deleted."""
+    Folder(rows.sparkSession, path).set_aside()
+    folder, writer = NewFolder(rows.sparkSession, path), rows.write.mode("append")
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(*partition_by).parquet(path)
+    return folder
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dewline.operators.selection import last_per_key
 from dewline.sources.files import column_names
-from dewline.sources.storage import Folder, write_table
+from dewline.sources.storage import Folder, NewFolder, write_table
 
 _MOST_LISTED_VALUES = 4096
 
@@ -22,8 +22,8 @@ class BatchTable:
         self._spark, self._path, self._schema, self._partition_by = spark, path, schema, partition_by
         self.columns = column_names(schema)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        write_table(rows.select(*self.columns), f"{self._path}/batch={batch_id}", self._partition_by)
+    def append(self, rows: DataFrame, batch_id: int) -> NewFolder:
+        return write_table(rows.select(*self.columns), f"{self._path}/batch={batch_id}", self._partition_by)
 
     def batch_ids(self, before: float = math.inf) -> list[int]:
         finished = [int(name.removeprefix("batch=")) for name in Folder(self._spark, self._path).finished_tables()]
@@ -102,13 +102,16 @@ class CarriedState:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._slots = BatchTable(spark, path, schema)
+        self._written: dict[int, NewFolder] = {}
 
     def load(self, batch_id: int) -> DataFrame:
         """What the batch before this one saved."""
         return self._slots.read_batches([(batch_id - 1) % 2] if batch_id else []).drop("batch")
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        self._slots.append(rows, batch_id % 2)
+        if outdated := self._written.pop(batch_id % 2, None):
+            outdated.remove()
+        self._written[batch_id % 2] = self._slots.append(rows, batch_id % 2)
 
 
 def touched(rows: DataFrame, column: str) -> Column:

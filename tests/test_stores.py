@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from dewline.sources.storage import NewFolder, materialize
+from dewline.sources.files import read_files
+from dewline.sources.storage import NewFolder, materialize, store
 from dewline.sources.stores import BatchTable, CarriedState, KeyedTable, touched
 from dewline.sources.topics import FolderTopic
 from dewline.streaming.landing import land_panes
@@ -41,6 +42,15 @@ def test_a_retried_batch_finds_the_state_that_it_started_from(spark, tmp_path):
     for batch_id in (0, 0, 1, 2, 2):
         state.save(state.load(batch_id).union(frame(spark, [("a", batch_id)], PAIR)), batch_id)
     assert_same_rows(state.load(3), [("a", 0), ("a", 1), ("a", 2)])
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["batch=0", "batch=1"]
+
+
+def test_writing_a_table_deletes_nothing_that_was_in_its_place(spark, tmp_path):
+    write_file(tmp_path / "table" / "theirs.parquet", [("old", 1)], PAIR)
+    assert_same_rows(store(frame(spark, [("new", 2)], PAIR), f"{tmp_path}/table"), [("new", 2)])
+    (kept,) = tmp_path.glob("_replaced/*/table")
+    assert_same_rows(spark.read.parquet(str(kept)), [("old", 1)])
+    assert_same_rows(read_files(spark, str(tmp_path), PAIR), [("new", 2)])
 
 
 @pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (3, 3), (300, 300), (5000, 9999)])
