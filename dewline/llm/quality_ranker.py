@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +25,14 @@ from dewline.sources.storage import materialize
 # The most preference pairs that a ranker is fitted on. At most twice as many feature rows leave the executors.
 MAX_PAIRS = 10_000
 
-# Bytes are counted in these classes, each punctuation mark on its own, and all others together.
+# Characters are counted in these classes, each punctuation mark on its own, and all others together.
 _BYTE_CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation]
 _CLASS_NUMBERS = {ord(member): number for number, members in enumerate(_BYTE_CLASSES, 1) for member in members}
+# The first UTF-8 bytes of accented letters and of other scripts. They all count as small letters.
+_CLASS_NUMBERS |= dict.fromkeys([*range(0xC3, 0xE2), *range(0xE3, 0xEE)], _CLASS_NUMBERS[ord("a")])
 _CLASS_OF_BYTE = np.array([_CLASS_NUMBERS.get(byte, 0) for byte in range(256)], np.uint8)
+# Scripts that are written without spaces get one per five letters, and ASCII stops and commas.
+_SPACING = {r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}ー]{5}": r"\0 ", " ?。": ". ", " ?[、，]": ", "}
 _WORD_BUCKETS = 128
 # Which words a text uses says more about its language and topic than its quality, so they have to earn their weight.
 _WORD_SCALE = 0.25
@@ -54,8 +59,12 @@ class Ranker:
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """A row per text: the mix of its bytes and of its words, its length, and how much it repeats itself."""
-    text, words = bytes_of(texts), spaced_words(texts)
+    """A row per text: the mix of its characters and of its words, its length, and how much it repeats itself.
+
+    Prose looks alike in every script, so labels in one of them do not condemn the others.
+    """
+    texts = _with_spaces(texts)
+    text, words = _first_bytes(bytes_of(texts)), spaced_words(texts)
     n_words, windows = words.sizes(), shingles(words, 5)
     echoes = np.append(words.values == np.roll(words.values, 1), False)
     echoes[words.offsets] = False
@@ -77,6 +86,20 @@ def text_features(texts: pa.Array) -> np.ndarray:
     )
 
 
+def _with_spaces(texts: pa.Array) -> pa.Array:
+    data = bytes_of(texts).values
+    if ((data == 0xE0) | (data >= 0xE2)).any():
+        for pattern, replacement in _SPACING.items():
+            texts = pc.replace_substring_regex(texts, pattern, replacement)
+    return texts
+
+
+def _first_bytes(text: Ragged) -> Ragged:
+    """The byte that each character starts with."""
+    continues = text.values >> 6 == 0b10
+    return Ragged(text.values[~continues], text.offsets - np.searchsorted(np.flatnonzero(continues), text.offsets))
+
+
 def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
     """Up to ``max_pairs`` of a ``better_id`` with ``quality`` 1 and a ``worse_id`` with 0, drawn by hash."""
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dewline.llm.corpus import TABLES
+from dewline.llm.corpus import TABLES, read_corpus_table
 from dewline.llm.quality_ranker import (
     classify_quality,
     fit_ranker,
@@ -32,6 +32,17 @@ def labels(spark, rows):
 
 MIXED = [(100 + number, junk(number) if number % 4 == 0 else prose(number, 40)) for number in range(200)]
 MARKS = [(100 + number, int(number % 4 > 0)) for number in range(40)]
+# Made-up prose in Russian, Greek, Chinese and Japanese.
+OTHER_SCRIPTS = [
+    "Утром рыбаки вышли на озеро, когда над водой ещё стоял туман. Они долго гребли вдоль берега и бросили сети возле "
+    "старой мельницы. К полудню поднялся ветер, поэтому лодки вернулись домой раньше обычного.",
+    "Το πρωί οι ψαράδες βγήκαν στη λίμνη, ενώ η ομίχλη σκέπαζε ακόμη το νερό. Κωπηλάτησαν για ώρα κοντά στην όχθη και "
+    "έριξαν τα δίχτυα δίπλα στον παλιό μύλο. Το μεσημέρι σηκώθηκε αέρας και οι βάρκες γύρισαν νωρίτερα.",
+    "清晨湖面上还笼罩着薄雾，渔民们已经划着小船出发了。他们沿着岸边走了很久，最后在旧磨坊附近撒下渔网。"
+    "到了中午忽然刮起大风，所以船队比平时更早回到村里。孩子们跑到码头帮忙，把今天捕到的鱼搬去集市。",
+    "朝早く、湖にはまだ霧が残っていたが、漁師たちは小さな舟で出かけた。岸に沿って長いあいだ進み、"
+    "古い水車小屋の近くで網を下ろした。昼ごろに強い風が吹き始めたので、いつもより早く村へ戻ることになった。",
+]
 
 
 def test_held_out_documents_are_classified_well_and_their_labels_are_not_used(spark, sample_dir, tmp_path):
@@ -49,6 +60,13 @@ def test_held_out_documents_are_classified_well_and_their_labels_are_not_used(sp
     assert_same_rows(quality_classifier(spark, other_dir), scored, tolerance=0)
 
 
+def test_prose_in_scripts_that_the_labels_lack_is_kept_and_spam_in_them_is_not(spark, sample_dir):
+    ranker, _ = classify_quality(*[read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels")])
+    spam = [" ".join([text[:12]] * 20) for text in OTHER_SCRIPTS]
+    kept = keep_good_documents(corpus(spark, enumerate([*OTHER_SCRIPTS, *spam])), ranker)
+    assert_same_rows(kept.select("text"), zip(OTHER_SCRIPTS))
+
+
 def test_the_fit_recovers_the_odds_of_the_preferences(spark):
     preferences = frame(spark, [(1, 2)] * 900 + [(2, 1)] * 100 + [(1, None), (1, 99)], "better_id long, worse_id long")
     texts = [prose(1, 40), junk(2)]
