@@ -17,7 +17,8 @@ def spark() -> Iterator[SparkSession]:
     # Collected timestamps come back in the process's own zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    builder = SparkSession.builder.master("local[*]").appName("dewline-tests")
+    # As on a cluster, a failed task is tried again.
+    builder = SparkSession.builder.master("local[*,2]").appName("dewline-tests")
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
