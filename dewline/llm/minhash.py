@@ -5,15 +5,19 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from dewline.llm.arrays import GOLDEN, Ragged, mix, ranges
 from dewline.llm.words import shingles, spaced_words
 
 _SHINGLES_AT_ONCE = 1024
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -38,6 +42,10 @@ class Similarity:
         exactly = (math.comb(trials, hits) * chance**hits * (1 - chance) ** (trials - hits) for hits in range(trials))
         return sum(at_most <= self.miss_rate for at_most in accumulate(exactly))
 
+    def largest_partner(self, size: Counts, shared: Counts) -> Counts:
+        """The most shingles that a linked set can have, if other sets hold only ``shared`` of this one's ``size``."""
+        return (100 + self.percent) * shared / self.percent - size
+
     def shingle_sets(self, texts: pa.Array) -> Ragged:
         return shingles(spaced_words(texts), self.shingle_words).distinct()
 
@@ -57,8 +65,9 @@ def link_tile(texts: pa.Array, labels: np.ndarray, similarity: Similarity, neede
     """Join up the ``labels`` of texts that are linked, such that each component gets the least of its own.
 
     Signatures that collide in ``needed`` coordinates share a pair among those of each that are rarest, their prefixes.
-    So a text merges only the short lists of its prefix, skips those who have its label already, and counts its
-    collisions with the others by looking them up instead of reading the long lists. Full sets confirm what passes.
+    So a text merges only the short lists of its prefix, skips those who have its label already or whose size rules a
+    link out, and counts its collisions with the others by looking them up instead of reading the long lists.
+    Full sets confirm what passes.
     """
     sets, labels = similarity.shingle_sets(texts), labels.copy()
     pairs, frequencies = np.unique(similarity.signatures(sets), return_inverse=True, return_counts=True)[1:]
@@ -68,11 +77,15 @@ def link_tile(texts: pa.Array, labels: np.ndarray, similarity: Similarity, neede
     list_starts = np.searchsorted(index, prefixes * len(texts))
     earlier, posted, pairs = np.searchsorted(index, postings) - list_starts, index % len(texts), pairs.astype(np.int32)
 
-    vocabulary, numbers = np.unique(sets.values, return_inverse=True)
-    numbered, sizes, is_own = Ragged(numbers, sets.offsets), sets.sizes(), np.zeros(len(vocabulary), bool)
+    numbers, holders = np.unique(sets.values, return_inverse=True, return_counts=True)[1:]
+    numbered, sizes, is_own = Ragged(numbers, sets.offsets), sets.sizes(), np.zeros(len(holders), bool)
+    largest = similarity.largest_partner(sizes, Ragged((holders > 1)[numbers], sets.offsets).sums())
     for text in range(1, len(texts)):
+        possible = (labels != labels[text]) & (sizes <= largest[text]) & (largest >= sizes[text])
+        if not possible[:text].any():
+            continue
         met = np.bincount(posted[ranges(list_starts[text], earlier[text])], minlength=len(texts))
-        others = np.flatnonzero((met > 0) & (labels != labels[text]))
+        others = np.flatnonzero((met > 0) & possible)
         collisions = np.count_nonzero(pairs[others] == pairs[text], axis=1)
         likely = others[np.argsort(-collisions)[: np.count_nonzero(collisions >= needed)]]
         is_own[numbered[text]] = True

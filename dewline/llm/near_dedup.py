@@ -5,10 +5,11 @@
    among the rarest few of each, so only these prefix lists are kept, and boilerplate drops out.
 3. Lists with the same most typical member, their leader, merge into a cell. Every candidate pair lies in some cell.
 4. Cells are linked inside tasks (``minhash.link_tile``), which return a label per member and never a list of pairs.
-   A large cell is dealt into tiles that each get the leader. Members that reach it there are settled among
-   themselves, and only the others go on to meet all the rest of the cell, tile by tile. That last step is exact,
-   and its work is the product of a cell's size and its number of unsettled members.
-5. Connected components join the labels up.
+   A large cell is dealt into tiles that each get the leader. Members that reach it there are settled among themselves.
+5. Shingles that an unsettled member shares with nobody put an exact bound on the size of its partners, and it meets
+   only the members within that bound. So copies of a template that differ by words of their own cost linear work,
+   however narrowly they miss the limit.
+6. Connected components join the labels up.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.columns import record, sum_if, summary_to_join
+from dewline.functions.columns import record, stack, summary_to_join
 from dewline.llm.arrays import Ragged, mix
 from dewline.llm.corpus import frugal_stages, id_and_text, map_text
 from dewline.llm.minhash import Similarity, link_tile
@@ -33,6 +34,7 @@ DEFAULT_SIMILARITY = Similarity()
 _SKETCH = "struct<n_shingles: bigint, digest: binary, signature: array<bigint>>"
 # A member takes one seat in a tile, and one more for each so many shingles.
 _SHINGLES_PER_SEAT = 1024
+_TILES_PER_LOT = 1 << 32
 
 
 def near_duplicate_groups(
@@ -56,17 +58,21 @@ def near_duplicate_groups(
         members = stage(_one_per_class(sketches))
         cells = _cells(stage(_prefix_postings(members, similarity.collisions_needed())))
         with_text = members.join(cells, "member").join(texts, ["doc_id", "text_hash"])
-        seats = 1 + F.col("n_shingles") / _SHINGLES_PER_SEAT
-        candidates = stage(with_text.select("member", "doc_id", "cells", seats.alias("seats"), "text").distinct())
+        seats = (1 + F.col("n_shingles") / _SHINGLES_PER_SEAT).alias("seats")
+        candidates = stage(with_text.select("member", "doc_id", "cells", "n_shingles", seats, "text").distinct())
 
         near_leaders = stage(_link(_leader_tiles(candidates, tile_seats), candidates, similarity))
-        the_rest = _link(_remaining_tiles(near_leaders, tile_seats), candidates, similarity)
-        copies = sketches.join(members.select("digest", F.col("doc_id").alias("label")), "digest")
-        links = [part.select("doc_id", "label") for part in (copies, near_leaders, the_rest)]
-        roots = component_roots(links[0].union(links[1]).union(links[2])).withColumnRenamed("node", "doc_id")
+        links = [sketches.join(members.select("digest", F.col("doc_id").alias("label")), "digest"), near_leaders]
+        open_cells = near_leaders.where(F.col("is_split") & ~F.col("settled")).select("cell")
+        if not open_cells.isEmpty():
+            followers = near_leaders.where(F.col("member") != F.col("cell"))
+            followers = followers.join(summary_to_join(open_cells, ["cell"], F.count("*").alias("n_open")), "cell")
+            bounded = stage(_with_largest_partner(followers, candidates, similarity))
+            links.append(_link(_remaining_tiles(bounded, tile_seats), candidates, similarity))
+        roots = component_roots(stack(*[part.select("doc_id", "label") for part in links]))
 
         sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-        rooted = sizes.join(roots, "doc_id", "left")
+        rooted = sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         return materialize(rooted.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 
 
@@ -137,21 +143,52 @@ def _leader_tiles(candidates: DataFrame, tile_seats: int) -> DataFrame:
     return sized.select("cell", F.explode(lots).alias("tile"), "member", "label", (F.col("lots") > 1).alias("is_split"))
 
 
-def _remaining_tiles(linked: DataFrame, tile_seats: int) -> DataFrame:
-    """Tiles in which each unsettled member of a split cell meets every other member. Unsettled lots come first."""
-    members, settled = linked.where("is_split"), F.col("settled")
-    sides = {"open": ~settled, "done": settled}
-    counts = [F.ceil(sum_if(side, "seats") / tile_seats).alias(name) for name, side in sides.items()]
-    sized = members.join(summary_to_join(members, ["cell"], *counts).where(F.col("open") > 0), "cell")
-    lots, lot = F.col("open") + F.col("done"), F.when(settled, F.col("open") + _lot("done")).otherwise(_lot("open"))
-    met = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(settled, F.col("open")).otherwise(lots) - 1)))
-    tile = F.least(lot, "other") * lots + F.greatest(lot, "other")
-    return met.select("cell", tile.alias("tile"), "member", "label", "is_split")
+def _with_largest_partner(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the most shingles that another of the ``members`` can have and still be linked with each."""
+    sets = map_text(members.sparkSession, lambda texts: _signed(similarity.shingle_sets(texts)), "array<bigint>")
+    texts = candidates.join(members, "member", "left_semi")
+    holders = texts.select("member", F.explode_outer(sets).alias("shingle")).groupBy("shingle")
+    unshared = holders.agg(F.count("*").alias("holders"), F.min("member").alias("member")).where(F.col("holders") == 1)
+    counted = members.join(unshared.groupBy("member").agg(F.count("*").alias("n_unshared")), "member", "left")
+    size = F.col("n_shingles")
+    return counted.withColumn("largest", F.floor(similarity.largest_partner(size, size - F.zeroifnull("n_unshared"))))
+
+
+def _signed(hashes: Ragged) -> pa.ListArray:
+    return Ragged(hashes.values.view(np.int64), hashes.offsets).to_lists()
+
+
+def _remaining_tiles(members: DataFrame, tile_seats: int) -> DataFrame:
+    """Tiles in which each unsettled member meets all members of its cell that have at most ``largest`` shingles.
+
+    All members are hosts, seated in lots from the smallest set to the largest. The unsettled ones are also guests,
+    who visit the lots up to their bound. A tile is a lot of hosts and one party of its guests.
+    """
+    seated = members.select("cell", "member", "label", "is_split", "seats", "settled", "n_shingles", "largest")
+    hosts = seated.withColumn("size", F.col("n_shingles"))
+    guests = seated.where(~F.col("settled")).withColumn("size", F.col("largest"))
+
+    # A cell has a row per size here, so the length of its texts bounds the window and not their number.
+    sizes = hosts.select("cell", "size", "seats").union(guests.select("cell", "size", F.lit(0.0)))
+    widths = sizes.groupBy("cell", "size").agg(F.ceil(F.sum("seats")).alias("width"))
+    ends = widths.withColumn("end", F.sum("width").over(Window.partitionBy("cell").orderBy("size")))
+    last_seat = F.col("end") - 1
+    hosts = hosts.join(ends, ["cell", "size"]).withColumn("lot", F.floor((last_seat - _lot("width")) / tile_seats))
+    visited = F.explode(F.sequence(F.lit(0), F.floor(last_seat / tile_seats)))
+    guests = guests.join(ends.where(last_seat >= 0), ["cell", "size"]).withColumn("lot", visited)
+
+    parties = summary_to_join(guests, ["cell", "lot"], F.ceil(F.sum("seats") / tile_seats).alias("parties"))
+    met = stack(
+        hosts.join(parties, ["cell", "lot"]).withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1))),
+        guests.join(parties, ["cell", "lot"]).withColumn("party", _lot("parties")),
+    )
+    tile = F.col("lot") * _TILES_PER_LOT + F.col("party")
+    return met.select("cell", tile.alias("tile"), "member", "label", "is_split").distinct()
 
 
 def _link(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member of each tile with its new ``label``, and whether it is ``settled`` by having that of the leader."""
-    needed, carried = similarity.collisions_needed(), ["cell", "member", "doc_id", "seats", "is_split"]
+    needed, carried = similarity.collisions_needed(), ["cell", "member", "doc_id", "n_shingles", "seats", "is_split"]
 
     def link(rows: pa.Table) -> pa.Table:
         labels = link_tile(rows["text"].combine_chunks(), rows["label"].to_numpy(), similarity, needed)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from dewline.llm import near_dedup
 from dewline.llm.minhash import Similarity
 from dewline.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from dewline.llm.queries import minhash_near_dedup
@@ -65,6 +66,33 @@ def test_a_pair_right_at_the_limit_is_linked(spark):
     assert_same_rows(found, [(1, 100, 1), (2, 85, 1), (3, 100, 3), (4, 84, 4)])
 
 
+def filled_in_forms(count):
+    """Texts that all share 79% of their shingles, and so are candidates of each other."""
+    return [(number, f"{prose(1, 154)} {prose(100 + number, 20)}") for number in range(count)]
+
+
+def test_a_large_group_that_just_misses_the_limit_is_not_compared_pair_by_pair(spark, monkeypatch):
+    link, seated = near_dedup._link, []
+
+    def counting_link(tiles, *arguments):
+        seated.append(tiles.count())
+        return link(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_link", counting_link)
+    found = near_duplicate_groups(corpus(spark, filled_in_forms(300)), Similarity(85), tile_seats=8)
+    assert_same_rows(found, [(number, 170, number) for number in range(300)])
+    assert seated[0] >= 300 and sum(seated[1:]) == 0
+
+
+def test_links_right_at_the_limit_are_found_across_the_tiles_of_a_large_group(spark):
+    # Twins have 185 shingles each, and 170 of them in common.
+    twins = [f"{prose(1, 154)} {prose(500 + number // 2, 20)} {prose(600 + number, 15)}" for number in range(40)]
+    rows = [*filled_in_forms(100), *enumerate(twins, start=1000), (2000, prose(1, 130))]
+    expected = groups_by_brute_force(rows, 85)
+    assert sum(doc_id != root for doc_id, _, root in expected) == 20
+    assert_same_rows(near_duplicate_groups(corpus(spark, rows), Similarity(85, coordinates=12), 4), expected)
+
+
 def test_signatures_collide_like_independent_draws():
     similarity = Similarity(85)
     texts = pa.array([prose(seed, size) for seed in range(1500) for size in (104, 89)])
