@@ -29,6 +29,7 @@ _EXTREMES = (
 _LINK = "location_name string, sensor_id string, linked_to string"
 # A series that varies less than this has no meaningful correlation.
 _FLAT_DEVIATION_C = 0.001
+_HOURS_AT_ONCE = 2048
 
 
 def pair_correlations(readings: DataFrame, min_hours: int = 24, block_sensors: int = BLOCK_SENSORS) -> DataFrame:
@@ -128,25 +129,38 @@ def _tiles(series: DataFrame, min_hours: int, block_sensors: int) -> GroupedData
 
 def _correlate(tile: pa.Table, min_hours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Square matrices: common hours, correlation over them (NaN if undefined), and the pairs that this tile owns."""
-    rows = pc.list_parent_indices(tile["hour"].combine_chunks()).to_numpy()
-    hours, columns = np.unique(pc.list_flatten(tile["hour"]).to_numpy(), return_inverse=True)
-    means = pc.list_flatten(tile["mean_c"]).to_numpy()
-    present, values = np.zeros((2, tile.num_rows, len(hours)))
-    present[rows, columns] = 1
-    # Centring each series first keeps the differences of sums below accurate.
-    values[rows, columns] = means - (np.bincount(rows, means) / np.bincount(rows))[rows]
-
-    shared = present @ present.T
+    shared, sums, squares, products = _sums_over_common_hours(tile)
     with np.errstate(divide="ignore", invalid="ignore"):
-        centre = values @ present.T / shared
-        deviation = np.sqrt(values**2 @ present.T / shared - centre**2)
+        centre = sums / shared
+        deviation = np.sqrt(squares / shared - centre**2)
         deviation[deviation < _FLAT_DEVIATION_C] = np.nan
-        correlation = (values @ values.T / shared - centre * centre.T) / (deviation * deviation.T)
+        correlation = (products / shared - centre * centre.T) / (deviation * deviation.T)
     block = tile["block"].to_numpy()
     owned = (block[:, None] != block) | (tile["low"][0] == tile["high"][0])
     return shared, np.clip(correlation, -1, 1), owned & (shared >= min_hours)
 
 
+def _sums_over_common_hours(tile: pa.Table) -> np.ndarray:
+    """For each pair of series: the count, the sum of the first and of its squares, and the sum of their products.
+
+    The series are laid out densely only a stretch of hours at a time, however long the tile's history is.
+    """
+    rows = pc.list_parent_indices(tile["hour"].combine_chunks()).to_numpy()
+    hours, columns = np.unique(pc.list_flatten(tile["hour"]).to_numpy(), return_inverse=True)
+    means = pc.list_flatten(tile["mean_c"]).to_numpy()
+    # Centring each series first keeps the differences of these sums accurate.
+    centred = means - (np.bincount(rows, means) / np.bincount(rows))[rows]
+
+    sums = np.zeros((4, len(tile), len(tile)))
+    for first in range(0, len(hours), _HOURS_AT_ONCE):
+        inside = (columns >= first) & (columns < first + _HOURS_AT_ONCE)
+        places = rows[inside], columns[inside] - first
+        present, values = np.zeros((2, len(tile), min(_HOURS_AT_ONCE, len(hours) - first)))
+        present[places], values[places] = 1, centred[inside]
+        sums += [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
+    return sums
+
+
 def _least_reachable(linked: np.ndarray) -> np.ndarray:
     least = np.arange(len(linked))
     while True:

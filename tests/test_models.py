@@ -130,6 +130,12 @@ def test_rooms_split_into_many_tiles_give_the_same_pairs_and_zones(spark, sample
     assert_matches_definition(climate_zones(readings, block_sensors=2), "climate_zones", sample_dir)
 
 
+def test_a_history_taken_in_many_stretches_gives_the_same_pairs(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("dewline.models.zones._HOURS_AT_ONCE", 7)
+    pairs = pair_correlations(read_table(spark, sample_dir, "sensor_readings"))
+    assert_matches_definition(pairs, "sensor_pair_correlation", sample_dir)
+
+
 def test_a_zone_follows_a_chain_whose_ends_do_not_correlate(spark):
     angles = np.arange(24) * 2 * np.pi / 24
     series = {name: 20 + np.sin(angles + 0.35 * step) for step, name in enumerate("gcahebfd")}
