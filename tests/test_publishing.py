@@ -8,6 +8,7 @@ import uuid
 from collections import defaultdict
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from dewline.operators.contract import rejects_of
 from dewline.operators.envelopes import event_encoding
 from dewline.plans import changelog
 from dewline.schemas import AGGREGATE_FIELDS, TABLES
+from dewline.session import settings
 from dewline.sources.tables import read_table
 from dewline.sources.topics import FolderTopic, KafkaTopic, from_broker_columns, open_topic, to_broker_columns
 from tests.support import assert_same_rows, at, bound, frame, in_sequence, tuples
@@ -56,6 +58,19 @@ def test_each_sensor_keeps_one_partition_and_its_order(spark, awkward_dir, tmp_p
     assert spark.read.parquet(f"{tmp_path}/unpublishable").count() == readings.distinct().count() - len(numbers)
 
 
+@pytest.mark.parametrize(("count", "max_events"), [(500, 0), (1500, 0), (1500, 500)])
+def test_more_readings_make_more_tasks_and_not_larger_ones(spark, tmp_path, count, max_events):
+    rows = [(n, "s1", None, at(0), at(0), float(n), 2.0) for n in [*reversed(range(count)), *range(0, count, 10)]]
+    with settings(spark, {"spark.dewline.rowsPerTask": "25"}):
+        topic = publish_events(frame(spark, rows, TABLES["sensor_readings"]), str(tmp_path), max_events=max_events)
+
+    shares = [pq.read_metadata(file).num_rows for file in tmp_path.glob("events/*/part-*")]
+    assert max(shares) <= 35 and sum(shares) / len(shares) >= 20
+    records = sorted(tuples(topic.read(spark)))
+    assert [json.loads(value)["payload"]["temperature_c"] for *_, value in records] == [*range(max_events or count)]
+    assert len({row[0] for row in records}) == 1 and len({row[1] for row in records}) == len(records)
+
+
 def test_the_seed_and_the_event_cap(spark, tmp_path):
     readings = frame(spark, [(n, "s1", None, at(0), at(0), 1.0, 2.0) for n in (3, 1, 1, 2)], TABLES["sensor_readings"])
     records = publish_events(readings, str(tmp_path), seed=7, max_events=2).read(spark).orderBy("msg_offset")
