@@ -8,20 +8,26 @@ biases minimise the squared misfit plus the squared biases. With the levels elim
 where ``misfit(v)`` sums, over a sensor's hours, how far ``v`` lies above its average in that room and hour.
 The system is solved by conjugate gradients, written as joins. Its diagonal outweighs the rest of each row by
 exactly 1, so no bias is further from the true solution than the largest residual.
+
+Only the right-hand side needs the means. The steps need just the hours in which a sensor was in a room, so they
+shuffle one bit for each, in one row per room, day and sensor. Sensors are never paired, so rooms may be of any size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.columns import summary_to_join
+from dewline.functions.times import DAY_S, HOUR_S
 from dewline.operators.readings import room_hourly_means
 from dewline.sources.storage import materialize, staged
 
-_CELL = ["location_name", "hour_start"]
+_ROOM_DAY = ["location_name", "day"]
+_HOURS = range(DAY_S // HOUR_S)
 
 
 def fit_biases(readings: DataFrame, tolerance_c: float = 1e-4, max_steps: int = 2000) -> DataFrame:
@@ -34,12 +40,16 @@ def fit_biases(readings: DataFrame, tolerance_c: float = 1e-4, max_steps: int =
     # Without this scaling, a sensor that was seen in very many rooms slows the convergence.
     scale = 1 / (F.col("hourly_means") + 1)
     products = (direction * image, residual * residual * scale, residual * image * scale, image * image * scale)
+    means = [F.col(f"mean_{hour}") for hour in _HOURS]
+    directions = [F.when(F.col("hours").bitwiseAND(1 << hour) != 0, direction) for hour in _HOURS]
+    mean_count = F.sum(F.bit_count("hours")).alias("hourly_means")
+    misfit_of_means, misfit_of_direction = _misfit(means, mean_count), _misfit(directions)
 
-    with staged(room_hourly_means(readings)) as means, ExitStack() as tables:
-        state = _misfit(means, "mean_c", F.count("*").alias("hourly_means")).withColumnRenamed("misfit", "residual")
+    with staged(_sensor_days(room_hourly_means(readings))) as days, ExitStack() as tables:
+        state = misfit_of_means(days).withColumnRenamed("misfit", "residual")
         state = state.withColumns({"bias_c": F.lit(0.0), "direction": residual * scale})
         for _ in range(max_steps):
-            spread = _misfit(means.join(state.select("sensor_id", "direction"), "sensor_id"), "direction")
+            spread = misfit_of_direction(days.join(state.select("sensor_id", "direction"), "sensor_id"))
             imaged = state.join(spread, "sensor_id").withColumn("image", direction + F.col("misfit")).drop("misfit")
             with tables.pop_all():
                 state = tables.enter_context(staged(imaged))
@@ -55,6 +65,23 @@ def fit_biases(readings: DataFrame, tolerance_c: float = 1e-4, max_steps: int =
     raise ArithmeticError(f"the biases did not settle within {max_steps} steps")
 
 
-def _misfit(rows: DataFrame, value: str, *others: Column) -> DataFrame:
-    levelled = rows.join(summary_to_join(rows, _CELL, F.avg(value).alias("level")), _CELL)
-    return levelled.groupBy("sensor_id").agg(F.sum(F.col(value) - F.col("level")).alias("misfit"), *others)
+def _sensor_days(means: DataFrame) -> DataFrame:
+    """Per room, UTC day and sensor: ``mean_0`` to ``mean_23``, and a bit in ``hours`` for each that is not null."""
+    second, hour = F.unix_seconds("hour_start"), F.col("hour")
+    placed = means.withColumns({"day": F.floor(second / DAY_S), "hour": (F.pmod(second, DAY_S) / HOUR_S).cast("int")})
+    return placed.groupBy(*_ROOM_DAY, "sensor_id").agg(
+        F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours"),
+        *[F.max(F.when(hour == each, F.col("mean_c"))).alias(f"mean_{each}") for each in _HOURS],
+    )
+
+
+def _misfit(values: Sequence[Column], *others: Column) -> Callable[[DataFrame], DataFrame]:
+    """From sensor days to each sensor's ``misfit``. ``values`` has one per hour, null where the sensor was absent."""
+    levels = [F.avg(values[hour]).alias(f"level_{hour}") for hour in _HOURS]
+    misfit = F.sum(sum(F.coalesce(values[hour] - F.col(f"level_{hour}"), F.lit(0.0)) for hour in _HOURS))
+
+    def per_sensor(days: DataFrame) -> DataFrame:
+        levelled = days.join(summary_to_join(days, _ROOM_DAY, *levels), _ROOM_DAY)
+        return levelled.groupBy("sensor_id").agg(misfit.alias("misfit"), *others)
+
+    return per_sensor

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import timedelta
 
 import numpy as np
@@ -21,7 +22,7 @@ from dewline.operators.smoothing import smooth
 from dewline.plans import learning
 from dewline.plans.learning import TRAINING_CUT
 from dewline.schemas import TABLES
-from dewline.sources.storage import Folder, scratch_path
+from dewline.sources.storage import Folder, scratch_path, staged
 from dewline.sources.tables import read_table
 from tests.support import assert_matches_definition, assert_same_rows, at, defined_rows, defined_table, frame, tuples
 
@@ -82,6 +83,30 @@ def test_biases_of_rooms_that_a_moved_sensor_couples(spark):
         fit_biases(readings_of(spark, rows), max_steps=1)
 
 
+def test_bias_steps_work_on_days_and_still_tell_their_hours_apart(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    hours = [*range(-13, 59), -500_000, -500_001]
+    rows = [
+        (room, sensor, hour, round(random.normal(20 + offset + hour % 7), 1))
+        for room, sensors in {"hall": "abc", "cellar": "cd"}.items()
+        for offset, sensor in enumerate(sensors)
+        for hour in hours
+        if hour < -13 or random.random() < 0.7
+    ]
+    sizes = []
+
+    @contextmanager
+    def counted(table):
+        with staged(table) as stored:
+            sizes.append(stored.count())
+            yield stored
+
+    monkeypatch.setattr("dewline.models.bias.staged", counted)
+    expected = exact_biases(pd.DataFrame(rows, columns=["location_name", "sensor_id", "hour_start", "mean_c"]))
+    assert_same_rows(fit_biases(readings_of(spark, rows)), expected, tolerance=1e-4)
+    assert max(sizes) == len({(room, sensor, at(3600 * hour).date()) for room, sensor, hour, _ in rows})
+
+
 def exact_segments(values):
     cuts = range(24, len(values) - 23)
     costs = [values[:cut].var() * cut + values[cut:].var() * (len(values) - cut) for cut in cuts]
