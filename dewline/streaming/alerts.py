@@ -69,7 +69,7 @@ def alert_on_heat(
 def score_live_events(run: StreamRun, models: DataFrame, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Append every counted event to ``scores`` with its distance from its sensor's model."""
     scores = BatchTable(run.spark, run.path("scores"), _SCORE)
-    events = counted_events(policy.assign(valid_events(run.rows_in_order("scores"))), policy)
+    events = counted_events(policy.assign(valid_events(run.rows_in_order("scores", holds_rows=True))), policy)
     run.for_each_batch("scores", events, lambda batch, batch_id: scores.append(score_events(batch, models), batch_id))
     run.execute()
     return scores.read()

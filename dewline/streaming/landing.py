@@ -32,7 +32,7 @@ def land_records(run: StreamRun) -> tuple[DataFrame, DataFrame]:
 def land_distinct_events(run: StreamRun, policy: WindowPolicy = DEFAULT_POLICY) -> DataFrame:
     """Append the first arrival of each valid, unexpired event to ``distinct_events``."""
     table = BatchTable(run.spark, run.path("distinct_events"), _DISTINCT_EVENT)
-    events = policy.assign(valid_events(run.rows_in_order("distinct_events")))
+    events = policy.assign(valid_events(run.rows_in_order("distinct_events", holds_rows=True)))
     run.for_each_batch("distinct_events", counted_events(events, policy), table.append)
     run.execute()
     return table.read()

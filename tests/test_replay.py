@@ -23,6 +23,7 @@ from dewline.sources.storage import Folder
 from dewline.sources.tables import read_table, table_source
 from dewline.sources.topics import FolderTopic
 from dewline.streaming.alerts import score_live_events
+from dewline.streaming.flow import run_whole_flow
 from dewline.streaming.landing import land_distinct_events, land_panes
 from dewline.streaming.live import aggregate_live, published_results
 from dewline.streaming.metrics import ProgressTable
@@ -33,8 +34,10 @@ from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     at,
+    bound,
     defined_rows,
     event,
+    frame,
     tuples,
     write_file,
 )
@@ -77,6 +80,18 @@ def test_the_whole_flow_over_several_segments(spark, awkward_dir):
     assert_matches_definition(results, "readings_to_current_results", awkward_dir)
 
 
+def test_the_whole_flow_gives_a_task_a_bounded_share_of_records_and_results(spark, tmp_path):
+    rows = [(n, f"s{n % 200}", None, at(n / 5), at(n / 5), float(n), 2.0) for n in range(600)]
+    with settings(spark, {"spark.dewline.rowsPerTask": "25"}):
+        results = run_whole_flow(frame(spark, rows, TABLES["sensor_readings"]), str(tmp_path))
+
+    assert len(list((tmp_path / "changelog").glob("0*"))) == 3
+    found = tuples(results.select(F.spark_partition_id(), "sensor_id", "window_start", "count"))
+    assert max(Counter(row[0] for row in found).values()) <= 40
+    assert {row[1:3]: row[3] for row in found} == Counter((f"s{n % 200}", bound(n // 300 * 60)) for n in range(600))
+    assert len(found) == 400
+
+
 def test_a_rerun_reads_only_what_an_archive_has_gained(spark, tmp_path):
     archive, reads = tmp_path / "an archive", []
     for second in (1, 3):
